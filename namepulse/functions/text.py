@@ -22,6 +22,11 @@ def has_text(text: Column | str) -> Column:
     return F.coalesce(strip(text) != "", F.lit(False))
 
 
+def collapse_spaces(text: Column | str) -> Column:
+    """Replace each run of white space with one space."""
+    return F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " ")
+
+
 def normalize_name(name: Column | str) -> Column:
     """Collapse white space and title-case, so that ``"AT&T  inc"`` becomes ``"At&T Inc"``.
 
@@ -29,7 +34,7 @@ def normalize_name(name: Column | str) -> Column:
     So a tab and a space are put at the other word starts and taken out again afterwards; no tab
     of the name's own is left by then.
     """
-    collapsed = F.regexp_replace(strip(name), f"[{_WHITE_SPACE}]+", " ")
+    collapsed = collapse_spaces(strip(name))
     marked = F.regexp_replace(collapsed, f"([^ {_CASED}])(?=[{_CASED}])", "$1\t ")
     return F.replace(F.initcap(marked), F.lit("\t "), F.lit(""))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepulse.operators import cooccurrence, graph
+from namepulse.operators.communities import communities
 from namepulse.operators.ranking import top_rows
 from namepulse.sources.tables import load
 from namepulse.sources.workspace import Workspace
@@ -51,3 +52,8 @@ def entity_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names ranked by their importance in the network instead of by raw counts."""
     return graph.pagerank(graph.Graph.of_shared_groups(*_stories(spark, data_dir)))
+
+
+def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked names, grouped into communities that each form one theme in the news."""
+    return communities(graph.Graph.of_shared_groups(*_stories(spark, data_dir)))

@@ -6,7 +6,7 @@ import json
 import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -93,10 +93,3 @@ class Location:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
-
-    def publish_rows(self, rows: DataFrame) -> None:
-        """Write ``rows`` as Parquet so that this folder appears whole, unless it already exists."""
-        if not self.exists():
-            draft = self.draft()
-            rows.write.parquet(draft.path)
-            draft.move_to(self)

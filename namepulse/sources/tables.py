@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from namepulse.schemas import TABLES
 from namepulse.sources.location import Location
@@ -56,8 +57,18 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def append_batch(rows: DataFrame, path: str, batch: str) -> None:
-    """Add one micro-batch's rows to the table at ``path``, unless they are there already."""
-    (Location(rows.sparkSession, path) / batch).publish_rows(rows)
+    """Add one micro-batch's rows to the table at ``path`` in one step, unless they are there.
+
+    The rows are computed either way, because that is what commits a stream's state.
+    """
+    target = Location(rows.sparkSession, path) / batch
+    draft = target.draft()
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(draft.path)
+    if written.get.get("rows") and not target.exists():
+        draft.move_to(target)
+    else:
+        draft.remove()
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:

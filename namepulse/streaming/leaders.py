@@ -87,7 +87,8 @@ def start_window_leaders(
         append_batch(leaders.select(*window, "rank", "entity", "total"), path, batch)
 
     counts = streamed_window_counts(mentions, windowing, by=["entity"])
-    return start_per_batch(counts, publish, run, {"job": "window leaders", **asdict(windowing)})
+    settings = {"job": "window leaders", **asdict(windowing)}
+    return start_per_batch(counts, publish, run, settings, cached=False)
 
 
 class HeavyNames:

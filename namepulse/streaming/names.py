@@ -37,7 +37,7 @@ def start_announcing(mentions: DataFrame, path: str, run: Run) -> StreamingQuery
     def announce(rows: DataFrame, batch: str) -> None:
         append_batch(rows, path, batch)
 
-    return start_per_batch(new_names, announce, run, {"job": "new names"}, mode="update")
+    return start_per_batch(new_names, announce, run, {"job": "new names"}, "update", cached=False)
 
 
 def start_episodes(

@@ -57,10 +57,10 @@ class Deliveries:
         """Hand over the next delivery; when none is left, an empty one."""
         self._delivered += 1
         target = self._inbox / f"{self._delivered:09d}"
-        if self._waiting:
-            self._waiting.pop(0).move_to(target)
-        else:
-            target.publish_rows(self._empty)
+        if not self._waiting:
+            self._waiting.append(self._root / f"empty-{self._delivered}")
+            self._empty.write.parquet(self._waiting[0].path)
+        self._waiting.pop(0).move_to(target)
 
 
 def play(query: StreamingQuery, *inputs: Deliveries, count: int | None = None) -> StreamingQuery:
