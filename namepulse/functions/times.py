@@ -11,13 +11,6 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# Layouts of the times in article messages, in count messages and in report periods.
-FETCH_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-WINDOW_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-EMISSION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-HOUR_FORMAT = "yyyy-MM-dd'T'HH"
-DAY_FORMAT = "yyyy-MM-dd"
-
 _DATE = r"\A\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 
@@ -53,9 +46,31 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def utc_text(time: Column | str, layout: str) -> Column:
+def _utc_text(time: Column | str) -> Column:
+    """Like ``2025-03-01 00:04:07.6``. ``date_format`` would go through the session's zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch), layout)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+
+
+def window_time_text(time: Column | str) -> Column:
+    """Like ``2025-03-01 00:02:00``."""
+    return F.substring_index(_utc_text(time), ".", 1)
+
+
+def emission_time_text(time: Column | str) -> Column:
+    """Like ``2025-03-01 00:04:07.600``."""
+    millis = F.pmod(period_number(time, timedelta(milliseconds=1)), F.lit(1000))
+    return F.concat(window_time_text(time), F.lit("."), F.lpad(millis.cast("string"), 3, "0"))
+
+
+def fetch_time_text(time: Column | str) -> Column:
+    """Like ``2025-03-04T00:00:07Z``."""
+    return F.concat(F.replace(window_time_text(time), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def hour_text(time: Column | str) -> Column:
+    """Like ``2025-03-04T06``."""
+    return F.substring_index(fetch_time_text(time), ":", 1)
 
 
 def parse_fetch_time(text: Column) -> Column:

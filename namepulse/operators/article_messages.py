@@ -18,7 +18,7 @@ from namepulse.functions.payloads import (
     with_json,
 )
 from namepulse.functions.text import has_text
-from namepulse.functions.times import FETCH_TIME_FORMAT, parse_fetch_time, utc_day, utc_text
+from namepulse.functions.times import fetch_time_text, parse_fetch_time, utc_day
 from namepulse.schemas import ARTICLE_FIELDS
 from namepulse.settings import (
     ARTICLES_TOPIC,
@@ -34,7 +34,7 @@ def encode_articles(
     articles: DataFrame, headers: Sequence[str] = (), topic: str = ARTICLES_TOPIC
 ) -> DataFrame:
     """Articles as ``topic`` and ``value``. The ``headers`` columns are passed along beside them."""
-    on_wire = articles.withColumn("fetched_at", utc_text("fetched_at", FETCH_TIME_FORMAT))
+    on_wire = articles.withColumn("fetched_at", fetch_time_text("fetched_at"))
     return on_wire.select(
         F.lit(topic).alias("topic"), json_line(*ARTICLE_FIELDS).alias("value"), *headers
     )

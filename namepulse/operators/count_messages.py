@@ -16,12 +16,7 @@ from namepulse.functions.payloads import (
     whole_number,
     with_json,
 )
-from namepulse.functions.times import (
-    EMISSION_TIME_FORMAT,
-    WINDOW_TIME_FORMAT,
-    parse_count_time,
-    utc_text,
-)
+from namepulse.functions.times import emission_time_text, parse_count_time, window_time_text
 from namepulse.schemas import COUNT_FIELDS
 from namepulse.settings import COUNTS_TOPIC, ENTITY_TYPES
 
@@ -34,10 +29,10 @@ def encode_counts(
     """Window counts with their ``emitted_at`` as ``topic``, ``value`` and the ``headers``."""
     on_wire = counts.withColumns(
         {
-            "window_start": utc_text("window_start", WINDOW_TIME_FORMAT),
-            "window_end": utc_text("window_end", WINDOW_TIME_FORMAT),
+            "window_start": window_time_text("window_start"),
+            "window_end": window_time_text("window_end"),
             "count": F.col("mention_count"),
-            "trigger_at": utc_text("emitted_at", EMISSION_TIME_FORMAT),
+            "trigger_at": emission_time_text("emitted_at"),
         }
     )
     return on_wire.select(

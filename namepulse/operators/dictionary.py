@@ -20,6 +20,11 @@ BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 _SALTS = 32
 
+# Lower-case letters, such as ß and ı, whose capital also belongs to another spelling.
+_IRREGULAR_LETTERS = "".join(
+    char for char in map(chr, range(0x10000)) if char.islower() and char.upper().lower() != char
+)
+
 
 class Dictionary:
     """A prepared gazetteer, for use on tables and streams.
@@ -130,7 +135,7 @@ def _listed_names(gazetteer: DataFrame, types: tuple[str, ...]) -> DataFrame:
 
 
 def _has_irregular_case(phrase: Column) -> Column:
-    return F.lower(F.upper(phrase)) != phrase
+    return phrase.rlike(rf"(?<!\p{{Ll}})[{_IRREGULAR_LETTERS}]")
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepulse.functions.times import (
-    DAY_FORMAT,
     HOUR,
-    HOUR_FORMAT,
     MINUTE,
     floor_time,
+    hour_text,
     period_number,
     period_start,
-    utc_text,
+    utc_day,
 )
 from namepulse.operators.ranking import top_rows, top_rows_per_group, with_exact_rank
 from namepulse.operators.recognizer import event_mentions
@@ -39,8 +38,8 @@ def true_totals(mentions: DataFrame) -> DataFrame:
 def enclosing_periods(hour: Column | str) -> Column:
     """The ``grain`` and ``period`` of the hour, of its day and of all time, as three structs."""
     periods = {
-        "hour": utc_text(hour, HOUR_FORMAT),
-        "day": utc_text(hour, DAY_FORMAT),
+        "hour": hour_text(hour),
+        "day": utc_day(hour).cast("string"),
         "all": F.lit("all"),
     }
     return F.array(

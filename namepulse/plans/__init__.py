@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds the
-Parquet tables named in ``namepulse.schemas.TABLES``. Whatever a job writes goes to a new folder
-under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in DuckDB's SQL, as an
-independent check.
+Each function in a module's ``__all__`` takes ``(spark, data_dir)`` and returns a DataFrame.
+``data_dir`` holds the Parquet tables named in ``namepulse.schemas.TABLES``. Whatever a job writes
+goes to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in
+DuckDB's SQL, as an independent check.
 """

@@ -26,6 +26,20 @@ from namepulse.streaming import counting
 from namepulse.streaming.replay import Deliveries, Feed, paced_run, play, replay
 from namepulse.streaming.runner import batch_reports
 
+__all__ = [
+    "count_entities_stream",
+    "count_entities_model_stream",
+    "replay_entity_counts",
+    "running_entity_counts_stream",
+    "sliding_window_counts",
+    "tumbling_window_counts",
+    "watermark_delay_loss",
+    "distinct_event_counts_stream",
+    "resume_counts_after_stop",
+    "late_mentions_stream",
+    "provisional_counts_stream",
+]
+
 _REPLAY_WINDOWING = Windowing(length=timedelta(minutes=5))
 
 

@@ -18,6 +18,22 @@ from namepulse.sources.workspace import Workspace
 from namepulse.streaming import indexing, leaders
 from namepulse.streaming.replay import Feed, replay
 
+__all__ = [
+    "top_entities_dashboard",
+    "top_entities_in_range",
+    "index_counts_stream",
+    "live_top_entities_stream",
+    "moving_top_entities_stream",
+    "graph_load_stream",
+    "daily_index_summary",
+    "compact_stored_counts",
+    "upsert_count_messages",
+    "corrected_entity_totals",
+    "leader_timeline",
+    "daily_leaders_by_type",
+    "missing_windows",
+]
+
 # The time range and filter of the saved dashboard view.
 _VIEW_START = datetime(2025, 2, 23, 23, 58, tzinfo=timezone.utc)
 _VIEW_END = datetime(2025, 2, 27, 0, 4, tzinfo=timezone.utc)

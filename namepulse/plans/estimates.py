@@ -10,6 +10,13 @@ from namepulse.sources.workspace import Workspace
 from namepulse.streaming.leaders import HeavyNames
 from namepulse.streaming.replay import Feed, replay
 
+__all__ = [
+    "approx_heavy_entities_stream",
+    "approx_distinct_entities",
+    "approx_story_reach",
+    "approx_emission_delay",
+]
+
 
 def approx_heavy_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names with at least 0.2% of a stream's mentions, tracked in 2,000 counters."""

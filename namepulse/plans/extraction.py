@@ -17,6 +17,19 @@ from namepulse.operators.recognizer import (
 from namepulse.sources.tables import load, load_spread
 from namepulse.sources.workspace import Workspace
 
+__all__ = [
+    "article_text",
+    "dictionary_mentions",
+    "dictionary_longest_spans",
+    "text_bound_loss",
+    "recognizer_mentions",
+    "name_spellings",
+    "pluggable_model_mentions",
+    "extraction_health",
+    "extractor_agreement",
+    "unlisted_entities",
+]
+
 
 def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     """The ``gazetteer`` table, prepared for matching."""

@@ -17,6 +17,16 @@ from namepulse.sources.workspace import Workspace
 from namepulse.streaming.ingest import ORIGIN_HEADERS, start_ingest
 from namepulse.streaming.replay import Feed, replay
 
+__all__ = [
+    "feed_items",
+    "poll_stats",
+    "feed_rejects",
+    "poll_overlap",
+    "feed_outages",
+    "ingest_feed_stream",
+    "feed_to_top_entities",
+]
+
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = Table(spark, data_dir, "feed_polls")

@@ -20,6 +20,13 @@ from namepulse.sources.location import Location
 from namepulse.sources.tables import Table, load, load_spread
 from namepulse.sources.workspace import Workspace
 
+__all__ = [
+    "train_entity_tagger",
+    "classify_entity_types",
+    "distill_recognizer",
+    "count_entities_pretrained_stream",
+]
+
 log = logging.getLogger(__name__)
 
 _OFFSETS = ["text_id", "start_pos", "end_pos"]

@@ -13,6 +13,16 @@ from namepulse.sources.workspace import Workspace
 from namepulse.streaming.articles import DEAD_LETTER_HEADERS, start_dead_letters
 from namepulse.streaming.replay import Feed, replay
 
+__all__ = [
+    "encode_article_messages",
+    "decode_article_messages",
+    "dead_letter_stream",
+    "article_violations",
+    "message_field_profile",
+    "encode_count_messages",
+    "count_message_violations",
+]
+
 _VALUE = "cast(payload as string) as value"
 
 

@@ -11,6 +11,16 @@ from namepulse.operators.ranking import top_rows
 from namepulse.sources.tables import load
 from namepulse.sources.workspace import Workspace
 
+__all__ = [
+    "window_cooccurrence",
+    "story_cooccurrence",
+    "related_entities",
+    "entity_components",
+    "entity_hops",
+    "entity_pagerank",
+    "entity_communities",
+]
+
 
 def _stories(spark: SparkSession, data_dir: str) -> tuple[cooccurrence.Memberships, Workspace]:
     workspace = Workspace(spark, "network")

@@ -14,6 +14,15 @@ from namepulse.sources.workspace import Workspace
 from namepulse.streaming import articles
 from namepulse.streaming.replay import Feed, replay
 
+__all__ = [
+    "dedup_articles",
+    "deduped_window_counts",
+    "story_revisions",
+    "dedup_articles_stream",
+    "upsert_stories_stream",
+    "match_recognizer_answers_stream",
+]
+
 
 def _articles_in_order(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(Table(spark, data_dir, "articles"), order_by=F.col("fetched_at"))

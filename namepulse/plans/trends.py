@@ -13,6 +13,21 @@ from namepulse.sources.workspace import Workspace
 from namepulse.streaming import leaders, names
 from namepulse.streaming.replay import Feed, replay
 
+__all__ = [
+    "entity_totals",
+    "mention_rollup",
+    "trending_entities",
+    "entity_bursts",
+    "trailing_hour_leaders",
+    "ambiguous_names",
+    "repoll_inflation",
+    "top_entities_by_category",
+    "leader_stories",
+    "window_leaders_stream",
+    "new_entities_stream",
+    "entity_episodes_stream",
+]
+
 
 def entity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's mentions, events and stories, free of window overlap."""

@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.functions.payloads import json_line
-from namepulse.functions.times import (
-    DAY,
-    EMISSION_TIME_FORMAT,
-    interval,
-    micros,
-    period_number,
-    utc_text,
-)
+from namepulse.functions.times import DAY, emission_time_text, interval, micros, period_number
 from namepulse.operators.article_messages import decode_articles
 from namepulse.operators.count_messages import encode_counts
 from namepulse.operators.extraction import Extractor, article_texts
@@ -113,7 +106,7 @@ def start_running_counts(
     if extractor.repeats_names:
         raise ValueError("running counts need an extractor that reports a name once per text")
     counts = message_mentions(messages, extractor, max_chars).groupBy("entity", "entity_type").count()
-    trigger_at = utc_text(F.current_timestamp(), EMISSION_TIME_FORMAT).alias("trigger_at")
+    trigger_at = emission_time_text(F.current_timestamp()).alias("trigger_at")
     updates = counts.select(
         F.lit(RUNNING_COUNTS_TOPIC).alias("topic"),
         json_line("entity", "entity_type", "count", trigger_at).alias("value"),
