@@ -49,7 +49,8 @@ class TypeClassifier(_SavedModel):
     @classmethod
     def fit(cls, names: DataFrame, workspace: Workspace, min_count: int = 2) -> TypeClassifier:
         """Learn from rows of ``content``, ``start_pos``, ``end_pos`` and ``entity_type``."""
-        rows = _training_rows(given_spans(names), workspace)
+        rows = _training_rows(given_spans(names), workspace, min_count)
+        rows = rows.where(F.col("type_no").isNotNull())
         return cls(Pipeline(stages=[_vocabulary(min_count), _type_learner()]).fit(rows))
 
     def predict(self, marked: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ class Tagger(_SavedModel):
         Features seen fewer than ``min_count`` times are left out, or the model would learn the
         training texts' names by heart instead of what names look like.
         """
-        rows = _training_rows(examples, workspace)
+        rows = _training_rows(examples, workspace, min_count)
         vocabulary = _vocabulary(min_count).fit(rows)
         vectors = workspace.save(vocabulary.transform(rows).drop("terms"))
         is_name = F.col("type_no").isNotNull()
@@ -133,12 +134,17 @@ def _type_name() -> Column:
     return F.get(F.lit(list(ENTITY_TYPES)), F.col("predicted_no").cast("int"))
 
 
-def _training_rows(examples: DataFrame, workspace: Workspace) -> DataFrame:
-    """Saved ``terms`` and ``type_no``. One blank example per type keeps the numbering whole."""
+def _training_rows(examples: DataFrame, workspace: Workspace, min_count: int) -> DataFrame:
+    """Saved ``terms`` and ``type_no``, which is null for spans that are not names.
+
+    MLlib numbers only the classes that it sees and needs at least one feature, so a few blank
+    examples of every class are added. Their only term occurs in no real span.
+    """
     types = F.lit(list(ENTITY_TYPES))
     type_no = (F.array_position(types, F.col("entity_type")) - 1).cast("double").alias("type_no")
-    blanks = workspace.spark.range(len(ENTITY_TYPES), numPartitions=1).select(
-        F.col("id").cast("double"), F.array().cast("array<string>")
+    classes = F.lit([*map(float, range(len(ENTITY_TYPES))), None])
+    blanks = workspace.spark.range(min_count, numPartitions=1).select(
+        F.explode(classes), F.lit(["blank"])
     )
     return workspace.save(with_features(examples).select(type_no, "terms").union(blanks))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from namepulse.operators import stored_counts
 from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.ranking import top_entities
+from namepulse.schemas import INDEXED_COUNTS
 from namepulse.settings import TOP_N
 from namepulse.sources.daily import read_counts, write_counts
 from namepulse.sources.tables import Table, load, load_spread
@@ -72,7 +73,7 @@ def index_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     # Left unspread, each task writes to few days and so leaves few files.
     messages = Feed(Table(spark, data_dir, "count_messages"))
     replay(lambda stream, run: indexing.start_indexing(stream, path, run), workspace, messages)
-    stored = spark.read.schema(indexing.INDEXED_COUNTS).parquet(path)
+    stored = spark.read.schema(INDEXED_COUNTS).parquet(path)
     return stored.select(*stored.columns[:-2], "day", "index_name")
 
 

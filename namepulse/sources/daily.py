@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepulse.functions.times import parse_count_time, utc_day
-from namepulse.schemas import TABLES
+from namepulse.schemas import INDEXED_COUNTS, TABLES
 from namepulse.settings import COUNTS_TOPIC
+from namepulse.sources.location import Location
 from namepulse.sources.versioned import VersionedTable
 
 
@@ -59,9 +59,6 @@ def _open(spark: SparkSession, path: str) -> DataFrame:
     versioned = VersionedTable(spark, path)
     if versioned.exists():
         return versioned.read()
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.createDataFrame([], TABLES["stored_counts"])
+    written_by_stream = (Location(spark, path) / "_spark_metadata").exists()
+    schema = INDEXED_COUNTS if written_by_stream else TABLES["stored_counts"]
+    return spark.read.schema(schema).parquet(path)

@@ -14,11 +14,6 @@ from namepulse.sources.daily import index_name, with_day
 from namepulse.sources.versioned import VersionedTable
 from namepulse.streaming.runner import Run, start, start_per_batch, start_to_table
 
-INDEXED_COUNTS = (
-    "message_id bigint, window_start string, window_end string, entity string, "
-    "entity_type string, mention_count int, emitted_at timestamp, index_name string, day date"
-)
-
 
 def index_records(messages: DataFrame) -> DataFrame:
     """What is stored of each count message. Without a readable emission time, ``day`` is null."""
