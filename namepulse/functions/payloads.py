@@ -63,6 +63,16 @@ def json_kind(outlined: Column) -> Column:
     )
 
 
+def was_string(text: Column, document: Column, field: str) -> Column:
+    """Whether ``text``, the value read from ``field`` of ``document``, was sent as a JSON string.
+
+    The document is looked at again only for the rare text that spells another kind of value.
+    """
+    spells_other_kind = text.rlike(r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)')
+    outlined = json_outline(document, text_struct([field]))[field]
+    return F.when(spells_other_kind, outlined == "").otherwise(text.isNotNull())
+
+
 def json_line(*fields: Column | str) -> Column:
     """A one-line JSON object with the fields in the given order. Nulls are written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

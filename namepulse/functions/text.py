@@ -9,6 +9,7 @@ from namepulse.settings import TEXT_BOUND
 
 # Unicode white space plus U+001C-U+001F. Spark's own trim knows only the plain space.
 _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
+_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]++"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
@@ -24,7 +25,7 @@ def has_text(text: Column | str) -> Column:
 
 def collapse_spaces(text: Column | str) -> Column:
     """Replace each run of white space with one space."""
-    return F.regexp_replace(text, f"[{_WHITE_SPACE}]+", " ")
+    return F.regexp_replace(text, _SPACE_RUN, " ")
 
 
 def normalize_name(name: Column | str) -> Column:
@@ -32,16 +33,18 @@ def normalize_name(name: Column | str) -> Column:
 
     A word starts after any uncased character, whereas ``initcap`` starts one only after a space.
     So a tab and a space are put at the other word starts and taken out again afterwards; no tab
-    of the name's own is left by then.
+    of the name's own is left by then. Most names are already in this form and skip all of it.
     """
+    name = F.col(name) if isinstance(name, str) else name
     collapsed = collapse_spaces(strip(name))
     marked = F.regexp_replace(collapsed, f"([^ {_CASED}])(?=[{_CASED}])", "$1\t ")
-    return F.replace(F.initcap(marked), F.lit("\t "), F.lit(""))
+    titled = F.replace(F.initcap(marked), F.lit("\t "), F.lit(""))
+    return F.when(name.rlike(r"\A[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z"), name).otherwise(titled)
 
 
 def tokens(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
 def article_content(max_chars: int | None = TEXT_BOUND) -> Column:

@@ -14,6 +14,7 @@ from namepulse.functions.payloads import (
     json_outline,
     text_struct,
     utf8,
+    was_string,
     with_computed,
     with_json,
 )
@@ -27,8 +28,6 @@ from namepulse.settings import (
     NEWS_SOURCES,
 )
 
-_ARTICLE = text_struct(ARTICLE_FIELDS)
-
 
 def encode_articles(
     articles: DataFrame, headers: Sequence[str] = (), topic: str = ARTICLES_TOPIC
@@ -81,7 +80,6 @@ def route_dead_letters(
 def field_violations(messages: DataFrame, sources: Sequence[str] = NEWS_SOURCES) -> DataFrame:
     """One row per JSON object and broken field: ``message_id``, ``field`` and ``problem``."""
     objects = parse_articles(messages).where(F.col("article").isNotNull())
-    objects = with_computed(objects, "outline", json_outline(utf8("payload"), _ARTICLE))
     article = F.col("article")
     valid = {
         "event_id": article["event_id"].rlike(UUID4_PATTERN),
@@ -90,21 +88,23 @@ def field_violations(messages: DataFrame, sources: Sequence[str] = NEWS_SOURCES)
     }
 
     def problem(field: str) -> Column:
-        kind = json_kind(F.col("outline")[field])
+        text = article[field]
+        not_text = text.isNotNull() & ~was_string(text, utf8("payload"), field)
         if field == "body":
-            return F.when(~kind.isin("string", "null"), "not_text")
+            return F.when(not_text, "not_text")
         return (
-            F.when(kind == "null", "missing")
-            .when(kind != "string", "not_text")
-            .when(~has_text(article[field]), "blank")
+            F.when(text.isNull(), "missing")
+            .when(not_text, "not_text")
+            .when(~has_text(text), "blank")
             .when(~valid.get(field, F.lit(True)), "bad_value")
         )
 
-    problems = objects.select("message_id", *(problem(name).alias(name) for name in ARTICLE_FIELDS))
-    verdicts = F.create_map(*(part for name in ARTICLE_FIELDS for part in (F.lit(name), name)))
-    return problems.select("message_id", F.explode(verdicts).alias("field", "problem")).where(
-        F.col("problem").isNotNull()
-    )
+    verdicts = [
+        F.struct(F.lit(field).alias("field"), problem(field).alias("problem"))
+        for field in ARTICLE_FIELDS
+    ]
+    checked = objects.select("message_id", F.inline(F.array(*verdicts)))
+    return checked.where(F.col("problem").isNotNull())
 
 
 def field_profile(messages: DataFrame) -> DataFrame:

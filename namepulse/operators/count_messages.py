@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namepulse.functions.payloads import (
-    json_kind,
     json_line,
-    json_outline,
     text_struct,
     utf8,
+    was_string,
     whole_number,
     with_json,
 )
@@ -78,11 +77,10 @@ def count_violations(messages: DataFrame) -> DataFrame:
     """One row per ``message_id`` and ``problem``; a clean message gives none."""
     sent = F.col("sent")
     start, end = parse_count_time(sent["window_start"]), parse_count_time(sent["window_end"])
-    entity_kind = json_kind(json_outline(utf8("payload"), _COUNT)["entity"])
     requirements = {
         "bad_window": end > start,
         "bad_trigger": parse_count_time(sent["trigger_at"]).isNotNull(),
-        "bad_entity": (sent["entity"] != "") & (entity_kind == "string"),
+        "bad_entity": (sent["entity"] != "") & was_string(sent["entity"], utf8("payload"), "entity"),
         "bad_type": sent["entity_type"].isin(*ENTITY_TYPES),
         "bad_count": whole_number(sent["count"]) >= 1,
     }

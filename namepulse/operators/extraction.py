@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from namepulse.functions.text import article_content, has_text, normalize_name
 from namepulse.functions.times import HOUR, floor_time
 from namepulse.operators.dictionary import Dictionary
-from namepulse.operators.recognizer import event_mentions, is_name, name_spans
+from namepulse.operators.recognizer import event_mentions, is_name, name_spans, span_mentions
 from namepulse.operators.spans import without_overlaps
 from namepulse.settings import ENTITY_TYPES, TEXT_BOUND
 
@@ -147,12 +147,17 @@ def recognizer_health(articles: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 def agreement(
-    found: DataFrame, expected: DataFrame, key: list[str], only_found: str, only_expected: str
+    found: DataFrame, expected: DataFrame, key: list[str], within: DataFrame | None = None
 ) -> DataFrame:
-    """Per entity type, how many distinct ``key`` values both sides have, and each side alone."""
+    """Per entity type, the distinct ``key`` values that are ``agreed``, ``extra`` or ``missed``.
+
+    With ``within``, only keys that match one of its rows are compared.
+    """
     columns = [*key, "entity_type"]
     sides = found.select(*columns, F.lit(1).alias("side")).union(expected.select(*columns, F.lit(2)))
     seen = sides.groupBy(*columns).agg(F.bit_or("side").alias("sides"))
+    if within is not None:
+        seen = seen.join(within, within.columns, "left_semi")
     every_type = found.sparkSession.range(1).select(F.explode(F.lit(list(ENTITY_TYPES))), F.lit(0))
     return (
         seen.select("entity_type", "sides")
@@ -160,8 +165,8 @@ def agreement(
         .groupBy("entity_type")
         .agg(
             F.count_if(F.col("sides") == 3).alias("agreed"),
-            F.count_if(F.col("sides") == 1).alias(only_found),
-            F.count_if(F.col("sides") == 2).alias(only_expected),
+            F.count_if(F.col("sides") == 1).alias("extra"),
+            F.count_if(F.col("sides") == 2).alias("missed"),
         )
     )
 
@@ -171,15 +176,13 @@ def dictionary_versus_recognizer(
 ) -> DataFrame:
     """``agreement`` of the two extractors on the events that the recognizer answered."""
     answered = answers.where(F.col("failure").isNull()).select("event_id").distinct()
-    listed = dictionary.mentions(article_texts(articles, "event_id")).distinct()
-    known = articles.select("event_id").distinct()
-    return agreement(
-        listed.join(answered, "event_id", "left_semi"),
-        event_mentions(answers).join(known, "event_id", "left_semi"),
+    compared = agreement(
+        dictionary.matches(article_texts(articles, "event_id")),
+        span_mentions(answers),
         ["event_id", "entity"],
-        "dictionary_only",
-        "recognizer_only",
+        within=articles.select("event_id").distinct().join(answered, "event_id"),
     )
+    return compared.withColumnsRenamed({"extra": "dictionary_only", "missed": "recognizer_only"})
 
 
 def unlisted_names(articles: DataFrame, gazetteer: DataFrame, answers: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ lost executor costs one step at most. Only a few numbers per step reach the driv
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
@@ -121,7 +124,7 @@ def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
     visited is read again.
     """
     workspace = graph.workspace
-    levels = f"levels-{id(origin)}"
+    levels = f"levels-{uuid.uuid4().hex}"
     start = origin.select("entity", F.lit(None).cast("string").alias("via"))
     previous = frontier = workspace.save(start, f"{levels}/hops=0")
     for hops in count(1):
@@ -145,12 +148,12 @@ def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank: ``entity``, ``links`` and a ``score`` within ``tolerance`` of the true one.
 
-    Ranks are kept N times as large, so each name's base share is 1 - damping. The loop ends when
-    no name's residual exceeds ``tolerance`` times that share, which bounds every name's relative
-    error. The graph is symmetric, so Chebyshev weights apply and save two thirds of the steps.
+    The graph is symmetric, so Chebyshev acceleration applies and saves two thirds of the steps.
+    Ranks are kept N times as large as scores. The loop ends on a bound for every name's relative
+    error: if each residual is at most r * (1 + strength / c), for any constant c, then each error
+    is at most r * (rank + strength / c) / (1 - damping).
     """
     workspace = graph.workspace
-    base = 1 - damping
     names, measured = workspace.save_measured(
         graph.edges.groupBy("entity").agg(
             F.count("*").alias("links"), F.sum("weight").alias("strength")
@@ -158,44 +161,49 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
         rows=F.count("*"),
     )
     name_count = measured.get("rows", 0)
+    if not name_count:
+        return names.select("entity", "links", F.lit(None).cast("double").alias("score"))
+
     # A weightless edge to itself carries each name's state along, so a step reads the state once.
     loops = names.select("entity", F.col("entity").alias("neighbour"), F.lit(0).alias("weight"))
     edges = graph.edges.unionByName(loops)
-
-    def step(state: DataFrame, weight: float) -> DataFrame:
-        own = F.col("weight") == 0
-        inflow = F.sum(F.col("rank") / F.col("strength") * F.col("weight"))
-        carried = [F.max(F.when(own, F.col(c))).alias(c) for c in ("strength", "rank", "before")]
-        gathered = graph.send(state.select("entity", "strength", "rank", "before"), edges).groupBy(
-            F.col("neighbour").alias("entity")
-        )
-        plain = F.col("plain")
-        return gathered.agg((base + damping * inflow).alias("plain"), *carried).select(
-            "entity",
-            "strength",
-            (F.col("before") + weight * (plain - F.col("before"))).alias("rank"),
-            F.col("rank").alias("before"),
-            "plain",
-        )
+    rank, before, stepped = F.col("rank"), F.col("before"), F.col("stepped")
+    strength, own = F.col("strength"), F.col("weight") == 0
+    receiver = F.col("neighbour").alias("entity")
+    gathered = [
+        (1 - damping + damping * F.sum(rank / strength * F.col("weight"))).alias("stepped"),
+        F.max(F.when(own, strength)).alias("strength"),
+        F.max(F.when(own, rank)).alias("before"),
+        F.max(F.when(own, before)).alias("two_before"),
+    ]
+
+    @cache
+    def accelerated(weight: float) -> Column:
+        return weight * stepped + (1 - weight) * F.col("two_before")
+
+    relative_strength = strength / (graph.total_weight / name_count)
+    residual = F.max(F.abs(stepped - before) / (1 + relative_strength))
+    error_bound = residual * F.max(1 + relative_strength / before) / (1 - damping)
 
     state = names.withColumns({"rank": F.lit(1.0), "before": F.lit(1.0)})
     weights = _chebyshev_weights(damping)
     while True:
         saved = state
         for weight in islice(weights, _STEPS_PER_SAVE):
-            state = step(state, weight)
-        residual = F.max(F.abs(F.col("plain") - F.col("before")))
-        state, measured = workspace.save_measured(state, residual=residual)
+            state = graph.send(state, edges).groupBy(receiver).agg(*gathered)
+            state = state.withColumn("rank", accelerated(weight))
+        state, measured = workspace.save_measured(state, error=error_bound)
         workspace.discard(saved)
-        if (measured.get("residual") or 0) <= tolerance * base:
+        if measured["error"] <= tolerance * (1 - tolerance):
             break
-    scores = state.select("entity", (F.col("plain") / max(name_count, 1)).alias("score"))
+    scores = state.select("entity", (stepped / name_count).alias("score"))
     return names.select("entity", "links").join(scores, "entity")
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:
+    """They soon settle. Rounded up, equal weights let Spark reuse a step's generated code."""
     yield 1.0
     weight = 2.0
     while True:
         weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
+        yield math.ceil(weight * 100) / 100

@@ -110,14 +110,12 @@ def name_spans(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> Dat
     return spans.where(is_name(F.col("span"), types)).select("event_id", "span.*")
 
 
+def span_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
+    """``name_spans`` as ``event_id``, ``entity`` and ``entity_type``, repeats included."""
+    entity = normalize_name("span_text").alias("entity")
+    return name_spans(answers, types).select("event_id", entity, F.col("label").alias("entity_type"))
+
+
 def event_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
-    """The distinct ``event_id``, ``entity`` and ``entity_type`` over all of an event's answers."""
-    return (
-        name_spans(answers, types)
-        .select(
-            "event_id",
-            normalize_name("span_text").alias("entity"),
-            F.col("label").alias("entity_type"),
-        )
-        .distinct()
-    )
+    """The distinct names of each event, over all its answers."""
+    return span_mentions(answers, types).distinct()

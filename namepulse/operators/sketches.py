@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namepulse.functions.times import HOUR, floor_time, utc_day
-from namepulse.operators.trends import enclosing_periods
+from namepulse.functions.times import HOUR, floor_time, period_number, utc_day
+from namepulse.operators.trends import enclosing_periods, period_label
 
 # HyperLogLog with 2**14 registers has a standard error of 0.8% and takes at most 16 KB.
 _REGISTER_BITS = 14
@@ -27,8 +27,8 @@ def hourly_name_sketches(mentions: DataFrame) -> DataFrame:
 def distinct_names_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated distinct names per hour, per day and overall, without touching the mentions."""
     return (
-        sketches.select("*", F.inline(enclosing_periods("hour")))
-        .groupBy("grain", "period")
+        sketches.select("*", F.inline(enclosing_periods(period_number("hour", HOUR))))
+        .groupBy("grain", period_label())
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("entities"),
             F.sum("mention_count").alias("mention_count"),

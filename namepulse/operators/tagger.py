@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from namepulse.functions.payloads import with_computed
 from namepulse.functions.text import normalize_name
-from namepulse.operators.extraction import agreement
 from namepulse.operators.span_features import (
     candidate_spans,
     given_spans,
@@ -195,10 +194,10 @@ def examples_from_mentions(texts: DataFrame, mentions: DataFrame, key: str) -> D
     )
 
 
-def quality(predicted: DataFrame, expected: DataFrame, key: list[str]) -> DataFrame:
-    """Precision, recall and F1 per type. A prediction is right if ``key`` and type are expected."""
-    right, wrong, missed = F.col("agreed"), F.col("wrong"), F.col("missed")
-    return agreement(predicted, expected, key, "wrong", "missed").withColumns(
+def with_quality(agreement: DataFrame) -> DataFrame:
+    """Add precision, recall and F1 to the result of ``extraction.agreement``."""
+    right, wrong, missed = F.col("agreed"), F.col("extra"), F.col("missed")
+    return agreement.withColumns(
         {
             "precision": F.try_divide(right, right + wrong),
             "recall": F.try_divide(right, right + missed),

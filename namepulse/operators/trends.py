@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from namepulse.functions.times import (
     HOUR,
     MINUTE,
-    floor_time,
     hour_text,
     period_number,
     period_start,
@@ -35,38 +34,65 @@ def true_totals(mentions: DataFrame) -> DataFrame:
     )
 
 
-def enclosing_periods(hour: Column | str) -> Column:
-    """The ``grain`` and ``period`` of the hour, of its day and of all time, as three structs."""
-    periods = {
-        "hour": hour_text(hour),
-        "day": utc_day(hour).cast("string"),
-        "all": F.lit("all"),
-    }
+def enclosing_periods(hour: Column) -> Column:
+    """The ``grain`` and ``first_hour`` of a numbered hour, of its day and of all time."""
+    first_hours = {"hour": hour, "day": hour - F.pmod(hour, F.lit(24)), "all": F.lit(0)}
     return F.array(
-        *(F.struct(F.lit(g).alias("grain"), text.alias("period")) for g, text in periods.items())
+        *(
+            F.struct(F.lit(grain).alias("grain"), first.cast("bigint").alias("first_hour"))
+            for grain, first in first_hours.items()
+        )
     )
 
 
+def period_label() -> Column:
+    """``2025-03-04T06``, ``2025-03-04`` or ``all``, for a row of ``enclosing_periods``."""
+    start, grain = period_start(F.col("first_hour"), HOUR), F.col("grain")
+    label = F.when(grain == "hour", hour_text(start)).when(grain == "day", utc_day(start).cast("string"))
+    return label.otherwise("all").alias("period")
+
+
 def volume_rollup(mentions: DataFrame) -> DataFrame:
     """Mentions and distinct names and events per hour, day and overall, by type and for ``ALL``.
 
-    Each distinct count starts from its own hourly reduction, so only that is copied six ways.
+    Each distinct count starts from one row per value, hour and type. With a value's rows in one
+    partition, their six-fold expansion is deduplicated there and never shuffled.
     """
-    cell = ["grain", "period", "entity_type", "_merged"]
+    cell = ["grain", "first_hour", "entity_type"]
 
-    def distinct_per_cell(column: str, name: str) -> DataFrame:
-        hour = floor_time("fetched_at", HOUR).alias("hour")
-        hourly = mentions.groupBy(hour, "entity_type", column).count()
+    def distinct_per_cell(value: str) -> DataFrame:
+        hour = period_number("fetched_at", HOUR).alias("hour")
+        own_and_all = F.array(F.col("entity_type"), F.lit(None))
         return (
-            hourly.select("*", F.inline(enclosing_periods("hour")))
-            .withColumn("_merged", F.explode(F.lit([False, True])))
-            .withColumn("entity_type", F.when(F.col("_merged"), "ALL").otherwise(F.col("entity_type")))
-            .groupBy(*cell)
-            .agg(F.sum("count").alias("mention_count"), F.count_distinct(column).alias(name))
+            mentions.groupBy(value, hour, "entity_type")
+            .count()
+            .repartition(value)
+            .select("*", F.inline(enclosing_periods(F.col("hour"))))
+            .withColumn("entity_type", F.explode(own_and_all))
+            .groupBy(value, *cell)
+            .agg(F.sum("count").alias("count"))
+            .select(*cell, "count", F.lit(value).alias("counted"))
         )
 
-    events = distinct_per_cell("event_id", "events").drop("mention_count")
-    return distinct_per_cell("entity", "entities").join(events, cell).drop("_merged")
+    of_names = F.col("counted") == "entity"
+    return (
+        distinct_per_cell("entity")
+        .union(distinct_per_cell("event_id"))
+        .groupBy(*cell)
+        .agg(
+            F.sum(F.when(of_names, F.col("count"))).alias("mention_count"),
+            F.count_if(of_names).alias("entities"),
+            F.count_if(~of_names).alias("events"),
+        )
+        .select(
+            "grain",
+            period_label(),
+            F.coalesce("entity_type", F.lit("ALL")).alias("entity_type"),
+            "mention_count",
+            "entities",
+            "events",
+        )
+    )
 
 
 def rising_names(mentions: DataFrame, n: int = TOP_N) -> DataFrame:

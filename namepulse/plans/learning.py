@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from namepulse.functions.text import normalize_name
 from namepulse.operators import tagger
-from namepulse.operators.extraction import article_texts
+from namepulse.operators.extraction import agreement, article_texts
 from namepulse.operators.recognizer import event_mentions
 from namepulse.plans.counting import count_with
 from namepulse.sources.location import Location
@@ -44,8 +44,8 @@ def _stored(model, workspace: Workspace):
     return type(model).load(workspace.path("model"))
 
 
-def _report(quality: DataFrame, workspace: Workspace) -> None:
-    per_type = {row.entity_type: row.asDict() for row in quality.collect()}
+def _report(compared: DataFrame, workspace: Workspace) -> None:
+    per_type = {row.entity_type: row.asDict() for row in tagger.with_quality(compared).collect()}
     Location(workspace.spark, workspace.path("quality.json")).publish_json(per_type)
     log.info("model in %s, held-out quality: %s", workspace.path("model"), per_type)
 
@@ -57,7 +57,7 @@ def train_entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _stored(tagger.Tagger.fit(tagger.examples_from_offsets(training), workspace), workspace)
     found = model.spans(held_out.select("text_id", "content"), "text_id")
     found = workspace.save(found.select(*_OFFSETS, "entity_type"), "held-out")
-    _report(tagger.quality(found, tagger.labelled_names(held_out), _OFFSETS), workspace)
+    _report(agreement(found, tagger.labelled_names(held_out), _OFFSETS), workspace)
     return found
 
 
@@ -72,7 +72,7 @@ def classify_entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = model.predict(held_out.drop("entity_type")).distinct()
     typed = workspace.save(typed, "held-out")
     predicted = typed.withColumnRenamed("predicted_type", "entity_type")
-    _report(tagger.quality(predicted, held_out, _OFFSETS), workspace)
+    _report(agreement(predicted, held_out, _OFFSETS), workspace)
     return typed
 
 
@@ -108,8 +108,7 @@ def distill_recognizer(
     names = workspace.save(names.distinct())
     found = events.where("held_out").join(names, "text")
     found = found.select("event_id", "entity", "entity_type", "fetched_at")
-    measured = found.join(answered, "event_id", "left_semi")
-    _report(tagger.quality(measured, labels.where("held_out"), ["event_id", "entity"]), workspace)
+    _report(agreement(found, labels.where("held_out"), ["event_id", "entity"], answered), workspace)
     return found
 
 
