@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -270,7 +271,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = _SESSION_DEFAULTS | dict(setting.split("=", 1) for setting in args.conf)
     builder = SparkSession.builder.appName(f"namepulse {args.command}").config(map=settings)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    # A cluster manager asks for a stop with SIGTERM, which is then handled like Ctrl-C.
+    handler_before = signal.signal(signal.SIGTERM, signal.default_int_handler)
     try:
         args.action(spark, args)
     except KeyboardInterrupt:
         log.info("stopped; the next start continues from the saved progress")
+    finally:
+        signal.signal(signal.SIGTERM, handler_before)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepulse.operators.ranking import top_rows_per_group
@@ -58,16 +58,9 @@ def frequent_pairs(members: Memberships, min_shared: int, workspace: Workspace)
     """
     if min_shared < 2:
         raise ValueError("with min_shared below 2, every pair of every group would qualify")
-    prefixes = workspace.save(_prefixes(members, min_shared - 1))
-    pairs = _candidates(prefixes)
+    pairs = _candidates(workspace.save(_prefixes(members, min_shared - 1)))
     for position in range(min_shared - 1):
-        present = members.rows.select(
-            F.col("group").alias("checked"), F.col("entity").alias("second"), F.lit(1).alias("found")
-        )
-        pairs = pairs.withColumn("checked", F.col("set_aside")[position]["group"])
-        pairs = members.hot_names.join(pairs, present, ["second", "checked"], ["first"], "left")
-        pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
-        pairs = pairs.drop("checked", "found")
+        pairs = _count_if_shared(pairs, members, F.col("set_aside")[position]["group"])
     return pairs.where(F.col("shared") >= min_shared).select(
         F.least("first", "second").alias("entity_a"),
         F.greatest("first", "second").alias("entity_b"),
@@ -75,6 +68,21 @@ def frequent_pairs(members: Memberships, min_shared: int, workspace: Workspace)
     )
 
 
+def _count_if_shared(pairs: DataFrame, members: Memberships, group: Column) -> DataFrame:
+    """Add 1 to ``shared`` where ``second`` is also in ``group``, which is one of ``first``'s."""
+    present = members.rows.select("group", F.col("entity").alias("second"), F.lit(1).alias("found"))
+    checked = members.hot_groups.join(
+        pairs.withColumn("group", group),
+        present,
+        on=["group", "second"],
+        spread_by=["first"],
+        how="left",
+        only_if=members.hot_names.contain("second"),
+    )
+    shared = F.col("shared") + F.coalesce("found", F.lit(0))
+    return checked.withColumn("shared", shared).drop("group", "found")
+
+
 def _prefixes(members: Memberships, spared: int) -> DataFrame:
     """The memberships left once each name has its ``spared`` largest groups in ``set_aside``."""
     sizes = members.rows.groupBy("group").agg(F.count("*").alias("size"))

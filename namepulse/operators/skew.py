@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepulse.functions.times import MINUTE, period_number
 
-# A key with more rows than this is split into SALTS parts.
+# A key with more rows than this is split into parts of about this size.
 HOT_ROWS = 200_000
-SALTS = 256
 
 # Only this many keys are split; any other key then has under 1/1,000 of the rows.
 _HEAVIEST_KEYS = 1000
+_MOST_SALTS = 10_000
 
 
 def salted_join(
@@ -38,18 +40,27 @@ def salted_join(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the values of a key that are too frequent for one task. Usually there are none."""
+    """Hashes of the values of a key that are too frequent for one task. Usually there are none.
+
+    ``salts`` is the number of parts that the most frequent of them needs.
+    """
 
     hashes: tuple[int, ...] = ()
+    salts: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, row_count: int | None = None) -> HotKeys:
         """Count the keys of ``rows``, unless ``row_count`` shows that none can be hot."""
         if row_count is not None and row_count <= HOT_ROWS:
             return cls()
-        counts = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-        heaviest = counts.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count"))
-        return cls(tuple(row.hash for row in heaviest.limit(_HEAVIEST_KEYS).collect()))
+        counts = rows.groupBy(F.xxhash64(key).alias("hash")).agg(F.count("*").alias("rows"))
+        heaviest = counts.where(F.col("rows") > HOT_ROWS).orderBy(F.desc("rows"))
+        hot = heaviest.limit(_HEAVIEST_KEYS).collect()
+        salts = min(math.ceil(hot[0].rows / HOT_ROWS), _MOST_SALTS) if hot else 1
+        return cls(tuple(row.hash for row in hot), salts)
+
+    def contain(self, column: str) -> Column:
+        return F.xxhash64(column).isin(*self.hashes) if self.hashes else F.lit(False)
 
     def join(
         self,
@@ -58,12 +69,30 @@ class HotKeys:
         on: Sequence[str],
         spread_by: Sequence[str],
         how: str = "inner",
+        only_if: Column | None = None,
     ) -> DataFrame:
-        """``rows.join(lookup, on, how)``, salted where the first column of ``on`` is hot."""
+        """``rows.join(lookup, on, how)``, salted where the first column of ``on`` is hot.
+
+        ``only_if`` narrows that by a condition on the other key columns.
+        """
         if not self.hashes:
             return rows.join(lookup, list(on), how)
-        hot = F.xxhash64(on[0]).isin(*self.hashes)
-        return salted_join(rows, lookup, on, spread_by, F.when(hot, SALTS).otherwise(1), how)
+        hot = self.contain(on[0]) if only_if is None else self.contain(on[0]) & only_if
+        return salted_join(rows, lookup, on, spread_by, F.when(hot, self.salts).otherwise(1), how)
+
+
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each batch of a few thousand rows, without a shuffle or state.
+
+    A stream's ``dropDuplicates`` sends every copy of a row to one task. This thins them out first.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
 
 
 def with_earlier_max(

@@ -33,7 +33,7 @@ __all__ = [
 
 def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     """The ``gazetteer`` table, prepared for matching."""
-    return Dictionary(load_spread(spark, data_dir, "gazetteer"), Workspace(spark, "dictionary"))
+    return Dictionary(load(spark, data_dir, "gazetteer"), Workspace(spark, "dictionary"))
 
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from namepulse.operators import feed
 from namepulse.operators.article_messages import parse_articles
-from namepulse.operators.dictionary import Dictionary
 from namepulse.pipeline import Pipeline
+from namepulse.plans.extraction import load_dictionary
 from namepulse.settings import ARTICLES_TOPIC
 from namepulse.sources.landing import read_answers
-from namepulse.sources.tables import Table, load
+from namepulse.sources.tables import Table
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming.ingest import ORIGIN_HEADERS, start_ingest
@@ -78,8 +78,7 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four stages, from landed answers to the ten most mentioned names."""
-    workspace = Workspace(spark, "all-stages")
     polls = Table(spark, data_dir, "feed_polls")
-    pipeline = Pipeline(spark, workspace.path("home"), drain=True)
-    pipeline.run(polls.spread(polls.stream()), Dictionary(load(spark, data_dir, "gazetteer"), workspace))
+    pipeline = Pipeline(spark, Workspace(spark, "all-stages").path("home"), drain=True)
+    pipeline.run(polls.spread(polls.stream()), load_dictionary(spark, data_dir))
     return pipeline.rank()

@@ -13,6 +13,8 @@ from namepulse.sources.location import Location
 # Below this many bytes per core, the splits of a table cannot keep all cores busy.
 _BYTES_PER_CORE = 32 * 2**20
 
+_MESSAGE_LOGS = ("article_messages", "count_messages")
+
 
 class Table:
     """``<data_dir>/<name>.parquet``, a single file or a folder of files."""
@@ -21,6 +23,7 @@ class Table:
         self.spark = spark
         self.schema = TABLES[name]
         self.location = Location(spark, data_dir) / f"{name}.parquet"
+        self._expires = name in _MESSAGE_LOGS
 
     @cached_property
     def size(self) -> int:
@@ -30,8 +33,11 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.location.path)
 
     def stream(self, max_bytes: int | None = None) -> DataFrame:
-        """The table's files as a stream, about ``max_bytes`` of them per micro-batch."""
-        reader = self.spark.readStream.schema(self.schema)
+        """The table's files as a stream, about ``max_bytes`` of them per micro-batch.
+
+        Files of a message log may expire before they are read, and are then skipped.
+        """
+        reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", self._expires)
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         # A file stream refuses the plain path of a single file but accepts a pattern for it.

@@ -64,6 +64,9 @@ class VersionedTable:
         commit = self._last_commit()
         if not commit["number"]:
             raise FileNotFoundError(f"nothing has been committed to {self.root}")
+        return self._read(commit, partitions)
+
+    def _read(self, commit: dict, partitions: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         paths = [
             (self.root / folder).path
@@ -84,9 +87,9 @@ class VersionedTable:
         notes: dict | None = None,
     ) -> None:
         """Make ``rows`` the content of the given partitions, by default of the whole table."""
-        if self.has_applied(batch):
-            return
         last = self._last_commit()
+        if batch is not None and last["batch"] == batch:
+            return
         written = self._write(rows, f"v{last['number'] + 1}-{uuid.uuid4().hex[:12]}")
         kept = {
             value: folder
@@ -121,17 +124,19 @@ class VersionedTable:
         in ``moving_key`` so that the row's old partition is found too. ``expired`` partitions are
         dropped in the same commit. ``changes`` is read twice, so pass a saved or cached frame.
         """
-        if self.has_applied(batch):
+        last = self._last_commit()
+        if batch is not None and last["batch"] == batch:
             return
         touched: set[str] = set()
-        if self.exists():
+        if last["folders"]:
             places = changes.select(self.partition)
             if moving_key:
-                known = self.read().join(changes.select(*moving_key), list(moving_key), "left_semi")
+                keys = changes.select(*moving_key)
+                known = self._read(last).join(keys, keys.columns, "left_semi")
                 places = places.union(known.select(self.partition))
             value = F.coalesce(F.col(self.partition).cast("string"), F.lit(_NULL_PARTITION))
             touched = {row[0] for row in places.distinct().select(value).collect()}
-            changes = changes.unionByName(self.read(touched))
+            changes = changes.unionByName(self._read(last, touched))
         self.replace(resolve(changes), partitions=touched | {*expired}, batch=batch, notes=notes)
 
     def _write(self, rows: DataFrame, version: str) -> dict[str, str]:

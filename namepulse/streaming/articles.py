@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.functions.times import interval, micros, utc_day
 from namepulse.operators.article_messages import route_dead_letters
+from namepulse.operators.skew import without_nearby_copies
 from namepulse.operators.stories import as_story_rows, combine_story_rows, events_after_silence
 from namepulse.sources.tables import append_batch
 from namepulse.sources.topics import Broker
@@ -99,18 +100,16 @@ def start_matching_answers(
     Copies are dropped on each side before the join, so they cannot multiply. The time bound lets
     Spark release a waiting row once the other stream has moved past it.
     """
-    events = (
-        articles.select("event_id", "url", "fetched_at")
-        .withWatermark("fetched_at", interval(delay))
-        .dropDuplicates(["event_id", "fetched_at"])
-    )
+
+    def distinct(rows: DataFrame, time: str) -> DataFrame:
+        return without_nearby_copies(rows).withWatermark(time, interval(delay)).dropDuplicates()
+
+    events = distinct(articles.select("event_id", "url", "fetched_at"), "fetched_at")
     span_count = F.coalesce(F.array_size("spans"), F.lit(0)).alias("span_count")
-    successes = (
-        answers.withWatermark("tagged_at", interval(delay))
-        .where(F.col("failure").isNull())
-        .select(F.col("event_id").alias("answered_id"), "tagged_at", span_count)
-        .dropDuplicates()
+    successes = answers.where(F.col("failure").isNull()).select(
+        F.col("event_id").alias("answered_id"), "tagged_at", span_count
     )
+    successes = distinct(successes, "tagged_at")
     in_time = F.col("tagged_at").between(F.col("fetched_at"), F.col("fetched_at") + F.lit(wait))
     matches = events.join(successes, (F.col("event_id") == F.col("answered_id")) & in_time).select(
         "event_id", "tagged_at", "span_count", "url", "fetched_at"

@@ -178,7 +178,8 @@ def batch_reports(query: StreamingQuery) -> list[dict]:
     """Figures on the query's recent micro-batches, including those that the job observes itself.
 
     ``dropped_as_late`` counts what reached the state too late. Mentions of one name in one window
-    that were added up before the shuffle count as one.
+    that were added up before the shuffle count as one. ``messages_behind`` is the backlog of the
+    slowest Kafka partition.
     """
     return [
         {
@@ -187,6 +188,9 @@ def batch_reports(query: StreamingQuery) -> list[dict]:
             "watermark": progress.eventTime.get("watermark"),
             "state_rows": sum(state.numRowsTotal for state in progress.stateOperators),
             "dropped_as_late": sum(s.numRowsDroppedByWatermark for s in progress.stateOperators),
+            "messages_behind": max(
+                int(source.metrics.get("maxOffsetsBehindLatest", 0)) for source in progress.sources
+            ),
             **{
                 name: value
                 for row in progress.observedMetrics.values()
@@ -198,20 +202,27 @@ def batch_reports(query: StreamingQuery) -> list[dict]:
     ]
 
 
-def supervise(*queries: StreamingQuery, report_every: timedelta = timedelta(seconds=10)) -> None:
+def supervise(
+    *queries: StreamingQuery,
+    report_every: timedelta = timedelta(seconds=10),
+    max_behind: int = 100_000,
+) -> None:
     """Log the batches of ``queries`` until all have ended.
 
-    If one fails or the process is interrupted, all are stopped and the error is raised. Their
-    progress stays as it is, for the next start.
+    A batch that dropped late rows or is over ``max_behind`` messages behind is logged as a warning.
+    If one query fails or the process is interrupted, all are stopped and the error is raised.
+    Their progress stays as it is, for the next start.
     """
     reported = {query.runId: -1 for query in queries}
 
     def report() -> None:
-        for query in queries if log.isEnabledFor(logging.INFO) else ():
+        for query in queries:
             for figures in batch_reports(query):
                 if figures["batch"] > reported[query.runId]:
                     reported[query.runId] = figures["batch"]
-                    log.info("query %s: %s", query.id, figures)
+                    troubled = figures["dropped_as_late"] or figures["messages_behind"] > max_behind
+                    level = logging.WARNING if troubled else logging.INFO
+                    log.log(level, "query %s: %s", query.id, figures)
 
     running = list(queries)
     try:

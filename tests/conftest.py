@@ -48,5 +48,4 @@ def any_skew(request, monkeypatch):
     """Run a test twice, the second time with limits so low that its small keys count as hot."""
     if request.param == "salted":
         monkeypatch.setattr(skew, "HOT_ROWS", 3)
-        monkeypatch.setattr(skew, "SALTS", 4)
         monkeypatch.setattr(cooccurrence, "TILE_NAMES", 3)

@@ -3,6 +3,8 @@
 import pytest
 
 from namepulse.plans import (
+    audits,
+    audits_sql,
     counting,
     counting_sql,
     dashboard,
@@ -92,6 +94,9 @@ JOBS = [
     (network.related_entities, network_sql.RELATED_ENTITIES),
     (network.entity_components, network_sql.COMPONENTS),
     (network.entity_hops, network_sql.HOPS),
+    (audits.publishing_lag, audits_sql.PUBLISHING_LAG),
+    (audits.index_reconciliation, audits_sql.RECONCILIATION),
+    (audits.gazetteer_problems, audits_sql.GAZETTEER_PROBLEMS),
 ]
 
 
