@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import namepulse
 from namepulse import plans
 from namepulse.models import DEFAULT_SPACY_MODEL, spacy_model
 from namepulse.operators import stored_counts, tagger
@@ -38,18 +39,14 @@ from namepulse.sources.versioned import VersionedTable
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming import counting, leaders
 from namepulse.streaming.articles import start_dead_letters
-from namepulse.streaming.runner import supervise
+from namepulse.streaming.runner import ROCKSDB_SETTINGS, supervise
 
 log = logging.getLogger("namepulse")
 
-# RocksDB keeps streaming state off the heap, so the number of open windows is limited by disk.
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **ROCKSDB_SETTINGS,
 }
 
 
@@ -89,7 +86,9 @@ def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
         return Dictionary(gazetteer, Workspace(spark, "dictionary"))
     if args.tagger:
         return tagger.Tagger.load(args.tagger)
-    return ModelExtractor(pkgutil.resolve_name(args.model) if args.model else spacy_model(args.spacy))
+    if args.model:
+        return ModelExtractor(pkgutil.resolve_name(args.model))
+    return ModelExtractor(spacy_model(args.spacy))
 
 
 def _polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -98,7 +97,7 @@ def _polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the articles in landed answers as messages."""
-    supervise(_pipeline(spark, args).ingest(_polls(spark, args), args.every))
+    supervise(_pipeline(spark, args).ingest(_polls(spark, args), args.every, args.quarantine))
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +115,8 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the most mentioned names in the daily table."""
     where = F.expr(args.where) if args.where else None
-    _pipeline(spark, args).rank(args.top, args.start, args.end, where).show(args.top, truncate=False)
+    ranking = _pipeline(spark, args).rank(args.top, args.start, args.end, where)
+    ranking.show(args.top, truncate=False)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,8 +138,8 @@ def _running_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each name's running count whenever it changes."""
     pipeline = _pipeline(spark, args)
     messages, run = pipeline.broker.read_stream(ARTICLES_TOPIC), pipeline.run_of("running-counts")
-    extractor = _extractor(spark, args)
-    supervise(counting.start_running_counts(messages, extractor, pipeline.broker, run, args.max_chars))
+    extractor, broker = _extractor(spark, args), pipeline.broker
+    supervise(counting.start_running_counts(messages, extractor, broker, run, args.max_chars))
 
 
 def _live_rank(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,79 +184,89 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _options(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
-    group = argparse.ArgumentParser(add_help=False)
-    for flag, details in arguments:
-        group.add_argument(flag, **details)
-    return group
+def _stage_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--home", required=True, help="shared folder for checkpoints and topics")
+    parser.add_argument("--table", help="folder of the daily table, if not under --home")
+    parser.add_argument("--kafka", metavar="SERVERS", help="keep the topics in Kafka")
+    parser.add_argument("--max-offsets", type=int, help="most Kafka messages per micro-batch")
+    parser.add_argument("--once", action="store_true", help="handle what is waiting, then stop")
 
 
-def _parser() -> argparse.ArgumentParser:
-    session = _options(
-        ("--conf", dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"))
-    )
-    stage = _options(
-        ("--home", dict(required=True, help="shared folder for checkpoints, topics and the table")),
-        ("--table", dict(help="folder of the daily table, if not under --home")),
-        ("--kafka", dict(metavar="SERVERS", help="keep the topics in Kafka instead of folders")),
-        ("--max-offsets", dict(type=int, help="most Kafka messages per micro-batch")),
-        ("--once", dict(action="store_true", help="handle what is waiting, then stop")),
-    )
-    answers = _options(
-        ("--answers", dict(required=True, help="folder in which the poller lands its answers")),
-        ("--layout", dict(choices=LAYOUTS, default="parquet")),
-    )
-    every = _options(("--every", dict(type=_duration, default=POLL_INTERVAL, help="time between runs")))
-    windows = _options(
-        ("--window", dict(type=_duration, default=Windowing.length)),
-        ("--slide", dict(type=_duration, default=Windowing.slide)),
-        ("--delay", dict(type=_duration, help="allowed lateness; by default the window's length")),
+def _answer_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--answers", required=True, help="folder in which the answers land")
+    parser.add_argument("--layout", choices=LAYOUTS, default="parquet")
+    parser.add_argument(
+        "--every", type=_duration, default=POLL_INTERVAL, help="pause between looks"
     )
-    names = _options(
-        ("--max-chars", dict(type=_text_bound, default=TEXT_BOUND, help="'none' for whole texts"))
-    )
-    extractors = names.add_mutually_exclusive_group()
-    extractors.add_argument("--spacy", default=DEFAULT_SPACY_MODEL, help="a spaCy model (the default)")
-    extractors.add_argument("--gazetteer", help="Parquet table of surface and entity_type")
-    extractors.add_argument("--tagger", help="folder of a model saved by the train command")
-    extractors.add_argument("--model", metavar="MODULE:LOADER", help="a recognizer of your own")
-    top = _options(("--top", dict(type=int, default=TOP_N, help="number of names")))
-    output = _options(("--output", dict(required=True, help="folder for the result")))
-    view = _options(
-        ("--start", dict(type=_instant, help="first emission time, UTC unless it names a zone")),
-        ("--end", dict(type=_instant, help="end of the emission times, excluded")),
-        ("--where", dict(help="a Spark SQL condition, such as \"entity_type = 'ORG'\"")),
-    )
-    starting = _options(("--starting", dict(choices=("earliest", "latest"), default="latest")))
-    echo = _options(("--echo", dict(action="store_true", help="also print the stored records")))
-    span = _options(("--span", dict(type=_duration, help="such as '24 hours'")))
-    annotated = _options(("annotated", dict(help="Parquet table of labelled texts")))
-    job = _options(
-        ("name", dict(choices=sorted(ready_made_jobs()), metavar="name")),
-        ("data_dir", dict(help="folder of the tables")),
-        ("--output", dict(help="write the result here instead of printing its first rows")),
-    )
-    commands = {
-        "run": (_run, [stage, answers, every, names, windows, top]),
-        "ingest": (_ingest, [stage, answers, every]),
-        "count": (_count, [stage, names, windows, starting]),
-        "index": (_index, [stage, echo]),
-        "rank": (_rank, [stage, top, view]),
-        "recount": (_recount, [stage, names, windows, output]),
-        "running-counts": (_running_counts, [stage, names]),
-        "live-rank": (_live_rank, [stage, every, top, span, output]),
-        "dead-letters": (_dead_letters, [stage]),
-        "compact": (_compact, [stage, output]),
-        "train": (_train, [annotated, output]),
-        "job": (_job, [job]),
-    }
-    parser = argparse.ArgumentParser("namepulse", description=inspect.getdoc(importlib.import_module("namepulse")))
-    subparsers = parser.add_subparsers(dest="command", required=True)
-    for name, (action, groups) in commands.items():
-        about = inspect.getdoc(action)
-        subparser = subparsers.add_parser(name, parents=[*groups, session], help=about, description=about)
-        subparser.set_defaults(action=action)
-    subparsers.add_parser("jobs", help="List the ready-made jobs.")
+
+
+def _window_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--window", type=_duration, default=Windowing.length)
+    parser.add_argument("--slide", type=_duration, default=Windowing.slide)
+    parser.add_argument("--delay", type=_duration, help="allowed lateness; by default one window")
+
+
+def _extractor_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--max-chars", type=_text_bound, default=TEXT_BOUND, help="or 'none'")
+    choice = parser.add_mutually_exclusive_group()
+    choice.add_argument("--spacy", default=DEFAULT_SPACY_MODEL, help="a spaCy model (the default)")
+    choice.add_argument("--gazetteer", help="Parquet table of surface and entity_type")
+    choice.add_argument("--tagger", help="folder of a model saved by the train command")
+    choice.add_argument("--model", metavar="MODULE:LOADER", help="a recognizer of your own")
+
+
+def _top_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--top", type=int, default=TOP_N, help="number of names")
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True, help="folder for the result")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("namepulse", description=namepulse.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        for add_options in option_groups:
+            add_options(added)
+        added.add_argument("--conf", action="append", default=[], help="a Spark KEY=VALUE setting")
+        return added
+
+    counting_options = (_stage_options, _extractor_options, _window_options)
+    command("run", _run, *counting_options, _answer_options, _top_option)
+
+    ingest = command("ingest", _ingest, _stage_options, _answer_options)
+    ingest.add_argument("--quarantine", action="store_true", help="publish what is turned away")
+
+    count = command("count", _count, *counting_options)
+    count.add_argument("--starting", choices=("earliest", "latest"), default="latest")
+
+    index = command("index", _index, _stage_options)
+    index.add_argument("--echo", action="store_true", help="also print the stored records")
+
+    rank = command("rank", _rank, _stage_options, _top_option)
+    rank.add_argument("--start", type=_instant, help="first emission time, by default in UTC")
+    rank.add_argument("--end", type=_instant, help="end of the emission times, excluded")
+    rank.add_argument("--where", help="a Spark SQL condition, such as \"entity_type = 'ORG'\"")
+
+    live_rank = command("live-rank", _live_rank, _stage_options, _top_option, _output_option)
+    live_rank.add_argument("--span", type=_duration, help="such as '24 hours'")
+    live_rank.add_argument("--every", type=_duration, help="time between refreshes")
+
+    command("recount", _recount, *counting_options, _output_option)
+    command("running-counts", _running_counts, _stage_options, _extractor_options)
+    command("dead-letters", _dead_letters, _stage_options)
+    command("compact", _compact, _stage_options, _output_option)
+    command("train", _train, _output_option).add_argument("annotated", help="labelled texts")
+
+    job = command("job", _job)
+    job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name")
+    job.add_argument("data_dir", help="folder of the tables")
+    job.add_argument("--output", help="write the result here instead of printing its first rows")
+    commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser
 
 

@@ -26,12 +26,13 @@ def publishing_lag(messages: DataFrame, limit: timedelta = Windowing().delay) ->
     fetched_at = parse_fetch_time(F.col("article.fetched_at"))
     lagged = with_computed(sent, "lag", F.unix_micros("arrived_at") - F.unix_micros(fetched_at))
     lag = F.col("lag")
+    exact_sum = F.sum(lag.cast("decimal(28,0)")).cast("double")
     return (
         lagged.where(lag.isNotNull())
         .groupBy("partition_no", floor_time("arrived_at", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
-            (F.sum(lag.cast("decimal(28,0)")).cast("double") / F.count("*") / 1e6).alias("mean_lag"),
+            (exact_sum / F.count("*") / 1_000_000).alias("mean_lag"),
             (F.max(lag) / 1_000_000).alias("max_lag"),
             F.count_if(lag > micros(limit)).alias("over_limit"),
         )
@@ -76,8 +77,8 @@ def gazetteer_problems(gazetteer: DataFrame, dictionary: Dictionary) -> DataFram
 
     With each of the last three, one mention in a text raises more than one count.
     """
-    entries = gazetteer.select("surface", "entity_type").distinct()
-    entries = with_computed(entries, "length", F.coalesce(F.array_size(tokens("surface")), F.lit(0)))
+    token_count = F.coalesce(F.array_size(tokens("surface")), F.lit(0))
+    entries = gazetteer.select("surface", "entity_type", token_count.alias("length")).distinct()
     entity, entity_type = F.col("entity"), F.col("entity_type")
     listed_type, length = F.col("listed_type"), F.col("length")
     counted = entity_type.isin(*ENTITY_TYPES).eqNullSafe(True)
@@ -94,5 +95,5 @@ def gazetteer_problems(gazetteer: DataFrame, dictionary: Dictionary) -> DataFram
         F.when(~whole, "contains_name"),
     )
     found = dictionary.matches(usable).select("surface", listed_type, F.explode(overlaps))
-    problems = entries.select("surface", entity_type, F.explode(unusable).alias("problem")).union(found)
-    return problems.where(F.col("problem").isNotNull()).distinct()
+    problems = entries.select("surface", entity_type, F.explode(unusable).alias("problem"))
+    return problems.union(found).where(F.col("problem").isNotNull()).distinct()

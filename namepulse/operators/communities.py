@@ -15,7 +15,7 @@ from namepulse.operators.skew import HotKeys
 
 
 def communities(graph: Graph, settled: float = 0.1, max_sweeps: int = 6) -> DataFrame:
-    """Each linked ``entity`` with its ``community``, named after its strongest member, and the size.
+    """Each linked ``entity`` with its ``community``, named after its strongest member.
 
     A level ends once at most the share ``settled`` of its nodes moved in a sweep. The search ends
     with the first level that is settled from the start. The result is the same on every run.
@@ -28,8 +28,8 @@ def communities(graph: Graph, settled: float = 0.1, max_sweeps: int = 6) -> Data
         labels, node_count, sweeps = _move_nodes(graph, settled, max_sweeps)
         onward = labels.select(F.col("entity").alias("community"), F.col("community").alias("next"))
         hot = HotKeys.find(members, "community", name_count)
-        moved = hot.join(members, onward, ["community"], ["entity"])
-        members = workspace.save(moved.select("entity", "strength", F.col("next").alias("community")))
+        moved = hot.join(members, onward, ["community"], ["entity"]).drop("community")
+        members = workspace.save(moved.withColumnRenamed("next", "community"))
     summary = members.groupBy("community").agg(
         F.min(F.struct(-F.col("strength"), "entity"))["entity"].alias("leader"),
         F.count("*").alias("community_size"),

@@ -42,9 +42,10 @@ def story_memberships(mentions: DataFrame, workspace: Workspace) -> Memberships:
 
 def window_memberships(counts: DataFrame, workspace: Workspace) -> Memberships:
     """Which names each stored window has."""
-    present = counts.dropna(subset=["window_start", "window_end", "entity"])
+    complete = counts.dropna(subset=["window_start", "window_end", "entity"])
+    present = complete.where(F.col("mention_count") > 0)
     window = F.struct("window_start", "window_end").alias("group")
-    return Memberships.of(present.where(F.col("mention_count") > 0).select(window, "entity"), workspace)
+    return Memberships.of(present.select(window, "entity"), workspace)
 
 
 def frequent_pairs(members: Memberships, min_shared: int, workspace: Workspace) -> DataFrame:

@@ -77,10 +77,11 @@ def count_violations(messages: DataFrame) -> DataFrame:
     """One row per ``message_id`` and ``problem``; a clean message gives none."""
     sent = F.col("sent")
     start, end = parse_count_time(sent["window_start"]), parse_count_time(sent["window_end"])
+    entity = sent["entity"]
     requirements = {
         "bad_window": end > start,
         "bad_trigger": parse_count_time(sent["trigger_at"]).isNotNull(),
-        "bad_entity": (sent["entity"] != "") & was_string(sent["entity"], utf8("payload"), "entity"),
+        "bad_entity": (entity != "") & was_string(entity, utf8("payload"), "entity"),
         "bad_type": sent["entity_type"].isin(*ENTITY_TYPES),
         "bad_count": whole_number(sent["count"]) >= 1,
     }

@@ -154,19 +154,22 @@ def agreement(
     With ``within``, only keys that match one of its rows are compared.
     """
     columns = [*key, "entity_type"]
-    sides = found.select(*columns, F.lit(1).alias("side")).union(expected.select(*columns, F.lit(2)))
-    seen = sides.groupBy(*columns).agg(F.bit_or("side").alias("sides"))
+    sides = found.select(*columns, F.lit(True).alias("found"))
+    sides = sides.union(expected.select(*columns, F.lit(False)))
+    seen = sides.groupBy(*columns).agg(
+        F.bool_or("found").alias("found"), F.bool_or(~F.col("found")).alias("expected")
+    )
     if within is not None:
         seen = seen.join(within, within.columns, "left_semi")
-    every_type = found.sparkSession.range(1).select(F.explode(F.lit(list(ENTITY_TYPES))), F.lit(0))
+    every_type = F.explode(F.lit(list(ENTITY_TYPES))).alias("entity_type")
+    was_found, was_expected = F.col("found"), F.col("expected")
     return (
-        seen.select("entity_type", "sides")
-        .union(every_type)
+        seen.unionByName(found.sparkSession.range(1).select(every_type), allowMissingColumns=True)
         .groupBy("entity_type")
         .agg(
-            F.count_if(F.col("sides") == 3).alias("agreed"),
-            F.count_if(F.col("sides") == 1).alias("extra"),
-            F.count_if(F.col("sides") == 2).alias("missed"),
+            F.count_if(was_found & was_expected).alias("agreed"),
+            F.count_if(was_found & ~was_expected).alias("extra"),
+            F.count_if(~was_found & was_expected).alias("missed"),
         )
     )
 
@@ -186,7 +189,7 @@ def dictionary_versus_recognizer(
 
 
 def unlisted_names(articles: DataFrame, gazetteer: DataFrame, answers: DataFrame) -> DataFrame:
-    """Names that the recognizer reports and the gazetteer lacks under that type, with their reach."""
+    """Names that the recognizer reports and the gazetteer lacks under that type."""
     name = ["entity", "entity_type"]
     listed = gazetteer.select(normalize_name("surface").alias("entity"), "entity_type").distinct()
     events = articles.select("event_id", "url", "fetched_at").distinct()

@@ -62,7 +62,8 @@ class Graph:
 
     def send(self, values: DataFrame, edges: DataFrame | None = None) -> DataFrame:
         """Each ``entity``'s row of ``values`` on all of its edges. A hub's edges are split up."""
-        return self.hubs.join(self.edges if edges is None else edges, values, ["entity"], ["neighbour"])
+        edges = self.edges if edges is None else edges
+        return self.hubs.join(edges, values, ["entity"], ["neighbour"])
 
 
 def with_group_size(labels: DataFrame, label: str, size: str, workspace: Workspace) -> DataFrame:
@@ -84,12 +85,14 @@ def connected_components(graph: Graph, names: DataFrame) -> DataFrame:
         F.col("entity").alias("high"), F.col("neighbour").alias("low")
     )
     link_count = graph.edge_count // 2
+    # Once no name has a lower neighbour and a second link, every component is a star.
+    is_inner = (F.col("lowest") < F.col("entity")) & (F.col("links") > 1)
     while True:
         ends = links.select(both_ways("high", "low"))
-        lowest, measured = workspace.save_measured(
-            ends.groupBy("entity").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("links")),
-            inner=F.count_if((F.col("lowest") < F.col("entity")) & (F.col("links") > 1)),
+        lowest = ends.groupBy("entity").agg(
+            F.min("neighbour").alias("lowest"), F.count("*").alias("links")
         )
+        lowest, measured = workspace.save_measured(lowest, inner=F.count_if(is_inner))
         if not measured.get("inner"):
             break
         hubs = HotKeys.find(ends, "entity", 2 * link_count)
@@ -118,7 +121,7 @@ def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
 
 
 def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
-    """Breadth-first search from the ``entity`` in ``origin``: ``hops``, and the name it came ``via``.
+    """Breadth-first search from ``origin``: each ``entity``'s ``hops``, and which name led there.
 
     Links run both ways, so a step can only return to the last two levels. Nothing else that was
     visited is read again.
@@ -146,7 +149,7 @@ def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Weighted PageRank: ``entity``, ``links`` and a ``score`` within ``tolerance`` of the true one.
+    """Weighted PageRank: ``entity``, ``links`` and a ``score`` that is right within ``tolerance``.
 
     The graph is symmetric, so Chebyshev acceleration applies and saves two thirds of the steps.
     Ranks are kept N times as large as scores. The loop ends on a bound for every name's relative

@@ -44,7 +44,8 @@ def with_exact_rank(
     level = [*groups, score]
     higher = Window.partitionBy(*groups).orderBy(F.desc(score))
     histogram = everyone.groupBy(*level).agg(F.count("*").alias("_names"))
-    above = histogram.select(*level, (F.sum("_names").over(higher) - F.col("_names")).alias("_above"))
+    with_higher_score = F.sum("_names").over(higher) - F.col("_names")
+    above = histogram.select(*level, with_higher_score.alias("_above"))
     peers = everyone.select(*level, F.col("entity").alias("_peer"))
     return (
         few.join(peers, level)

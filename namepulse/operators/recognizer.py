@@ -56,7 +56,7 @@ class ModelExtractor:
         return tagged.select(*(name for name in texts.columns if name != "content"), "_answer.*")
 
     def mentions(self, texts: DataFrame) -> DataFrame:
-        """Each ``entity`` and ``entity_type`` once per row of ``texts``, beside its other columns."""
+        """Each ``entity`` and ``entity_type`` once per text, beside its other columns."""
         answers = self.answers(texts)
         if answers.isStreaming:
             answers = answers.observe("recognizer", F.count("failure").alias("failed_texts"))
@@ -112,8 +112,9 @@ def name_spans(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> Dat
 
 def span_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
     """``name_spans`` as ``event_id``, ``entity`` and ``entity_type``, repeats included."""
-    entity = normalize_name("span_text").alias("entity")
-    return name_spans(answers, types).select("event_id", entity, F.col("label").alias("entity_type"))
+    return name_spans(answers, types).select(
+        "event_id", normalize_name("span_text").alias("entity"), F.col("label").alias("entity_type")
+    )
 
 
 def event_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:

@@ -34,17 +34,17 @@ COUNT_COLUMNS = (*COUNT_KEY, "mention_count", "emitted_at")
 
 
 def latest_counts(
-    counts: DataFrame,
-    order: Sequence[str] = ("emitted_at", "record_id"),
-    extra: Sequence[Column] = (),
+    counts: DataFrame, order: Sequence[str] = ("emitted_at", "record_id"), **aggregates: Column
 ) -> DataFrame:
     """Per window and name, the record that comes last in ``order``; null counts as oldest.
 
-    ``extra`` aggregates are computed over all of the key's records.
+    The ``aggregates`` are computed over all records of the key, and add or replace columns.
     """
-    others = [name for name in counts.columns if name not in (*COUNT_KEY, *order)]
-    grouped = counts.groupBy(*COUNT_KEY).agg(F.max(F.struct(*order, *others)).alias("_last"), *extra)
-    return grouped.select("*", "_last.*").select(*counts.columns, *grouped.columns[5:])
+    kept = [name for name in counts.columns if name not in aggregates]
+    last = F.max(F.struct(*order, *(name for name in kept if name not in (*COUNT_KEY, *order))))
+    named = [value.alias(name) for name, value in aggregates.items()]
+    grouped = counts.groupBy(*COUNT_KEY).agg(last.alias("_last"), *named)
+    return grouped.select("*", "_last.*").select(*kept, *aggregates)
 
 
 def compact(counts: DataFrame, table: VersionedTable) -> None:
@@ -52,10 +52,9 @@ def compact(counts: DataFrame, table: VersionedTable) -> None:
 
     ``counts`` may be the table's own rows: they stay in place until the new ones are committed.
     """
-    copies = F.sum("copies") if "copies" in counts.columns else F.count("*")
-    records = counts.select("record_id", *COUNT_COLUMNS, *{"copies"} & {*counts.columns})
-    latest = latest_counts(records, extra=[copies.alias("_copies")]).drop("copies")
-    table.replace(with_day(latest).withColumn("copies", F.col("_copies")).drop("_copies"))
+    copies = F.col("copies") if "copies" in counts.columns else F.lit(1)
+    records = with_day(counts.select("record_id", *COUNT_COLUMNS, copies.alias("copies")))
+    table.replace(latest_counts(records, copies=F.sum("copies")))
 
 
 def upsert(counts: DataFrame, origin: str, table: VersionedTable, workspace: Workspace) -> None:
@@ -78,7 +77,7 @@ def upsert(counts: DataFrame, origin: str, table: VersionedTable, workspace: Wor
 
 
 def day_summaries(counts: DataFrame) -> DataFrame:
-    """What each day's folder holds. ``carried_over`` counts windows that ended on an earlier day."""
+    """What each day holds. ``carried_over`` counts windows that ended on an earlier day."""
     start, end = F.col("window_start"), F.col("window_end")
     summary = counts.groupBy("day").agg(
         F.count("*").alias("records"),
@@ -96,10 +95,10 @@ def corrected_totals(counts: DataFrame) -> DataFrame:
     start = F.unix_micros("window_start")
     length = F.unix_micros("window_end") - start
     usable = counts.select("record_id", *COUNT_COLUMNS).dropna(subset=[*COUNT_KEY, "mention_count"])
-    latest = latest_counts(usable.where(length > 0), extra=[F.sum("mention_count").alias("all")])
+    latest = latest_counts(usable.where(length > 0), charted=F.sum("mention_count"))
     tiling = F.when(start % length == 0, F.col("mention_count")).otherwise(0)
     return latest.groupBy("entity").agg(
-        F.sum("all").alias("chart_total"),
+        F.sum("charted").alias("chart_total"),
         F.sum("mention_count").alias("latest_total"),
         F.sum(tiling).alias("corrected_total"),
     )
@@ -135,7 +134,7 @@ def daily_leaders(counts: DataFrame, workspace: Workspace, n: int = TOP_N) -> Da
     """Each day's top ``n`` of every type, with the rank that they had on the day before."""
     group = ["day", "entity_type"]
     name = [*group, "entity"]
-    usable = counts.where(F.col("emitted_at").isNotNull() & F.col("entity_type").isin(*ENTITY_TYPES))
+    usable = counts.dropna(subset=["emitted_at"]).where(F.col("entity_type").isin(*ENTITY_TYPES))
     totals = workspace.save(summed_counts(with_day(usable), *group))
     leaders = workspace.save(top_rows_per_group(totals, group, "total", n))
     day_before = totals.withColumn("day", F.date_add("day", 1))

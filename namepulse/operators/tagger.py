@@ -53,7 +53,7 @@ class TypeClassifier(_SavedModel):
         return cls(Pipeline(stages=[_vocabulary(min_count), _type_learner()]).fit(rows))
 
     def predict(self, marked: DataFrame) -> DataFrame:
-        """Replace ``content`` with the marked ``span_text``, its likeliest type and that type's chance."""
+        """Replace ``content`` with ``span_text``, its likeliest type and that type's chance."""
         kept = [name for name in marked.columns if name != "content"]
         scored = self._model.transform(with_features(given_spans(marked)))
         confidence = F.array_max(vector_to_array("type_chances")).alias("confidence")
@@ -91,7 +91,7 @@ class Tagger(_SavedModel):
         return cls(PipelineModel([vocabulary, detector, typer]))
 
     def _names(self, texts: DataFrame, *columns: Column | str) -> DataFrame:
-        """The ``columns``, ``entity_type`` and ``chance`` of the candidates that are likely names."""
+        """The ``columns``, ``entity_type`` and ``chance`` of the spans that are likely names."""
         chance = vector_to_array("name_chances")[1]
         likely = self._model.transform(with_features(candidate_spans(texts))).where(chance > 0.5)
         return likely.select(*columns, _type_name().alias("entity_type"), chance.alias("chance"))
@@ -103,7 +103,7 @@ class Tagger(_SavedModel):
         return names.select(*kept, normalize_name("span_text").alias("entity"), "entity_type")
 
     def spans(self, texts: DataFrame, key: str) -> DataFrame:
-        """The names of each text, which ``key`` identifies. Of two that overlap, the surer stays."""
+        """The names in each text, known by ``key``. Of two that overlap, the surer one stays."""
         start, end = span_offsets()
         place = [start.alias("start_pos"), end.alias("end_pos"), span_text().alias("span_text")]
         names = self._names(texts, key, "first_token", "token_count", *place)
@@ -165,14 +165,15 @@ def labelled_names(annotated: DataFrame) -> DataFrame:
 
 
 def _labelled(texts: DataFrame, known: Column, types: Column, key: Column) -> DataFrame:
-    """The candidates of ``texts``, each with the type at the place where ``known`` has its ``key``."""
-    texts = texts.select("content", F.inline(F.array(F.struct(known.alias("_known"), types.alias("_types")))))
-    position = (F.array_position("_known", key) - 1).cast("int")
-    return candidate_spans(texts).withColumn("entity_type", F.get("_types", position))
+    """The candidates of ``texts``. One whose ``key`` is ``known`` gets the type at that place."""
+    labels = F.struct(known.alias("known"), types.alias("types"))
+    texts = with_computed(texts, "_labels", labels).select("content", "_labels")
+    position = (F.array_position("_labels.known", key) - 1).cast("int")
+    return candidate_spans(texts).withColumn("entity_type", F.get("_labels.types", position))
 
 
 def examples_from_offsets(annotated: DataFrame) -> DataFrame:
-    """Training examples from hand-labelled texts: a candidate is a name if its offsets are marked."""
+    """Training examples from labelled texts: a candidate is a name if its offsets are marked."""
     texts = with_computed(annotated.where(F.col("spans").isNotNull()), "_names", _name_spans())
     marked = F.transform("_names", lambda span: F.array(span["start_pos"], span["end_pos"]))
     return _labelled(texts, marked, F.col("_names.label"), F.array(*span_offsets()))

@@ -48,8 +48,12 @@ def enclosing_periods(hour: Column) -> Column:
 def period_label() -> Column:
     """``2025-03-04T06``, ``2025-03-04`` or ``all``, for a row of ``enclosing_periods``."""
     start, grain = period_start(F.col("first_hour"), HOUR), F.col("grain")
-    label = F.when(grain == "hour", hour_text(start)).when(grain == "day", utc_day(start).cast("string"))
-    return label.otherwise("all").alias("period")
+    return (
+        F.when(grain == "hour", hour_text(start))
+        .when(grain == "day", utc_day(start).cast("string"))
+        .otherwise("all")
+        .alias("period")
+    )
 
 
 def volume_rollup(mentions: DataFrame) -> DataFrame:
@@ -125,9 +129,8 @@ def bursts(
     Minutes without mentions count as 0 in the baseline, so its sums suffice and the empty minutes
     are never generated. The test is done in whole numbers, so rounding cannot decide it.
     """
-    per_minute = mentions.groupBy("entity", period_number("fetched_at", MINUTE).alias("minute")).agg(
-        F.count("*").alias("mention_count")
-    )
+    minute = period_number("fetched_at", MINUTE).alias("minute")
+    per_minute = mentions.groupBy("entity", minute).agg(F.count("*").alias("mention_count"))
     count = F.col("mention_count").cast("decimal(18,0)")
     baseline = Window.partitionBy("entity").orderBy("minute").rangeBetween(-baseline_minutes, -1)
     summed = per_minute.withColumns(

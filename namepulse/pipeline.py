@@ -49,8 +49,10 @@ class Pipeline:
     def run_of(self, stage: str, every: timedelta | None = None) -> Run:
         return Run(f"{self.home}/checkpoints/{stage}", every, self.drain)
 
-    def ingest(self, polls: DataFrame, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
-        return start_ingest(polls, self.broker, self.run_of("ingest", every))
+    def ingest(
+        self, polls: DataFrame, every: timedelta | None = POLL_INTERVAL, quarantine: bool = False
+    ) -> StreamingQuery:
+        return start_ingest(polls, self.broker, self.run_of("ingest", every), quarantine)
 
     def count(
         self, extractor: Extractor, starting: str = "latest", max_chars: int | None = TEXT_BOUND
@@ -64,7 +66,8 @@ class Pipeline:
         return start_counting(messages, extractor, self.broker, run, self.windowing, max_chars)
 
     def index(self) -> StreamingQuery:
-        return start_indexing(self.broker.read_stream(COUNTS_TOPIC), self.table, self.run_of("index"))
+        messages = self.broker.read_stream(COUNTS_TOPIC)
+        return start_indexing(messages, self.table, self.run_of("index"))
 
     def echo(self) -> StreamingQuery:
         return start_echo(self.broker.read_stream(COUNTS_TOPIC), self.run_of("echo"))

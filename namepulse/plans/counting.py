@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ from namepulse.sources.versioned import VersionedTable
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming import counting
 from namepulse.streaming.replay import Deliveries, Feed, paced_run, play, replay
-from namepulse.streaming.runner import batch_reports
 
 __all__ = [
     "count_entities_stream",
@@ -55,7 +55,7 @@ def count_with(spark: SparkSession, data_dir: str, extractor: Extractor) -> Data
     sent_time = F.from_json(utf8("payload"), "fetched_at string")["fetched_at"]
     table = Table(spark, data_dir, "article_messages")
     replay(
-        lambda stream, run: counting.start_counting(stream, extractor, broker, run),
+        partial(counting.start_counting, extractor=extractor, broker=broker),
         workspace,
         Feed(table, order_by=parse_fetch_time(sent_time), spread=True),
     )
@@ -91,7 +91,7 @@ def running_entity_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
     broker = FolderBroker(spark, workspace.path("topics"))
     dictionary = load_dictionary(spark, data_dir)
     replay(
-        lambda stream, run: counting.start_running_counts(stream, dictionary, broker, run),
+        partial(counting.start_running_counts, extractor=dictionary, broker=broker),
         workspace,
         Feed(Table(spark, data_dir, "article_messages"), spread=True),
     )
@@ -122,13 +122,9 @@ def _stored_windows(workspace: Workspace) -> DataFrame:
 def distinct_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed window counts in which a redelivered event counts once."""
     workspace = Workspace(spark, "distinct-event-counts")
-    replay(
-        lambda stream, run: counting.start_counting_mentions(
-            stream, workspace.path("counts"), run, once_per="event_id"
-        ),
-        workspace,
-        timely_mentions(spark, data_dir),
-    )
+    path = workspace.path("counts")
+    job = partial(counting.start_counting_mentions, path=path, once_per="event_id")
+    replay(job, workspace, timely_mentions(spark, data_dir))
     return _stored_windows(workspace)
 
 
@@ -160,8 +156,7 @@ def late_mentions_stream(
     query = counting.start_counting_mentions(
         deliveries.stream, workspace.path("counts"), paced_run(workspace)
     )
-    play(query, deliveries)
-    Location(spark, workspace.path("lateness.json")).publish_json(batch_reports(query))
+    Location(spark, workspace.path("lateness.json")).publish_json(play(query, deliveries))
     return _stored_windows(workspace)
 
 

@@ -13,7 +13,9 @@ from namepulse.plans.shared_sql import (
 _COUNTS = "SELECT window_start, window_end, entity, entity_type, count(*) AS mention_count"
 
 _FOUND = f"""{DECODED_ARTICLES}, {LISTED}, {matches("decoded")},
-found AS (SELECT DISTINCT id, fetched_at, entity, entity_type FROM matches JOIN decoded USING (id))"""
+found AS (
+    SELECT DISTINCT id, fetched_at, entity, entity_type
+    FROM matches JOIN decoded USING (id))"""
 
 CLOSED_DICTIONARY_COUNTS = f"""
 WITH {_FOUND} {_COUNTS} FROM {in_windows("found")} WHERE {closed("found")} GROUP BY ALL"""

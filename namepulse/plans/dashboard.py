@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,9 @@ def index_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace.path("daily-counts")
     # Left unspread, each task writes to few days and so leaves few files.
     messages = Feed(Table(spark, data_dir, "count_messages"))
-    replay(lambda stream, run: indexing.start_indexing(stream, path, run), workspace, messages)
+    replay(partial(indexing.start_indexing, path=path), workspace, messages)
     stored = spark.read.schema(INDEXED_COUNTS).parquet(path)
-    return stored.select(*stored.columns[:-2], "day", "index_name")
+    return stored.select(*stored.drop("index_name").columns, "index_name")
 
 
 def live_top_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def live_top_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "live-ranking")
     ranking = VersionedTable(spark, workspace.path("ranking"))
     replay(
-        lambda stream, run: leaders.start_live_ranking(stream, ranking, run),
+        partial(leaders.start_live_ranking, ranking=ranking),
         workspace,
         _count_messages(spark, data_dir),
     )

@@ -13,7 +13,9 @@ _INDEX_NAME = "'entity-counts-' || strftime(emitted_at, '%Y.%m.%d')"
 
 
 def _totals(rows: str, condition: str = "true") -> str:
-    return f"SELECT entity, sum(mention_count) AS total FROM {rows} WHERE {_COUNTED} AND {condition} GROUP BY 1"
+    return f"""
+    SELECT entity, sum(mention_count) AS total FROM {rows}
+    WHERE {_COUNTED} AND {condition} GROUP BY entity"""
 
 
 TOP_ENTITIES = top_ten(_totals("stored_counts"))
@@ -28,8 +30,9 @@ WITH {STORED} {top_ten(_totals("stored", _IN_VIEW))}"""
 
 INDEXED_COUNTS = f"""
 WITH {SENT_COUNTS}
-SELECT message_id, doc ->> 'window_start' AS window_start, doc ->> 'window_end' AS window_end, entity,
-       entity_type, mention_count, emitted_at, emitted_at::date AS day, {_INDEX_NAME} AS index_name
+SELECT message_id, doc ->> 'window_start' AS window_start, doc ->> 'window_end' AS window_end,
+       entity, entity_type, mention_count, emitted_at, emitted_at::date AS day,
+       {_INDEX_NAME} AS index_name
 FROM sent WHERE doc IS NOT NULL"""
 
 LIVE_TOP_ENTITIES = f"""
@@ -94,13 +97,15 @@ hourly AS (
     SELECT entity, hour_start, coalesce(sum(mention_count), 0)::bigint AS total
     FROM ({top_ten(_totals("usable"))}) CROSS JOIN hours LEFT JOIN usable USING (entity, hour_start)
     GROUP BY entity, hour_start)
-SELECT *, sum(total) OVER (PARTITION BY entity ORDER BY hour_start)::bigint AS running_total FROM hourly"""
+SELECT *, sum(total) OVER (PARTITION BY entity ORDER BY hour_start)::bigint AS running_total
+FROM hourly"""
 
 DAILY_LEADERS = f"""
 WITH {STORED},
 ranked AS (
     SELECT day, entity_type,
-           row_number() OVER (PARTITION BY day, entity_type ORDER BY total DESC, entity)::int AS rank,
+           row_number() OVER (PARTITION BY day, entity_type ORDER BY total DESC, entity)::int
+               AS rank,
            entity, total
     FROM (SELECT emitted_at::date AS day, entity_type, entity, sum(mention_count)::bigint AS total
           FROM stored WHERE {_COUNTED} AND emitted_at IS NOT NULL AND entity_type IN {TYPES}
@@ -113,9 +118,12 @@ WHERE today.rank <= 10"""
 
 MISSING_WINDOWS = f"""
 WITH {STORED},
-present AS (SELECT DISTINCT date_trunc('minute', window_start) AS minute FROM stored WHERE window_start IS NOT NULL),
+present AS (
+    SELECT DISTINCT date_trunc('minute', window_start) AS minute
+    FROM stored WHERE window_start IS NOT NULL),
 missing AS (
-    SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute FROM present
+    SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute
+    FROM present
     EXCEPT SELECT minute FROM present)
 SELECT min(minute) AS first_missing, max(minute) AS last_missing, count(*) AS missing_windows
 FROM (SELECT minute, minute - to_minutes(row_number() OVER (ORDER BY minute)) AS run FROM missing)

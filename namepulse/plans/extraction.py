@@ -33,7 +33,7 @@ __all__ = [
 
 def load_dictionary(spark: SparkSession, data_dir: str) -> Dictionary:
     """The ``gazetteer`` table, prepared for matching."""
-    return Dictionary(load(spark, data_dir, "gazetteer"), Workspace(spark, "dictionary"))
+    return Dictionary(load_spread(spark, data_dir, "gazetteer"), Workspace(spark, "dictionary"))
 
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def dictionary_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dictionary_longest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dictionary matches that do not overlap, so that a name inside a longer one is not reported."""
+    """Dictionary matches without overlaps, so that a name inside a longer one is left out."""
     articles = load_spread(spark, data_dir, "articles")
     return extraction.longest_matches(articles, load_dictionary(spark, data_dir))
 
@@ -77,12 +77,12 @@ def pluggable_model_mentions(
     The model's answers are stored first, failed events with their error in a folder of their own,
     so no text is tagged twice however often the result is read.
     """
-    workspace = Workspace(spark, "model-answers")
+    path = Workspace(spark, "model-answers").path("answers")
     texts = extraction.article_texts(load_spread(spark, data_dir, "articles"), "event_id")
     answers = ModelExtractor(load_model).answers(texts)
     outcome = F.when(F.col("failure").isNull(), "answered").otherwise("failed")
-    answers.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(workspace.path("all"))
-    return event_mentions(spark.read.schema(answers.schema).parquet(workspace.path("all")))
+    answers.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    return event_mentions(spark.read.schema(answers.schema).parquet(path))
 
 
 def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def extraction_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per type, the mentions on which dictionary and recognizer agree, and those of either alone."""
+    """Per type, the mentions that dictionary and recognizer share, and those of either alone."""
     return extraction.dictionary_versus_recognizer(
         load_spread(spark, data_dir, "articles"),
         load_dictionary(spark, data_dir),

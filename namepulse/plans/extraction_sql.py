@@ -15,7 +15,8 @@ from namepulse.plans.shared_sql import (
 
 ARTICLE_TEXT = f"""
 WITH {EVENTS}
-SELECT event_id, content, length(full_text)::int AS full_length, length(full_text) > 1000 AS truncated
+SELECT event_id, content, length(full_text)::int AS full_length,
+       length(full_text) > 1000 AS truncated
 FROM events WHERE {has_text("full_text")}"""
 
 DICTIONARY_MENTIONS = f"""
@@ -59,7 +60,8 @@ names AS (
                  unnest(range(len(spans))) AS position FROM answers)
     WHERE span.label IN {TYPES} AND {has_text("span.span_text")})
 SELECT event_id, {utc("tagged_at")} AS tagged_at,
-       row_number() OVER (PARTITION BY answer ORDER BY position)::int AS mention_no, entity, entity_type
+       row_number() OVER (PARTITION BY answer ORDER BY position)::int AS mention_no, entity,
+       entity_type
 FROM (SELECT answer, event_id, tagged_at, entity, entity_type, min(position) AS position
       FROM names GROUP BY ALL)"""
 
@@ -77,12 +79,14 @@ WITH {EVENTS}, {NAME_SPANS},
 classes AS (
     SELECT date_trunc('hour', fetched_at) AS hour_start,
            CASE WHEN event_id IN (SELECT event_id FROM name_spans) THEN 'names'
-                WHEN event_id IN (SELECT event_id FROM model_outputs WHERE failure IS NULL) THEN 'none'
+                WHEN event_id IN (SELECT event_id FROM model_outputs WHERE failure IS NULL)
+                    THEN 'none'
                 WHEN event_id IN (SELECT event_id FROM model_outputs) THEN 'failed'
                 ELSE 'unanswered' END AS class
     FROM events)
 SELECT hour_start, count(*) AS events, count(*) FILTER (class = 'unanswered') AS unanswered,
-       count(*) FILTER (class = 'failed') AS failed, count(*) FILTER (class = 'names') AS with_names,
+       count(*) FILTER (class = 'failed') AS failed,
+       count(*) FILTER (class = 'names') AS with_names,
        count(*) FILTER (class = 'none') AS without_names
 FROM classes GROUP BY hour_start"""
 

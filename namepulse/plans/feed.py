@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "ingest")
     broker = FolderBroker(spark, workspace.path("topics"))
     polls = Feed(Table(spark, data_dir, "feed_polls"), spread=True)
-    replay(lambda stream, run: start_ingest(stream, broker, run), workspace, polls)
+    replay(partial(start_ingest, broker=broker), workspace, polls)
     published = parse_articles(broker.read_with_headers(ARTICLES_TOPIC, ORIGIN_HEADERS))
     return published.select("poll_id", "item_no", "article.*")
 

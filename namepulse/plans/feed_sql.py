@@ -51,7 +51,8 @@ UNION ALL SELECT poll_id, -1, outcome FROM polls WHERE outcome <> 'ok'"""
 POLL_OVERLAP = f"""
 WITH {_ITEMS},
 good AS (
-    SELECT poll_id, source, row_number() OVER (PARTITION BY source ORDER BY polled_at, poll_id) AS turn
+    SELECT poll_id, source,
+           row_number() OVER (PARTITION BY source ORDER BY polled_at, poll_id) AS turn
     FROM polls WHERE outcome = 'ok'),
 sightings AS (
     SELECT poll_id, turn, lag(turn) OVER (PARTITION BY source, url ORDER BY turn) AS last_turn
@@ -91,5 +92,8 @@ texts AS (
            substring({strip("headline")} || ' ' || coalesce(summary, ''), 1, 1000) AS content
     FROM items WHERE problem IS NULL),
 {matches("texts")},
-found AS (SELECT DISTINCT id, fetched_at, entity, entity_type FROM matches JOIN texts USING (id))
-{top_ten(f"SELECT entity, count(*) AS total FROM {in_windows('found')} WHERE {closed('found')} GROUP BY 1")}"""
+found AS (SELECT DISTINCT id, fetched_at, entity, entity_type FROM matches JOIN texts USING (id)),
+totals AS (
+    SELECT entity, count(*) AS total FROM {in_windows("found")}
+    WHERE {closed("found")} GROUP BY entity)
+{top_ten("SELECT * FROM totals")}"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "dead-letters")
     broker = FolderBroker(spark, workspace.path("topics"))
     messages = Feed(Table(spark, data_dir, "article_messages"), spread=True)
-    replay(lambda stream, run: start_dead_letters(stream, broker, run), workspace, messages)
+    replay(partial(start_dead_letters, broker=broker), workspace, messages)
     size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("payload_bytes")
     dead = broker.read_with_headers(DEAD_LETTER_TOPIC, DEAD_LETTER_HEADERS)
     return dead.select("message_id", "reason", size)

@@ -5,7 +5,8 @@ members AS (SELECT DISTINCT story_id, entity FROM mentions WHERE story_id IS NOT
 names AS (SELECT entity, count(*) AS stories FROM members GROUP BY entity),
 links AS (
     SELECT one.entity, other.entity AS related, count(*) AS shared_stories
-    FROM members AS one JOIN members AS other ON one.story_id = other.story_id AND one.entity <> other.entity
+    FROM members AS one JOIN members AS other
+        ON one.story_id = other.story_id AND one.entity <> other.entity
     GROUP BY ALL HAVING count(*) >= 2)"""
 
 _LINKS_WITH_TOTALS = """
@@ -22,7 +23,8 @@ STORY_PAIRS = f"""
 WITH {_LINKS}
 SELECT a.entity AS entity_a, related AS entity_b, shared_stories, a.stories AS stories_a,
        b.stories AS stories_b,
-       shared_stories * (SELECT count(DISTINCT story_id) FROM members) / (a.stories * b.stories) AS lift
+       shared_stories * (SELECT count(DISTINCT story_id) FROM members)
+           / (a.stories * b.stories) AS lift
 FROM {_LINKS_WITH_TOTALS} WHERE a.entity < related"""
 
 RELATED_ENTITIES = f"""
@@ -32,8 +34,8 @@ scored AS (
            shared_stories / (a.stories + b.stories - shared_stories) AS similarity
     FROM {_LINKS_WITH_TOTALS})
 SELECT entity,
-       row_number() OVER (PARTITION BY entity ORDER BY similarity DESC, shared_stories DESC, related)::int
-           AS rank,
+       row_number() OVER (
+           PARTITION BY entity ORDER BY similarity DESC, shared_stories DESC, related)::int AS rank,
        related, shared_stories, similarity
 FROM scored QUALIFY rank <= 5"""
 
@@ -41,7 +43,8 @@ COMPONENTS = f"""
 WITH RECURSIVE {_LINKS},
 reach AS (
     SELECT entity AS start, entity FROM names
-    WHERE NOT EXISTS (SELECT 1 FROM links WHERE links.entity = names.entity AND related < names.entity)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM links WHERE links.entity = names.entity AND related < names.entity)
     UNION SELECT start, related FROM reach JOIN links USING (entity) WHERE related > start)
 SELECT *, count(*) OVER (PARTITION BY component) AS component_size
 FROM (SELECT entity, min(start) AS component FROM reach GROUP BY entity)"""

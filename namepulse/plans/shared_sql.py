@@ -36,7 +36,8 @@ def tokens(text: str) -> str:
 
 def fetch_time(text: str) -> str:
     shape = rf"{_DATE}T{_CLOCK}(Z|[+-]\d\d(\d\d)?)"
-    return utc(f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS timestamptz) END")
+    parsed = utc(f"try_cast({text} AS timestamptz)")
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {parsed} END"
 
 
 def count_time(text: str) -> str:
@@ -66,12 +67,13 @@ def closed(rows: str) -> str:
 
 def top_ten(totals: str) -> str:
     return f"""
-    SELECT row_number() OVER (ORDER BY total DESC, entity)::int AS rank, entity, total::bigint AS total
+    SELECT row_number() OVER (ORDER BY total DESC, entity)::int AS rank, entity,
+           total::bigint AS total
     FROM ({totals}) QUALIFY rank <= 10"""
 
 
 def matches(texts: str, name: str = "matches") -> str:
-    """A CTE of all occurrences of ``listed`` names in ``texts``, which has ``id`` and ``content``."""
+    """A CTE of all occurrences of ``listed`` names in each ``id`` and ``content``."""
     return f"""{name} AS (
     SELECT id, first_token, token_count, phrase, entity, entity_type
     FROM (
@@ -123,7 +125,8 @@ SENT_ARTICLES = f"""sent AS (
 
 DECODED_ARTICLES = f"""{SENT_ARTICLES}, decoded AS (
     SELECT * FROM (
-        SELECT message_id, message_id AS id, doc, {fetch_time("(doc ->> 'fetched_at')")} AS fetched_at,
+        SELECT message_id, message_id AS id, doc,
+               {fetch_time("(doc ->> 'fetched_at')")} AS fetched_at,
                substring(concat_ws(' ', doc ->> 'headline', doc ->> 'body'), 1, 1000) AS content
         FROM sent)
     WHERE fetched_at IS NOT NULL)"""
@@ -146,5 +149,6 @@ def capitalized_runs(texts: str) -> str:
     SELECT DISTINCT id, fetched_at, {normalized("run")} AS entity,
            CASE WHEN split_part(run, ' ', -1) IN ('Bank', 'Group', 'Holdings', 'Labs') THEN 'ORG'
                 WHEN len(string_split(run, ' ')) = 2 THEN 'PERSON' END AS entity_type
-    FROM (SELECT id, fetched_at, unnest({runs}) AS run FROM {texts} WHERE NOT contains(content, '\'))
+    FROM (SELECT id, fetched_at, unnest({runs}) AS run
+          FROM {texts} WHERE NOT contains(content, '\'))
     WHERE entity_type IS NOT NULL)"""

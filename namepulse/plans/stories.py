@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def story_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_articles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that pass a filter which suppresses a URL until it has been silent for 2 minutes."""
+    """The events that pass when a URL is suppressed until it has been silent for 2 minutes."""
     workspace = Workspace(spark, "repoll-filter")
     repolls = articles.RepollFilter(spark, workspace.path("filter"))
     feed = _articles_in_order(spark, data_dir)
@@ -70,7 +72,7 @@ def match_recognizer_answers_stream(spark: SparkSession, data_dir: str) -> DataF
     workspace = Workspace(spark, "match-answers")
     path = workspace.path("matches")
     replay(
-        lambda events, answers, run: articles.start_matching_answers(events, answers, path, run),
+        partial(articles.start_matching_answers, path=path),
         workspace,
         _articles_in_order(spark, data_dir),
         Feed(Table(spark, data_dir, "model_outputs"), order_by=F.col("tagged_at")),

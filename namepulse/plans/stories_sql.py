@@ -46,7 +46,8 @@ QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, event_id D
 TIMELY_ANSWERS = f"""
 WITH {EVENTS},
 answers AS (
-    SELECT DISTINCT event_id, {utc("tagged_at")} AS tagged_at, coalesce(len(spans), 0)::int AS span_count
+    SELECT DISTINCT event_id, {utc("tagged_at")} AS tagged_at,
+           coalesce(len(spans), 0)::int AS span_count
     FROM model_outputs WHERE failure IS NULL)
 SELECT event_id, tagged_at, span_count, url, fetched_at FROM answers JOIN events USING (event_id)
 WHERE tagged_at BETWEEN fetched_at AND fetched_at + INTERVAL 2 MINUTE"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +87,7 @@ def window_leaders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "window-leaders")
     path = workspace.path("leaders")
     replay(
-        lambda stream, run: leaders.start_window_leaders(stream, path, run),
+        partial(leaders.start_window_leaders, path=path),
         workspace,
         timely_mentions(spark, data_dir),
     )
@@ -97,7 +99,7 @@ def new_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "new-names")
     path = workspace.path("announcements")
     arrivals = Feed(Table(spark, data_dir, "mentions"), order_by=F.col("arrived_at"))
-    replay(lambda stream, run: names.start_announcing(stream, path, run), workspace, arrivals)
+    replay(partial(names.start_announcing, path=path), workspace, arrivals)
     return read_batches(spark, path, names.ANNOUNCEMENTS)
 
 
@@ -106,7 +108,7 @@ def entity_episodes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "episodes")
     path = workspace.path("episodes")
     replay(
-        lambda stream, run: names.start_episodes(stream, path, run),
+        partial(names.start_episodes, path=path),
         workspace,
         timely_mentions(spark, data_dir),
     )

@@ -10,6 +10,7 @@ ENTITY_TYPES = ("ORG", "PERSON", "GPE", "PRODUCT")
 
 # Topics that connect the stages.
 ARTICLES_TOPIC = "raw-articles"
+FEED_REJECTS_TOPIC = "feed-rejects"
 CLEAN_ARTICLES_TOPIC = "raw-articles-clean"
 DEAD_LETTER_TOPIC = "raw-articles-dlq"
 COUNTS_TOPIC = "entity-counts"

@@ -37,7 +37,7 @@ class Table:
 
         Files of a message log may expire before they are read, and are then skipped.
         """
-        reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", self._expires)
+        reader = self.spark.readStream.schema(self.schema).options(ignoreMissingFiles=self._expires)
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         # A file stream refuses the plain path of a single file but accepts a pattern for it.

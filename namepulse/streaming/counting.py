@@ -105,7 +105,8 @@ def start_running_counts(
     """Keep a count per name without windows, and publish those that changed at each trigger."""
     if extractor.repeats_names:
         raise ValueError("running counts need an extractor that reports a name once per text")
-    counts = message_mentions(messages, extractor, max_chars).groupBy("entity", "entity_type").count()
+    mentions = message_mentions(messages, extractor, max_chars)
+    counts = mentions.groupBy("entity", "entity_type").count()
     trigger_at = emission_time_text(F.current_timestamp()).alias("trigger_at")
     updates = counts.select(
         F.lit(RUNNING_COUNTS_TOPIC).alias("topic"),

@@ -17,7 +17,8 @@ from namepulse.streaming.runner import Run, start, start_per_batch, start_to_tab
 
 def index_records(messages: DataFrame) -> DataFrame:
     """What is stored of each count message. Without a readable emission time, ``day`` is null."""
-    return with_day(coerce_counts(messages).drop("arrived_at")).withColumn("index_name", index_name())
+    counts = coerce_counts(messages).drop("arrived_at")
+    return with_day(counts).withColumn("index_name", index_name())
 
 
 def start_indexing(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
@@ -66,7 +67,7 @@ class CountGraph:
         )
 
     def name_degrees(self) -> DataFrame:
-        """Per name node: its number of windows, its summed weight, and its first and last window."""
+        """Per name: its number of windows, its summed weight, and its first and last window."""
         return (
             self.edges.read()
             .groupBy("entity", "entity_type")

@@ -6,26 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from namepulse.functions.payloads import json_line
 from namepulse.operators.article_messages import encode_articles
-from namepulse.operators.feed import parse_answers, to_articles, with_item_counts
+from namepulse.operators.feed import parse_answers, screen_answers, to_articles, with_item_counts
+from namepulse.settings import FEED_REJECTS_TOPIC
 from namepulse.sources.topics import Broker
 from namepulse.streaming.runner import Run, start_to_broker
 
 ORIGIN_HEADERS = "poll_id bigint, item_no int"
+_ORIGIN = ("poll_id", "item_no")
 
 
-def start_ingest(polls: DataFrame, broker: Broker, run: Run) -> StreamingQuery:
+def start_ingest(
+    polls: DataFrame, broker: Broker, run: Run, quarantine: bool = False
+) -> StreamingQuery:
     """Publish one message per complete item, with its ``poll_id`` and ``item_no`` as headers.
 
-    Failed answers and incomplete items are skipped. Each batch's report says how many polls
-    failed and how many items were fetched and published. The job has no shuffle and no state.
+    Failed answers and incomplete items are skipped, or with ``quarantine`` sent to a topic of
+    their own with the reason. Each batch's report says how many polls failed and how many items
+    were fetched and published. The job has no shuffle and no state.
     """
-    answers = with_item_counts(parse_answers(polls)).observe(
+    answers = parse_answers(polls)
+    counted = with_item_counts(answers).observe(
         "ingest",
         F.count("*").alias("polls"),
         F.count_if(F.col("outcome") != "ok").alias("failed_polls"),
         F.sum("fetched").alias("fetched"),
         F.sum("published").alias("published"),
     )
-    messages = encode_articles(to_articles(answers), headers=["poll_id", "item_no"])
+    messages = encode_articles(to_articles(counted), headers=_ORIGIN)
+    if quarantine:
+        rejects = screen_answers(answers).where(F.col("reason").isNotNull())
+        value = json_line("source", "reason", "raw")
+        messages = messages.union(rejects.select(F.lit(FEED_REJECTS_TOPIC), value, *_ORIGIN))
     return start_to_broker(messages, broker, run, {"job": "ingest"})

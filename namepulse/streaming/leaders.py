@@ -19,7 +19,9 @@ from namepulse.sources.versioned import VersionedTable
 from namepulse.streaming.counting import streamed_window_counts
 from namepulse.streaming.runner import Run, start_per_batch
 
-WINDOW_LEADERS = "window_start timestamp, window_end timestamp, rank int, entity string, total bigint"
+WINDOW_LEADERS = (
+    "window_start timestamp, window_end timestamp, rank int, entity string, total bigint"
+)
 
 
 def start_live_ranking(
@@ -67,7 +69,8 @@ class MovingRanking:
         marks = [counts.agg(F.max(emitted)).first()[0], self.recent.notes().get("as_of")]
         as_of = max((mark for mark in marks if mark is not None), default=None)
         horizon = (as_of or 0) - micros(self._span)
-        changes = counts.where(emitted > horizon).withColumn("hour", period_number("emitted_at", HOUR))
+        changes = counts.withColumn("hour", period_number("emitted_at", HOUR))
+        changes = changes.where(emitted > horizon)
         aged = [hour for hour in self.recent.partitions() if int(hour) < horizon // micros(HOUR)]
         self.recent.merge(changes, add_up, expired=aged, batch=batch, notes={"as_of": as_of})
         leaders = top_entities(self.recent.read(), self._n, where=emitted > horizon)

@@ -14,10 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from namepulse.sources.location import Location
 from namepulse.sources.tables import Table
 from namepulse.sources.workspace import Workspace
-from namepulse.streaming.runner import Run, supervise
+from namepulse.streaming.runner import BatchLog, Run, supervise
 
 # A table is cut into deliveries of about this size, which bounds a micro-batch and its state.
-DELIVERY_BYTES = 32 * 2**30
+DELIVERY_BYTES_PER_CORE = 32 * 2**20
+
+# Spark remembers the figures of a query's last hundred batches only.
+_DELIVERIES_PER_REPORT = 25
 
 
 class Deliveries:
@@ -63,22 +66,25 @@ class Deliveries:
         self._waiting.pop(0).move_to(target)
 
 
-def play(query: StreamingQuery, *inputs: Deliveries, count: int | None = None) -> StreamingQuery:
-    """Feed ``count`` deliveries of each input to a running query, and stop it.
+def play(query: StreamingQuery, *inputs: Deliveries, count: int | None = None) -> list[dict]:
+    """Feed ``count`` deliveries of each input to a running query, stop it and report its batches.
 
     By default that is all of them and an empty one, on which the last finished windows close.
     """
+    count = max(map(len, inputs)) + 1 if count is None else count
+    batch_log, reports = BatchLog(query), []
     try:
-        for _ in range(max(map(len, inputs)) + 1 if count is None else count):
+        for number in range(1, count + 1):
             for deliveries in inputs:
                 deliveries.deliver()
             # The first wait can end on a look at the folder that began before the move.
             query.processAllAvailable()
             query.processAllAvailable()
+            if number == count or number % _DELIVERIES_PER_REPORT == 0:
+                reports += batch_log.catch_up()
     finally:
         query.stop()
-    supervise(query)
-    return query
+    return reports
 
 
 def paced_run(workspace: Workspace) -> Run:
@@ -94,9 +100,13 @@ class Feed:
     order_by: Column | None = None
     spread: bool = False
 
+    @property
+    def delivery_bytes(self) -> int:
+        return DELIVERY_BYTES_PER_CORE * self.table.spark.sparkContext.defaultParallelism
+
     @property
     def deliveries_needed(self) -> int:
-        return math.ceil(self.table.size / DELIVERY_BYTES)
+        return math.ceil(self.table.size / self.delivery_bytes)
 
     def cut(self, at_least: int, folder: str) -> Deliveries:
         """Copy the table to ``folder`` as deliveries in the order of ``order_by``."""
@@ -106,8 +116,8 @@ class Feed:
 
 def replay(
     job: Callable[..., StreamingQuery], workspace: Workspace, *feeds: Feed, deliveries: int = 1
-) -> StreamingQuery:
-    """Run ``job(*streams, run)`` over whole tables, in at least ``deliveries`` deliveries.
+) -> None:
+    """Run ``job(*streams, run=...)`` over whole tables, in at least ``deliveries`` deliveries.
 
     Tables are read where they lie unless they have to be cut in order of time.
     """
@@ -116,13 +126,12 @@ def replay(
 
     def started(streams: list[DataFrame], run: Run) -> StreamingQuery:
         pairs = zip(feeds, streams)
-        return job(*(f.table.spread(rows) if f.spread else rows for f, rows in pairs), run)
-
-    if not must_cut:
-        streams = [feed.table.stream(DELIVERY_BYTES if needed > 1 else None) for feed in feeds]
-        query = started(streams, Run(workspace.path("checkpoint"), drain=True))
-        supervise(query)
-        return query
-    count = max(needed, deliveries)
-    inputs = [feed.cut(count, workspace.path(f"input-{n}")) for n, feed in enumerate(feeds)]
-    return play(started([each.stream for each in inputs], paced_run(workspace)), *inputs)
+        return job(*(f.table.spread(rows) if f.spread else rows for f, rows in pairs), run=run)
+
+    if must_cut:
+        count = max(needed, deliveries)
+        inputs = [feed.cut(count, workspace.path(f"input-{n}")) for n, feed in enumerate(feeds)]
+        play(started([each.stream for each in inputs], paced_run(workspace)), *inputs)
+    else:
+        streams = [feed.table.stream(feed.delivery_bytes if needed > 1 else None) for feed in feeds]
+        supervise(started(streams, Run(workspace.path("checkpoint"), drain=True)))

@@ -20,11 +20,22 @@ from namepulse.sources.topics import Broker
 
 log = logging.getLogger(__name__)
 
+MAX_MESSAGES_BEHIND = 100_000
+
+# RocksDB keeps streaming state off the heap, so the number of open windows is limited by disk.
+ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On a local disk Spark's default checkpoint writer starts several processes for every file, and
 # Hadoop already keeps a checksum of each.
-_LOCAL_CHECKPOINT_SETTINGS = {
+_LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -71,7 +82,7 @@ class Run:
         saved = self._remembered(spark, "settings.json", wanted)
         if saved != wanted:
             raise SettingsMismatch(
-                f"{self.checkpoint} was made with {saved}, not {wanted}; use a new checkpoint folder"
+                f"{self.checkpoint} was made with {saved}, not {wanted}; use a new checkpoint"
             )
 
 
@@ -90,16 +101,23 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif run.every:
         writer = writer.trigger(processingTime=interval(run.every))
-    overrides = {
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(run.idle_batches).lower(),
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
-    if Location(spark, run.checkpoint).is_local():
-        overrides |= _LOCAL_CHECKPOINT_SETTINGS
-    with _session_settings(spark, overrides):
+    with _session_settings(spark, _query_settings(spark, run)):
         return sink(writer).start()
 
 
+def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
+    """What ``run`` asks for, and better defaults for the settings that the session leaves open."""
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if Location(spark, run.checkpoint).is_local():
+        defaults |= _LOCAL_DISK_SETTINGS
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults |= ROCKSDB_SETTINGS
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return unset | {"spark.sql.streaming.noDataMicroBatches.enabled": str(run.idle_batches).lower()}
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
@@ -202,35 +220,44 @@ def batch_reports(query: StreamingQuery) -> list[dict]:
     ]
 
 
-def supervise(
-    *queries: StreamingQuery,
-    report_every: timedelta = timedelta(seconds=10),
-    max_behind: int = 100_000,
-) -> None:
-    """Log the batches of ``queries`` until all have ended.
+class BatchLog:
+    """Logs each micro-batch of a query once.
 
-    A batch that dropped late rows or is over ``max_behind`` messages behind is logged as a warning.
-    If one query fails or the process is interrupted, all are stopped and the error is raised.
-    Their progress stays as it is, for the next start.
+    A batch that dropped late rows or is over ``max_behind`` messages behind is a warning.
     """
-    reported = {query.runId: -1 for query in queries}
 
-    def report() -> None:
-        for query in queries:
-            for figures in batch_reports(query):
-                if figures["batch"] > reported[query.runId]:
-                    reported[query.runId] = figures["batch"]
-                    troubled = figures["dropped_as_late"] or figures["messages_behind"] > max_behind
-                    level = logging.WARNING if troubled else logging.INFO
-                    log.log(level, "query %s: %s", query.id, figures)
+    def __init__(self, query: StreamingQuery, max_behind: int = MAX_MESSAGES_BEHIND) -> None:
+        self._query = query
+        self._max_behind = max_behind
+        self._last_batch = -1
+
+    def catch_up(self) -> list[dict]:
+        """Log and return the ``batch_reports`` that are new since the last call."""
+        new = [
+            report for report in batch_reports(self._query) if report["batch"] > self._last_batch
+        ]
+        for report in new:
+            troubled = report["dropped_as_late"] or report["messages_behind"] > self._max_behind
+            log.log(logging.WARNING if troubled else logging.INFO, "%s: %s", self._query.id, report)
+            self._last_batch = report["batch"]
+        return new
+
 
+def supervise(*queries: StreamingQuery, report_every: timedelta = timedelta(seconds=10)) -> None:
+    """Log the batches of ``queries`` until all have ended.
+
+    If one fails or the process is interrupted, all are stopped and the error is raised. Their
+    progress stays as it is, for the next start.
+    """
+    logs = [BatchLog(query) for query in queries]
     running = list(queries)
     try:
         while running:
             deadline = time.monotonic() + report_every.total_seconds()
             while running and time.monotonic() < deadline:
                 running = [query for query in running if not query.awaitTermination(1)]
-            report()
+            for batch_log in logs:
+                batch_log.catch_up()
     except Exception:
         log.exception("a streaming job failed")
         raise

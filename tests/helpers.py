@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 from namepulse.schemas import TABLES
 from namepulse.streaming.runner import Run, supervise
 
-MIDNIGHT = datetime(2024, 1, 1, tzinfo=timezone.utc)
+MIDNIGHT = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def at(minutes=0, seconds=0.0):
@@ -42,7 +42,7 @@ def write_tables(folder, **tables):
 
 def _comparable(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
     if isinstance(value, float) and math.isfinite(value):
         return float(f"{value:.10g}")
     return value
@@ -134,14 +134,14 @@ class Restarts:
     def deliver(self, records=()):
         if records:
             self.inbox.put(records)
-        query = self._start(self.inbox.stream, self.run)
+        query = self._start(self.inbox.stream, run=self.run)
         supervise(query)
         return query
 
     def repeat_last_batch(self):
         """Act as if the job had died after writing its output and before saving its progress."""
         commits = Path(self.run.checkpoint) / "commits"
-        last = max((file for file in commits.iterdir() if file.name.isdigit()), key=lambda f: int(f.name))
+        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
         for file in commits.glob(f".{last.name}.crc"):
             file.unlink()
         last.unlink()

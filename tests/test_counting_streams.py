@@ -2,6 +2,7 @@ import json
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,9 +52,14 @@ def stored(spark, path):
     return rows(counts, "window_start", "entity", "mention_count")
 
 
-def test_each_window_is_published_once_when_a_mention_closes_it(spark, tmp_path, dictionary, broker):
+def test_each_window_is_published_once_when_a_mention_closes_it(
+    spark, tmp_path, dictionary, broker
+):
     job = Restarts(
-        spark, tmp_path, "article_messages", lambda s, r: counting.start_counting(s, dictionary, broker, r)
+        spark,
+        tmp_path,
+        "article_messages",
+        partial(counting.start_counting, extractor=dictionary, broker=broker),
     )
     redelivered = [article_message(n, "Acme buys ACME", at(0, 10)) for n in (1, 2)]
     # The third payload is made up and broken on purpose.
@@ -68,15 +74,25 @@ def test_each_window_is_published_once_when_a_mention_closes_it(spark, tmp_path,
     assert published(broker) == closed
 
     query = job.deliver([article_message(7, "Jordan", at(20))])
-    assert published(broker) == [*closed, (at(1), "Acme", 1), (at(3), "Jordan", 1), (at(4), "Jordan", 1)]
+    assert published(broker) == [
+        *closed,
+        (at(1), "Acme", 1),
+        (at(3), "Jordan", 1),
+        (at(4), "Jordan", 1),
+    ]
     assert batch_reports(query)[-1]["state_rows"] == 2
     assert tuple(json.loads(rows(broker.read(COUNTS_TOPIC), "payload")[0][0])) == COUNT_FIELDS
 
 
-def test_a_dictionary_too_large_to_broadcast_also_works_on_a_stream(spark, tmp_path, workspace, broker):
+def test_a_dictionary_too_large_to_broadcast_also_works_on_a_stream(
+    spark, tmp_path, workspace, broker
+):
     large = Dictionary(frame(spark, "gazetteer", [("Acme", "ORG")]), workspace, broadcast_bytes=0)
     job = Restarts(
-        spark, tmp_path, "article_messages", lambda s, r: counting.start_counting(s, large, broker, r)
+        spark,
+        tmp_path,
+        "article_messages",
+        partial(counting.start_counting, extractor=large, broker=broker),
     )
     job.deliver([article_message(1, "Acme, Acme", at(0)), article_message(2, "Acme", at(9))])
     assert published(broker) == [(at(-1), "Acme", 1), (at(0), "Acme", 1)]
@@ -86,7 +102,10 @@ def test_a_stream_survives_a_bad_text_but_not_a_missing_model(spark, tmp_path, b
     def job_with(loader, folder):
         extractor = ModelExtractor(loader)
         return Restarts(
-            spark, folder, "article_messages", lambda s, r: counting.start_counting(s, extractor, broker, r)
+            spark,
+            folder,
+            "article_messages",
+            partial(counting.start_counting, extractor=extractor, broker=broker),
         )
 
     headlines = [("Ada Lund met Ada Lund", at(0)), ("Ada Lund \\", at(0)), ("Nord Bank", at(3))]
@@ -113,7 +132,8 @@ def test_late_rows_miss_only_the_windows_that_have_closed(spark, workspace):
     table = frame(spark, "delivery int, entity string, fetched_at timestamp", arrivals)
     deliveries = Deliveries(table.selectExpr("*", "'ORG' as entity_type"), workspace.path("input"))
     path = workspace.path("counts")
-    query = play(counting.start_counting_mentions(deliveries.stream, path, paced_run(workspace)), deliveries)
+    query = counting.start_counting_mentions(deliveries.stream, path, paced_run(workspace))
+    reports = play(query, deliveries)
     assert stored(spark, path) == [
         (at(-1), "a", 1),
         (at(-1), "lag", 1),
@@ -125,34 +145,46 @@ def test_late_rows_miss_only_the_windows_that_have_closed(spark, workspace):
         (at(3), "ok", 1),
         (at(4), "b", 2),
     ]
-    assert [report["dropped_as_late"] for report in batch_reports(query)] == [0, 0, 3, 0, 0]
+    assert [report["dropped_as_late"] for report in reports] == [0, 0, 3, 0, 0]
 
 
 def test_restarts_with_open_windows_equal_an_unbroken_count(spark, tmp_path):
     pick = random.Random(2)
     mentions = sorted((at(0, pick.randrange(600)), pick.choice("abc")) for _ in range(90))
     path = str(tmp_path / "counts")
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: counting.start_counting_mentions(s, path, r))
+    job = Restarts(
+        spark, tmp_path, "mentions", partial(counting.start_counting_mentions, path=path)
+    )
     reads = [
-        batch_reports(job.deliver([mention(name, time) for time, name in mentions[start : start + 30]]))
+        batch_reports(
+            job.deliver([mention(name, time) for time, name in mentions[start : start + 30]])
+        )
         for start in (0, 30, 60)
     ]
     assert [sum(report["input_rows"] for report in reports) for reports in reads] == [30, 30, 30]
     assert batch_reports(job.deliver()) == []
 
     counts = Counter(
-        (time.replace(second=0) - timedelta(minutes=back), name) for time, name in mentions for back in (0, 1)
+        (time.replace(second=0) - timedelta(minutes=back), name)
+        for time, name in mentions
+        for back in (0, 1)
     )
     last_start = mentions[-1][0] - timedelta(minutes=4)
-    assert stored(spark, path) == ordered((*key, n) for key, n in counts.items() if key[0] <= last_start)
+    assert stored(spark, path) == ordered(
+        (*key, n) for key, n in counts.items() if key[0] <= last_start
+    )
 
 
 def test_progress_made_under_other_windows_is_refused_and_kept(spark, tmp_path):
     path = str(tmp_path / "counts")
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: counting.start_counting_mentions(s, path, r))
+    job = Restarts(
+        spark, tmp_path, "mentions", partial(counting.start_counting_mentions, path=path)
+    )
     job.deliver([mention("a", at(0))])
     with pytest.raises(SettingsMismatch):
-        counting.start_counting_mentions(job.inbox.stream, path, job.run, Windowing(timedelta(minutes=5)))
+        counting.start_counting_mentions(
+            job.inbox.stream, path, job.run, Windowing(timedelta(minutes=5))
+        )
     job.deliver([mention("b", at(9))])
     assert stored(spark, path) == [(at(-1), "a", 1), (at(0), "a", 1)]
 
@@ -160,7 +192,10 @@ def test_progress_made_under_other_windows_is_refused_and_kept(spark, tmp_path):
 def test_a_redelivered_event_counts_once_across_deliveries(spark, tmp_path):
     path = str(tmp_path / "counts")
     job = Restarts(
-        spark, tmp_path, "mentions", lambda s, r: counting.start_counting_mentions(s, path, r, once_per="event_id")
+        spark,
+        tmp_path,
+        "mentions",
+        partial(counting.start_counting_mentions, path=path, once_per="event_id"),
     )
     event = mention("a", at(0, 30), event_id="first")
     job.deliver([event, event])
@@ -177,7 +212,7 @@ def test_open_windows_show_at_once_and_are_revised(spark, tmp_path):
     def shown():
         return rows(table().read(), "window_start", "entity", "mention_count", "is_final")
 
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: table().start(s, r))
+    job = Restarts(spark, tmp_path, "mentions", lambda stream, run: table().start(stream, run))
     job.deliver([mention("a", at(0))])
     assert shown() == [(at(-1), "a", 1, False), (at(0), "a", 1, False)]
     job.deliver([mention("a", at(1)), mention("b", at(3))])
@@ -193,13 +228,17 @@ def test_open_windows_show_at_once_and_are_revised(spark, tmp_path):
 
 def test_running_counts_publish_only_what_changed(spark, tmp_path, dictionary, broker):
     job = Restarts(
-        spark, tmp_path, "article_messages", lambda s, r: counting.start_running_counts(s, dictionary, broker, r)
+        spark,
+        tmp_path,
+        "article_messages",
+        partial(counting.start_running_counts, extractor=dictionary, broker=broker),
     )
     job.deliver([article_message(1, "Acme in Jordan", at(900))])
     job.deliver([article_message(2, "Acme and Acme, very late", at(0))])
     job.repeat_last_batch()
     updates = [json.loads(value) for (value,) in rows(broker.read(RUNNING_COUNTS_TOPIC), "payload")]
-    assert sorted((u["entity"], u["count"]) for u in updates) == [("Acme", 1), ("Acme", 2), ("Jordan", 1)]
+    counts = sorted((update["entity"], update["count"]) for update in updates)
+    assert counts == [("Acme", 1), ("Acme", 2), ("Jordan", 1)]
 
 
 def test_a_recount_replaces_the_one_before(spark, tmp_path, dictionary):
@@ -207,12 +246,19 @@ def test_a_recount_replaces_the_one_before(spark, tmp_path, dictionary):
     output = VersionedTable(spark, str(tmp_path / "recount"))
     counting.recount(messages, dictionary, output, Windowing(timedelta(minutes=5)))
     assert rows(output.read(), "window_start") == [(at(start),) for start in range(-4, 1)]
-    counting.recount(messages, dictionary, output, Windowing(timedelta(minutes=3), timedelta(minutes=3)))
+    counting.recount(
+        messages, dictionary, output, Windowing(timedelta(minutes=3), timedelta(minutes=3))
+    )
     assert rows(output.read()) == [(at(0), at(3), "Acme", "ORG", 1)]
 
 
-def test_a_table_too_large_for_one_delivery_is_replayed_in_time_order(spark, data_root, monkeypatch):
+def test_a_table_too_large_for_one_delivery_is_replayed_in_time_order(
+    spark, data_root, monkeypatch
+):
     folder = data_root / "sf0.001"
-    monkeypatch.setattr(replay, "DELIVERY_BYTES", (folder / "article_messages.parquet").stat().st_size // 3)
+    a_third = (folder / "article_messages.parquet").stat().st_size // 3
+    monkeypatch.setattr(
+        replay, "DELIVERY_BYTES_PER_CORE", a_third // spark.sparkContext.defaultParallelism
+    )
     counts = counting_jobs.count_entities_stream(spark, str(folder))
     assert assert_matches_sql(counts, counting_sql.CLOSED_DICTIONARY_COUNTS, folder) > 0

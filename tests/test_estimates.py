@@ -24,9 +24,11 @@ def mentions(large_dir):
 def test_heavy_names(spark, large_dir, mentions):
     truth, total = Counter(row["entity"] for row in mentions), len(mentions)
     listed = rows(estimates.approx_heavy_entities_stream(spark, large_dir))
-    assert {name for name, count in truth.items() if count >= 0.002 * total} <= {row[0] for row in listed}
+    required = {name for name, count in truth.items() if count >= 0.002 * total}
+    assert required <= {row[0] for row in listed}
     for name, estimate, reported_total in listed:
-        assert truth[name] >= 0.001 * total >= abs(estimate - truth[name]) and reported_total == total
+        assert truth[name] >= 0.001 * total >= abs(estimate - truth[name])
+        assert reported_total == total
 
 
 def test_distinct_names(spark, large_dir, mentions):
@@ -43,7 +45,9 @@ def test_distinct_names(spark, large_dir, mentions):
 
 
 def test_the_empty_name_is_a_name(spark):
-    hourly = sketches.hourly_name_sketches(frame(spark, "mentions", [mention("", at(0)), mention("", at(60))]))
+    hourly = sketches.hourly_name_sketches(
+        frame(spark, "mentions", [mention("", at(0)), mention("", at(60))])
+    )
     assert ("all", "all", 1, 2) in rows(sketches.distinct_names_from_sketches(hourly))
 
 
@@ -64,7 +68,9 @@ def test_emission_delays(spark, large_dir):
     delays = defaultdict(list)
     for row in pq.read_table(f"{large_dir}/stored_counts.parquet").to_pylist():
         if row["window_end"] and row["emitted_at"]:
-            delays[row["emitted_at"].date()].append((row["emitted_at"] - row["window_end"]).total_seconds())
+            delays[row["emitted_at"].date()].append(
+                (row["emitted_at"] - row["window_end"]).total_seconds()
+            )
     result = rows(estimates.approx_emission_delay(spark, large_dir))
     assert [row[0] for row in result] == sorted(delays)
     for day, records, *quantiles, largest in result:

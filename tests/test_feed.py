@@ -1,11 +1,12 @@
 import json
+from functools import partial
 
 from namepulse.operators import feed
 from namepulse.operators.article_messages import decode_articles
-from namepulse.settings import ARTICLES_TOPIC
+from namepulse.settings import ARTICLES_TOPIC, FEED_REJECTS_TOPIC
 from namepulse.sources.landing import read_answers
 from namepulse.sources.topics import FolderBroker
-from namepulse.streaming.ingest import start_ingest
+from namepulse.streaming.ingest import ORIGIN_HEADERS, start_ingest
 from namepulse.streaming.runner import batch_reports
 from tests.helpers import Restarts, at, frame, physical_plan, rows
 
@@ -128,13 +129,13 @@ def test_answers_landed_as_whole_files(spark, tmp_path):
 
 def test_ingest_publishes_each_item_once_across_restarts(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
-    job = Restarts(spark, tmp_path, "feed_polls", lambda s, run: start_ingest(s, broker, run))
+    job = Restarts(spark, tmp_path, "feed_polls", partial(start_ingest, broker=broker))
     first = job.deliver([poll(1, [item("a"), item("")]), poll(2, None, status=500)])
     job.deliver([poll(3, [item("a", summary="text")], time=at(0, 30.9))])
     job.repeat_last_batch()
 
     (report,) = batch_reports(first)
-    assert [report[key] for key in ("polls", "failed_polls", "fetched", "published")] == [2, 1, 2, 1]
+    assert {"polls": 2, "failed_polls": 1, "fetched": 2, "published": 1}.items() <= report.items()
     published = broker.read(ARTICLES_TOPIC)
     assert rows(decode_articles(published), "fetched_at", "url", "body") == [
         (at(0, 10), "a", None),
@@ -145,6 +146,23 @@ def test_ingest_publishes_each_item_once_across_restarts(spark, tmp_path):
     assert sent[0]["event_id"] != sent[1]["event_id"]
 
 
+def test_ingest_can_quarantine_what_it_turns_away(spark, tmp_path):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    job = Restarts(
+        spark, tmp_path, "feed_polls", partial(start_ingest, broker=broker, quarantine=True)
+    )
+    job.deliver([poll(1, [item("a"), "sponsored"]), poll(2, "Bad gateway", status=502)])
+    published = broker.read_with_headers(ARTICLES_TOPIC, ORIGIN_HEADERS)
+    assert rows(published, "poll_id", "item_no") == [(1, 0)]
+    rejects = rows(
+        broker.read_with_headers(FEED_REJECTS_TOPIC, ORIGIN_HEADERS), "poll_id", "payload"
+    )
+    assert [json.loads(payload) for _, payload in rejects] == [
+        {"source": "quillwire", "reason": "not_an_object", "raw": "sponsored"},
+        {"source": "quillwire", "reason": "http_error", "raw": "Bad gateway"},
+    ]
+
+
 def test_ingest_needs_no_shuffle_and_no_python(spark, data_dir):
     polls = read_answers(spark, f"{data_dir}/feed_polls.parquet")
     plan = physical_plan(feed.to_articles(feed.parse_answers(polls)))

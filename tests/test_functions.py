@@ -72,7 +72,9 @@ def test_tokens_are_lower_cased_runs_of_letters_and_digits(spark):
 
 
 def test_content_joins_headline_and_body_and_counts_code_points(spark):
-    articles = frame(spark, "headline string, body string", [("📈📈", None), ("ab", "cdef"), (None, "x")])
+    articles = frame(
+        spark, "headline string, body string", [("📈📈", None), ("ab", "cdef"), (None, "x")]
+    )
     assert rows(articles, article_content(4)) == [("ab c",), ("x",), ("📈📈 ",)]
     assert ("ab cdef",) in rows(articles, article_content(None))
 
@@ -142,7 +144,9 @@ def test_only_one_whole_object_is_an_object(spark):
 def test_json_kinds_tell_text_from_what_it_spells(spark):
     values = ["5", 5, -1.5e3, "true", True, None, "null", [1], "[1]", {"k": 'a":'}, "{}", "", '\\"']
     documents = [json.dumps({"x": 'quote " and \\', "a": value}) for value in values]
-    kinds = evaluated(spark, lambda v: json_kind(json_outline(v, "struct<a: string>")["a"]), documents)
+    kinds = evaluated(
+        spark, lambda v: json_kind(json_outline(v, "struct<a: string>")["a"]), documents
+    )
     python_kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
     python_kinds |= {dict: "object", type(None): "null"}
     assert kinds == [python_kinds[type(value)] for value in values]

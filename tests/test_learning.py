@@ -65,7 +65,10 @@ def test_the_type_classifier_labels_held_out_names(spark, data_dir, held_out, he
     contents = {text["text_id"]: text["content"] for text in held_out}
     typed = rows(learning.classify_entity_types(spark, data_dir))
     assert [row[:3] for row in typed] == sorted({name[:3] for name in held_out_names})
-    assert all(contents[text][start:end] == piece and 0 <= chance <= 1 for text, start, end, piece, _, chance in typed)
+    assert all(
+        contents[text][start:end] == piece and 0 <= chance <= 1
+        for text, start, end, piece, _, chance in typed
+    )
     assert sum((*row[:3], row[4]) in held_out_names for row in typed) / len(typed) >= 0.88
 
 
@@ -88,7 +91,15 @@ def test_the_distilled_tagger_agrees_with_its_teacher_on_another_source(spark, d
 
 def test_odd_and_long_texts_are_tagged_to_their_end(spark, model_path):
     sentence = "Regulators fined Quorvand Capital $5 million over costly audits. "
-    texts = [(1, sentence * 300), (2, ""), (3, " \n"), (4, "?!"), (5, None), (6, "A" * 5000), (7, sentence)]
+    texts = [
+        (1, sentence * 300),
+        (2, ""),
+        (3, " \n"),
+        (4, "?!"),
+        (5, None),
+        (6, "A" * 5000),
+        (7, sentence),
+    ]
     spans = rows(tagger.Tagger.load(model_path).spans(frame(spark, TEXTS, texts), "id"))
     assert (7, 17, 33, "Quorvand Capital", "ORG") in spans
     assert sum(row[0] == 1 and row[3] == "Quorvand Capital" for row in spans) == 300
@@ -99,13 +110,20 @@ def test_marked_spans_need_not_be_whole_words(spark, workspace):
     layout = "content string, start_pos int, end_pos int, entity_type string"
     known = [("in Oslo now", 3, 7, "GPE"), ("the Zip 9 sold", 4, 9, "PRODUCT")] * 3
     model = tagger.TypeClassifier.fit(frame(spark, layout, known), workspace)
-    marked = [("in Rome now", 3, 7, None), ("the Pod 5 sold", 4, 9, None), ("a - b", 1, 4, None), ("word", 1, 3, None)]
+    marked = [
+        ("in Rome now", 3, 7, None),
+        ("the Pod 5 sold", 4, 9, None),
+        ("a - b", 1, 4, None),
+        ("word", 1, 3, None),
+    ]
     typed = dict(rows(model.predict(frame(spark, layout, marked)), "span_text", "predicted_type"))
     assert (typed["Rome"], typed["Pod 5"]) == ("GPE", "PRODUCT")
     assert {typed[" - "], typed["or"]} <= set(ENTITY_TYPES)
 
 
-def test_the_stream_with_a_saved_tagger_counts_each_name_once_per_message(spark, data_root, model_path):
+def test_the_stream_with_a_saved_tagger_counts_each_name_once_per_message(
+    spark, data_root, model_path
+):
     folder = str(data_root / "sf0.001")
     streamed = rows(learning.count_entities_pretrained_stream(spark, folder, model_path))
     messages = load(spark, folder, "article_messages")

@@ -1,5 +1,6 @@
 import json
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 
@@ -45,7 +46,9 @@ def numbered(spark, table, payloads):
 
 def test_article_messages_give_every_text_back(spark, tmp_path):
     records = [article("a", AWKWARD_TEXT, time=at(0, 7.9)), article("b", "h", AWKWARD_TEXT)] * 2
-    result = rows(message_jobs.encode_article_messages(spark, write_tables(tmp_path, articles=records)))
+    result = rows(
+        message_jobs.encode_article_messages(spark, write_tables(tmp_path, articles=records))
+    )
     assert [row[:3] for row in result] == [("a", "raw-articles", "2024-01-01T00:00:07Z")] * 2 + [
         ("b", "raw-articles", "2024-01-01T00:00:00Z")
     ] * 2
@@ -112,13 +115,15 @@ def test_each_payload_is_parsed_once(spark, data_dir):
 
 def test_each_message_reaches_exactly_one_output_unchanged(spark, tmp_path):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
-    job = Restarts(spark, tmp_path, "article_messages", lambda s, r: start_dead_letters(s, broker, r))
+    job = Restarts(spark, tmp_path, "article_messages", partial(start_dead_letters, broker=broker))
     job.deliver([message(100, sent())])
     job.deliver([message(n, bad) for n, (bad, _) in enumerate(UNUSABLE)] + [message(101, sent())])
     job.repeat_last_batch()
 
     def topic(name):
-        return rows(broker.read_with_headers(name, DEAD_LETTER_HEADERS), "message_id", "payload", "reason")
+        return rows(
+            broker.read_with_headers(name, DEAD_LETTER_HEADERS), "message_id", "payload", "reason"
+        )
 
     assert topic(DEAD_LETTER_TOPIC) == [(n, *unusable) for n, unusable in enumerate(UNUSABLE)]
     assert topic(CLEAN_ARTICLES_TOPIC) == [(100, sent(), None), (101, sent(), None)]
@@ -132,7 +137,8 @@ def test_each_broken_field_gets_its_first_problem(spark):
         sent(headline="5", body="true"),
         b"[]",
     ]
-    assert rows(article_messages.field_violations(numbered(spark, "article_messages", payloads))) == [
+    messages = numbered(spark, "article_messages", payloads)
+    assert rows(article_messages.field_violations(messages)) == [
         (1, "event_id", "bad_value"),
         (1, "source", "bad_value"),
         (1, "url", "blank"),
@@ -144,7 +150,12 @@ def test_each_broken_field_gets_its_first_problem(spark):
 
 
 def test_the_profile_counts_a_repeated_key_by_its_last_value(spark):
-    payloads = [b'{"url": 1, "body": null, "url": "5", "": {"k": 1, "k": 2}}', b'{"url": 5}', b"{}", b"{"]
+    payloads = [
+        b'{"url": 1, "body": null, "url": "5", "": {"k": 1, "k": 2}}',
+        b'{"url": 5}',
+        b"{}",
+        b"{",
+    ]
     day = date(2024, 1, 1)
     assert rows(article_messages.field_profile(numbered(spark, "article_messages", payloads))) == [
         (day, "", "object", 1, False),

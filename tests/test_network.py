@@ -16,6 +16,10 @@ def graph_of(spark, workspace, links):
     return graph.Graph.of_edges(table.select(graph.both_ways("a", "b"), "weight"), workspace)
 
 
+def names_of(spark, names):
+    return frame(spark, "entity string", [(name,) for name in names])
+
+
 def random_links(seed, names=40, count=45):
     """A hub, some random links, and parts that are connected to neither."""
     pick = random.Random(seed)
@@ -56,10 +60,13 @@ def modularity(links, community_of):
 def test_frequent_pairs_agree_with_trying_all_pairs(spark, workspace, any_skew, min_shared):
     pick = random.Random(min_shared)
     names = ["", "É", *(f"n{n}" for n in range(28))]
-    groups = [pick.sample(names, pick.choice([1, 2, 3, 3, 5, 5, 9])) for _ in range(45)] + [names, names[:20]]
+    groups = [pick.sample(names, pick.choice([1, 2, 3, 3, 5, 5, 9])) for _ in range(45)]
+    groups += [names, names[:20]]
     shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
     records = [(number, name) for number, group in enumerate(groups) for name in group]
-    members = cooccurrence.Memberships.of(frame(spark, "group int, entity string", records * 2), workspace)
+    members = cooccurrence.Memberships.of(
+        frame(spark, "group int, entity string", records * 2), workspace
+    )
     assert rows(cooccurrence.frequent_pairs(members, min_shared, workspace)) == ordered(
         (*pair, count) for pair, count in shared.items() if count >= min_shared
     )
@@ -67,7 +74,9 @@ def test_frequent_pairs_agree_with_trying_all_pairs(spark, workspace, any_skew,
 
 def test_a_story_with_200_000_names_counts_in_full_without_pairing_them(spark, workspace):
     running_story = spark.range(200_000).selectExpr("-1 as group", "concat('n', id) as entity")
-    small_stories = spark.range(200_000).selectExpr("int(id / 2) as group", "concat('n', id) as entity")
+    small_stories = spark.range(200_000).selectExpr(
+        "int(id / 2) as group", "concat('n', id) as entity"
+    )
     members = cooccurrence.Memberships.of(running_story.union(small_stories), workspace)
     pairs = cooccurrence.frequent_pairs(members, 2, workspace)
     assert rows(pairs.groupBy("shared").count()) == [(2, 100_000)]
@@ -78,16 +87,14 @@ def test_components_agree_with_a_plain_search(spark, workspace, any_skew):
     neighbours = neighbours_in(links)
     names = [*neighbours, "alone"]
     reach = {name: distances(neighbours, name) for name in names}
-    found = graph.connected_components(
-        graph_of(spark, workspace, links), frame(spark, "entity string", [(name,) for name in names])
-    )
+    found = graph.connected_components(graph_of(spark, workspace, links), names_of(spark, names))
     assert rows(found) == ordered((name, min(reach[name]), len(reach[name])) for name in names)
 
 
 def test_a_long_chain_is_one_component(spark, workspace):
     names = [f"n{number:03d}" for number in range(300)]
     chain = graph_of(spark, workspace, [(a, b, 2) for a, b in zip(names, names[1:])])
-    found = graph.connected_components(chain, frame(spark, "entity string", [(name,) for name in names]))
+    found = graph.connected_components(chain, names_of(spark, names))
     assert rows(found.drop("entity").distinct()) == [("n000", 300)]
 
 
@@ -99,7 +106,7 @@ def test_hops_agree_with_a_plain_search(spark, workspace, any_skew):
         (name, level, min((n for n in neighbours[name] if hops[n] == level - 1), default=None))
         for name, level in hops.items()
     ]
-    origin = frame(spark, "entity string", [("n9",)])
+    origin = names_of(spark, ["n9"])
     assert rows(graph.hops_from(graph_of(spark, workspace, links), origin)) == ordered(expected)
 
 
@@ -118,7 +125,12 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, workspace
 def test_planted_themes_are_found_despite_a_name_that_is_in_all(spark, workspace, any_skew):
     pick = random.Random(4)
     themes = [[f"t{theme}-{n}" for n in range(8)] for theme in range(5)]
-    links = [(a, b, pick.randint(3, 6)) for theme in themes for a, b in combinations(theme, 2) if pick.random() < 0.7]
+    links = [
+        (a, b, pick.randint(3, 6))
+        for theme in themes
+        for a, b in combinations(theme, 2)
+        if pick.random() < 0.7
+    ]
     links += [("hub", name, 2) for theme in themes for name in theme]
     links += [(one[0], other[1], 2) for one, other in zip(themes, themes[1:])]
     found = rows(communities(graph_of(spark, workspace, links)))
@@ -126,18 +138,25 @@ def test_planted_themes_are_found_despite_a_name_that_is_in_all(spark, workspace
     for name, community, _ in found:
         members[community].add(name)
     assert sorted(sorted(group - {"hub"}) for group in members.values()) == themes
-    assert all(community in members[community] and size == len(members[community]) for _, community, size in found)
+    assert all(
+        community in members[community] and size == len(members[community])
+        for _, community, size in found
+    )
 
 
 def test_communities_of_the_stored_mentions_have_high_modularity(spark, data_dir):
-    links = rows(network.story_cooccurrence(spark, data_dir), "entity_a", "entity_b", "shared_stories")
+    links = rows(
+        network.story_cooccurrence(spark, data_dir), "entity_a", "entity_b", "shared_stories"
+    )
     community_of = dict(rows(network.entity_communities(spark, data_dir), "entity", "community"))
     assert community_of.keys() == neighbours_in(links).keys()
     assert modularity(links, community_of) > 0.6
 
 
 def test_names_that_meet_in_one_story_only_have_no_links(spark, tmp_path):
-    repolled = [mention(name, at(n), event_id=f"e{n}", story_id=1) for n in range(3) for name in "ba"]
+    repolled = [
+        mention(name, at(n), event_id=f"e{n}", story_id=1) for n in range(3) for name in "ba"
+    ]
     without_story = [mention(name, at(), event_id=event) for event in "xy" for name in "ab"]
     folder = write_tables(tmp_path, mentions=repolled + without_story)
     assert rows(network.entity_components(spark, folder)) == [("a", "a", 1), ("b", "b", 1)]

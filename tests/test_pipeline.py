@@ -1,22 +1,26 @@
 import json
+import shlex
 import time
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from namepulse.cli import main, ready_made_jobs
 from namepulse.models import capitalized_runs
+from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.recognizer import ModelExtractor
 from namepulse.pipeline import Pipeline
 from namepulse.settings import ARTICLES_TOPIC, COUNTS_TOPIC
 from namepulse.sources.versioned import VersionedTable
 from namepulse.streaming.runner import supervise
-from tests.helpers import Inbox, arrow_table, at, rows
+from tests.helpers import Inbox, at, rows, write_tables
 
 
 def poll(number, minute, *headlines):
-    items = [{"headline": headline, "url": f"https://news.example/{n}"} for n, headline in enumerate(headlines)]
+    items = [
+        {"headline": headline, "url": f"https://news.example/{n}"}
+        for n, headline in enumerate(headlines)
+    ]
     return (number, "quillwire", at(minute), 200, json.dumps(items))
 
 
@@ -40,7 +44,11 @@ def test_a_second_run_without_new_input_changes_nothing(spark, tmp_path):
 def test_stages_running_side_by_side_pass_counts_along(spark, tmp_path):
     polls = Inbox(spark, tmp_path / "polls", "feed_polls")
     pipeline = Pipeline(spark, str(tmp_path / "home"))
-    stages = [pipeline.ingest(polls.stream, every=None), pipeline.count(ModelExtractor(capitalized_runs)), pipeline.index()]
+    stages = [
+        pipeline.ingest(polls.stream, every=None),
+        pipeline.count(ModelExtractor(capitalized_runs)),
+        pipeline.index(),
+    ]
     try:
         polls.put(EARLY)
         for stage in stages:
@@ -62,30 +70,34 @@ def test_starting_at_the_latest_skips_only_what_came_before_the_first_start(spar
         time.sleep(0.05)
         supervise(pipeline.count(extractor, starting="latest"))
     assert pipeline.broker.read(ARTICLES_TOPIC).count() == 5
-    assert [json.loads(value)["entity"] for (value,) in rows(pipeline.broker.read(COUNTS_TOPIC), "payload")] == ["Oslo Labs"] * 2
+    counts = decode_counts(pipeline.broker.read(COUNTS_TOPIC))
+    assert rows(counts, "entity") == [("Oslo Labs",)] * 2
 
 
 def test_the_command_line_runs_every_stage(spark, tmp_path, capsys):
+    def run(command):
+        main([*shlex.split(command), "--home", str(tmp_path / "home"), "--once"])
+        return capsys.readouterr().out
+
+    def stored(name):
+        return VersionedTable(spark, str(tmp_path / name)).read()
+
     Inbox(spark, tmp_path / "polls", "feed_polls").put(EARLY)
-    pq.write_table(arrow_table("gazetteer", [("nord bank", "ORG"), ("ada lund", "PERSON")]), tmp_path / "names.parquet")
-    home, names = ["--home", str(tmp_path / "home"), "--once"], ["--gazetteer", str(tmp_path / "names.parquet")]
-
-    main(["ingest", *home, "--answers", str(tmp_path / "polls")])
-    main(["count", *home, *names, "--starting", "earliest", "--window", "3 minutes"])
-    main(["index", *home])
-    main(["rank", *home, "--top", "1", "--start", "2020-01-01", "--where", "entity_type = 'PERSON'"])
-    assert "|1   |Ada Lund|3    |" in capsys.readouterr().out
-
-    own_model = ["--model", "namepulse.models:capitalized_runs", "--max-chars", "none"]
-    main(["recount", *home, *own_model, "--window", "1 hour", "--slide", "1 hour", "--output", str(tmp_path / "hourly")])
-    hourly = VersionedTable(spark, str(tmp_path / "hourly")).read()
-    assert rows(hourly, "entity", "mention_count") == [("Ada Lund", 2), ("Nord Bank", 2)]
-
-    main(["live-rank", *home, "--output", str(tmp_path / "live")])
-    assert rows(VersionedTable(spark, str(tmp_path / "live" / "ranking")).read())[0] == (1, "Nord Bank", 6)
-    main(["compact", *home, "--output", str(tmp_path / "compacted")])
-    main(["rank", *home, "--table", str(tmp_path / "compacted")])
-    assert "|1   |Nord Bank|6    |" in capsys.readouterr().out
+    write_tables(tmp_path, gazetteer=[("nord bank", "ORG"), ("ada lund", "PERSON")])
+    run(f"ingest --answers {tmp_path}/polls")
+    run(f"count --gazetteer {tmp_path}/gazetteer.parquet --starting earliest --window 3min")
+    run("index")
+    people = run("""rank --top 1 --start 2020-01-01 --where "entity_type = 'PERSON'" """)
+    assert "|1   |Ada Lund|3    |" in people
+
+    own_model = "--model namepulse.models:capitalized_runs --max-chars none"
+    run(f"recount {own_model} --window '1 hour' --slide '1 hour' --output {tmp_path}/hourly")
+    assert rows(stored("hourly"), "entity", "mention_count") == [("Ada Lund", 2), ("Nord Bank", 2)]
+
+    run(f"live-rank --output {tmp_path}/live")
+    assert rows(stored("live/ranking"))[0] == (1, "Nord Bank", 6)
+    run(f"compact --output {tmp_path}/compacted")
+    assert "|1   |Nord Bank|6    |" in run(f"rank --table {tmp_path}/compacted")
 
 
 def test_a_duration_needs_a_unit(capsys):

@@ -29,7 +29,8 @@ from tests.helpers import (
     write_tables,
 )
 
-NAMES = ["Hot"] * 8 + ["", " ", "hot", "Éa", "Zed", "～", "\U0001f4c8", *(f"N{n}" for n in range(12))]
+ODD_NAMES = ["", " ", "hot", "Éa", "Zed", "\uff5e", "\U0001f4c8"]
+NAMES = ["Hot"] * 8 + ODD_NAMES + [f"N{n}" for n in range(12)]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,10 @@ def awkward_tables(tmp_path_factory):
     pick = random.Random(5)
 
     def some_time():
-        return at(pick.choice([-61, -2, -1, 0, 1, 2, 59, 60, 1439, 1441, 5000]), pick.choice([0, 0, 1, 59.5]))
+        return at(
+            pick.choice([-61, -2, -1, 0, 1, 2, 59, 60, 1439, 1441, 5000]),
+            pick.choice([0, 0, 1, 59.5]),
+        )
 
     def maybe(value):
         return None if pick.random() < 0.06 else value
@@ -46,7 +50,14 @@ def awkward_tables(tmp_path_factory):
         return pick.choice(["ORG", "ORG", "GPE", "ALL"])
 
     mentions = [
-        (f"e{pick.randrange(80)}", maybe(pick.randrange(30)), some_time(), pick.choice(NAMES), pick.choice(["ORG", "GPE"]), some_time())
+        (
+            f"e{pick.randrange(80)}",
+            maybe(pick.randrange(30)),
+            some_time(),
+            pick.choice(NAMES),
+            pick.choice(["ORG", "GPE"]),
+            some_time(),
+        )
         for _ in range(700)
     ]
     counts = []
@@ -57,7 +68,15 @@ def awkward_tables(tmp_path_factory):
         fields = (start, end, pick.choice(NAMES), some_type(), count, some_time())
         counts.append((number, *map(maybe, fields)))
     articles = [
-        (f"e{n}", "s", some_time(), pick.choice("hhH"), pick.choice([None, "", "b", "b", "b"]), pick.choice(["u", "u", "U", f"u{n % 9}"]), "c")
+        (
+            f"e{n}",
+            "s",
+            some_time(),
+            pick.choice("hhH"),
+            pick.choice([None, "", "b", "b", "b"]),
+            pick.choice(["u", "u", "U", f"u{n % 9}"]),
+            "c",
+        )
         for n in range(200)
     ]
     return write_tables(
@@ -97,7 +116,9 @@ def test_report_matches_its_sql(spark, awkward_tables, job, sql):
 
 
 def test_a_window_includes_its_start_and_excludes_its_end(spark):
-    mentions = frame(spark, "mentions", [mention("a", at(0)), mention("a", at(2)), mention("a", at(1, 59.9))])
+    mentions = frame(
+        spark, "mentions", [mention("a", at(0)), mention("a", at(2)), mention("a", at(1, 59.9))]
+    )
     assert rows(windows.window_counts(mentions), "window_start", "mention_count") == [
         (at(-1), 1),
         (at(0), 2),

@@ -11,21 +11,31 @@ from tests.helpers import at, frame, ordered, physical_plan, rows
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, any_skew, how):
-    facts = frame(spark, "key string, n int", [("hot", n) for n in range(30)] + [("a", 1), ("b", 2), (None, 3)])
-    lookup = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4)])
+    facts = frame(
+        spark,
+        "key string, n int",
+        [("hot", n) for n in range(30)] + [("a", 1), ("b", 2), (None, 3)],
+    )
+    lookup = frame(
+        spark, "key string, value int", [("hot", 1), ("hot", 2), ("a", 3), ("unused", 4)]
+    )
     joined = skew.HotKeys.find(facts, "key").join(facts, lookup, ["key"], ["n"], how)
     assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 100)
-    facts = spark.range(3000).select(F.when(F.col("id") < 2900, 0).otherwise(F.col("id")).alias("key"), "id")
+    facts = spark.range(3000).select(
+        F.when(F.col("id") < 2900, 0).otherwise(F.col("id")).alias("key"), "id"
+    )
     lookup = spark.range(3000).toDF("key").hint("merge")
     hot = skew.HotKeys.find(facts, "key")
     assert len(hot.hashes) == 1
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        per_task = rows(hot.join(facts, lookup, ["key"], ["id"]).groupBy(F.spark_partition_id()).count())
+        per_task = rows(
+            hot.join(facts, lookup, ["key"], ["id"]).groupBy(F.spark_partition_id()).count()
+        )
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(count for _, count in per_task) == 3000
@@ -46,7 +56,9 @@ def test_running_aggregates_agree_with_a_plain_scan(spark, ties):
 
     def earlier(row):
         end = 3 if ties else 2
-        return [r[3] for r in records if r[0] == row[0] and r[1:end] < row[1:end] and r[3] is not None]
+        return [
+            r[3] for r in records if r[0] == row[0] and r[1:end] < row[1:end] and r[3] is not None
+        ]
 
     expected = [(row[2], max(earlier(row), default=None), sum(earlier(row))) for row in records]
     assert rows(table, "n", "largest", "sum") == expected

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 from namepulse.operators.ranking import top_entities
 from namepulse.schemas import TABLES
@@ -18,7 +19,7 @@ DAY = 24 * 60
 
 def test_counts_are_stored_under_the_day_of_emission(spark, tmp_path):
     path = str(tmp_path / "table")
-    job = Restarts(spark, tmp_path, "count_messages", lambda s, r: indexing.start_indexing(s, path, r))
+    job = Restarts(spark, tmp_path, "count_messages", partial(indexing.start_indexing, path=path))
     # The second payload is made up and cut on purpose.
     job.deliver([count_message(1, "a", "28", start=at(-3), emitted=at(1)), message(2, '{"entity')])
     job.deliver([message(3, {"entity": "a", "count": 2, "trigger_at": "junk"})])
@@ -39,8 +40,12 @@ def test_the_echo_prints_what_would_be_stored(spark, tmp_path):
 
 def test_a_name_returns_to_the_live_ranking_when_a_leader_falls(spark, tmp_path):
     ranking = VersionedTable(spark, str(tmp_path / "ranking"))
-    job = Restarts(spark, tmp_path, "count_messages", lambda s, r: leaders.start_live_ranking(s, ranking, r, n=2))
-    job.deliver([count_message(n, name, count) for n, (name, count) in enumerate(zip("abc", (9, 5, 3)))])
+    job = Restarts(
+        spark, tmp_path, "count_messages", partial(leaders.start_live_ranking, ranking=ranking, n=2)
+    )
+    job.deliver(
+        [count_message(n, name, count) for n, (name, count) in enumerate(zip("abc", (9, 5, 3)))]
+    )
     assert rows(ranking.read()) == [(1, "a", 9), (2, "b", 5)]
     job.deliver([count_message(3, "a", -8)])
     job.repeat_last_batch()
@@ -52,14 +57,21 @@ def test_counts_age_out_of_the_moving_ranking(spark, tmp_path):
     def moving():
         return leaders.MovingRanking(spark, str(tmp_path / "moving"))
 
-    job = Restarts(spark, tmp_path, "count_messages", lambda s, r: moving().start(s, r))
+    job = Restarts(
+        spark, tmp_path, "count_messages", lambda stream, run: moving().start(stream, run)
+    )
     emitted = {"old": at(-90), "edge": at(30), "kept": at(30, 0.001)}
     job.deliver([count_message(0, name, 5, emitted=time) for name, time in emitted.items()])
     assert len(rows(moving().ranking.read())) == 3
     job.deliver([count_message(1, "new", 1, emitted=at(DAY + 30))])
-    job.deliver([count_message(2, "new", 1, emitted=at(500)), count_message(3, "old", 99, emitted=at(0))])
+    job.deliver(
+        [count_message(2, "new", 1, emitted=at(500)), count_message(3, "old", 99, emitted=at(0))]
+    )
     job.repeat_last_batch()
-    assert rows(moving().ranking.read()) == [(at(DAY + 30), 1, "kept", 5), (at(DAY + 30), 2, "new", 2)]
+    assert rows(moving().ranking.read()) == [
+        (at(DAY + 30), 1, "kept", 5),
+        (at(DAY + 30), 2, "new", 2),
+    ]
     assert ("old",) not in rows(moving().recent.read(), "entity")
 
 
@@ -67,7 +79,9 @@ def test_redeliveries_do_not_inflate_the_graph(spark, tmp_path):
     def graph():
         return indexing.CountGraph(spark, str(tmp_path / "graph"))
 
-    job = Restarts(spark, tmp_path, "count_messages", lambda s, r: graph().start(s, r))
+    job = Restarts(
+        spark, tmp_path, "count_messages", lambda stream, run: graph().start(stream, run)
+    )
     job.deliver([count_message(1, "a", 5, arrived_at=at(9)), count_message(2, "b", 1)])
     job.deliver(
         [
@@ -88,7 +102,9 @@ def test_redeliveries_do_not_inflate_the_graph(spark, tmp_path):
 
 def test_each_window_gets_one_ranking(spark, tmp_path):
     path = str(tmp_path / "leaders")
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: leaders.start_window_leaders(s, path, r, n=2))
+    job = Restarts(
+        spark, tmp_path, "mentions", partial(leaders.start_window_leaders, path=path, n=2)
+    )
     job.deliver([mention("c", at(0)), mention("b", at(0)), mention("a", at(0))])
     job.deliver([mention("c", at(1), "GPE"), mention("z", at(4))])
     job.repeat_last_batch()
@@ -105,10 +121,11 @@ def test_heavy_names_keep_their_error_bound_in_fixed_space(spark, tmp_path):
         return leaders.HeavyNames(spark, str(tmp_path / "summary"), error=0.05)
 
     pick = random.Random(7)
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: heavy().start(s, r))
+    job = Restarts(spark, tmp_path, "mentions", lambda stream, run: heavy().start(stream, run))
     truth = Counter()
     for favourite in ("early", "middle", "late"):
-        sent = [favourite] * 350 + ["steady"] * 110 + [f"rare {pick.randrange(150)}" for _ in range(600)]
+        rare = [f"rare {pick.randrange(150)}" for _ in range(600)]
+        sent = [favourite] * 350 + ["steady"] * 110 + rare
         truth.update(sent)
         job.deliver([mention(name, at()) for name in sent])
         assert heavy().summary.read().count() <= 40
@@ -121,7 +138,7 @@ def test_heavy_names_keep_their_error_bound_in_fixed_space(spark, tmp_path):
 
 def test_a_name_is_announced_once_with_its_first_arrival(spark, tmp_path):
     path = str(tmp_path / "announcements")
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: names.start_announcing(s, path, r))
+    job = Restarts(spark, tmp_path, "mentions", partial(names.start_announcing, path=path))
     job.deliver(
         [
             mention("a", at(0), event_id="came later", arrived_at=at(9)),
@@ -140,7 +157,7 @@ def test_a_name_is_announced_once_with_its_first_arrival(spark, tmp_path):
 
 def test_an_episode_goes_on_through_a_gap_of_exactly_two_minutes(spark, tmp_path):
     path = str(tmp_path / "episodes")
-    job = Restarts(spark, tmp_path, "mentions", lambda s, r: names.start_episodes(s, path, r))
+    job = Restarts(spark, tmp_path, "mentions", partial(names.start_episodes, path=path))
     job.deliver([mention("a", at(0)), mention("a", at(2), "GPE"), mention("a", at(2))])
     job.deliver([mention("a", at(4)), mention("a", at(6, 1)), mention("b", at(6, 2))])
     query = job.deliver([mention("c", at(10, 1))])
@@ -156,16 +173,20 @@ def test_the_repoll_filter_does_not_depend_on_the_deliveries(spark, tmp_path):
         return articles.RepollFilter(spark, str(tmp_path / "filter"))
 
     pick = random.Random(8)
-    events = sorted((at(0, 30 * pick.randrange(60)), f"e{n:02d}", pick.choice("aaabc")) for n in range(60))
+    events = sorted(
+        (at(0, 30 * pick.randrange(60)), f"e{n:02d}", pick.choice("aaabc")) for n in range(60)
+    )
     expected, last_seen = [], {}
     for time, event_id, url in events:
         if url not in last_seen or time - last_seen[url] > timedelta(minutes=2):
             expected.append((event_id,))
         last_seen[url] = time
 
-    job = Restarts(spark, tmp_path, "articles", lambda s, r: repolls().start(s, r))
+    job = Restarts(spark, tmp_path, "articles", lambda stream, run: repolls().start(stream, run))
     for start, end in ((0, 7), (7, 8), (8, 19), (19, 30)):
-        job.deliver([article(e, "h", time=t, url=u) for t, e, u in events if at(start) <= t < at(end)] * 2)
+        job.deliver(
+            [article(e, "h", time=t, url=u) for t, e, u in events if at(start) <= t < at(end)] * 2
+        )
     job.deliver([article("last", "h", time=at(99), url="z")])
     job.repeat_last_batch()
     passed = read_batches(spark, repolls().output, TABLES["articles"])
@@ -177,7 +198,7 @@ def test_a_story_keeps_its_newest_text_in_any_order(spark, tmp_path):
     def table():
         return articles.StoryTable(spark, str(tmp_path / "stories"))
 
-    job = Restarts(spark, tmp_path, "articles", lambda s, r: table().start(s, r))
+    job = Restarts(spark, tmp_path, "articles", lambda stream, run: table().start(stream, run))
     job.deliver([article("b", "first", "body", at(5)), article("x", "other", url="v")])
     job.deliver([article("c", "newest", None, at(DAY)), article("a", "tied", "lost", at(DAY))])
     job.deliver([article("z", "late", "old", at(-DAY))] * 2)
@@ -201,13 +222,13 @@ def test_answers_are_matched_whichever_stream_runs_ahead(spark, tmp_path):
         supervise(query)
         return query
 
-    one_span = [{"span_text": None, "label": None}]
+    just_in_time = ("a", at(2), [{"span_text": None, "label": None}], None)
     restart([article("a", "h")], [("b", at(1), None, None), ("a", at(0), None, "timeout")])
     restart(
         [article("a", "h"), article("b", "h", time=at(1))],
-        [("a", at(2), one_span, None)] * 2 + [("a", at(2, 0.001), [], None), ("b", at(1), [], None)],
+        [just_in_time, just_in_time, ("a", at(2, 0.001), [], None), ("b", at(1), [], None)],
     )
     query = restart([article("y", "h", time=at(60))], [("z", at(60), [], None)])
     matches = spark.read.schema(articles.MATCHED_ANSWERS).parquet(path)
-    assert rows(matches, "event_id", "tagged_at", "span_count") == [("a", at(2), 1), ("b", at(1), 0)]
+    assert rows(matches.drop("url", "fetched_at")) == [("a", at(2), 1), ("b", at(1), 0)]
     assert batch_reports(query)[-1]["state_rows"] == 4
