@@ -11,7 +11,7 @@ from namepulse.functions.ids import stable_uuid
 from namepulse.functions.payloads import json_outline, text_struct, with_computed, with_json
 from namepulse.functions.text import has_text, strip
 from namepulse.functions.times import micros
-from namepulse.operators.skew import with_earlier_max
+from namepulse.operators.ordered import OrderedRows
 from namepulse.schemas import FEED_ITEM_FIELDS
 from namepulse.settings import DEFAULT_CATEGORY, POLL_INTERVAL
 from namepulse.sources.workspace import Workspace
@@ -137,15 +137,9 @@ def overlap_between_polls(answers: DataFrame, workspace: Workspace) -> DataFrame
         .groupBy("poll_id")
         .agg(F.count("*").cast("int").alias("new_urls"))
     )
-    with_previous = with_earlier_max(
-        polls,
-        "previous",
-        F.struct("polled_at", "poll_id", "urls"),
-        time="polled_at",
-        keys=["source"],
-        ties=["poll_id"],
-    )
-    repeated = F.array_size(F.array_intersect("urls", "previous.urls"))
+    in_order = OrderedRows.of(polls, workspace, ["polled_at", "poll_id"], keys=["source"])
+    with_previous = in_order.with_previous("previous_urls", "urls").rows
+    repeated = F.array_size(F.array_intersect("urls", "previous_urls"))
     return with_previous.join(first_sightings, "poll_id", "left").select(
         "poll_id",
         "source",
@@ -160,15 +154,14 @@ def outages(
 ) -> DataFrame:
     """Per source, the long gaps between usable answers and the failed polls inside each."""
     usable = F.col("outcome") == "ok"
-    instants = workspace.save(
-        answers.groupBy("source", "polled_at").agg(
-            F.bool_or(usable).alias("good"), F.count("*").alias("polls")
-        )
+    instants = answers.groupBy("source", "polled_at").agg(
+        F.bool_or(usable).alias("good"), F.count("*").alias("polls")
     )
+    in_order = OrderedRows.of(instants, workspace, ["polled_at"], keys=["source"])
     good_time = F.when(F.col("good"), F.col("polled_at"))
     return (
-        with_earlier_max(instants, "last_good", good_time, time="polled_at", keys=["source"])
-        .groupBy("source", "last_good")
+        in_order.with_earlier_max("last_good", good_time)
+        .rows.groupBy("source", "last_good")
         .agg(
             F.min(good_time).alias("next_good"),
             F.sum(F.when(F.col("good"), 0).otherwise(F.col("polls"))).alias("failed_polls"),

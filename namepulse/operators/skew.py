@@ -1,18 +1,15 @@
-"""Joins and ordered scans that hold up when one key has a large share of the rows."""
+"""Joins and deduplication that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namepulse.functions.times import MINUTE, period_number
-
 # A key with more rows than this is split into parts of about this size.
 HOT_ROWS = 200_000
 
@@ -93,73 +90,3 @@ def without_nearby_copies(rows: DataFrame) -> DataFrame:
             yield from grouped.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)
-
-
-def with_earlier_max(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    *,
-    time: str,
-    keys: Sequence[str] = (),
-    ties: Sequence[str] = (),
-    bucket: timedelta = MINUTE,
-) -> DataFrame:
-    """Add the largest ``value`` among the earlier rows with the same ``keys``; null if none.
-
-    Rows are ordered by ``time`` and then ``ties``; without ``ties``, only a strictly smaller time
-    is earlier. With a struct that starts with the ordering columns, this is ``lag``.
-    """
-    return _with_earlier(rows, name, value, F.max, F.greatest, time, keys, ties, bucket)
-
-
-def with_earlier_sum(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    *,
-    time: str,
-    keys: Sequence[str] = (),
-    ties: Sequence[str] = (),
-    bucket: timedelta = MINUTE,
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows, ordered as in ``with_earlier_max``."""
-
-    def add(first: Column, second: Column) -> Column:
-        return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
-
-    return _with_earlier(rows, name, value, F.sum, add, time, keys, ties, bucket)
-
-
-def _with_earlier(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    time: str,
-    keys: Sequence[str],
-    ties: Sequence[str],
-    bucket: timedelta,
-) -> DataFrame:
-    """A running aggregate in two levels, so that no task sorts all rows of a key.
-
-    One window runs inside each time bucket of a key. Another runs over one summary row per
-    bucket and carries the earlier buckets' result forward.
-    """
-    before = (Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_bucket", period_number(time, bucket))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(F.unix_micros(time), *ties)
-    inside = inside.rowsBetween(*before) if ties else inside.rangeBetween(*before)
-    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*before)
-    carried = (
-        rows.groupBy(*keys, "_bucket")
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate(F.col("_carried")).over(across))
-    )
-    return (
-        rows.withColumn(name, aggregate(value).over(inside))
-        .join(carried, [*keys, "_bucket"])
-        .withColumn(name, combine(F.col(name), F.col("_carried")))
-        .drop("_bucket", "_carried")
-    )

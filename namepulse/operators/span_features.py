@@ -17,10 +17,10 @@ _GAP = r"[^\p{L}\p{M}\p{N}]"
 
 # In a shape, each run of these characters is one letter: "McKay X-25" has the shape "AaAa A-9".
 _SHAPE_LETTERS = {
-    "A": r"[\p{Lu}\p{Lt}]+",
-    "a": r"[\p{Ll}\p{M}]+",
-    "X": r"[\p{Lo}\p{Lm}]+",
-    "9": r"\p{N}+",
+    "A": r"[\p{Lu}\p{Lt}]++",
+    "a": r"[\p{Ll}\p{M}]++",
+    "X": r"[\p{Lo}\p{Lm}]++",
+    "9": r"\p{N}++",
 }
 
 # A name does not run across other punctuation, or across two lower-case words in a row.
@@ -61,19 +61,17 @@ _FEATURES = (
 
 def with_words(texts: DataFrame) -> DataFrame:
     """Add the arrays that describe the words of ``content``. Word n has gap n before it."""
-    plain = collapse_spaces(F.col("content"))
-    shape = plain
+    shape = collapse_spaces("content")
     for letter, run in _SHAPE_LETTERS.items():
         shape = F.regexp_replace(shape, run, letter)
-    gap_and_word = F.lit(f"{_GAP}*+{_WORD}*+")
     arrays = {
-        "_pieces": F.regexp_extract_all("content", gap_and_word, 0),
-        "_words": F.regexp_extract_all(F.lower("content"), F.lit(f"{_WORD}+"), 0),
-        "_gaps": F.split(plain, f"{_WORD}+"),
-        "_shape_pieces": F.regexp_extract_all("_shape", gap_and_word, 0),
-        "_shapes": F.regexp_extract_all("_shape", F.lit(f"{_WORD}+"), 0),
+        "_pieces": F.regexp_extract_all("content", F.lit(f"{_GAP}*+{_WORD}*+"), 0),
+        "_words": F.regexp_extract_all(F.lower("content"), F.lit(f"{_WORD}++"), 0),
+        "_shape_pieces": F.regexp_extract_all("_shape", F.lit("[^AaX9]*+[AaX9]*+"), 0),
+        "_shapes": F.regexp_extract_all("_shape", F.lit("[AaX9]++"), 0),
+        "_gaps": F.split("_shape", "[AaX9]++"),
     }
-    texts = texts.withColumn("_shape", shape)
+    texts = with_computed(texts, "_shape", shape)
     return texts.select("*", F.inline(F.array(F.struct(*(a.alias(n) for n, a in arrays.items())))))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepulse.functions.times import (
-    DAY,
     HOUR,
     MINUTE,
     floor_time,
@@ -17,13 +16,13 @@ from namepulse.functions.times import (
     shift_time,
     utc_day,
 )
+from namepulse.operators.ordered import OrderedRows
 from namepulse.operators.ranking import (
     summed_counts,
     top_rows,
     top_rows_per_group,
     with_exact_rank,
 )
-from namepulse.operators.skew import with_earlier_max
 from namepulse.schemas import COUNT_KEY
 from namepulse.settings import COUNTS_TOPIC, ENTITY_TYPES, TOP_N
 from namepulse.sources.daily import index_name, with_day
@@ -145,11 +144,13 @@ def daily_leaders(counts: DataFrame, workspace: Workspace, n: int = TOP_N) -> Da
     )
 
 
-def window_gaps(counts: DataFrame) -> DataFrame:
+def window_gaps(counts: DataFrame, workspace: Workspace) -> DataFrame:
     """Runs of minutes in which no stored window starts, between the first and the last one."""
     starts = counts.where(F.col("window_start").isNotNull())
     minutes = starts.select(floor_time("window_start", MINUTE).alias("minute")).distinct()
-    minutes = with_earlier_max(minutes, "previous", F.col("minute"), time="minute", bucket=DAY)
+    minutes = OrderedRows.of(
+        minutes, workspace, ["minute"]
+    ).with_previous("previous", "minute").rows
     missing = period_number("minute", MINUTE) - period_number("previous", MINUTE) - 1
     return minutes.where(missing > 0).select(
         shift_time("previous", MINUTE).alias("first_missing"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from namepulse.functions.payloads import json_line
 from namepulse.functions.times import micros, period_number
-from namepulse.operators.skew import with_earlier_max, with_earlier_sum
+from namepulse.operators.ordered import OrderedRows
 from namepulse.sources.workspace import Workspace
 
 _EVENT_ORDER = ("fetched_at", "event_id")
@@ -37,20 +37,19 @@ def text_versions(articles: DataFrame, workspace: Workspace) -> DataFrame:
 
     Texts are compared by SHA-256, so bodies are not shuffled.
     """
-    order = {"time": "fetched_at", "keys": ["url"], "ties": ["event_id"]}
     digest = F.unhex(F.sha2(json_line("headline", "body"), 256)).alias("text")
-    events = workspace.save(articles.select("url", *_EVENT_ORDER, "headline", digest).distinct())
-    events = with_earlier_max(events, "previous", F.struct(*_EVENT_ORDER, "text"), **order)
-    changed = (~F.col("text").eqNullSafe(F.col("previous.text"))).cast("int")
-    events = workspace.save(events.select("url", *_EVENT_ORDER, "headline", changed.alias("new")))
-    versions = (
-        with_earlier_sum(events, "versions_before", F.col("new"), **order)
-        .groupBy("url", (F.col("versions_before") + F.col("new")).cast("int").alias("version_no"))
-        .agg(
-            F.min("headline").alias("headline"),
-            F.min("fetched_at").alias("valid_from"),
-            F.count("*").alias("events"),
-        )
+    events = articles.select("url", *_EVENT_ORDER, "headline", digest).distinct()
+    is_new = (~F.col("text").eqNullSafe(F.col("previous_text"))).cast("int")
+    numbered = (
+        OrderedRows.of(events, workspace, _EVENT_ORDER, keys=["url"])
+        .with_previous("previous_text", "text")
+        .with_earlier_sum("versions_before", is_new)
+        .rows.withColumn("version_no", (F.col("versions_before") + is_new).cast("int"))
+    )
+    versions = numbered.groupBy("url", "version_no").agg(
+        F.min("headline").alias("headline"),
+        F.min("fetched_at").alias("valid_from"),
+        F.count("*").alias("events"),
     )
     # Each version also goes to the number before its own, where it gives the end of validity.
     own = F.col("back") == 0

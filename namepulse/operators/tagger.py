@@ -67,7 +67,7 @@ class Tagger(_SavedModel):
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, workspace: Workspace, min_count: int = 8, iterations: int = 15
+        cls, examples: DataFrame, workspace: Workspace, min_count: int = 8, iterations: int = 10
     ) -> Tagger:
         """Learn from candidate spans whose ``entity_type`` is null if they are not names.
 
@@ -92,9 +92,12 @@ class Tagger(_SavedModel):
 
     def _names(self, texts: DataFrame, *columns: Column | str) -> DataFrame:
         """The ``columns``, ``entity_type`` and ``chance`` of the spans that are likely names."""
-        chance = vector_to_array("name_chances")[1]
-        likely = self._model.transform(with_features(candidate_spans(texts))).where(chance > 0.5)
-        return likely.select(*columns, _type_name().alias("entity_type"), chance.alias("chance"))
+        vocabulary, detector, typer = self._model.stages
+        spans = vocabulary.transform(with_features(candidate_spans(texts)))
+        spans = detector.transform(with_computed(spans, "features", F.col("features")))
+        spans = with_computed(spans, "chance", vector_to_array("name_chances")[1])
+        names = typer.transform(spans.where(F.col("chance") > 0.5))
+        return names.select(*columns, _type_name().alias("entity_type"), "chance")
 
     def mentions(self, texts: DataFrame) -> DataFrame:
         """The names in ``content``, once per occurrence, beside the other columns. No shuffle."""
@@ -189,7 +192,7 @@ def examples_from_mentions(texts: DataFrame, mentions: DataFrame, key: str) -> D
     per_text = votes.groupBy(key).agg(F.sort_array(F.collect_list(listed)).alias("_names"))
     # Few rows come out of this join and each is much work, so their tasks are fixed by hand.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labelled = texts.repartition(tasks, key).join(per_text, key, "left")
+    labelled = texts.join(per_text, key, "left").repartition(tasks)
     return _labelled(
         labelled, F.col("_names.entity"), F.col("_names.entity_type"), normalize_name(span_text())
     )

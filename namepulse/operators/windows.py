@@ -16,9 +16,11 @@ from namepulse.functions.times import (
     period_number,
     period_start,
 )
+from namepulse.operators.ordered import OrderedRows
 from namepulse.operators.ranking import top_rows_per_group
-from namepulse.operators.skew import salted_join, with_earlier_max
+from namepulse.operators.skew import salted_join
 from namepulse.settings import TOP_N, Windowing
+from namepulse.sources.workspace import Workspace
 
 CANDIDATE_DELAYS = tuple(timedelta(seconds=delay) for delay in (0, 30, 60, 120, 300, 900, 3600))
 
@@ -95,6 +97,7 @@ def trailing_leaders(
 
 def loss_by_delay(
     mentions: DataFrame,
+    workspace: Workspace,
     delays: Sequence[timedelta] = CANDIDATE_DELAYS,
     slide: timedelta = Windowing.slide,
 ) -> DataFrame:
@@ -106,23 +109,23 @@ def loss_by_delay(
     arrivals = mentions.groupBy(
         "arrived_at", period_number("fetched_at", slide).alias("slide_no")
     ).agg(F.count("*").alias("rows"), F.max("fetched_at").alias("newest"))
-    marked = with_earlier_max(arrivals, "high_mark", F.col("newest"), time="arrived_at")
+    # Of the rows that arrive together only older ones come first, and those close no later window.
+    in_order = OrderedRows.of(arrivals, workspace, ["arrived_at", "slide_no"])
+    marked = in_order.with_earlier_max("high_mark", F.col("newest")).rows
     overdue = F.unix_micros("high_mark") - (F.col("slide_no") + 1) * micros(slide)
     limit = F.col("delay")
     missed = F.when(overdue >= limit + micros(slide), 2).when(overdue >= limit, 1).otherwise(0)
     one, both = (F.sum(F.when(missed == count, F.col("rows")).otherwise(0)) for count in (1, 2))
-    no_rows = mentions.sparkSession.range(1).select(F.lit(0).alias("rows"))
+    candidates = F.array(*(F.lit(micros(delay)).cast("bigint") for delay in delays))
+    lost_pairs = F.col("missed_one") + 2 * F.col("missed_both")
     return (
-        marked.unionByName(no_rows, allowMissingColumns=True)
-        .withColumn("delay", F.explode(F.array(*(F.lit(micros(d)).cast("long") for d in delays))))
+        marked.withColumn("delay", F.explode(candidates))
         .groupBy("delay")
         .agg(one.alias("missed_one"), both.alias("missed_both"), F.sum("rows").alias("rows"))
         .select(
             (limit / 1_000_000).cast("int").alias("delay_seconds"),
             "missed_one",
             "missed_both",
-            F.try_divide(F.col("missed_one") + 2 * F.col("missed_both"), 2 * F.col("rows")).alias(
-                "lost_share"
-            ),
+            (lost_pairs / (2 * F.col("rows"))).alias("lost_share"),
         )
     )

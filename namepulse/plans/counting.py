@@ -112,7 +112,7 @@ def tumbling_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many mentions each candidate for the allowed lateness would lose."""
-    return windows.loss_by_delay(load(spark, data_dir, "mentions"))
+    return windows.loss_by_delay(load(spark, data_dir, "mentions"), Workspace(spark, "delay-loss"))
 
 
 def _stored_windows(workspace: Workspace) -> DataFrame:

@@ -151,4 +151,5 @@ def daily_leaders_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of minutes for which no window was stored, to know what to replay."""
-    return stored_counts.window_gaps(load(spark, data_dir, "stored_counts"))
+    counts = load(spark, data_dir, "stored_counts")
+    return stored_counts.window_gaps(counts, Workspace(spark, "missing-windows"))

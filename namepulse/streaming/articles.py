@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namepulse.functions.times import interval, micros, utc_day
+from namepulse.functions.times import interval, micros, period_number, utc_day
 from namepulse.operators.article_messages import route_dead_letters
 from namepulse.operators.skew import without_nearby_copies
 from namepulse.operators.stories import as_story_rows, combine_story_rows, events_after_silence
@@ -110,8 +110,17 @@ def start_matching_answers(
         F.col("event_id").alias("answered_id"), "tagged_at", span_count
     )
     successes = distinct(successes, "tagged_at")
-    in_time = F.col("tagged_at").between(F.col("fetched_at"), F.col("fetched_at") + F.lit(wait))
-    matches = events.join(successes, (F.col("event_id") == F.col("answered_id")) & in_time).select(
+    # A timely answer comes in the article's period or the next. Joining on the period as well
+    # splits the answers of an event that keeps being answered.
+    fetch_period = period_number("fetched_at", wait)
+    events = events.withColumn("period", F.explode(F.array(fetch_period, fetch_period + 1)))
+    successes = successes.withColumn("answer_period", period_number("tagged_at", wait))
+    is_match = (
+        (F.col("event_id") == F.col("answered_id"))
+        & (F.col("period") == F.col("answer_period"))
+        & F.col("tagged_at").between(F.col("fetched_at"), F.col("fetched_at") + F.lit(wait))
+    )
+    matches = events.join(successes, is_match).select(
         "event_id", "tagged_at", "span_count", "url", "fetched_at"
     )
     return start_to_table(matches, path, run, {"job": "answers", "wait": wait, "delay": delay})

@@ -49,3 +49,18 @@ def any_skew(request, monkeypatch):
     if request.param == "salted":
         monkeypatch.setattr(skew, "HOT_ROWS", 3)
         monkeypatch.setattr(cooccurrence, "TILE_NAMES", 3)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep even tiny shuffles in several partitions, as they would be on real data."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)

@@ -83,7 +83,7 @@ def test_unusable_answers_are_rejected_whole(spark):
     assert (5, "[] <html>") in rows(whole, "poll_id", "raw")
 
 
-def test_overlap_looks_back_across_silences_and_within_one_source(spark, workspace):
+def test_overlap_looks_back_across_silences_and_within_one_source(spark, workspace, many_tasks):
     parsed = answers(
         spark,
         poll(1, [item("a"), item(" a"), item("b", headline="")], time=at(0)),
@@ -103,7 +103,7 @@ def test_overlap_looks_back_across_silences_and_within_one_source(spark, workspa
     ]
 
 
-def test_an_outage_counts_only_failures_strictly_inside_it(spark, workspace):
+def test_an_outage_counts_only_failures_strictly_inside_it(spark, workspace, many_tasks):
     good = [at(0), at(1), at(2, 0.001), at(500)]
     failed = [at(-5), at(1), at(1, 30), at(1, 30), at(300), at(500), at(900)]
     polls = [poll(n, [], time=time) for n, time in enumerate(good)]

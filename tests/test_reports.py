@@ -111,7 +111,7 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("job, sql", REPORTS, ids=[job.__name__ for job, _ in REPORTS])
-def test_report_matches_its_sql(spark, awkward_tables, job, sql):
+def test_report_matches_its_sql(spark, many_tasks, awkward_tables, job, sql):
     assert assert_matches_sql(job(spark, awkward_tables), sql, awkward_tables) > 0
 
 

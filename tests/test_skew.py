@@ -1,10 +1,10 @@
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from namepulse.operators import skew
+from namepulse.operators.ordered import OrderedRows
 from namepulse.operators.ranking import top_rows, top_rows_per_group, with_exact_rank
 from tests.helpers import at, frame, ordered, physical_plan, rows
 
@@ -23,7 +23,7 @@ def test_a_salted_join_equals_a_plain_one(spark, any_skew, how):
     assert rows(joined) == rows(facts.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch):
+def test_a_hot_key_is_spread_over_the_tasks(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 100)
     facts = spark.range(3000).select(
         F.when(F.col("id") < 2900, 0).otherwise(F.col("id")).alias("key"), "id"
@@ -31,37 +31,47 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch):
     lookup = spark.range(3000).toDF("key").hint("merge")
     hot = skew.HotKeys.find(facts, "key")
     assert len(hot.hashes) == 1
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        per_task = rows(
-            hot.join(facts, lookup, ["key"], ["id"]).groupBy(F.spark_partition_id()).count()
-        )
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    joined = hot.join(facts, lookup, ["key"], ["id"])
+    per_task = rows(joined.groupBy(F.spark_partition_id()).count())
     assert sum(count for _, count in per_task) == 3000
-    assert max(count for _, count in per_task) < 1500
+    assert max(count for _, count in per_task) < 1000
 
 
-@pytest.mark.parametrize("ties", [(), ("n",)])
-def test_running_aggregates_agree_with_a_plain_scan(spark, ties):
+@pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "overall"])
+def test_running_aggregates_agree_with_a_plain_scan(spark, workspace, many_tasks, keys):
     pick = random.Random(3)
     records = [
-        (pick.choice("ab"), at(0, pick.randrange(-90, 400, 15)), n, pick.choice([None, *range(50)]))
+        (
+            pick.choice("abbbbbbc"),
+            at(pick.choice([0, 0, 0, 1, 9])),
+            n,
+            pick.choice([None, *range(9)]),
+        )
         for n in range(120)
     ]
     table = frame(spark, "key string, time timestamp, n int, value int", records)
-    order = {"time": "time", "keys": ["key"], "ties": ties, "bucket": timedelta(seconds=45)}
-    table = skew.with_earlier_max(table, "largest", F.col("value"), **order)
-    table = skew.with_earlier_sum(table, "sum", F.col("value"), **order)
-
-    def earlier(row):
-        end = 3 if ties else 2
-        return [
-            r[3] for r in records if r[0] == row[0] and r[1:end] < row[1:end] and r[3] is not None
-        ]
-
-    expected = [(row[2], max(earlier(row), default=None), sum(earlier(row))) for row in records]
-    assert rows(table, "n", "largest", "sum") == expected
+    scanned = (
+        OrderedRows.of(table, workspace, ["time", "n"], keys)
+        .with_earlier_max("largest", F.col("value"))
+        .with_earlier_sum("sum", F.col("value"))
+        .with_previous("previous", "value")
+    )
+    assert max(count for _, count in rows(scanned.rows.groupBy("_slice").count())) < 30
+
+    expected = []
+    in_order = sorted(records, key=lambda row: row[1:3])
+    for place, row in enumerate(in_order):
+        earlier = [other[3] for other in in_order[:place] if not keys or other[0] == row[0]]
+        known = [value for value in earlier if value is not None]
+        expected.append((row[2], max(known, default=None), sum(known), ([None] + earlier)[-1]))
+    assert rows(scanned.rows, "n", "largest", "sum", "previous") == sorted(expected)
+
+
+def test_nearby_copies_are_dropped_without_a_shuffle(spark):
+    table = frame(spark, "key string, time timestamp", [("a", at()), (None, None)] * 50).coalesce(1)
+    thinned = skew.without_nearby_copies(table)
+    assert rows(thinned) == [(None, None), ("a", at())]
+    assert "Exchange" not in physical_plan(thinned)
 
 
 def test_ties_go_to_the_name_first_in_code_point_order(spark):

@@ -231,4 +231,5 @@ def test_answers_are_matched_whichever_stream_runs_ahead(spark, tmp_path):
     query = restart([article("y", "h", time=at(60))], [("z", at(60), [], None)])
     matches = spark.read.schema(articles.MATCHED_ANSWERS).parquet(path)
     assert rows(matches.drop("url", "fetched_at")) == [("a", at(2), 1), ("b", at(1), 0)]
-    assert batch_reports(query)[-1]["state_rows"] == 4
+    # Only y and z are still kept: both against copies, y for two periods and z for one.
+    assert batch_reports(query)[-1]["state_rows"] == 5
