@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import regex
@@ -37,13 +38,20 @@ def _label(words: list[str]) -> str:
 
 def spacy_model(name: str = DEFAULT_SPACY_MODEL) -> ModelLoader:
     """A loader for a pretrained spaCy pipeline, which must be installed on the executors."""
-    return partial(_load_spacy, name)
+    return partial(_SpacyRecognizer, name)
 
 
-def _load_spacy(name: str) -> Recognizer:
-    try:
-        import spacy
-    except ImportError as error:
-        raise ImportError(f"the model {name} needs spaCy on every executor") from error
-    pipeline = spacy.load(name)
-    return lambda text: [(span.text, span.label_) for span in pipeline(text).ents]
+class _SpacyRecognizer:
+    def __init__(self, name: str) -> None:
+        try:
+            import spacy
+        except ImportError as error:
+            raise ImportError(f"the model {name} needs spaCy on every executor") from error
+        self._pipeline = spacy.load(name)
+
+    def __call__(self, text: str) -> list[tuple[str, str]]:
+        return next(self.many([text]))
+
+    def many(self, texts: list[str]) -> Iterator[list[tuple[str, str]]]:
+        for document in self._pipeline.pipe(texts):
+            yield [(span.text, span.label_) for span in document.ents]

@@ -1,7 +1,7 @@
 """The co-occurrence graph of names: components, distances and importance.
 
 Each algorithm is a loop of joins and aggregations whose state is saved to the workspace, so a
-lost executor costs one step at most. Only a few numbers per step reach the driver process.
+lost executor costs one step at most. Only a few numbers per step are collected.
 """
 
 from __future__ import annotations

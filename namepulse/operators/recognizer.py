@@ -2,12 +2,14 @@
 
 A *recognizer* is a function from a text to ``(span_text, label)`` pairs. Jobs take a *loader*, a
 function without arguments that returns one, because models are slow to load and often cannot be
-pickled.
+pickled. A recognizer that is faster on many texts at once may also have a method ``many``, from a
+list of texts to their pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 import pyarrow as pa
@@ -48,7 +50,7 @@ class ModelExtractor:
         def recognize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = _loaded_model(pickled_loader)
             for batch in batches:
-                yield pa.array([_answer(model, text) for text in batch.to_pylist()], _ANSWER)
+                yield pa.array(_answers(model, batch.to_pylist()), _ANSWER)
 
         # Unless it is marked like this, Catalyst calls the function again for each filter on it.
         tag = F.arrow_udf(recognize, f"spans {RECOGNIZER_SPANS}, failure string")
@@ -68,13 +70,26 @@ def _loaded_model(pickled_loader: bytes) -> Recognizer:
     return cloudpickle.loads(pickled_loader)()
 
 
-def _answer(model: Recognizer, text: str | None) -> tuple[list | None, str | None]:
-    if not text or text.isspace():
-        return [], None
-    try:
-        return [(_as_text(span), _as_text(label)) for span, label in model(text)], None
-    except Exception as error:
-        return None, _as_text(f"{type(error).__name__}: {error}")
+def _answers(model: Recognizer, texts: list[str | None]) -> list[tuple]:
+    """``(spans, failure)`` for each text. Re-polled copies within the batch are tagged once."""
+    distinct = [text for text in dict.fromkeys(texts) if text and not text.isspace()]
+    answers = {}
+    if hasattr(model, "many"):
+        # If this fails, the texts that are left are tried one by one to find the culprit.
+        with suppress(Exception):
+            for text, spans in zip(distinct, model.many(distinct)):
+                answers[text] = _success(spans)
+    for text in distinct:
+        if text not in answers:
+            try:
+                answers[text] = _success(model(text))
+            except Exception as error:
+                answers[text] = None, _as_text(f"{type(error).__name__}: {error}")
+    return [answers.get(text, ([], None)) for text in texts]
+
+
+def _success(spans: Iterable[tuple[str, str]]) -> tuple[list, None]:
+    return [(_as_text(span), _as_text(label)) for span, label in spans], None
 
 
 def _as_text(value: object) -> str | None:

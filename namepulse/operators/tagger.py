@@ -169,15 +169,21 @@ def labelled_names(annotated: DataFrame) -> DataFrame:
 
 def _labelled(texts: DataFrame, known: Column, types: Column, key: Column) -> DataFrame:
     """The candidates of ``texts``. One whose ``key`` is ``known`` gets the type at that place."""
-    labels = F.struct(known.alias("known"), types.alias("types"))
-    texts = with_computed(texts, "_labels", labels).select("content", "_labels")
+    labels = F.struct(known.alias("known"), types.alias("types")).alias("_labels")
+    # Texts are small to shuffle and much work to describe, so their tasks are fixed by hand.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.select("content", labels).repartition(tasks)
     position = (F.array_position("_labels.known", key) - 1).cast("int")
     return candidate_spans(texts).withColumn("entity_type", F.get("_labels.types", position))
 
 
 def examples_from_offsets(annotated: DataFrame) -> DataFrame:
-    """Training examples from labelled texts: a candidate is a name if its offsets are marked."""
-    texts = with_computed(annotated.where(F.col("spans").isNotNull()), "_names", _name_spans())
+    """Training examples from labelled texts: a candidate is a name if its offsets are marked.
+
+    Copies of a text are learned from once, or its names would pass for common features.
+    """
+    labelled = annotated.where(F.col("spans").isNotNull())
+    texts = labelled.select("content", _name_spans().alias("_names")).distinct()
     marked = F.transform("_names", lambda span: F.array(span["start_pos"], span["end_pos"]))
     return _labelled(texts, marked, F.col("_names.label"), F.array(*span_offsets()))
 
@@ -190,9 +196,7 @@ def examples_from_mentions(texts: DataFrame, mentions: DataFrame, key: str) -> D
     votes = mentions.groupBy(key, "entity", "entity_type").count()
     listed = F.struct((-F.col("count")).alias("most_first"), "entity", "entity_type")
     per_text = votes.groupBy(key).agg(F.sort_array(F.collect_list(listed)).alias("_names"))
-    # Few rows come out of this join and each is much work, so their tasks are fixed by hand.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    labelled = texts.join(per_text, key, "left").repartition(tasks)
+    labelled = texts.join(per_text, key, "left")
     return _labelled(
         labelled, F.col("_names.entity"), F.col("_names.entity_type"), normalize_name(span_text())
     )

@@ -17,7 +17,7 @@ from namepulse.operators.extraction import agreement, article_texts
 from namepulse.operators.recognizer import event_mentions
 from namepulse.plans.counting import count_with
 from namepulse.sources.location import Location
-from namepulse.sources.tables import Table, load, load_spread
+from namepulse.sources.tables import Table, load
 from namepulse.sources.workspace import Workspace
 
 __all__ = [
@@ -34,9 +34,10 @@ _OFFSETS = ["text_id", "start_pos", "end_pos"]
 
 def _split_annotated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The labelled texts for training, and every fifth one held out for measuring."""
-    labelled = load_spread(spark, data_dir, "annotated_texts").where(F.col("spans").isNotNull())
+    table = Table(spark, data_dir, "annotated_texts")
+    labelled = table.read().where(F.col("spans").isNotNull())
     held_out = F.col("text_id") % 5 == 0
-    return labelled.where(~held_out), labelled.where(held_out)
+    return labelled.where(~held_out), table.spread(labelled.where(held_out))
 
 
 def _stored(model, workspace: Workspace):
@@ -121,7 +122,7 @@ def count_entities_pretrained_stream(
     """
     if model_path is None:
         workspace = Workspace(spark, "pretrained-tagger")
-        examples = tagger.examples_from_offsets(load_spread(spark, data_dir, "annotated_texts"))
+        examples = tagger.examples_from_offsets(load(spark, data_dir, "annotated_texts"))
         model_path = workspace.path("model")
         tagger.Tagger.fit(examples, workspace).save(model_path)
     return count_with(spark, data_dir, tagger.Tagger.load(model_path))

@@ -1,4 +1,4 @@
-"""Work folders in the storage that the driver process and all executors share."""
+"""Work folders in the storage that all machines of the cluster share."""
 
 from __future__ import annotations
 

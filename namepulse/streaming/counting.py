@@ -48,7 +48,8 @@ def streamed_window_counts(
 
     Only mentions move the watermark. With ``once_per``, a name counts once for each value of that
     column. Copies are merged by an aggregation, which unlike ``dropDuplicates`` does most of the
-    work before the shuffle; its state is released by the same watermark.
+    work before the shuffle. Its state is released by the same watermark, so a row older than the
+    watermark is then late even for a window that is still open.
     """
     if mentions.isStreaming:
         mentions = mentions.withWatermark("fetched_at", interval(windowing.delay))

@@ -22,6 +22,8 @@ log = logging.getLogger(__name__)
 
 MAX_MESSAGES_BEHIND = 100_000
 
+_POLL_SECONDS = 0.03
+
 # RocksDB keeps streaming state off the heap, so the number of open windows is limited by disk.
 ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -96,7 +98,8 @@ def start(
     """Start ``stream``. ``settings`` holds the job's name and all that its state depends on."""
     spark = stream.sparkSession
     run.require_same_settings(spark, settings)
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", run.checkpoint)
+    writer = stream.writeStream.queryName(f"{settings['job']} {run.job_id(spark)}")
+    writer = writer.outputMode(mode).option("checkpointLocation", run.checkpoint)
     if run.drain:
         writer = writer.trigger(availableNow=True)
     elif run.every:
@@ -238,7 +241,8 @@ class BatchLog:
         ]
         for report in new:
             troubled = report["dropped_as_late"] or report["messages_behind"] > self._max_behind
-            log.log(logging.WARNING if troubled else logging.INFO, "%s: %s", self._query.id, report)
+            level = logging.WARNING if troubled else logging.INFO
+            log.log(level, "%s: %s", self._query.name, report)
             self._last_batch = report["batch"]
         return new
 
@@ -255,7 +259,11 @@ def supervise(*queries: StreamingQuery, report_every: timedelta = timedelta(seco
         while running:
             deadline = time.monotonic() + report_every.total_seconds()
             while running and time.monotonic() < deadline:
-                running = [query for query in running if not query.awaitTermination(1)]
+                # Waiting here and not in the JVM lets a signal end the wait cleanly.
+                time.sleep(_POLL_SECONDS)
+                for ended in [query for query in running if not query.isActive]:
+                    running.remove(ended)
+                    ended.awaitTermination()
             for batch_log in logs:
                 batch_log.catch_up()
     except Exception:

@@ -3,10 +3,11 @@ import shlex
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from namepulse.cli import main, ready_made_jobs
-from namepulse.models import capitalized_runs
+from namepulse.models import capitalized_runs, spacy_model
 from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.recognizer import ModelExtractor
 from namepulse.pipeline import Pipeline
@@ -74,6 +75,15 @@ def test_starting_at_the_latest_skips_only_what_came_before_the_first_start(spar
     assert rows(counts, "entity") == [("Oslo Labs",)] * 2
 
 
+def test_one_failing_query_stops_the_others(spark, tmp_path):
+    polls = Inbox(spark, tmp_path / "polls", "feed_polls")
+    polls.put(EARLY)
+    pipeline = Pipeline(spark, str(tmp_path / "home"))
+    with pytest.raises(StreamingQueryException, match="no_such_model"):
+        pipeline.run(polls.stream, ModelExtractor(spacy_model("no_such_model")))
+    assert spark.streams.active == []
+
+
 def test_the_command_line_runs_every_stage(spark, tmp_path, capsys):
     def run(command):
         main([*shlex.split(command), "--home", str(tmp_path / "home"), "--once"])
