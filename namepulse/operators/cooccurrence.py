@@ -130,7 +130,7 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
     tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         first.repartition(tasks, *tile)
-        .join(second, tile)
+        .join(second.hint("merge"), tile)
         .where(F.col("first_order") < F.col("second_order"))
         .groupBy("first", "second", "set_aside")
         .agg(F.count("*").alias("shared"))

@@ -71,10 +71,7 @@ class Dictionary:
         kept = [name for name in texts.columns if name != "content"]
         tokenized = _tokenized(texts)
         if self.is_broadcast:
-            found = self._look_up(self._phrases(tokenized), kept)
-            last_token = F.col("first_token") + F.col("token_count")
-            before = _spaced(F.slice("_tokens", 1, last_token - 1))
-            found = found.where(~before.contains(_spaced(F.col("phrase"))))
+            found = self._look_up(self._phrases(tokenized), kept).where(_is_first_occurrence())
             whole_text = _spaced(F.col("_tokens"))
         else:
             phrases = tokenized.withColumn("phrase", F.explode(self._distinct_phrases()))
@@ -103,10 +100,10 @@ class Dictionary:
         return F.array_distinct(F.concat(*map(of_length, self._lengths)))
 
     def _look_up(self, phrases: DataFrame, spread_by: list[str]) -> DataFrame:
-        names = self._names.drop("token_count")
+        phrases = phrases.drop("token_count")
         if self.is_broadcast:
-            return phrases.join(F.broadcast(names), "phrase")
-        return salted_join(phrases, names.hint("merge"), ["phrase"], spread_by, F.lit(_SALTS))
+            return phrases.join(F.broadcast(self._names), "phrase")
+        return salted_join(phrases, self._names.hint("merge"), ["phrase"], spread_by, F.lit(_SALTS))
 
 
 def _listed_names(gazetteer: DataFrame, types: tuple[str, ...]) -> DataFrame:
@@ -134,6 +131,13 @@ def _listed_names(gazetteer: DataFrame, types: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _is_first_occurrence() -> Column:
+    """Whether a match's phrase has not come earlier. Usually not even its first token has."""
+    head_is_new = F.array_position("_tokens", F.col("_head")) == F.col("first_token") + 1
+    before = F.slice("_tokens", 1, F.col("first_token") + F.col("token_count") - 1)
+    return head_is_new | ~_spaced(before).contains(_spaced(F.col("phrase")))
+
+
 def _has_irregular_case(phrase: Column) -> Column:
     return phrase.rlike(rf"(?<!\p{{Ll}})[{_IRREGULAR_LETTERS}]")
 
