@@ -60,9 +60,10 @@ def frequent_pairs(members: Memberships, min_shared: int, workspace: Workspace)
     if min_shared < 2:
         raise ValueError("with min_shared below 2, every pair of every group would qualify")
     pairs = _candidates(workspace.save(_prefixes(members, min_shared - 1)))
-    for position in range(min_shared - 1):
-        pairs = _count_if_shared(pairs, members, F.col("set_aside")[position]["group"])
-    return pairs.where(F.col("shared") >= min_shared).select(
+    for unchecked in reversed(range(min_shared - 1)):
+        pairs = _count_if_shared(pairs, members, F.col("set_aside")[unchecked]["group"])
+        pairs = pairs.where(F.col("shared") + unchecked >= min_shared)
+    return pairs.select(
         F.least("first", "second").alias("entity_a"),
         F.greatest("first", "second").alias("entity_b"),
         "shared",

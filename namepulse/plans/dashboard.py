@@ -71,9 +71,7 @@ def index_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the indexing stage over all count messages; return the daily table that it wrote."""
     workspace = Workspace(spark, "index")
     path = workspace.path("daily-counts")
-    # Left unspread, each task writes to few days and so leaves few files.
-    messages = Feed(Table(spark, data_dir, "count_messages"))
-    replay(partial(indexing.start_indexing, path=path), workspace, messages)
+    replay(partial(indexing.start_indexing, path=path), workspace, _count_messages(spark, data_dir))
     stored = spark.read.schema(INDEXED_COUNTS).parquet(path)
     return stored.select(*stored.drop("index_name").columns, "index_name")
 
