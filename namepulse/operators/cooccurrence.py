@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namepulse.operators.ranking import top_rows_per_group
-from namepulse.operators.skew import HotKeys
+from namepulse.operators.skew import HotKeys, over_all_tasks
 from namepulse.sources.workspace import Workspace
 
 # A group with more names than this is compared tile by tile, in separate tasks.
@@ -126,11 +126,9 @@ def _candidates(prefixes: DataFrame) -> DataFrame:
         order.alias("second_order"),
         F.col("entity").alias("second"),
     )
-    # Tiles are small to read and costly to compare, so their number of tasks is fixed by hand.
     tile = ["group", "row", "column"]
-    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        first.repartition(tasks, *tile)
+        over_all_tasks(first, *tile)
         .join(second.hint("merge"), tile)
         .where(F.col("first_order") < F.col("second_order"))
         .groupBy("first", "second", "set_aside")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from namepulse.functions.text import article_content, has_text, normalize_name
 from namepulse.functions.times import HOUR, floor_time
 from namepulse.operators.dictionary import Dictionary
-from namepulse.operators.recognizer import event_mentions, is_name, name_spans, span_mentions
+from namepulse.operators.recognizer import (
+    answered_events,
+    event_mentions,
+    is_name,
+    name_spans,
+    span_mentions,
+)
 from namepulse.operators.spans import without_overlaps
 from namepulse.settings import ENTITY_TYPES, TEXT_BOUND
 
@@ -174,17 +180,20 @@ def agreement(
     )
 
 
+def agreement_with_recognizer(
+    found: DataFrame, articles: DataFrame, answers: DataFrame
+) -> DataFrame:
+    """``agreement`` of the mentions ``found`` in ``articles``, on the events that were answered."""
+    answered = articles.select("event_id").distinct().join(answered_events(answers), "event_id")
+    return agreement(found, span_mentions(answers), ["event_id", "entity"], within=answered)
+
+
 def dictionary_versus_recognizer(
     articles: DataFrame, dictionary: Dictionary, answers: DataFrame
 ) -> DataFrame:
-    """``agreement`` of the two extractors on the events that the recognizer answered."""
-    answered = answers.where(F.col("failure").isNull()).select("event_id").distinct()
-    compared = agreement(
-        dictionary.matches(article_texts(articles, "event_id")),
-        span_mentions(answers),
-        ["event_id", "entity"],
-        within=articles.select("event_id").distinct().join(answered, "event_id"),
-    )
+    """Per type, the mentions that both extractors find, and those of either alone."""
+    found = dictionary.matches(article_texts(articles, "event_id"))
+    compared = agreement_with_recognizer(found, articles, answers)
     return compared.withColumnsRenamed({"extra": "dictionary_only", "missed": "recognizer_only"})
 
 

@@ -128,16 +128,16 @@ def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
     """
     workspace = graph.workspace
     levels = f"levels-{uuid.uuid4().hex}"
-    start = origin.select("entity", F.lit(None).cast("string").alias("via"))
-    previous = frontier = workspace.save(start, f"{levels}/hops=0")
+    entity, via = F.col("entity"), F.col("via")
+    no_via = F.lit(None).cast("string").alias("via")
+    offer = [F.col("neighbour").alias("entity"), entity.alias("via")]
+    first_via = F.when(F.count("*") == F.count(via), F.min(via)).alias("via")
+    previous = frontier = workspace.save(origin.select(entity, no_via), f"{levels}/hops=0")
     for hops in count(1):
-        reached = (
-            graph.send(frontier.select("entity"))
-            .groupBy("neighbour")
-            .agg(F.min("entity").alias("via"))
-            .withColumnRenamed("neighbour", "entity")
-            .join(frontier.union(previous), "entity", "left_anti")
-        )
+        # A name of the last two levels also appears without a via, which rules it out.
+        known = frontier.union(previous).select(entity, no_via)
+        offers = graph.send(frontier.select(entity)).select(*offer).union(known)
+        reached = offers.groupBy(entity).agg(first_via).where(via.isNotNull())
         reached, measured = workspace.save_measured(
             reached, f"{levels}/hops={hops}", rows=F.count("*")
         )

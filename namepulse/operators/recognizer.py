@@ -117,6 +117,11 @@ def answer_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -
     )
 
 
+def answered_events(answers: DataFrame) -> DataFrame:
+    """The distinct ``event_id`` values for which the recognizer succeeded at least once."""
+    return answers.where(F.col("failure").isNull()).select("event_id").distinct()
+
+
 def name_spans(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
     """Every span of a successful answer that is a name: ``event_id``, ``span_text``, ``label``."""
     spans = answers.where(F.col("failure").isNull()).select(

@@ -1,4 +1,4 @@
-"""Joins and deduplication that hold up when one key has a large share of the rows."""
+"""Keeping the work even when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -78,6 +78,11 @@ class HotKeys:
         return salted_join(rows, lookup, on, spread_by, F.when(hot, self.salts).otherwise(1), how)
 
 
+def over_all_tasks(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle rows that are small but much work each, which Spark would otherwise coalesce."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop repeats within each batch of a few thousand rows, without a shuffle or state.
 

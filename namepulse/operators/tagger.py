@@ -7,6 +7,8 @@ expressions that accept any text, so no single text can fail a job.
 
 from __future__ import annotations
 
+from typing import Self
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from namepulse.functions.payloads import with_computed
 from namepulse.functions.text import normalize_name
+from namepulse.operators.skew import over_all_tasks
 from namepulse.operators.span_features import (
     candidate_spans,
     given_spans,
@@ -30,7 +33,9 @@ from namepulse.sources.workspace import Workspace
 VOCABULARY_SIZE = 2**18
 
 
-class _SavedModel:
+class SavedModel:
+    """A fitted MLlib pipeline that can be saved to a new folder and loaded from it."""
+
     def __init__(self, model: PipelineModel) -> None:
         self._model = model
 
@@ -38,11 +43,11 @@ class _SavedModel:
         self._model.save(path)
 
     @classmethod
-    def load(cls, path: str):
+    def load(cls, path: str) -> Self:
         return cls(PipelineModel.load(path))
 
 
-class TypeClassifier(_SavedModel):
+class TypeClassifier(SavedModel):
     """Tells the four types apart from a marked name and its context, also for unseen names."""
 
     @classmethod
@@ -60,7 +65,7 @@ class TypeClassifier(_SavedModel):
         return scored.select(*kept, "span_text", _type_name().alias("predicted_type"), confidence)
 
 
-class Tagger(_SavedModel):
+class Tagger(SavedModel):
     """Finds and types the names in a text. It can stand in for any other extractor."""
 
     repeats_names = True
@@ -170,9 +175,7 @@ def labelled_names(annotated: DataFrame) -> DataFrame:
 def _labelled(texts: DataFrame, known: Column, types: Column, key: Column) -> DataFrame:
     """The candidates of ``texts``. One whose ``key`` is ``known`` gets the type at that place."""
     labels = F.struct(known.alias("known"), types.alias("types")).alias("_labels")
-    # Texts are small to shuffle and much work to describe, so their tasks are fixed by hand.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.select("content", labels).repartition(tasks)
+    texts = over_all_tasks(texts.select("content", labels))
     position = (F.array_position("_labels.known", key) - 1).cast("int")
     return candidate_spans(texts).withColumn("entity_type", F.get("_labels.types", position))
 

@@ -7,14 +7,14 @@ type to ``quality.json`` beside it and to the log.
 from __future__ import annotations
 
 import logging
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namepulse.functions.text import normalize_name
 from namepulse.operators import tagger
-from namepulse.operators.extraction import agreement, article_texts
-from namepulse.operators.recognizer import event_mentions
+from namepulse.operators.distillation import distill, tag_events
+from namepulse.operators.extraction import agreement, agreement_with_recognizer
 from namepulse.plans.counting import count_with
 from namepulse.sources.location import Location
 from namepulse.sources.tables import Table, load
@@ -29,6 +29,8 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
+Model = TypeVar("Model", bound=tagger.SavedModel)
+
 _OFFSETS = ["text_id", "start_pos", "end_pos"]
 
 
@@ -40,7 +42,7 @@ def _split_annotated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return labelled.where(~held_out), table.spread(labelled.where(held_out))
 
 
-def _stored(model, workspace: Workspace):
+def _stored(model: Model, workspace: Workspace) -> Model:
     model.save(workspace.path("model"))
     return type(model).load(workspace.path("model"))
 
@@ -80,36 +82,14 @@ def classify_entity_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def distill_recognizer(
     spark: SparkSession, data_dir: str, held_out_source: str = "tidingsapi"
 ) -> DataFrame:
-    """Learn a tagger from the outside recognizer's answers; return its names for another source.
-
-    Re-polls bring the same text many times, so each distinct text is learned from or tagged once.
-    """
+    """Learn a tagger from the outside recognizer's answers; return its names for another source."""
     workspace = Workspace(spark, "distilled-tagger")
-    articles = Table(spark, data_dir, "articles")
-    is_held_out = (F.col("source") == held_out_source).alias("held_out")
-    texts = article_texts(articles.read(), "event_id", "fetched_at", is_held_out)
-    texts = texts.withColumn("text", F.unhex(F.sha2("content", 256)))
-    answers = load(spark, data_dir, "model_outputs")
-    answered = answers.where(F.col("failure").isNull()).select("event_id").distinct()
-    events = workspace.save(texts.drop("content").distinct())
-    labels = workspace.save(event_mentions(answers).join(events, "event_id"))
-    answered_events = events.join(answered, "event_id", "left_semi")
-
-    def distinct_texts(of_events: DataFrame) -> DataFrame:
-        wanted = of_events.select("text").distinct()
-        return texts.select("text", "content").distinct().join(wanted, "text", "left_semi")
-
-    examples = tagger.examples_from_mentions(
-        distinct_texts(answered_events.where("not held_out")), labels.where("not held_out"), "text"
-    )
-    model = _stored(tagger.Tagger.fit(examples, workspace), workspace)
-
-    spans = model.spans(articles.spread(distinct_texts(events.where("held_out"))), "text")
-    names = spans.select("text", normalize_name("span_text").alias("entity"), "entity_type")
-    names = workspace.save(names.distinct())
-    found = events.where("held_out").join(names, "text")
-    found = found.select("event_id", "entity", "entity_type", "fetched_at")
-    _report(agreement(found, labels.where("held_out"), ["event_id", "entity"], answered), workspace)
+    articles, answers = load(spark, data_dir, "articles"), load(spark, data_dir, "model_outputs")
+    is_held_out = F.col("source") == held_out_source
+    training, held_out = articles.where(~is_held_out), articles.where(is_held_out)
+    model = _stored(distill(training, answers, workspace), workspace)
+    found = tag_events(model, held_out, workspace)
+    _report(agreement_with_recognizer(found, held_out, answers), workspace)
     return found
 
 

@@ -12,7 +12,7 @@ from namepulse.settings import ENTITY_TYPES
 from namepulse.sources.tables import load
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming.counting import message_mentions
-from tests.helpers import frame, rows
+from tests.helpers import frame, rows, write_tables
 
 TEXTS = "id int, content string"
 
@@ -89,6 +89,22 @@ def test_the_distilled_tagger_agrees_with_its_teacher_on_another_source(spark, d
     assert f1({row for row in found if row[0] in answered}, expected) >= 0.78
 
 
+def test_held_out_labels_do_not_reach_the_models(spark, data_root, tmp_path):
+    folder = data_root / "sf0.001"
+    tables = {
+        name: pq.read_table(folder / f"{name}.parquet").to_pylist()
+        for name in ("annotated_texts", "articles", "model_outputs")
+    }
+    other_source = {row["event_id"] for row in tables["articles"] if row["source"] == "tidingsapi"}
+    hidden = [text for text in tables["annotated_texts"] if text["text_id"] % 5 == 0]
+    hidden += [row for row in tables["model_outputs"] if row["event_id"] in other_source]
+    for row in hidden:
+        row["spans"] = row["spans"] and []
+    without_labels = write_tables(tmp_path, **tables)
+    for job in (learning.train_entity_tagger, learning.distill_recognizer):
+        assert rows(job(spark, without_labels)) == rows(job(spark, str(folder))) != []
+
+
 def test_odd_and_long_texts_are_tagged_to_their_end(spark, model_path):
     sentence = "Regulators fined Quorvand Capital $5 million over costly audits. "
     texts = [
