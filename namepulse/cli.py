@@ -115,7 +115,7 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the most mentioned names in the daily table."""
     where = F.expr(args.where) if args.where else None
-    ranking = _pipeline(spark, args).rank(args.top, args.start, args.end, where)
+    ranking = _pipeline(spark, args).rank(args.top, args.start, args.end, where, args.latest_only)
     ranking.show(args.top, truncate=False)
 
 
@@ -250,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     rank = command("rank", _rank, _stage_options, _top_option)
     rank.add_argument("--start", type=_instant, help="first emission time, by default in UTC")
     rank.add_argument("--end", type=_instant, help="end of the emission times, excluded")
+    rank.add_argument("--latest-only", action="store_true", help="add redelivered counts once")
     rank.add_argument("--where", help="a Spark SQL condition, such as \"entity_type = 'ORG'\"")
 
     live_rank = command("live-rank", _live_rank, _stage_options, _top_option, _output_option)

@@ -186,7 +186,9 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
 
     relative_strength = strength / (graph.total_weight / name_count)
     residual = F.max(F.abs(stepped - before) / (1 + relative_strength))
-    error_bound = residual * F.max(1 + relative_strength / before) / (1 - damping)
+    least_rank = F.lit(1 - damping)
+    amplification = F.max(1 + relative_strength / F.greatest(before, least_rank)) / least_rank
+    error_bound = residual * amplification
 
     state = names.withColumns({"rank": F.lit(1.0), "before": F.lit(1.0)})
     weights = _chebyshev_weights(damping)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.operators.extraction import Extractor
 from namepulse.operators.ranking import top_entities
+from namepulse.operators.stored_counts import latest_counts
 from namepulse.settings import (
     ARTICLES_TOPIC,
     COUNTS_TOPIC,
@@ -78,9 +79,14 @@ class Pipeline:
         start: datetime | None = None,
         end: datetime | None = None,
         where: Column | None = None,
+        latest_only: bool = False,
     ) -> DataFrame:
-        """The top ``n`` of the counts emitted in ``[start, end)`` that satisfy ``where``."""
-        return top_entities(read_counts(self.spark, self.table, start, end), n, where)
+        """The top ``n`` of the counts emitted in ``[start, end)`` that satisfy ``where``.
+
+        With ``latest_only``, a count that was stored several times is added once.
+        """
+        counts = read_counts(self.spark, self.table, start, end)
+        return top_entities(latest_counts(counts) if latest_only else counts, n, where)
 
     def run(
         self,

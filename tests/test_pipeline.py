@@ -14,7 +14,7 @@ from namepulse.pipeline import Pipeline
 from namepulse.settings import ARTICLES_TOPIC, COUNTS_TOPIC
 from namepulse.sources.versioned import VersionedTable
 from namepulse.streaming.runner import supervise
-from tests.helpers import Inbox, at, rows, write_tables
+from tests.helpers import Inbox, at, count_message, frame, rows, write_tables
 
 
 def poll(number, minute, *headlines):
@@ -42,6 +42,16 @@ def test_a_second_run_without_new_input_changes_nothing(spark, tmp_path):
     assert rows(pipeline.rank(where=F.col("entity_type") == "ORG")) == [(1, "Nord Bank", 4)]
 
 
+def test_the_ranking_can_leave_out_redelivered_counts(spark, tmp_path):
+    pipeline = Pipeline(spark, str(tmp_path), drain=True)
+    sent = [(1, "twice", 3), (2, "twice", 3), (3, "once", 4)]
+    values = [(COUNTS_TOPIC, count_message(*count)[3]) for count in sent]
+    pipeline.broker.publish(frame(spark, "topic string, value string", values))
+    supervise(pipeline.index())
+    assert rows(pipeline.rank()) == [(1, "twice", 6), (2, "once", 4)]
+    assert rows(pipeline.rank(latest_only=True)) == [(1, "once", 4), (2, "twice", 3)]
+
+
 def test_stages_running_side_by_side_pass_counts_along(spark, tmp_path):
     polls = Inbox(spark, tmp_path / "polls", "feed_polls")
     pipeline = Pipeline(spark, str(tmp_path / "home"))
