@@ -183,10 +183,12 @@ def _labelled(texts: DataFrame, known: Column, types: Column, key: Column) -> Da
 def examples_from_offsets(annotated: DataFrame) -> DataFrame:
     """Training examples from labelled texts: a candidate is a name if its offsets are marked.
 
-    Copies of a text are learned from once, or its names would pass for common features.
+    A text's weight grows with the logarithm of its copies: one that is very frequent is learned
+    well without drowning out the others.
     """
     labelled = annotated.where(F.col("spans").isNotNull())
-    texts = labelled.select("content", _name_spans().alias("_names")).distinct()
+    texts = labelled.groupBy("content", _name_spans().alias("_names")).count()
+    texts = texts.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.floor(F.log2("count")))))
     marked = F.transform("_names", lambda span: F.array(span["start_pos"], span["end_pos"]))
     return _labelled(texts, marked, F.col("_names.label"), F.array(*span_offsets()))
 
