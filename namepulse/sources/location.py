@@ -38,6 +38,10 @@ class Location:
     def _fs(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its file system spelled out, for code that has no Hadoop settings."""
+        return self._fs.makeQualified(self._hadoop_path).toString()
+
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
