@@ -35,8 +35,6 @@ class Dictionary:
     phrases of the texts.
     """
 
-    repeats_names = False
-
     def __init__(
         self,
         gazetteer: DataFrame,
@@ -52,6 +50,9 @@ class Dictionary:
         )
         self._lengths = sorted(measured.get("lengths") or [1])
         self.is_broadcast = (measured.get("size") or 0) <= broadcast_bytes
+        if self.is_broadcast:
+            head = F.substring_index("phrase", " ", 1).alias("_head")
+            self._heads = workspace.save(self._names.select(head, "token_count").distinct())
 
     def matches(self, texts: DataFrame) -> DataFrame:
         """One row per occurrence of a listed name in ``content``.
@@ -84,9 +85,7 @@ class Dictionary:
     def _phrases(self, tokenized: DataFrame) -> DataFrame:
         starts = tokenized.select("*", F.posexplode("_tokens").alias("first_token", "_head"))
         if self.is_broadcast:
-            head = F.substring_index("phrase", " ", 1).alias("_head")
-            heads = self._names.select(head, "token_count").distinct()
-            starts = starts.join(F.broadcast(heads), "_head")
+            starts = starts.join(F.broadcast(self._heads), "_head")
         else:
             starts = starts.withColumn("token_count", F.explode(F.lit(self._lengths)))
         fitting = starts.where(F.col("first_token") + F.col("token_count") <= F.size("_tokens"))

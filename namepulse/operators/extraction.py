@@ -26,13 +26,8 @@ _MENTION = ["event_id", "entity", "entity_type"]
 class Extractor(Protocol):
     """What the counting jobs need of a dictionary, a caller's model or a trained tagger."""
 
-    repeats_names: bool
-
     def mentions(self, texts: DataFrame) -> DataFrame:
-        """Replace ``content`` with ``entity`` and ``entity_type``, one row per name found.
-
-        A name comes once per text unless ``repeats_names`` is set.
-        """
+        """Replace ``content`` with ``entity`` and ``entity_type``, each name once per text."""
 
 
 def article_texts(articles: DataFrame, *kept: str, max_chars: int | None = TEXT_BOUND) -> DataFrame:

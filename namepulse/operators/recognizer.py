@@ -36,8 +36,6 @@ class ModelExtractor:
     loaded fails the job, since that would otherwise look like a feed without names.
     """
 
-    repeats_names = False
-
     def __init__(self, load_model: ModelLoader, types: tuple[str, ...] = ENTITY_TYPES) -> None:
         self._pickled_loader = cloudpickle.dumps(load_model)
         self._types = types

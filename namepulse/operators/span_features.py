@@ -1,4 +1,4 @@
-"""Candidate spans of a text and the features by which a classifier judges them.
+"""The features by which a classifier judges a marked span of a text.
 
 A span is ``token_count`` words from ``first_token`` on, and with ``dotted`` also the period after
 them, as in "Inc.". Everything here is a column expression on one row, so it works on streams.
@@ -23,11 +23,8 @@ _SHAPE_LETTERS = {
     "9": r"\p{N}++",
 }
 
-# A name does not run across other punctuation, or across two lower-case words in a row.
-_BREAK_IN_SHAPE = r"[^AaX9 .&'’/-]|\ba\W+a\b"
-
-# Room for names like "The Harbour Savings and Trade Council" or "U.S. Bank of St. Kitts".
-MAX_WORDS = 8
+# Terms are hashed to this many values, so that a model's size does not follow its training texts.
+HASHED_TERMS = 2**20
 
 # Each feature joins these parts of a span and of the words to its left and right.
 _FEATURES = (
@@ -65,7 +62,6 @@ def with_words(texts: DataFrame) -> DataFrame:
     for letter, run in _SHAPE_LETTERS.items():
         shape = F.regexp_replace(shape, run, letter)
     arrays = {
-        "_pieces": F.regexp_extract_all("content", F.lit(f"{_GAP}*+{_WORD}*+"), 0),
         "_words": F.regexp_extract_all(F.lower("content"), F.lit(f"{_WORD}++"), 0),
         "_shape_pieces": F.regexp_extract_all("_shape", F.lit("[^AaX9]*+[AaX9]*+"), 0),
         "_shapes": F.regexp_extract_all("_shape", F.lit("[AaX9]++"), 0),
@@ -75,21 +71,6 @@ def with_words(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.inline(F.array(F.struct(*(a.alias(n) for n, a in arrays.items())))))
 
 
-def candidate_spans(texts: DataFrame) -> DataFrame:
-    """Every span that looks as if it could be a name: not starting or ending in lower case."""
-    starts = with_words(texts).select("*", F.posexplode("_shapes").alias("first_token", "_first"))
-    spans = (
-        starts.where(F.col("_first").rlike("[AX]"))
-        .withColumn("token_count", F.explode(F.lit(list(range(1, MAX_WORDS + 1)))))
-        .where(F.get("_shapes", _after() - 1) != "a")
-    )
-    spans = with_computed(spans, "_span_shape", _joined("_shape_pieces"))
-    may_be_dotted = F.get("_gaps", _after()).startswith(".")
-    endings = F.when(may_be_dotted, F.lit([False, True])).otherwise(F.lit([False]))
-    unbroken = spans.where(~F.col("_span_shape").rlike(_BREAK_IN_SHAPE))
-    return unbroken.withColumn("dotted", F.explode(endings))
-
-
 def given_spans(spans: DataFrame) -> DataFrame:
     """Describe the spans of ``content`` that ``start_pos`` and ``end_pos`` mark."""
     up_to_end = F.substring("content", 1, F.col("end_pos"))
@@ -106,18 +87,8 @@ def given_spans(spans: DataFrame) -> DataFrame:
     return located.withColumn("_span_shape", _joined("_shape_pieces"))
 
 
-def span_text() -> Column:
-    return F.concat(_joined("_pieces"), F.when(F.col("dotted"), ".").otherwise(""))
-
-
-def span_offsets() -> tuple[Column, Column]:
-    """The span's start and end in code points, from 0 and with the end excluded."""
-    end = F.length(F.concat_ws("", F.slice("_pieces", 1, _after()))) + F.col("dotted").cast("int")
-    return end - F.length(span_text()), end
-
-
 def with_features(spans: DataFrame) -> DataFrame:
-    """Add ``terms``, one string for each entry of ``_FEATURES``."""
+    """Add ``terms``, one hash for each entry of ``_FEATURES``."""
     first, after = F.col("first_token"), _after()
     several = F.col("token_count") > 1
     last_word = F.get("_words", after - 1)
@@ -143,7 +114,8 @@ def with_features(spans: DataFrame) -> DataFrame:
         F.concat_ws("|", F.lit(str(number)), *(f"_part_{name}" for name in feature.split()))
         for number, feature in enumerate(_FEATURES)
     ]
-    return with_computed(described, "terms", F.array(*terms)).select(*spans.columns, "terms")
+    hashes = [F.pmod(F.xxhash64(term), F.lit(HASHED_TERMS)).cast("string") for term in terms]
+    return with_computed(described, "terms", F.array(*hashes)).select(*spans.columns, "terms")
 
 
 def _after() -> Column:

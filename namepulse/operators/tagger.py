@@ -1,40 +1,39 @@
-"""Learning to recognize names, with MLlib classifiers over the candidate spans of each text.
+"""Learning to recognize names, and to tell their types.
 
-A logistic regression decides whether a span is a name, and naive Bayes gives its type. Both are
-bounded in size by their vocabulary, whatever they were trained on. They are applied as column
-expressions that accept any text, so no single text can fail a job.
+Both models hash their features, so their size is fixed whatever they were trained on.
 """
 
 from __future__ import annotations
 
-from typing import Self
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namepulse.functions.payloads import with_computed
 from namepulse.functions.text import normalize_name
-from namepulse.operators.skew import over_all_tasks
-from namepulse.operators.span_features import (
-    candidate_spans,
-    given_spans,
-    span_offsets,
-    span_text,
-    with_features,
-)
-from namepulse.operators.spans import without_overlaps
+from namepulse.operators import chain_model
+from namepulse.operators.span_features import HASHED_TERMS, given_spans, with_features
 from namepulse.settings import ENTITY_TYPES
-from namepulse.sources.workspace import Workspace
+from namepulse.sources.workspace import Workspace, ship_package
 
-VOCABULARY_SIZE = 2**18
+MAX_TRAINING_TEXTS = 1_000_000
+SHARD_TEXTS = 2000
 
+_SPANS = "array<struct<start_pos: int, end_pos: int, label: string>>"
+_FOUND = "array<struct<start_pos: int, end_pos: int, span_text: string, entity_type: string>>"
+_WEIGHTS = "cell long, weight double"
+_CHARACTERS_AT_ONCE = 2**19
 
-class SavedModel:
-    """A fitted MLlib pipeline that can be saved to a new folder and loaded from it."""
+
+class TypeClassifier:
+    """Tells the four types apart from a marked name and its context, also for unseen names."""
 
     def __init__(self, model: PipelineModel) -> None:
         self._model = model
@@ -43,13 +42,9 @@ class SavedModel:
         self._model.save(path)
 
     @classmethod
-    def load(cls, path: str) -> Self:
+    def load(cls, path: str) -> TypeClassifier:
         return cls(PipelineModel.load(path))
 
-
-class TypeClassifier(SavedModel):
-    """Tells the four types apart from a marked name and its context, also for unseen names."""
-
     @classmethod
     def fit(cls, names: DataFrame, workspace: Workspace, min_count: int = 2) -> TypeClassifier:
         """Learn from rows of ``content``, ``start_pos``, ``end_pos`` and ``entity_type``."""
@@ -65,65 +60,90 @@ class TypeClassifier(SavedModel):
         return scored.select(*kept, "span_text", _type_name().alias("predicted_type"), confidence)
 
 
-class Tagger(SavedModel):
+class Tagger:
     """Finds and types the names in a text. It can stand in for any other extractor."""
 
-    repeats_names = True
+    def __init__(self, weights: DataFrame) -> None:
+        """``weights`` has a row for each cell of the model's table, of fixed size, that is set."""
+        self._weights = weights
+        cells, table = weights.toArrow(), np.zeros((chain_model.ROWS, chain_model.LABELS), "f4")
+        table.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
+        ship_package(weights.sparkSession)
+        self._table = weights.sparkSession.sparkContext.broadcast(table)
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, workspace: Workspace, min_count: int = 8, iterations: int = 10
+        cls, examples: DataFrame, workspace: Workspace, max_texts: int = MAX_TRAINING_TEXTS
     ) -> Tagger:
-        """Learn from candidate spans whose ``entity_type`` is null if they are not names.
+        """Learn from ``content`` and its ``spans``; of more than ``max_texts``, from about as many.
 
-        Features seen fewer than ``min_count`` times are left out, or the model would learn the
-        training texts' names by heart instead of what names look like.
+        Each shard of texts trains a model in a task of its own, and their weights are averaged.
         """
-        rows = _training_rows(examples, workspace, min_count)
-        vocabulary = _vocabulary(min_count).fit(rows)
-        vectors = workspace.save(vocabulary.transform(rows).drop("terms"))
-        is_name = F.col("type_no").isNotNull()
-        detector = LogisticRegression(
-            labelCol="is_name",
-            probabilityCol="name_chances",
-            rawPredictionCol="",
-            predictionCol="",
-            maxIter=iterations,
-            regParam=0.003,
-        ).fit(vectors.withColumn("is_name", is_name.cast("double")))
-        typer = _type_learner().fit(vectors.where(is_name))
-        workspace.discard(rows, vectors)
-        return cls(PipelineModel([vocabulary, detector, typer]))
-
-    def _names(self, texts: DataFrame, *columns: Column | str) -> DataFrame:
-        """The ``columns``, ``entity_type`` and ``chance`` of the spans that are likely names."""
-        vocabulary, detector, typer = self._model.stages
-        spans = vocabulary.transform(with_features(candidate_spans(texts)))
-        spans = detector.transform(with_computed(spans, "features", F.col("features")))
-        spans = with_computed(spans, "chance", vector_to_array("name_chances")[1])
-        names = typer.transform(spans.where(F.col("chance") > 0.5))
-        return names.select(*columns, _type_name().alias("entity_type"), "chance")
+
+        def train_shard(shard: pa.Table) -> pa.Table:
+            spans = [[tuple(span.values()) for span in own] for own in shard["spans"].to_pylist()]
+            weights = chain_model.train(list(zip(shard["content"].to_pylist(), spans))).ravel()
+            cells = np.flatnonzero(weights)
+            return pa.table({"cell": cells, "weight": weights[cells].astype(float)})
+
+        ship_package(workspace.spark)
+        usable = examples.where(F.col("content").isNotNull()).select("content", "spans")
+        saved, measured = workspace.save_measured(usable, texts=F.count("*"))
+        drawn = max(1, -(-measured.get("texts", 0) // SHARD_TEXTS))
+        shards = min(drawn, max(1, max_texts // SHARD_TEXTS))
+        shard = F.pmod(F.xxhash64("content"), F.lit(drawn)).cast("int")
+        chosen = saved.withColumn("shard", shard).where(F.col("shard") < shards)
+        by_shard = chosen.repartitionById(shards, "shard").groupBy("shard")
+        averaged = (
+            by_shard.applyInArrow(train_shard, _WEIGHTS)
+            .groupBy("cell")
+            .agg((F.sum("weight") / shards).alias("weight"))
+        )
+        weights = workspace.save(averaged)
+        workspace.discard(saved)
+        return cls(weights)
+
+    def save(self, path: str) -> None:
+        self._weights.write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> Tagger:
+        return cls(SparkSession.active().read.schema(_WEIGHTS).parquet(path))
+
+    def _found(self) -> Column:
+        """The names in ``content``. Any text can be labelled, so none can fail a job."""
+        table = self._table
+
+        def tag(contents: pd.Series) -> Iterator[list[tuple]]:
+            contents = contents.fillna("")
+            for _, some in contents.groupby(contents.str.len().cumsum() // _CHARACTERS_AT_ONCE):
+                for text, spans in zip(some, chain_model.find_names(table.value, some.tolist())):
+                    yield [(start, end, text[start:end], kind) for start, end, kind in spans]
+
+        return F.pandas_udf(lambda contents: pd.Series(list(tag(contents))), _FOUND)("content")
 
     def mentions(self, texts: DataFrame) -> DataFrame:
-        """The names in ``content``, once per occurrence, beside the other columns. No shuffle."""
+        """The distinct names of ``spans`` in each row, beside its other columns. No shuffle."""
         kept = [name for name in texts.columns if name != "content"]
-        names = self._names(texts, *kept, span_text().alias("span_text"))
-        return names.select(*kept, normalize_name("span_text").alias("entity"), "entity_type")
+        names = F.transform(
+            self._found(),
+            lambda span: F.struct(
+                normalize_name(span["span_text"]).alias("entity"),
+                span["entity_type"].alias("entity_type"),
+            ),
+        )
+        found = texts.select(*kept, F.inline(F.array_distinct(names)))
+        return found.where(F.col("entity") != "")
 
     def spans(self, texts: DataFrame, key: str) -> DataFrame:
-        """The names in each text, known by ``key``. Of two that overlap, the surer one stays."""
-        start, end = span_offsets()
-        place = [start.alias("start_pos"), end.alias("end_pos"), span_text().alias("span_text")]
-        names = self._names(texts, key, "first_token", "token_count", *place)
-        found = ["start_pos", "end_pos", "span_text", "entity_type"]
-        ranked = F.collect_list(F.struct("chance", "first_token", "token_count", *found))
-        per_text = names.groupBy(key).agg(F.sort_array(ranked, asc=False).alias("spans"))
-        return per_text.select(key, F.inline(without_overlaps(F.col("spans")))).select(key, *found)
+        """The names in each text, known by ``key``, with offsets in code points."""
+        return texts.select(key, F.inline(self._found()))
 
 
 def _vocabulary(min_count: int) -> CountVectorizer:
+    """Leaves out rare terms only: it has room for every value that a hashed term can take."""
     return CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=min_count, vocabSize=VOCABULARY_SIZE
+        inputCol="terms", outputCol="features", minDF=min_count, vocabSize=HASHED_TERMS + 1
     )
 
 
@@ -172,39 +192,33 @@ def labelled_names(annotated: DataFrame) -> DataFrame:
     return names.withColumnRenamed("label", "entity_type")
 
 
-def _labelled(texts: DataFrame, known: Column, types: Column, key: Column) -> DataFrame:
-    """The candidates of ``texts``. One whose ``key`` is ``known`` gets the type at that place."""
-    labels = F.struct(known.alias("known"), types.alias("types")).alias("_labels")
-    texts = over_all_tasks(texts.select("content", labels))
-    position = (F.array_position("_labels.known", key) - 1).cast("int")
-    return candidate_spans(texts).withColumn("entity_type", F.get("_labels.types", position))
-
-
 def examples_from_offsets(annotated: DataFrame) -> DataFrame:
-    """Training examples from labelled texts: a candidate is a name if its offsets are marked.
+    """Training examples from labelled texts.
 
     A text's weight grows with the logarithm of its copies: one that is very frequent is learned
     well without drowning out the others.
     """
     labelled = annotated.where(F.col("spans").isNotNull())
-    texts = labelled.groupBy("content", _name_spans().alias("_names")).count()
-    texts = texts.withColumn("_repeat", F.explode(F.sequence(F.lit(0), F.floor(F.log2("count")))))
-    marked = F.transform("_names", lambda span: F.array(span["start_pos"], span["end_pos"]))
-    return _labelled(texts, marked, F.col("_names.label"), F.array(*span_offsets()))
+    texts = labelled.groupBy("content", F.sort_array(_name_spans()).alias("spans")).count()
+    repeats = F.explode(F.sequence(F.lit(0), F.floor(F.log2("count"))))
+    return texts.select("content", "spans", repeats).select("content", "spans")
 
 
 def examples_from_mentions(texts: DataFrame, mentions: DataFrame, key: str) -> DataFrame:
-    """Training examples from names without offsets: a candidate is a name if its text lists it.
+    """Training examples from names without offsets: each place where its text has one is marked.
 
     Where ``mentions`` repeats a name for a text, its most frequent type is taken.
     """
-    votes = mentions.groupBy(key, "entity", "entity_type").count()
-    listed = F.struct((-F.col("count")).alias("most_first"), "entity", "entity_type")
-    per_text = votes.groupBy(key).agg(F.sort_array(F.collect_list(listed)).alias("_names"))
-    labelled = texts.join(per_text, key, "left")
-    return _labelled(
-        labelled, F.col("_names.entity"), F.col("_names.entity_type"), normalize_name(span_text())
-    )
+
+    def locate(contents: pd.Series, listed: pd.Series) -> pd.Series:
+        names = ([] if own is None else [tuple(name.values()) for name in own] for own in listed)
+        return pd.Series(list(map(chain_model.locate, contents.fillna(""), names)))
+
+    ship_package(texts.sparkSession)
+    votes = mentions.groupBy(key, "entity").agg(F.mode("entity_type", True).alias("entity_type"))
+    listed = F.sort_array(F.collect_list(F.struct("entity", "entity_type"))).alias("_names")
+    labelled = texts.join(votes.groupBy(key).agg(listed), key, "left")
+    return labelled.select("content", F.pandas_udf(locate, _SPANS)("content", "_names").alias("spans"))
 
 
 def with_quality(agreement: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ __all__ = [
 
 log = logging.getLogger(__name__)
 
-Model = TypeVar("Model", bound=tagger.SavedModel)
+Model = TypeVar("Model", tagger.Tagger, tagger.TypeClassifier)
 
 _OFFSETS = ["text_id", "start_pos", "end_pos"]
 

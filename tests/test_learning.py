@@ -1,20 +1,24 @@
 """The learned recognizers, measured on texts that they have not seen."""
 
+import json
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from namepulse.operators import span_features, tagger
+from namepulse.operators import tagger
+from namepulse.operators.count_messages import decode_counts
 from namepulse.plans import learning
-from namepulse.settings import ENTITY_TYPES
+from namepulse.settings import COUNTS_TOPIC, ENTITY_TYPES, RUNNING_COUNTS_TOPIC
 from namepulse.sources.tables import load
+from namepulse.sources.topics import FolderBroker
 from namepulse.sources.workspace import Workspace
-from namepulse.streaming.counting import message_mentions
-from tests.helpers import frame, rows, write_tables
+from namepulse.streaming.counting import message_mentions, start_counting, start_running_counts
+from tests.helpers import Restarts, article_message, at, frame, physical_plan, rows, write_tables
 
-TEXTS = "id int, content string"
+TEXTS = "id bigint, content string"
 
 
 def f1(found, expected):
@@ -45,14 +49,57 @@ def model_path(spark, data_dir):
     return workspace.path("model")
 
 
-def test_candidates_know_their_offsets_in_code_points(spark):
-    content = "📈 İzmir’s  Bank\tof St. Kitts, said Acme Inc. to us"
-    candidates = span_features.candidate_spans(frame(spark, TEXTS, [(1, content)]))
-    found = rows(candidates, *span_features.span_offsets(), span_features.span_text())
-    assert all(content[start:end] == text for start, end, text in found)
-    texts = {text for _, _, text in found}
-    assert {"İzmir", "Bank\tof St. Kitts", "Acme Inc", "Acme Inc."} <= texts
-    assert not any("," in text or text.endswith(("of", "to")) for text in texts)
+def test_long_and_lower_case_names_are_learned_by_a_fresh_model(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tagger, "SHARD_TEXTS", 20)
+    long = "Royal Bank\tof the Upper and Lower St. Kitts Harbour Inc."
+    names = [(long, "ORG"), ("skaran trisbrae", "PERSON"), ("İzmir", "GPE")]
+    annotated = [
+        (n, f"📈 {n:03d} visits by {name} today", [(16, 16 + len(name), kind)])
+        for n, (name, kind) in enumerate(names * 20)
+    ]
+    examples = tagger.examples_from_offsets(frame(spark, "annotated_texts", annotated))
+    workspace.save_measured(examples, rows=F.count("*"))
+    model = tagger.Tagger.fit(examples, workspace, max_texts=40)
+    texts = frame(spark, TEXTS, [(n, f"📈 999 visits by {name} today") for n, (name, _) in enumerate(names)])
+    expected = [(n, 16, 16 + len(name), name, kind) for n, (name, kind) in enumerate(names)]
+    assert rows(model.spans(texts, "id")) == expected
+
+
+def test_mentions_are_the_distinct_names_of_the_spans_and_need_no_shuffle(
+    spark, held_out, model_path
+):
+    model = tagger.Tagger.load(model_path)
+    texts = frame(spark, TEXTS, [(text["text_id"], f"{text['content']} " * 2) for text in held_out])
+    spans = rows(model.spans(texts, "id"), "id", "span_text", "entity_type")
+    names = {(key, " ".join(text.split()).title(), kind) for key, text, kind in spans}
+    assert rows(model.mentions(texts)) == sorted(names) and len(names) < len(spans)
+    assert "Exchange" not in physical_plan(model.mentions(texts))
+
+
+def test_streams_with_a_tagger_count_the_labelled_names_even_of_late_messages(
+    spark, tmp_path, held_out, model_path
+):
+    model, texts = tagger.Tagger.load(model_path), [t for t in held_out if t["content"].strip()]
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    start = partial(start_counting, extractor=model, broker=broker, max_chars=None)
+    job = Restarts(spark, tmp_path / "windows", "article_messages", start)
+    marker = "Regulators fined Quorvand Capital $5 million over costly audits."
+    # The watermark has passed the texts' time, but not the end of the window that starts with it.
+    job.deliver([article_message(0, marker, at(3, 30))])
+    job.deliver([article_message(n, text["content"], at(0)) for n, text in enumerate(texts)])
+    job.deliver([article_message(0, marker, at(30))])
+    counts = decode_counts(broker.read(COUNTS_TOPIC)).where(F.col("window_start") == F.lit(at(0)))
+    labelled = {
+        (" ".join(text["content"][span["start_pos"] : span["end_pos"]].split()).title(), span["label"])
+        for text in texts
+        for span in text["spans"]
+        if span["label"] in ENTITY_TYPES
+    }
+    assert f1(set(rows(counts, "entity", "entity_type")), labelled) >= 0.85
+    start = partial(start_running_counts, extractor=model, broker=broker)
+    running = Restarts(spark, tmp_path / "running", "article_messages", start)
+    running.deliver([article_message(0, f"{marker} {marker}", at(0))])
+    assert [json.loads(row[0])["count"] for row in rows(broker.read(RUNNING_COUNTS_TOPIC), "payload")] == [1]
 
 
 def test_the_tagger_finds_held_out_names(spark, data_dir, held_out_names):
