@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+import secrets
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+_SEAL = secrets.token_urlsafe(12)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
@@ -36,15 +40,28 @@ def with_json(rows: DataFrame, name: str, document: Column, data_type: str) -> D
 
     On its own ``from_json`` ignores trailing garbage, wraps a lone object in an array and turns a
     broken object into a struct of nulls. Parsed as the first element of an array with a known
-    ending, all of these show.
+    ending, all of these show. The ending holds a random seal, so no document can bring its own.
     """
-    framed = F.concat(F.lit("["), document, F.lit(",null,null]"))
+    ending, seal_in = _sealed(DataType.fromDDL(data_type))
+    framed = F.concat(F.lit("["), document, F.lit(f",{json.dumps(ending)}]"))
     rows = with_computed(rows, name, F.from_json(framed, f"array<{data_type}>", _STRICT))
     parsed = F.col(name)
-    whole = (F.size(parsed) == 3) & F.get(parsed, 1).isNull() & F.get(parsed, 2).isNull()
+    whole = (F.size(parsed) == 2) & (seal_in(F.get(parsed, 1)) == _SEAL)
     return rows.withColumn(name, F.when(whole, F.get(parsed, 0)))
 
 
+def _sealed(data_type: DataType) -> tuple[object, Callable[[Column], Column]]:
+    """A value of ``data_type`` whose first string is the seal, and how to get at that string."""
+    if isinstance(data_type, ArrayType):
+        element, seal_in = _sealed(data_type.elementType)
+        return [element], lambda value: seal_in(F.get(value, 0))
+    if isinstance(data_type, StructType):
+        first = data_type.fields[0]
+        member, seal_in = _sealed(first.dataType)
+        return {first.name: member}, lambda value: seal_in(value[first.name])
+    return _SEAL, lambda value: value
+
+
 def json_outline(document: Column, data_type: str) -> Column:
     """Parse a well-formed document with its string values emptied, for ``json_kind`` to read."""
     key_or_value = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}"'
