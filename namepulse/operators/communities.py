@@ -7,6 +7,8 @@ against what chance would give, so one name that is in every story does not swal
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,18 @@ from namepulse.operators.graph import Graph
 from namepulse.operators.skew import HotKeys
 
 
-def communities(graph: Graph, settled: float = 0.1, max_sweeps: int = 6) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 1e-3) -> DataFrame:
     """Each linked ``entity`` with its ``community``, named after its strongest member.
 
-    A level ends once at most the share ``settled`` of its nodes moved in a sweep. The search ends
-    with the first level that is settled from the start. The result is the same on every run.
+    A level ends with the first sweep that raises the modularity by less than ``min_gain``, and the
+    search with the first level that no sweep improves. The result is the same on every run.
     """
     workspace = graph.workspace
-    labels, name_count, sweeps = _move_nodes(graph, settled, max_sweeps)
-    members, node_count, nodes_before = labels, name_count, name_count + 1
-    while sweeps > 1 and node_count < nodes_before:
-        graph, nodes_before = _contracted(graph, labels), node_count
-        labels, node_count, sweeps = _move_nodes(graph, settled, max_sweeps)
+    labels, name_count, improved = _move_nodes(graph, min_gain)
+    members = labels
+    while improved:
+        graph = _contracted(graph, labels)
+        labels, _, improved = _move_nodes(graph, min_gain)
         onward = labels.select(F.col("entity").alias("community"), F.col("community").alias("next"))
         hot = HotKeys.find(members, "community", name_count)
         moved = hot.join(members, onward, ["community"], ["entity"]).drop("community")
@@ -40,8 +42,8 @@ def communities(graph: Graph, settled: float = 0.1, max_sweeps: int = 6) -> Data
     )
 
 
-def _move_nodes(graph: Graph, settled: float, max_sweeps: int) -> tuple[DataFrame, int, int]:
-    """Each node's ``community`` and ``strength``, the number of nodes, and the sweeps it took."""
+def _move_nodes(graph: Graph, min_gain: float) -> tuple[DataFrame, int, bool]:
+    """Each node's ``community`` and ``strength``, the number of nodes, and if moving them paid."""
     workspace = graph.workspace
     nodes, measured = workspace.save_measured(
         graph.edges.groupBy("entity").agg(F.sum("weight").alias("strength")), rows=F.count("*")
@@ -53,15 +55,21 @@ def _move_nodes(graph: Graph, settled: float, max_sweeps: int) -> tuple[DataFram
         F.col("neighbour").alias("entity"), F.col("entity").alias("neighbour"), "weight", "strength"
     ).union(nodes.select("entity", "entity", F.lit(0), "strength"))
     labels = nodes.withColumn("community", F.col("entity"))
-    for sweep in range(1, max_sweeps + 1):
-        before = labels
-        labels, measured = workspace.save_measured(
-            _sweep(graph, inbound, labels, node_count), moved=F.count_if("moved")
+    best, best_fit, improved = labels, -math.inf, False
+    while True:
+        # A sweep also measures the labels that it starts from: their modularity, less a constant.
+        following, measured = workspace.save_measured(
+            _sweep(graph, inbound, labels, node_count), moved=F.count_if("moved"), fit=F.sum("fit")
         )
-        workspace.discard(before)
-        if (measured.get("moved") or 0) <= settled * node_count:
-            break
-    return labels.drop("moved"), node_count, sweep
+        fit = (measured.get("fit") or 0) / max(graph.total_weight, 1)
+        gain = round(fit - best_fit, 9)
+        if gain > 0:
+            workspace.discard(best)
+            best, best_fit = labels, fit
+        improved |= min_gain <= gain < math.inf
+        if gain < min_gain or not measured.get("moved"):
+            return best.select("entity", "strength", "community"), node_count, improved
+        labels = following
 
 
 def _sweep(graph: Graph, inbound: DataFrame, labels: DataFrame, node_count: int) -> DataFrame:
@@ -81,12 +89,14 @@ def _sweep(graph: Graph, inbound: DataFrame, labels: DataFrame, node_count: int)
     choices = options.groupBy(F.col("neighbour").alias("entity"), "strength").agg(
         F.max(F.struct(gain, own, option.alias("option")))["option"].alias("best"),
         F.max(F.when(own, option)).alias("current"),
+        F.max(F.when(own, gain)).alias("fit"),
     )
     return choices.select(
         "entity",
         "strength",
         F.greatest("best", "current")["community"].alias("community"),
         (F.col("best") > F.col("current")).alias("moved"),
+        "fit",
     )
 
 

@@ -23,6 +23,9 @@ from namepulse.sources.workspace import Workspace
 # PageRank steps per saved result. Steps in one plan share a single shuffle of the edges.
 _STEPS_PER_SAVE = 8
 
+_EDGES_PER_PART = 1_000_000
+_MOST_PARTS = 4096
+
 
 def both_ways(one: str, other: str) -> Column:
     """A generator of ``entity`` and ``neighbour`` for each direction of a link."""
@@ -124,24 +127,34 @@ def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
     """Breadth-first search from ``origin``: each ``entity``'s ``hops``, and which name led there.
 
     Links run both ways, so a step can only return to the last two levels. Nothing else that was
-    visited is read again.
+    visited is read again. The edges are stored in parts by name, and a step opens only the parts
+    of the names that it starts from.
     """
     workspace = graph.workspace
+    parts = min(graph.edge_count // _EDGES_PER_PART + 2, _MOST_PARTS)
+    part = F.pmod(F.xxhash64("entity"), F.lit(parts)).cast("int")
+    edges, path = graph.edges.withColumn("part", part), workspace.path(f"edges-{uuid.uuid4().hex}")
+    edges.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    edges = workspace.spark.read.schema(edges.schema).parquet(path)
     levels = f"levels-{uuid.uuid4().hex}"
     entity, via = F.col("entity"), F.col("via")
     no_via = F.lit(None).cast("string").alias("via")
     offer = [F.col("neighbour").alias("entity"), entity.alias("via")]
     first_via = F.when(F.count("*") == F.count(via), F.min(via)).alias("via")
-    previous = frontier = workspace.save(origin.select(entity, no_via), f"{levels}/hops=0")
+    frontier, measured = workspace.save_measured(
+        origin.select(entity, no_via), f"{levels}/hops=0", parts=F.collect_set(part)
+    )
+    previous = frontier
     for hops in count(1):
         # A name of the last two levels also appears without a via, which rules it out.
         known = frontier.union(previous).select(entity, no_via)
-        offers = graph.send(frontier.select(entity)).select(*offer).union(known)
+        nearby = edges.where(F.col("part").isin(measured.get("parts", [])))
+        offers = graph.send(frontier.select(entity), nearby).select(*offer).union(known)
         reached = offers.groupBy(entity).agg(first_via).where(via.isNotNull())
         reached, measured = workspace.save_measured(
-            reached, f"{levels}/hops={hops}", rows=F.count("*")
+            reached, f"{levels}/hops={hops}", parts=F.collect_set(part)
         )
-        if not measured.get("rows"):
+        if not measured.get("parts"):
             break
         previous, frontier = frontier, reached
     found = workspace.spark.read.schema("entity string, via string, hops int")

@@ -31,6 +31,9 @@ from namepulse.sources.workspace import Workspace
 
 COUNT_COLUMNS = (*COUNT_KEY, "mention_count", "emitted_at")
 
+# Sixty years of daily top tens of each type.
+_BROADCAST_LEADERS = 1_000_000
+
 
 def latest_counts(
     counts: DataFrame, order: Sequence[str] = ("emitted_at", "record_id"), **aggregates: Column
@@ -135,9 +138,13 @@ def daily_leaders(counts: DataFrame, workspace: Workspace, n: int = TOP_N) -> Da
     name = [*group, "entity"]
     usable = counts.dropna(subset=["emitted_at"]).where(F.col("entity_type").isin(*ENTITY_TYPES))
     totals = workspace.save(summed_counts(with_day(usable), *group))
-    leaders = workspace.save(top_rows_per_group(totals, group, "total", n))
+    best = top_rows_per_group(totals, group, "total", n)
+    leaders, measured = workspace.save_measured(best, rows=F.count("*"))
     day_before = totals.withColumn("day", F.date_add("day", 1))
     returning = day_before.join(leaders, name, "left_semi")
+    # Most names share a few small totals, so a shuffle by total would be badly skewed.
+    if measured.get("rows", 0) <= _BROADCAST_LEADERS:
+        returning = F.broadcast(returning)
     previous = with_exact_rank(returning, day_before, "total", "previous_rank", group).drop("total")
     return leaders.join(previous, name, "left").select(
         *group, "rank", "entity", "total", F.col("previous_rank").cast("int")
