@@ -92,7 +92,7 @@ def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
 
 
 def _polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_answers(spark, args.answers, args.layout, streaming=True)
+    return read_answers(spark, args.answers, args.layout, streaming=True, max_files=args.max_files)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,7 +109,7 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store count messages in the daily table."""
     pipeline = _pipeline(spark, args)
-    supervise(pipeline.index(), *([pipeline.echo()] if args.echo else []))
+    supervise(pipeline.index(), *([pipeline.echo(args.echo_rows)] if args.echo else []))
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -195,6 +195,7 @@ def _stage_options(parser: argparse.ArgumentParser) -> None:
 def _answer_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--answers", required=True, help="folder in which the answers land")
     parser.add_argument("--layout", choices=LAYOUTS, default="parquet")
+    parser.add_argument("--max-files", type=int, default=1000, help="most files per micro-batch")
     parser.add_argument(
         "--every", type=_duration, default=POLL_INTERVAL, help="pause between looks"
     )
@@ -246,6 +247,7 @@ def _parser() -> argparse.ArgumentParser:
 
     index = command("index", _index, _stage_options)
     index.add_argument("--echo", action="store_true", help="also print the stored records")
+    index.add_argument("--echo-rows", type=int, help="print only so many of each micro-batch")
 
     rank = command("rank", _rank, _stage_options, _top_option)
     rank.add_argument("--start", type=_instant, help="first emission time, by default in UTC")

@@ -43,10 +43,11 @@ def _parse(messages: DataFrame) -> DataFrame:
     return with_json(messages, "sent", utf8("payload"), _COUNT)
 
 
-def coerce_counts(messages: DataFrame) -> DataFrame:
+def coerce_counts(messages: DataFrame, count_type: str = "int") -> DataFrame:
     """Every message that is a JSON object, with a typed ``mention_count`` and ``emitted_at``.
 
-    A value that cannot be read becomes null and the row stays. Window times remain text.
+    A value that cannot be read becomes null and the row stays. Window times remain text. Other
+    producers promise 32-bit counts; this library's own need ``count_type="bigint"``.
     """
     sent = F.col("sent")
     return (
@@ -59,15 +60,17 @@ def coerce_counts(messages: DataFrame) -> DataFrame:
             "sent.window_end",
             "sent.entity",
             "sent.entity_type",
-            whole_number(sent["count"]).alias("mention_count"),
+            whole_number(sent["count"], count_type).alias("mention_count"),
             parse_count_time(sent["trigger_at"]).alias("emitted_at"),
         )
     )
 
 
-def decode_counts(messages: DataFrame, required: Sequence[str] = ()) -> DataFrame:
+def decode_counts(
+    messages: DataFrame, required: Sequence[str] = (), count_type: str = "int"
+) -> DataFrame:
     """``coerce_counts`` with typed window times, less the rows that lack a ``required`` column."""
-    counts = coerce_counts(messages).withColumns(
+    counts = coerce_counts(messages, count_type).withColumns(
         {name: parse_count_time(F.col(name)) for name in ("window_start", "window_end")}
     )
     return counts.dropna(subset=list(required)) if required else counts

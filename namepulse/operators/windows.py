@@ -46,6 +46,28 @@ def window_counts(
     )
 
 
+def late_losses(mentions: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """Per ``delivery``: ``late_rows`` that miss a window, and their ``missed_windows`` in all.
+
+    A stream judges a delivery by the newest time in those before the previous one, less the delay.
+    Spark's own figure counts pre-aggregated rows, and so depends on the partitioning.
+    """
+    time, slide = F.unix_micros("fetched_at"), micros(windowing.slide)
+    earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -2)
+    newest = mentions.groupBy("delivery").agg(F.max(time).alias("newest"))
+    limit = F.max("newest").over(earlier) - micros(windowing.delay)
+    # One row per delivery, each of which is a micro-batch.
+    limits = F.broadcast(newest.select("delivery", limit.alias("limit")))
+    last_start = F.least(time, F.col("limit") - micros(windowing.length))
+    closed = F.floor(last_start / slide) - F.floor((time - micros(windowing.length)) / slide)
+    missed = F.when(F.col("limit").isNotNull(), F.greatest(closed, F.lit(0))).otherwise(0)
+    return (
+        mentions.join(limits, "delivery")
+        .groupBy("delivery")
+        .agg(F.count_if(missed > 0).alias("late_rows"), F.sum(missed).alias("missed_windows"))
+    )
+
+
 def window_shares(mentions: DataFrame, length: timedelta = Windowing.length) -> DataFrame:
     """Counts in windows that do not overlap, with each name's ``share`` of its window."""
     tumbling = Windowing(length, length)

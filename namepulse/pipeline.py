@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,8 +71,8 @@ class Pipeline:
         messages = self.broker.read_stream(COUNTS_TOPIC)
         return start_indexing(messages, self.table, self.run_of("index"))
 
-    def echo(self) -> StreamingQuery:
-        return start_echo(self.broker.read_stream(COUNTS_TOPIC), self.run_of("echo"))
+    def echo(self, rows: int | None = None) -> StreamingQuery:
+        return start_echo(self.broker.read_stream(COUNTS_TOPIC), self.run_of("echo"), rows)
 
     def rank(
         self,
@@ -95,20 +96,42 @@ class Pipeline:
         every: timedelta = POLL_INTERVAL,
         max_chars: int | None = TEXT_BOUND,
     ) -> None:
-        """Run ingest, count and index: in turn when draining, else side by side until stopped."""
-        stages = [
-            lambda: self.ingest(polls, every),
-            lambda: self.count(extractor, "earliest", max_chars),
-            self.index,
-        ]
-        if self.drain:
-            for start_stage in stages:
-                supervise(start_stage())
-            return
-        started = []
+        """Run ingest, count and index side by side, until stopped or, when draining, caught up.
+
+        Ingest waits after each of its micro-batches until that is counted. A limit on the stream
+        of ``polls`` so bounds the batches and the state of counting too, and keeps their order.
+        """
+        started = [replace(self, drain=False).count(extractor, "earliest", max_chars)]
+        counting = started[0]
         try:
-            started.extend(start_stage() for start_stage in stages)
+            paced = replace(self, broker=_Paced(self.broker, counting))
+            started.append(paced.ingest(polls, every))
+            if self.drain:
+                started[-1].awaitTermination()
+                _wait_for(counting)
+                counting.stop()
+            started.append(self.index())
             supervise(*started)
+        except StreamingQueryException as error:
+            raise counting.exception() or error from None
         finally:
             for query in started:
                 query.stop()
+
+
+def _wait_for(query: StreamingQuery) -> None:
+    # The first wait can end on a look at the source that began before the new data came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+@dataclass(frozen=True)
+class _Paced:
+    """Publishes to ``broker``, and returns once ``consumer`` has handled the messages."""
+
+    broker: Broker
+    consumer: StreamingQuery
+
+    def publish(self, messages: DataFrame, batch: str | None = None) -> None:
+        self.broker.publish(messages, batch)
+        _wait_for(self.consumer)

@@ -18,7 +18,6 @@ from namepulse.operators.recognizer import ModelExtractor, ModelLoader
 from namepulse.plans.extraction import load_dictionary
 from namepulse.schemas import COUNT_KEY
 from namepulse.settings import COUNTS_TOPIC, RUNNING_COUNTS_TOPIC, Windowing
-from namepulse.sources.location import Location
 from namepulse.sources.tables import Table, load, load_spread
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.versioned import VersionedTable
@@ -59,8 +58,8 @@ def count_with(spark: SparkSession, data_dir: str, extractor: Extractor) -> Data
         workspace,
         Feed(table, order_by=parse_fetch_time(sent_time), spread=True),
     )
-    counts = decode_counts(broker.read(COUNTS_TOPIC))
-    return counts.select(*COUNT_KEY, F.col("mention_count").cast("bigint"))
+    counts = decode_counts(broker.read(COUNTS_TOPIC), count_type="bigint")
+    return counts.select(*COUNT_KEY, "mention_count")
 
 
 def count_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +144,8 @@ def late_mentions_stream(
 ) -> DataFrame:
     """Closed window counts when mentions come as they really arrived, once per ``every``.
 
-    Late rows are left out of the windows that have closed. How much each delivery lost is logged
-    and written to ``lateness.json`` beside the counts.
+    Late rows are left out of the windows that have closed. How many each delivery lost, and from
+    how many windows, is written to the table ``lateness`` beside the counts.
     """
     workspace = Workspace(spark, "late-mentions")
     mentions = load(spark, data_dir, "mentions").select(
@@ -156,7 +155,8 @@ def late_mentions_stream(
     query = counting.start_counting_mentions(
         deliveries.stream, workspace.path("counts"), paced_run(workspace)
     )
-    Location(spark, workspace.path("lateness.json")).publish_json(play(query, deliveries))
+    play(query, deliveries)
+    workspace.save(windows.late_losses(mentions), "lateness")
     return _stored_windows(workspace)
 
 

@@ -36,6 +36,9 @@ __all__ = [
     "missing_windows",
 ]
 
+# The messages in ``count_messages`` carry 32-bit counts, so a larger one is damage.
+_COUNT_TYPE = "int"
+
 # The time range and filter of the saved dashboard view.
 _VIEW_START = datetime(2025, 2, 23, 23, 58, tzinfo=timezone.utc)
 _VIEW_END = datetime(2025, 2, 27, 0, 4, tzinfo=timezone.utc)
@@ -71,8 +74,10 @@ def index_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the indexing stage over all count messages; return the daily table that it wrote."""
     workspace = Workspace(spark, "index")
     path = workspace.path("daily-counts")
-    replay(partial(indexing.start_indexing, path=path), workspace, _count_messages(spark, data_dir))
+    job = partial(indexing.start_indexing, path=path, count_type=_COUNT_TYPE)
+    replay(job, workspace, _count_messages(spark, data_dir))
     stored = spark.read.schema(INDEXED_COUNTS).parquet(path)
+    stored = stored.withColumn("mention_count", F.col("mention_count").cast(_COUNT_TYPE))
     return stored.select(*stored.drop("index_name").columns, "index_name")
 
 
@@ -81,7 +86,7 @@ def live_top_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "live-ranking")
     ranking = VersionedTable(spark, workspace.path("ranking"))
     replay(
-        partial(leaders.start_live_ranking, ranking=ranking),
+        partial(leaders.start_live_ranking, ranking=ranking, count_type=_COUNT_TYPE),
         workspace,
         _count_messages(spark, data_dir),
     )
@@ -91,7 +96,7 @@ def live_top_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def moving_top_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ranking of the last 24 hours, as it stands after the last count message."""
     workspace = Workspace(spark, "moving-ranking")
-    moving = leaders.MovingRanking(spark, workspace.path("moving"))
+    moving = leaders.MovingRanking(spark, workspace.path("moving"), count_type=_COUNT_TYPE)
     replay(moving.start, workspace, _count_messages(spark, data_dir))
     return moving.ranking.read()
 
@@ -99,7 +104,7 @@ def moving_top_entities_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load count messages into node and edge tables; return each name's edges in summary."""
     workspace = Workspace(spark, "count-graph")
-    graph = indexing.CountGraph(spark, workspace.path("graph"))
+    graph = indexing.CountGraph(spark, workspace.path("graph"), _COUNT_TYPE)
     replay(graph.start, workspace, _count_messages(spark, data_dir))
     return graph.name_degrees()
 

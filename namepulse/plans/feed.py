@@ -30,26 +30,30 @@ __all__ = [
 ]
 
 
-def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _answers(spark: SparkSession, data_dir: str, layout: str) -> DataFrame:
+    """The table ``feed_polls``, or with the layout ``files`` the folder of that name."""
+    if layout != "parquet":
+        return feed.parse_answers(read_answers(spark, f"{data_dir}/feed_polls", layout))
     polls = Table(spark, data_dir, "feed_polls")
     return feed.parse_answers(polls.spread(read_answers(spark, polls.location.path)))
 
 
-def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_items(spark: SparkSession, data_dir: str, layout: str = "parquet") -> DataFrame:
     """One row per element of each usable answer, with its four fields as sent."""
-    return feed.unpack_items(_answers(spark, data_dir)).select("poll_id", "item_no", "item.*")
+    items = feed.unpack_items(_answers(spark, data_dir, layout))
+    return items.select("poll_id", "item_no", "item.*")
 
 
-def poll_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_stats(spark: SparkSession, data_dir: str, layout: str = "parquet") -> DataFrame:
     """Every poll's outcome, and how many articles it fetched and published."""
-    return feed.with_item_counts(_answers(spark, data_dir)).select(
+    return feed.with_item_counts(_answers(spark, data_dir, layout)).select(
         "poll_id", "source", "polled_at", "outcome", "fetched", "published"
     )
 
 
-def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_rejects(spark: SparkSession, data_dir: str, layout: str = "parquet") -> DataFrame:
     """Write accepted items and quarantined rejects to two folders; return the rejects."""
-    screened = feed.screen_answers(_answers(spark, data_dir))
+    screened = feed.screen_answers(_answers(spark, data_dir, layout))
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine")
     screened = screened.withColumn("verdict", verdict)
     path = Workspace(spark, "feed-rejects").path("items")
@@ -58,14 +62,15 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.where(F.col("verdict") == "quarantine").select("poll_id", "item_no", "reason")
 
 
-def poll_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_overlap(spark: SparkSession, data_dir: str, layout: str = "parquet") -> DataFrame:
     """How much of each poll repeats earlier polls, which is what inflates the counts."""
-    return feed.overlap_between_polls(_answers(spark, data_dir), Workspace(spark, "poll-overlap"))
+    answers = _answers(spark, data_dir, layout)
+    return feed.overlap_between_polls(answers, Workspace(spark, "poll-overlap"))
 
 
-def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_outages(spark: SparkSession, data_dir: str, layout: str = "parquet") -> DataFrame:
     """Periods of over a minute without a usable answer, and the failed polls in each."""
-    return feed.outages(_answers(spark, data_dir), Workspace(spark, "feed-outages"))
+    return feed.outages(_answers(spark, data_dir, layout), Workspace(spark, "feed-outages"))
 
 
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +84,15 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four stages, from landed answers to the ten most mentioned names."""
-    polls = Table(spark, data_dir, "feed_polls")
-    pipeline = Pipeline(spark, Workspace(spark, "all-stages").path("home"), drain=True)
-    pipeline.run(polls.spread(polls.stream()), load_dictionary(spark, data_dir))
+    """Run all four stages, from landed answers to the ten most mentioned names.
+
+    The answers come in order of time, in two deliveries or more, which bounds batches and state.
+    """
+    workspace, polls = Workspace(spark, "all-stages"), Table(spark, data_dir, "feed_polls")
+    deliveries = Feed(polls, order_by=F.col("polled_at")).cut(2, workspace.path("input"))
+    pipeline = Pipeline(spark, workspace.path("home"), drain=True)
+    dictionary = load_dictionary(spark, data_dir)
+    for _ in range(max(len(deliveries), 1)):
+        deliveries.deliver()
+        pipeline.run(polls.spread(deliveries.stream), dictionary)
     return pipeline.rank()

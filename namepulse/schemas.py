@@ -15,7 +15,7 @@ RECOGNIZER_SPANS = "array<struct<span_text: string, label: string>>"
 # What the indexing job stores of a count message. The window's times are kept as they were sent.
 INDEXED_COUNTS = (
     "message_id bigint, window_start string, window_end string, entity string, "
-    "entity_type string, mention_count int, emitted_at timestamp, index_name string, day date"
+    "entity_type string, mention_count bigint, emitted_at timestamp, index_name string, day date"
 )
 
 TABLES = {

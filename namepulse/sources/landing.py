@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepulse.schemas import TABLES
+from namepulse.sources.tables import file_stream
 
 LAYOUTS = ("parquet", "files")
 
@@ -22,10 +23,18 @@ _FILE_NAME = r"([^/]+)/(\d+)_(\d+)_(\d+|none)\.json$"
 
 
 def read_answers(
-    spark: SparkSession, path: str, layout: str = "parquet", *, streaming: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: str = "parquet",
+    *,
+    streaming: bool = False,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """One row per landed answer. With ``streaming``, new answers are picked up as they land."""
-    reader = spark.readStream if streaming else spark.read
+    """One row per landed answer. With ``streaming``, new answers are picked up as they land.
+
+    ``max_files`` bounds a micro-batch. Files are taken in the order in which they were written.
+    """
+    reader = file_stream(spark, max_files) if streaming else spark.read
     if layout == "parquet":
         return reader.schema(TABLES["feed_polls"]).parquet(path)
     if layout != "files":

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from namepulse.schemas import TABLES
 from namepulse.sources.location import Location
@@ -16,6 +17,15 @@ _BYTES_PER_CORE = 32 * 2**20
 _MESSAGE_LOGS = ("article_messages", "count_messages")
 
 
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes ``max_files`` per micro-batch, oldest first, and skips none for its age.
+
+    By default Spark ignores a file that is a week older than the newest, as a backfilled one is.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 class Table:
     """``<data_dir>/<name>.parquet``, a single file or a folder of files."""
 
@@ -37,7 +47,8 @@ class Table:
 
         Files of a message log may expire before they are read, and are then skipped.
         """
-        reader = self.spark.readStream.schema(self.schema).options(ignoreMissingFiles=self._expires)
+        reader = file_stream(self.spark).schema(self.schema)
+        reader = reader.option("ignoreMissingFiles", self._expires)
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
         # A file stream refuses the plain path of a single file but accepts a pattern for it.

@@ -1,7 +1,8 @@
 """Message topics, kept in Kafka or in a folder.
 
 Messages to publish have the columns ``topic`` and ``value`` and no key; any other column travels
-as a header. Messages that are read have ``message_id``, ``arrived_at`` and a binary ``payload``.
+as a header. Messages that are read have ``message_id``, ``partition_no``, ``arrived_at`` and a
+binary ``payload``.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepulse.sources.location import Location
+from namepulse.sources.tables import file_stream
 
 
 class Broker(Protocol):
@@ -53,6 +55,7 @@ class FolderBroker:
     def _messages(self, reader, topic: str) -> DataFrame:
         return self._load(reader, topic, "value binary").select(
             F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("message_id"),
+            F.lit(0).alias("partition_no"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
             F.col("value").alias("payload"),
         )
@@ -66,10 +69,8 @@ class FolderBroker:
         return stored.withColumnRenamed("value", "payload")
 
     def read_stream(self, topic: str, since: datetime | None = None) -> DataFrame:
-        reader = self.spark.readStream.option("ignoreMissingFiles", True)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        messages = self._messages(reader, topic)
+        reader = file_stream(self.spark, self.max_files_per_trigger)
+        messages = self._messages(reader.option("ignoreMissingFiles", True), topic)
         return messages.where(F.col("arrived_at") >= F.lit(since)) if since else messages
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
@@ -124,6 +125,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     message_id = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
     return records.select(
         message_id.alias("message_id"),
+        F.col("partition").alias("partition_no"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").alias("payload"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ class VersionedTable:
 
     A streaming job passes ``batch``, the label of its micro-batch, to make a repeat harmless.
     Folders that this object wrote are removed ``keep_commits`` commits after they were replaced;
-    those of earlier runs are never removed.
+    those of earlier runs are never removed, but ``obsolete_folders`` lists them.
     """
 
     def __init__(
@@ -39,8 +40,14 @@ class VersionedTable:
         self._keep_commits = keep_commits
         self._written: set[str] = set()
         self._replaced: deque[set[str]] = deque()
+        self._own_commit: dict | None = None
 
     def _last_commit(self) -> dict:
+        """The writer remembers its commit, and lists them only if another writer has taken over."""
+        own = self._own_commit
+        if own and (self.root / _commit_file(own)).exists():
+            if not (self.root / _commit_file({"number": own["number"] + 1})).exists():
+                return own
         commits = self.root.glob("_commits/*.json")
         if commits:
             return commits[-1].read_json()
@@ -59,6 +66,12 @@ class VersionedTable:
     def partitions(self) -> list[str]:
         return sorted(self._last_commit()["folders"])
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders that the last commit does not use. They can go once no job runs on the table."""
+        current = tuple(f"/{folder}" for folder in self._last_commit()["folders"].values())
+        stored = self.root.glob("version=*") + self.root.glob("*/version=*")
+        return [folder.path for folder in stored if not folder.path.endswith(current)]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         commit = self._last_commit()
@@ -104,6 +117,7 @@ class VersionedTable:
             "notes": last["notes"] | (notes or {}),
         }
         (self.root / _commit_file(commit)).publish_json(commit)
+        self._own_commit = commit
         self._written |= {*written.values(), _commit_file(commit)}
         self._clean_up({*last["folders"].values(), _commit_file(last)} - {*kept.values()})
 
@@ -157,5 +171,46 @@ class VersionedTable:
                 self._written.discard(name)
 
 
+class MergedOnRead:
+    """A table to which adding changes costs as much as the changes, however large it is.
+
+    Each addition is stored as a segment, and reading passes all segments through ``resolve``,
+    which returns one row per key and must accept its own results. Every ``fan_in``-th addition
+    takes in the segments of those before it, every ``fan_in ** 2``-th the larger ones too, and so
+    on. So both the segments and the rewrites of a row grow with the logarithm of the additions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        fan_in: int = 8,
+    ) -> None:
+        self.segments = VersionedTable(spark, path, "segment")
+        self._resolve = resolve
+        self._fan_in = fan_in
+
+    def notes(self) -> dict:
+        return self.segments.notes()
+
+    def read(self) -> DataFrame:
+        return self._resolve(self.segments.read().drop("segment"))
+
+    def add(self, changes: DataFrame, batch: str | None = None, notes: dict | None = None) -> None:
+        """Store ``changes`` in one step, unless ``batch`` is the one that was stored last."""
+        number = self.notes().get("additions", 0) + 1
+        span = next(self._fan_in**n for n in count() if number % self._fan_in ** (n + 1))
+        absorbed = [name for name in self.segments.partitions() if int(name) > number - span]
+        if absorbed:
+            changes = changes.unionByName(self.segments.read(absorbed).drop("segment"))
+        self.segments.replace(
+            self._resolve(changes).withColumn("segment", F.lit(number)),
+            partitions=absorbed,
+            batch=batch,
+            notes={"additions": number, **(notes or {})},
+        )
+
+
 def _commit_file(commit: dict) -> str:
     return f"_commits/{commit['number']:012d}.json"

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namepulse.functions.times import interval, micros, period_number, utc_day
+from namepulse.functions.times import interval, micros, period_number
 from namepulse.operators.article_messages import route_dead_letters
 from namepulse.operators.skew import without_nearby_copies
 from namepulse.operators.stories import as_story_rows, combine_story_rows, events_after_silence
 from namepulse.sources.tables import append_batch
 from namepulse.sources.topics import Broker
-from namepulse.sources.versioned import VersionedTable
+from namepulse.sources.versioned import MergedOnRead, VersionedTable
 from namepulse.streaming.runner import Run, start_per_batch, start_to_broker, start_to_table
 
 DEAD_LETTER_HEADERS = "message_id bigint, reason string"
@@ -63,28 +63,17 @@ class RepollFilter:
 
 
 class StoryTable:
-    """One current row per URL, in folders by the day on which the story was last seen."""
+    """One current row per URL. A delivery stores only its own stories, and reading merges them."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, "day")
+        self.table = MergedOnRead(spark, path, combine_story_rows)
 
     def start(self, articles: DataFrame, run: Run) -> StreamingQuery:
         rows = as_story_rows(articles)
-        return start_per_batch(rows, self._merge, run, {"job": "stories"}, cached=False)
-
-    def _merge(self, rows: DataFrame, batch: str) -> None:
-        def combine(stories: DataFrame) -> DataFrame:
-            return combine_story_rows(stories).withColumn("day", utc_day("last_seen"))
-
-        changes = combine(rows).persist()
-        try:
-            if not self.table.exists() or not changes.isEmpty():
-                self.table.merge(changes, combine, moving_key=["url"], batch=batch)
-        finally:
-            changes.unpersist()
+        return start_per_batch(rows, self.table.add, run, {"job": "stories"}, cached=False)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read()
 
 
 def start_matching_answers(

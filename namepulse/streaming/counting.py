@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.functions.payloads import json_line
-from namepulse.functions.times import DAY, emission_time_text, interval, micros, period_number
+from namepulse.functions.times import emission_time_text, interval, micros
 from namepulse.operators.article_messages import decode_articles
 from namepulse.operators.count_messages import encode_counts
 from namepulse.operators.extraction import Extractor, article_texts
@@ -19,7 +18,7 @@ from namepulse.operators.windows import window_counts
 from namepulse.schemas import COUNT_KEY
 from namepulse.settings import RUNNING_COUNTS_TOPIC, TEXT_BOUND, Windowing
 from namepulse.sources.topics import Broker
-from namepulse.sources.versioned import VersionedTable
+from namepulse.sources.versioned import MergedOnRead, VersionedTable
 from namepulse.streaming.runner import Run, start_per_batch, start_to_broker, start_to_table
 
 WINDOW_COUNTS = (
@@ -62,9 +61,7 @@ def count_messages_in_windows(
     messages: DataFrame, extractor: Extractor, windowing: Windowing, max_chars: int | None
 ) -> DataFrame:
     """Per window and name, the messages that have it. The same plan serves tables and streams."""
-    mentions = message_mentions(messages, extractor, max_chars)
-    once_per = "message_id" if extractor.repeats_names else None
-    return streamed_window_counts(mentions, windowing, once_per)
+    return streamed_window_counts(message_mentions(messages, extractor, max_chars), windowing)
 
 
 def start_counting(
@@ -78,8 +75,7 @@ def start_counting(
     """The main job: publish the counts of each window once, when it closes."""
     counts = count_messages_in_windows(messages, extractor, windowing, max_chars)
     events = encode_counts(counts.withColumn("emitted_at", F.current_timestamp()))
-    settings = {"job": "count", "two_step": extractor.repeats_names, **asdict(windowing)}
-    return start_to_broker(events, broker, run, settings)
+    return start_to_broker(events, broker, run, {"job": "count", **asdict(windowing)})
 
 
 def recount(
@@ -104,8 +100,6 @@ def start_running_counts(
     max_chars: int | None = TEXT_BOUND,
 ) -> StreamingQuery:
     """Keep a count per name without windows, and publish those that changed at each trigger."""
-    if extractor.repeats_names:
-        raise ValueError("running counts need an extractor that reports a name once per text")
     mentions = message_mentions(messages, extractor, max_chars)
     counts = mentions.groupBy("entity", "entity_type").count()
     trigger_at = emission_time_text(F.current_timestamp()).alias("trigger_at")
@@ -129,23 +123,17 @@ def start_counting_mentions(
     return start_to_table(counts, path, run, settings)
 
 
-class ProvisionalCounts:
-    """A table of window counts that shows open windows at once and revises them.
+def _latest_revisions(counts: DataFrame) -> DataFrame:
+    """A window's count only grows, so its largest revision is its latest."""
+    return counts.groupBy(*COUNT_KEY).agg(F.max("mention_count").alias("mention_count"))
 
-    A delivery rewrites the folders of the ``period`` that it touches, so a busy feed wants a
-    short one.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        windowing: Windowing = Windowing(),
-        period: timedelta = DAY,
-    ) -> None:
-        self._table = VersionedTable(spark, path, "period")
+class ProvisionalCounts:
+    """A table of window counts that shows open windows at once and revises them."""
+
+    def __init__(self, spark: SparkSession, path: str, windowing: Windowing = Windowing()) -> None:
+        self._table = MergedOnRead(spark, path, _latest_revisions)
         self._windowing = windowing
-        self._period = period
 
     def start(self, mentions: DataFrame, run: Run) -> StreamingQuery:
         """Upsert the counts that each delivery changed. Final windows leave the stream's state."""
@@ -156,20 +144,12 @@ class ProvisionalCounts:
         return start_per_batch(counts, self._upsert, run, settings, mode="update")
 
     def _upsert(self, changed: DataFrame, batch: str) -> None:
-        def latest(rows: DataFrame) -> DataFrame:
-            # A window's count only grows, so its largest revision is its latest.
-            return rows.groupBy(*COUNT_KEY, "period").agg(
-                F.max("mention_count").alias("mention_count")
-            )
-
         marks = [changed.agg(F.max("newest")).first()[0], self._table.notes().get("newest")]
         newest = max((mark for mark in marks if mark is not None), default=None)
-        period = period_number("window_start", self._period).alias("period")
-        changes = changed.select(*COUNT_KEY, "mention_count", period)
-        self._table.merge(changes, latest, batch=batch, notes={"newest": newest})
+        self._table.add(changed.drop("newest"), batch, notes={"newest": newest})
 
     def read(self) -> DataFrame:
         """The latest counts, with ``is_final`` for windows that can no longer change."""
         closed_until = F.lit(self._table.notes().get("newest")) - micros(self._windowing.delay)
         final = F.unix_micros("window_end") <= closed_until
-        return self._table.read().drop("period").withColumn("is_final", final)
+        return self._table.read().withColumn("is_final", final)

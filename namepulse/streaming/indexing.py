@@ -6,34 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namepulse.functions.times import utc_day
+from namepulse.functions.payloads import json_line
 from namepulse.operators.count_messages import coerce_counts, decode_counts
 from namepulse.operators.stored_counts import latest_counts
 from namepulse.schemas import COUNT_KEY
 from namepulse.sources.daily import index_name, with_day
-from namepulse.sources.versioned import VersionedTable
-from namepulse.streaming.runner import Run, start, start_per_batch, start_to_table
+from namepulse.sources.versioned import MergedOnRead
+from namepulse.streaming.runner import Run, start_per_batch, start_to_table
 
 
-def index_records(messages: DataFrame) -> DataFrame:
+def index_records(messages: DataFrame, count_type: str = "bigint") -> DataFrame:
     """What is stored of each count message. Without a readable emission time, ``day`` is null."""
-    counts = coerce_counts(messages).drop("arrived_at")
+    counts = coerce_counts(messages, count_type).drop("arrived_at")
     return with_day(counts).withColumn("index_name", index_name())
 
 
-def start_indexing(messages: DataFrame, path: str, run: Run) -> StreamingQuery:
+def start_indexing(
+    messages: DataFrame, path: str, run: Run, count_type: str = "bigint"
+) -> StreamingQuery:
     """Append the records to one folder per day of emission, each exactly once."""
-    return start_to_table(index_records(messages), path, run, {"job": "index"}, partition="day")
+    records = index_records(messages, count_type)
+    return start_to_table(records, path, run, {"job": "index"}, partition="day")
 
 
-def start_echo(messages: DataFrame, run: Run, rows: int = 20) -> StreamingQuery:
-    """Print the first ``rows`` records of each micro-batch, for debugging."""
-    return start(
-        index_records(messages),
-        lambda writer: writer.format("console").options(truncate=False, numRows=rows),
-        run,
-        {"job": "echo"},
-    )
+def start_echo(messages: DataFrame, run: Run, rows: int | None = None) -> StreamingQuery:
+    """Print every record as a line of JSON, or only the first ``rows`` of each micro-batch.
+
+    The lines are fetched one partition at a time, so a batch is never held as a whole.
+    """
+
+    def echo(lines: DataFrame, batch: str) -> None:
+        for (line,) in (lines if rows is None else lines.limit(rows)).toLocalIterator():
+            print(line)
+
+    records = index_records(messages)
+    lines = records.select(json_line(*records.columns))
+    return start_per_batch(lines, echo, run, {"job": "echo"}, cached=False)
+
+
+def _latest_edges(edges: DataFrame) -> DataFrame:
+    return latest_counts(edges, ["arrived_at", "message_id"])
 
 
 class CountGraph:
@@ -43,28 +55,20 @@ class CountGraph:
     if its batch comes again, so a stop at any point leaves a valid graph that can be continued.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.names = VersionedTable(spark, f"{path}/names", "day")
-        self.windows = VersionedTable(spark, f"{path}/windows", "day")
-        self.edges = VersionedTable(spark, f"{path}/edges", "day")
+    def __init__(self, spark: SparkSession, path: str, count_type: str = "bigint") -> None:
+        self.names = MergedOnRead(spark, f"{path}/names", lambda rows: rows.distinct())
+        self.windows = MergedOnRead(spark, f"{path}/windows", lambda rows: rows.distinct())
+        self.edges = MergedOnRead(spark, f"{path}/edges", _latest_edges)
+        self._count_type = count_type
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
-        counts = decode_counts(messages, required=[*COUNT_KEY, "mention_count"]).drop("emitted_at")
-        edges = counts.withColumn("day", utc_day("window_start"))
-        return start_per_batch(edges, self._load, run, {"job": "graph"})
+        edges = decode_counts(messages, [*COUNT_KEY, "mention_count"], self._count_type)
+        return start_per_batch(edges.drop("emitted_at"), self._load, run, {"job": "graph"})
 
     def _load(self, edges: DataFrame, batch: str) -> None:
-        name = ["entity", "entity_type"]
-        # A name stays in the folder of the day on which it came, so known names are not rewritten.
-        names = edges.groupBy(*name).agg(utc_day(F.min("arrived_at")).alias("day"))
-        if self.names.exists():
-            names = names.join(self.names.read(), name, "left_anti")
-        self.names.merge(names, lambda rows: rows, batch=batch)
-        windows = edges.select("window_start", "window_end", "day")
-        self.windows.merge(windows, lambda rows: rows.distinct(), batch=batch)
-        self.edges.merge(
-            edges, lambda rows: latest_counts(rows, ["arrived_at", "message_id"]), batch=batch
-        )
+        self.names.add(edges.select("entity", "entity_type"), batch)
+        self.windows.add(edges.select("window_start", "window_end"), batch)
+        self.edges.add(edges, batch)
 
     def name_degrees(self) -> DataFrame:
         """Per name: its number of windows, its summed weight, and its first and last window."""

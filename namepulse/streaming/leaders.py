@@ -5,38 +5,75 @@ from __future__ import annotations
 from dataclasses import asdict
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.functions.times import DAY, HOUR, micros, period_number
 from namepulse.operators.count_messages import decode_counts
-from namepulse.operators.ranking import summed_counts, top_entities, top_rows, top_rows_per_group
+from namepulse.operators.ranking import summed_counts, top_entities, top_rows_per_group
 from namepulse.operators.sketches import merge_frequent_names
 from namepulse.settings import TOP_N, Windowing
 from namepulse.sources.tables import append_batch
-from namepulse.sources.versioned import VersionedTable
+from namepulse.sources.versioned import MergedOnRead, VersionedTable
 from namepulse.streaming.counting import streamed_window_counts
 from namepulse.streaming.runner import Run, start_per_batch
 
+# How many names beyond the ranking itself are followed as contenders.
+SPARE_CONTENDERS = 100
+
+_RANKING = "rank int, entity string, total bigint"
 WINDOW_LEADERS = (
     "window_start timestamp, window_end timestamp, rank int, entity string, total bigint"
 )
 
 
+def _latest_totals(totals: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("revision", "total")).alias("latest")
+    return totals.groupBy("entity").agg(latest).select("entity", "latest.*")
+
+
+def _best(totals: DataFrame, count: int) -> list[list]:
+    """The best names as ``[-total, entity]``, which sorts in the order of the ranking."""
+    best = totals.select(-F.col("total"), "entity").orderBy(F.desc("total"), "entity").limit(count)
+    return [list(row) for row in best.collect()]
+
+
 def start_live_ranking(
-    messages: DataFrame, ranking: VersionedTable, run: Run, n: int = TOP_N
+    messages: DataFrame,
+    ranking: VersionedTable,
+    run: Run,
+    n: int = TOP_N,
+    count_type: str = "bigint",
 ) -> StreamingQuery:
     """Replace ``ranking`` with the all-time top ``n`` after each delivery of count messages.
 
-    Counts may be negative, so any name can return to the top and all totals are kept as state.
+    A delivery costs as much as the names that it changes. They are held against the contenders,
+    the best names so far, which are stored with the ranking together with the best of the rest.
+    Only if negative counts let the top fall behind that are all totals read again.
     """
-
-    def refresh(totals: DataFrame, batch: str) -> None:
-        ranking.replace(top_rows(totals, "total", n), batch=batch)
-
-    totals = summed_counts(decode_counts(messages))
-    return start_per_batch(totals, refresh, run, {"job": "live ranking"}, mode="complete")
+    spark, room = messages.sparkSession, n + SPARE_CONTENDERS
+    totals = MergedOnRead(spark, (ranking.root / "_totals").path, _latest_totals)
+
+    def refresh(changed: DataFrame, batch: str) -> None:
+        notes = ranking.notes()
+        totals.add(changed.withColumn("revision", F.lit(notes.get("revision", 0))), batch)
+        contenders, best_of_rest = notes.get("contenders", []), notes.get("best_of_rest", [])
+        revised = changed.where(F.col("entity").isin([name for _, name in contenders]))
+        news = _best(revised, room) + _best(changed, room + 1)
+        scores = {name: score for score, name in contenders + news}
+        known = sorted([score, name] for name, score in scores.items())
+        if best_of_rest and known[n - 1] >= best_of_rest[0]:
+            known, best_of_rest = _best(totals.read(), room + 1), []
+        notes = {"revision": notes.get("revision", 0) + 1, "contenders": known[:room]}
+        notes["best_of_rest"] = sorted(best_of_rest + known[room:])[:1]
+        top = [(rank, name, -score) for rank, (score, name) in enumerate(known[:n], start=1)]
+        rows = spark.createDataFrame(pd.DataFrame(top, columns=range(3)), _RANKING)
+        ranking.replace(rows.coalesce(1), batch=batch, notes=notes)
+
+    changes = summed_counts(decode_counts(messages, count_type=count_type))
+    return start_per_batch(changes, refresh, run, {"job": "live ranking", "n": n}, mode="update")
 
 
 class MovingRanking:
@@ -47,16 +84,22 @@ class MovingRanking:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, span: timedelta = DAY, n: int = TOP_N
+        self,
+        spark: SparkSession,
+        path: str,
+        span: timedelta = DAY,
+        n: int = TOP_N,
+        count_type: str = "bigint",
     ) -> None:
         self.recent = VersionedTable(spark, f"{path}/recent", "hour")
         self.ranking = VersionedTable(spark, f"{path}/ranking")
         self._span = span
         self._n = n
+        self._count_type = count_type
 
     def start(self, messages: DataFrame, run: Run) -> StreamingQuery:
         needed = ["entity", "emitted_at", "mention_count"]
-        counts = decode_counts(messages, required=needed).select(*needed)
+        counts = decode_counts(messages, needed, self._count_type).select(*needed)
         settings = {"job": "moving ranking", "span": self._span}
         return start_per_batch(counts, self._refresh, run, settings)
 

@@ -22,15 +22,16 @@ def start_announcing(mentions: DataFrame, path: str, run: Run) -> StreamingQuery
     """Append each name and type to ``path`` once, with the first mention of it to arrive.
 
     ``dropDuplicates`` would keep an arbitrary mention of the first delivery. Instead the state
-    keeps the smallest one together with its micro-batch's timestamp, and a name is new while that
-    is the current batch's. Spark saves this timestamp, so a repeated batch announces the same.
+    keeps the smallest one, and a name is new while all its mentions are of one micro-batch. Batches
+    are told apart by their timestamps, which need not rise and are the same if a batch is repeated.
     """
-    sighting = F.struct("batch_time", "arrived_at", "fetched_at", "event_id")
+    sighting = F.struct("arrived_at", "fetched_at", "event_id")
+    in_one_batch = F.min("batch_time") == F.max("batch_time")
     new_names = (
         mentions.withColumn("batch_time", F.current_timestamp())
         .groupBy("entity", "entity_type")
-        .agg(F.min(sighting).alias("first"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
+        .agg(F.min(sighting).alias("first"), in_one_batch.alias("is_new"))
+        .where("is_new")
         .select("entity", "entity_type", "first.event_id", "first.fetched_at", "first.arrived_at")
     )
 

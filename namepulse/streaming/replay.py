@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.sources.location import Location
-from namepulse.sources.tables import Table
+from namepulse.sources.tables import Table, file_stream
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming.runner import BatchLog, Run, supervise
 
@@ -40,7 +40,7 @@ class Deliveries:
         self._waiting = sorted(folders, key=lambda found: int(found.name.partition("=")[2]))
         self._inbox = (self._root / "inbox").make_folder()
         self._delivered = 0
-        reader = spark.readStream.schema(self._empty.schema).option("recursiveFileLookup", True)
+        reader = file_stream(spark).schema(self._empty.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(self._inbox.path)
 
     @classmethod
@@ -115,23 +115,21 @@ class Feed:
 
 
 def replay(
-    job: Callable[..., StreamingQuery], workspace: Workspace, *feeds: Feed, deliveries: int = 1
+    job: Callable[..., StreamingQuery], workspace: Workspace, *feeds: Feed, deliveries: int = 2
 ) -> None:
-    """Run ``job(*streams, run=...)`` over whole tables, in at least ``deliveries`` deliveries.
+    """Run ``job(*streams, run=...)`` over whole tables. Size changes only the number of batches.
 
-    Tables are read where they lie unless they have to be cut in order of time.
+    Feeds in order of time are cut into ``deliveries`` or more. Others are read where they lie.
     """
-    needed = max(feed.deliveries_needed for feed in feeds)
-    must_cut = deliveries > 1 or (needed > 1 and any(f.order_by is not None for f in feeds))
 
     def started(streams: list[DataFrame], run: Run) -> StreamingQuery:
         pairs = zip(feeds, streams)
         return job(*(f.table.spread(rows) if f.spread else rows for f, rows in pairs), run=run)
 
-    if must_cut:
-        count = max(needed, deliveries)
+    if any(feed.order_by is not None for feed in feeds):
+        count = max(deliveries, *(feed.deliveries_needed for feed in feeds))
         inputs = [feed.cut(count, workspace.path(f"input-{n}")) for n, feed in enumerate(feeds)]
         play(started([each.stream for each in inputs], paced_run(workspace)), *inputs)
     else:
-        streams = [feed.table.stream(feed.delivery_bytes if needed > 1 else None) for feed in feeds]
+        streams = [feed.table.stream(feed.delivery_bytes) for feed in feeds]
         supervise(started(streams, Run(workspace.path("checkpoint"), drain=True)))

@@ -33,7 +33,7 @@ ROCKSDB_SETTINGS = {
 }
 
 # On a local disk Spark's default checkpoint writer starts several processes for every file, and
-# Hadoop already keeps a checksum of each.
+# Hadoop already keeps a checksum of each. A cluster's mounted folder keeps Spark's defaults.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -111,9 +111,9 @@ def start(
 def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
     """What ``run`` asks for, and better defaults for the settings that the session leaves open."""
     defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if Location(spark, run.checkpoint).is_local():
-        defaults |= _LOCAL_DISK_SETTINGS
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        if Location(spark, run.checkpoint).is_local():
+            defaults |= _LOCAL_DISK_SETTINGS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     else:
         defaults |= ROCKSDB_SETTINGS

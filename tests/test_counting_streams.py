@@ -11,6 +11,7 @@ from namepulse.models import capitalized_runs, spacy_model
 from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.dictionary import Dictionary
 from namepulse.operators.recognizer import ModelExtractor
+from namepulse.operators.windows import late_losses
 from namepulse.plans import counting as counting_jobs
 from namepulse.plans import counting_sql
 from namepulse.schemas import COUNT_FIELDS
@@ -146,6 +147,7 @@ def test_late_rows_miss_only_the_windows_that_have_closed(spark, workspace):
         (at(4), "b", 2),
     ]
     assert [report["dropped_as_late"] for report in reports] == [0, 0, 3, 0, 0]
+    assert rows(late_losses(table)) == [(0, 0, 0), (1, 0, 0), (2, 2, 3), (10, 0, 0)]
 
 
 def test_restarts_with_open_windows_equal_an_unbroken_count(spark, tmp_path):

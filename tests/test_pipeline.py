@@ -1,4 +1,5 @@
 import json
+import os
 import shlex
 import time
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from namepulse.cli import main, ready_made_jobs
 from namepulse.models import capitalized_runs, spacy_model
+from namepulse.operators.audits import publishing_lag
 from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.recognizer import ModelExtractor
 from namepulse.pipeline import Pipeline
 from namepulse.settings import ARTICLES_TOPIC, COUNTS_TOPIC
+from namepulse.sources.landing import read_answers
 from namepulse.sources.versioned import VersionedTable
 from namepulse.streaming.runner import supervise
 from tests.helpers import Inbox, at, count_message, frame, rows, write_tables
@@ -52,6 +55,32 @@ def test_the_ranking_can_leave_out_redelivered_counts(spark, tmp_path):
     assert rows(pipeline.rank(latest_only=True)) == [(1, "once", 4), (2, "twice", 3)]
 
 
+def test_a_count_beyond_32_bits_leads_the_ranking(spark, tmp_path):
+    pipeline = Pipeline(spark, str(tmp_path), drain=True)
+    sent = [(1, "Hot", 3_000_000_000), (2, "Cold", 5)]
+    values = [(COUNTS_TOPIC, count_message(*count)[3]) for count in sent]
+    pipeline.broker.publish(frame(spark, "topic string, value string", values))
+    supervise(pipeline.index())
+    assert rows(pipeline.rank()) == [(1, "Hot", 3_000_000_000), (2, "Cold", 5)]
+
+
+def test_a_backlog_is_counted_batch_by_batch_and_an_old_file_is_not_skipped(spark, tmp_path):
+    landed, extractor = Inbox(spark, tmp_path / "polls", "feed_polls"), ModelExtractor(capitalized_runs)
+    pipeline = Pipeline(spark, str(tmp_path / "home"), drain=True)
+    polls = read_answers(spark, str(tmp_path / "polls"), streaming=True, max_files=1)
+    for number in range(3):
+        landed.put([poll(number, 10 * number, "Nord Bank")])
+        time.sleep(0.02)
+    pipeline.run(polls, extractor)
+    assert rows(pipeline.rank()) == [(1, "Nord Bank", 4)]
+    assert len(list((tmp_path / "home" / "topics" / COUNTS_TOPIC).iterdir())) == 2
+    landed.put([poll(3, 30, "Oslo Labs")])
+    os.utime(tmp_path / "polls" / "0003.parquet", (1e9, 1e9))
+    pipeline.run(polls, extractor)
+    assert rows(pipeline.rank()) == [(1, "Nord Bank", 6)]
+    assert rows(publishing_lag(pipeline.broker.read(ARTICLES_TOPIC)).agg(F.sum("messages"))) == [(4,)]
+
+
 def test_stages_running_side_by_side_pass_counts_along(spark, tmp_path):
     polls = Inbox(spark, tmp_path / "polls", "feed_polls")
     pipeline = Pipeline(spark, str(tmp_path / "home"))

@@ -1,10 +1,13 @@
 """Jobs with memory. Each is restarted for every delivery, and its last batch is repeated."""
 
+import json
 import random
 from collections import Counter
 from datetime import date, timedelta
 from functools import partial
 
+import pytest
+
 from namepulse.operators.ranking import top_entities
 from namepulse.schemas import TABLES
 from namepulse.sources.daily import read_counts
@@ -32,13 +35,17 @@ def test_counts_are_stored_under_the_day_of_emission(spark, tmp_path):
     assert rows(top_entities(stored)) == [(1, "a", 30)]
 
 
-def test_the_echo_prints_what_would_be_stored(spark, tmp_path):
-    job = Restarts(spark, tmp_path, "count_messages", indexing.start_echo)
-    progress = job.deliver([count_message(1, "a", 1), message(2, None)]).lastProgress
-    assert "Console" in progress.sink.description and progress.sink.numOutputRows == 1
+@pytest.mark.parametrize(("limit", "printed"), [(None, 50), (7, 7)])
+def test_the_echo_prints_what_would_be_stored(spark, tmp_path, capsys, limit, printed):
+    job = Restarts(spark, tmp_path, "count_messages", partial(indexing.start_echo, rows=limit))
+    job.deliver([*(count_message(n, "a", n) for n in range(50)), message(99, None)])
+    lines = capsys.readouterr().out.splitlines()
+    assert len({json.loads(line)["mention_count"] for line in lines}) == len(lines) == printed
 
 
-def test_a_name_returns_to_the_live_ranking_when_a_leader_falls(spark, tmp_path):
+@pytest.mark.parametrize("spare", [0, 100])
+def test_a_name_returns_to_the_live_ranking_when_a_leader_falls(spark, tmp_path, monkeypatch, spare):
+    monkeypatch.setattr(leaders, "SPARE_CONTENDERS", spare)
     ranking = VersionedTable(spark, str(tmp_path / "ranking"))
     job = Restarts(
         spark, tmp_path, "count_messages", partial(leaders.start_live_ranking, ranking=ranking, n=2)
@@ -209,6 +216,15 @@ def test_a_story_keeps_its_newest_text_in_any_order(spark, tmp_path):
     ]
 
 
+def test_a_small_delivery_to_a_large_story_table_writes_only_itself(spark, tmp_path):
+    stories = articles.StoryTable(spark, str(tmp_path / "stories"))
+    job = Restarts(spark, tmp_path, "articles", stories.start)
+    job.deliver([article("e", "h", url=str(n)) for n in range(5000)])
+    job.deliver([article("f", "new", url="7")])
+    assert rows(stories.table.segments.read().groupBy("segment").count()) == [(1, 5000), (2, 1)]
+    assert rows(stories.read().where("deliveries = 2"), "url", "headline") == [("7", "new")]
+
+
 def test_answers_are_matched_whichever_stream_runs_ahead(spark, tmp_path):
     events = Inbox(spark, tmp_path / "events", "articles")
     answers = Inbox(spark, tmp_path / "answers", "model_outputs")
