@@ -147,7 +147,9 @@ class AdditiveModel:
         if positives in (0, len(labels)):
             return cls(intercept, [])
         booster = _Booster(rows, labels, intercept)
-        fine, coarse = ([_cut_points(x, bins) for x in rows.T] for bins in (_FEATURE_BINS, _PAIR_BINS))
+        fine, coarse = (
+            [_cut_points(x, bins) for x in rows.T] for bins in (_FEATURE_BINS, _PAIR_BINS)
+        )
         singles = [Term.blank((feature,), fine) for feature in range(width)]
         booster.boost(singles, cycles)
 

@@ -27,7 +27,9 @@ from namepulse.llm import pieces, ragged
 from namepulse.llm.frames import column, with_computed
 
 _NONE = -1
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+)
 
 
 class Merges:
@@ -40,7 +42,7 @@ class Merges:
         # Of a pair that is listed twice, the last rank counts.
         order = np.lexsort((-ranks, pairs))
         self._pairs, self._ranks = np.append(pairs[order], 2**63 - 1), np.append(order, _NONE)
-        first_use = np.full(max(left.max(initial=0), right.max(initial=0), product.max(initial=0)) + 1, len(left))
+        first_use = np.full(np.max([left, right, product], initial=0) + 1, len(left))
         np.minimum.at(first_use, left, ranks)
         np.minimum.at(first_use, right, ranks)
         # A merge whose product has a lower-ranked merge of its own must yield to it at once.
@@ -148,10 +150,12 @@ class _Codec:
 
     def _split(self, text: str) -> list[str]:
         text = self.normalizer.normalize_str(text) if self.normalizer else text
-        return [word for word, _ in self.splitter.pre_tokenize_str(text)] if self.splitter else [text]
+        if self.splitter is None:
+            return [text]
+        return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
     def _words(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The words of all pieces, their offsets, and for each word its id if it is an added token."""
+        """The words of all pieces, their offsets, and the ids of those that are added tokens."""
         texts = distinct.cast(pa.large_string())
         # A space and some small letters, the most common piece by far, are always one word.
         plain = pc.and_(pc.match_substring_regex(texts, r"^ [a-z]+\z"), self.can_cut)
@@ -216,7 +220,9 @@ class _Codec:
             ids = lists[first:stop].flatten().fill_null(_NONE).to_numpy()
             tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
             data, ends = ragged.flat_bytes(tokens)
-            texts = ragged.binary_rows(data, ends[all_offsets[first : stop + 1] - all_offsets[first]])
+            texts = ragged.binary_rows(
+                data, ends[all_offsets[first : stop + 1] - all_offsets[first]]
+            )
             decoded.append(texts if self.to_bytes else pc.binary_slice(texts, 1, 2**31 - 1))
         return pa.concat_arrays(decoded)
 
@@ -242,8 +248,10 @@ class Bpe:
         settings = json.loads(self.definition)
         model, decoder = settings["model"], settings["decoder"]
         refused = [name for name in _UNSUPPORTED if model.get(name)]
-        refused += [f"model {model['type']}"] * (model["type"] != "BPE")
-        refused += [f"decoder {decoder['type']}"] if decoder and decoder["type"] != "ByteLevel" else []
+        if model["type"] != "BPE":
+            refused.append(f"model {model['type']}")
+        if decoder and decoder["type"] != "ByteLevel":
+            refused.append(f"decoder {decoder['type']}")
         for token in settings["added_tokens"]:
             if token["lstrip"] or token["rstrip"] or token["single_word"] or token["normalized"]:
                 refused.append(f"the options of {token['content']}")

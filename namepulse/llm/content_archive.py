@@ -140,7 +140,9 @@ class ContentArchive:
         is_hot = hot.contain("address")
         joined = stored.where(~is_hot).join(payloads, "address", "left")
         if hot.hashes:
-            crowded = hot.join(stored.where(is_hot), payloads.where(is_hot), ["address"], ["head"], "left")
+            crowded = hot.join(
+                stored.where(is_hot), payloads.where(is_hot), ["address"], ["head"], "left"
+            )
             joined = joined.unionByName(crowded)
         intact = F.sha2("payload", 256) == F.col("address")
         restored = joined.select("head", _verified(F.col("payload"), intact, "damaged payload"))
@@ -169,7 +171,10 @@ def describe_pages(records: DataFrame) -> DataFrame:
     )
     responses = parsed.where(~is_revisit)
     originals = responses.dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("original_id"), F.col("page_id").alias("refers_to"), "payload_bytes", "sha1"
+        F.col("record_id").alias("original_id"),
+        F.col("page_id").alias("refers_to"),
+        "payload_bytes",
+        "sha1",
     )
     revisits = parsed.where(is_revisit).drop("payload_bytes", "sha1")
     hot = HotKeys.find(revisits, "original_id", measured.get("revisits", 0))

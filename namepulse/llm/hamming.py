@@ -82,7 +82,8 @@ def allocate(costs: np.ndarray, distance: int) -> np.ndarray:
     for part in range(1, parts):
         options = np.full((rows, distance + 2, distance + 2), np.inf)
         for share in range(distance + 2):
-            options[:, share:, share] = cheapest[:, : distance + 2 - share] + costs[:, part, [share]]
+            before = cheapest[:, : distance + 2 - share]
+            options[:, share:, share] = before + costs[:, part, [share]]
         cheapest = options.min(axis=2)
         choices.append(options.argmin(axis=2))
     left, shares = np.full(rows, distance + 1), []
@@ -132,7 +133,9 @@ class Plan:
             bits = _bits(values.to_numpy())
             table += np.concatenate([np.bincount(_values(bits, c), minlength=size) for c in chunks])
 
-        shares = iter(tally(fingerprints, len(chunks) * size, count_values).reshape(-1, size) / count)
+        shares = iter(
+            tally(fingerprints, len(chunks) * size, count_values).reshape(-1, size) / count
+        )
         histograms = [
             [_by_distance(next(shares), len(chunk), distance) for chunk in _chunks(part)]
             for part in chosen
@@ -147,7 +150,9 @@ class Plan:
             near = np.eye(1, len(radii)).repeat(len(bits), axis=0)
             for chunk, histogram in zip(_chunks(part), histograms):
                 own = histogram[_values(bits, chunk)]
-                near = np.column_stack([(near[:, : r + 1] * own[:, r::-1]).sum(axis=1) for r in radii])
+                near = np.column_stack(
+                    [(near[:, : r + 1] * own[:, r::-1]).sum(axis=1) for r in radii]
+                )
             probes = np.array([math.comb(len(part), radius) for radius in radii], float)
             costs[:, number, 1:] = np.cumsum(self.count * near + _PROBE_COST * probes, axis=1)
         return allocate(costs, self.distance)
@@ -160,7 +165,8 @@ class Plan:
             values = _values(bits, part)
             yield values * len(self.parts) + number, fingerprints, False
             for radius in np.unique(thresholds[thresholds[:, number] >= 0, number]).tolist():
-                rows, flips = np.flatnonzero(thresholds[:, number] == radius), _flips(len(part), radius)
+                rows = np.flatnonzero(thresholds[:, number] == radius)
+                flips = _flips(len(part), radius)
                 for some in np.array_split(rows, -(-len(rows) * len(flips) // _GROUP_ENTRIES)):
                     cells = (values[some, None] ^ flips).ravel() * len(self.parts) + number
                     yield cells, np.repeat(fingerprints[some], len(flips)), True
@@ -195,7 +201,8 @@ class Plan:
         sampled = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(_CROWD_SAMPLING)) == 0)
         side = F.ceil(F.count("*") * _CROWD_SAMPLING / TILE_ENTRIES).alias("side")
         crowded = self.entries(sampled).groupBy("cell").agg(side).where(F.col("side") > 1)
-        return replace(self, tiles=dict(crowded.orderBy(F.desc("side")).limit(_FULLEST_CELLS).collect()))
+        fullest = crowded.orderBy(F.desc("side")).limit(_FULLEST_CELLS)
+        return replace(self, tiles=dict(fullest.collect()))
 
 
 def spanning_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

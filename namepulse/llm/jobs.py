@@ -115,7 +115,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_controlled_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, and whether it passes rules that spare 95% of each language's good."""
+    """Each document's counts, and its verdict by rules calibrated for its language."""
     docs = load_spread(spark, data_dir, "documents").select("doc_id", "lang", "text")
     measured = Workspace(spark, "measures").save(quality_rules.measure(docs).drop("text"))
     labels = load(spark, data_dir, "labels")

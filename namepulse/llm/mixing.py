@@ -39,7 +39,7 @@ Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[flo
 def capped_targets(
     sizes: Sequence[int], weights: Sequence[float], budget: Fraction, max_passes: int
 ) -> list[Fraction]:
-    """Share ``budget`` by weight. What a source would get beyond ``max_passes`` goes to the others."""
+    """Share ``budget`` by weight. What exceeds a source's ``max_passes`` goes to the others."""
     targets = [Fraction(0)] * len(sizes)
     shares = {at: Fraction(weight) for at, weight in enumerate(weights) if weight > 0}
     open_weight = sum(shares.values())
@@ -141,7 +141,9 @@ class Mix:
                 F.monotonically_increasing_id().alias("row"),
             )
         )
-        sizes = dict(documents.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
+        sizes = dict(
+            documents.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
+        )
         if len(sizes) > MAX_SOURCES:
             raise ValueError(f"cannot weigh more than {MAX_SOURCES} sources; group them first")
         names = sorted(sizes, key=lambda name: (name is None, name))
@@ -193,7 +195,9 @@ def _with_source(documents: DataFrame, sources: DataFrame) -> DataFrame:
     return documents.join(lookup, F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
-def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int, workspace: Workspace) -> DataFrame:
+def _cut_into_blocks(
+    rows: DataFrame, block_words: int, seed: int, workspace: Workspace
+) -> DataFrame:
     """Lay each source's shuffled passes end to end, up to its quota, and cut them into blocks."""
     size, quota, start, block = map(F.col, ("size", "quota", "start", "block"))
     last_pass = F.expr("(quota - 1) div source_size")
@@ -205,7 +209,9 @@ def _cut_into_blocks(rows: DataFrame, block_words: int, seed: int, workspace: Wo
     ordered = OrderedRows.of(shuffled, workspace, ["pass_no", "draw", "row"], ["source_no"])
     placed = ordered.with_earlier_sum("start", size).rows.where(start < quota)
     placed = placed.withColumn("stop", F.least(start + size, quota))
-    covered = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(stop - 1) div {block_words}"))
+    covered = F.sequence(
+        F.expr(f"start div {block_words}"), F.expr(f"(stop - 1) div {block_words}")
+    )
     begin = F.greatest(start, block * block_words)
     return placed.withColumn("block", F.explode(covered)).select(
         *("source_no", "block", "row", "rank", "content", "size", "pass_no"),

@@ -181,7 +181,7 @@ def compare_versions(
     versions: Sequence[str] = (),
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, and how each text column in ``versions`` differs from it.
+    """Add the ``fingerprint`` of ``text``, and how each column in ``versions`` differs from it.
 
     For a version ``v``, the struct ``v_difference`` has its own ``fingerprint``, the digests that
     it has ``removed`` and ``added``, the ``cells`` that recovering them took, and the ``likeness``:
@@ -201,7 +201,9 @@ def compare_versions(
             columns.append(_struct({"fingerprint": theirs.fingerprints(), **fields}))
         return columns
 
-    structs = [f"`{name}_difference` struct<fingerprint: string, {_DIFFERENCE}>" for name in versions]
+    structs = [
+        f"`{name}_difference` struct<fingerprint: string, {_DIFFERENCE}>" for name in versions
+    ]
     inputs = [paragraph_digests(text_of(name)) for name in (text, *versions)]
     added = ", ".join(["fingerprint string", *structs])
     return with_computed(rows, inputs, added, compute, keep, _BATCH_BYTES)
@@ -216,4 +218,6 @@ def compare_fingerprints(rows: DataFrame, old: str, new: str) -> DataFrame:
     def compute(before: pa.Array, after: pa.Array) -> list[pa.Array]:
         return [_struct(_difference(_Tables.parse(before), _Tables.parse(after)))]
 
-    return with_computed(rows, [column(old), column(new)], f"difference struct<{_DIFFERENCE}>", compute)
+    return with_computed(
+        rows, [column(old), column(new)], f"difference struct<{_DIFFERENCE}>", compute
+    )

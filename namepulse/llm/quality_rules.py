@@ -38,7 +38,9 @@ _NO_CUTOFF = 100
 # Up to this many strata, their levels are broadcast; beyond, they are joined with salt.
 BROADCAST_STRATA = 100_000
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+_COUNTS = (
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"
+)
 
 
 def _beside_an_equal(items: Column, key) -> Column:
@@ -60,10 +62,13 @@ def _repeated_words(words: Column) -> Column:
     Hashes with the position in their low half sort fast, and narrow the windows to a few suspects.
     Only those are compared as text.
     """
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
+
+    def window_at(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
     tagged = F.transform(
-        starts,
-        lambda at: F.shiftleft(F.hash(words[at], words[at + 1], words[at + 2]).cast("long"), 32) + at,
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda at: F.shiftleft(F.hash(*window_at(at)).cast("long"), 32) + at,
     )
     suspects = F.transform(
         _beside_an_equal(tagged, lambda tag: F.shiftright(tag, 32)),
@@ -71,9 +76,7 @@ def _repeated_words(words: Column) -> Column:
     )
     windows = F.transform(
         suspects,
-        lambda at: F.struct(
-            F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("text"), at.alias("at")
-        ),
+        lambda at: F.struct(F.concat_ws(" ", *window_at(at)).alias("text"), at.alias("at")),
     )
     repeats = _beside_an_equal(windows, lambda window: window["text"])
     covered = F.transform(repeats, lambda window: F.sequence(window["at"], window["at"] + 2))
@@ -134,7 +137,7 @@ def _broken_rules(cutoffs: dict[str, int]) -> Column:
 
 
 def binomial_cdf(failures: Column, trials: Column, rate: float) -> Column:
-    """The exact chance of ``failures`` or fewer, summed in logarithms so that nothing underflows."""
+    """The exact chance of ``failures`` or fewer, summed in logarithms against underflow."""
     first, odds = trials * math.log1p(-rate), math.log(rate / (1 - rate))
 
     def add_term(state: Column, count: Column) -> Column:
@@ -234,11 +237,15 @@ class Thresholds:
             "base_failed",
         )
         # Structs that hold null are equal, so the null stratum finds its level too.
-        levels = self.levels.select(F.struct(F.col("stratum").alias("value")).alias("stratum"), "level")
+        levels = self.levels.select(
+            F.struct(F.col("stratum").alias("value")).alias("stratum"), "level"
+        )
         if self.strata <= BROADCAST_STRATA:
             rows = rows.join(F.broadcast(levels), "stratum", "left")
         else:
             rows = salted_join(rows, levels, ["stratum"], ["spread"], F.lit(256), "left")
-        rows = rows.fillna({"level": 0}).withColumn("broken_rules", F.col("by_level")[F.col("level")])
+        rows = rows.fillna({"level": 0}).withColumn(
+            "broken_rules", F.col("by_level")[F.col("level")]
+        )
         kept = ~F.col("base_failed") & (F.size("broken_rules") == 0)
         return carried.restore(rows.withColumn("kept", kept))

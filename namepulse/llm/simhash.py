@@ -100,11 +100,16 @@ def near_duplicate_groups(
     count = counted.get("rows", 0)
     fingerprints = distinct.select(F.col("entity").alias("fingerprint"))
     links = near_links(fingerprints, count, max_distance).distinct()
-    graph = Graph.of_edges(links.select(both_ways("high", "low"), F.lit(1).alias("weight")), workspace)
+    graph = Graph.of_edges(
+        links.select(both_ways("high", "low"), F.lit(1).alias("weight")), workspace
+    )
     labelled = workspace.save(connected_components(graph, distinct).join(distinct, "entity"))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
     by_fingerprint = HotKeys.find(labelled, "component", count).join(
-        labelled.select(F.col("entity").alias("simhash"), "component"), firsts, ["component"], ["simhash"]
+        labelled.select(F.col("entity").alias("simhash"), "component"),
+        firsts,
+        ["component"],
+        ["simhash"],
     )
     hot = HotKeys.find(rows, "simhash", measured.get("rows", 0))
     return hot.join(rows, by_fingerprint, ["simhash"], ["doc_id", "text_hash"]).select(
@@ -123,13 +128,17 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """One row of each group of ``near_duplicate_groups``, with the smallest id and all its columns."""
+    """One row of each group of ``near_duplicate_groups``, the one with the smallest id."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
     key = ["rank", "text_hash"]
-    firsts = groups.where("is_first").select(id_rank("doc_id").alias("rank"), "text_hash").distinct()
+    firsts = groups.where("is_first").select(
+        id_rank("doc_id").alias("rank"), "text_hash"
+    ).distinct()
     carried = Carried.of(docs)
     keyed = docs.select(
-        id_rank(doc_id).alias("rank"), F.xxhash64(bytes_of(text)).alias("text_hash"), *carried.columns
+        id_rank(doc_id).alias("rank"),
+        F.xxhash64(bytes_of(text)).alias("text_hash"),
+        *carried.columns,
     )
     # Repeated rows merge before the shuffle, and the join reuses its partitioning.
     return carried.restore(keyed.dropDuplicates(key).join(firsts, key, "semi"))

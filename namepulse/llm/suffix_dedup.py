@@ -61,7 +61,8 @@ class _Mail:
         columns = {"block": receivers[starts].astype(np.int32)}
         columns["sender"] = np.full(len(starts), sender, np.int32)
         for name, kind in self.fields.items():
-            columns[name] = ragged.binary_rows(records[name].astype(kind), offsets).cast(pa.binary())
+            packed = ragged.binary_rows(records[name].astype(kind), offsets)
+            columns[name] = packed.cast(pa.binary())
         return pa.table(columns)
 
     def unpack(self, messages: pa.Table) -> list[np.ndarray]:
@@ -258,7 +259,9 @@ class _Search:
         for first, stop in ragged.even_slices(first_windows, _SORTED_AT_ONCE):
             members = by_key[first_runs[first] : first_runs[stop]]
             run, shift = np.repeat(members, windows[members]), ragged.ranges(0, windows[members])
-            order, tied = suffixes.sort(offsets[run] + shift, np.diff(first_windows[first : stop + 1]))
+            order, tied = suffixes.sort(
+                offsets[run] + shift, np.diff(first_windows[first : stop + 1])
+            )
             rank, classes = ranks[run[order]], np.flatnonzero(~tied)
             earliest = np.minimum.reduceat(rank, classes)
             later = order[np.repeat(earliest, np.diff(classes, append=len(rank))) < rank]
@@ -352,7 +355,9 @@ def remove_repeats(
     def by_block(rows: DataFrame):
         return rows.repartitionById(count, "block").groupBy("block")
 
-    rows = docs.select(id_rank(doc_id).alias("rank"), bytes_of(text).alias("text"), *carried.columns)
+    rows = docs.select(
+        id_rank(doc_id).alias("rank"), bytes_of(text).alias("text"), *carried.columns
+    )
     number = F.pmod(F.xxhash64("rank", "text"), F.lit(count)).cast("int")
     # All three passes over the blocks read the same shuffle, which Spark writes once.
     blocks = by_block(rows.select(number.alias("block"), "*"))

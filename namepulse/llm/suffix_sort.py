@@ -88,7 +88,7 @@ class Suffixes:
         keys = self.word(starts[members], levels[group])
         first = offsets_of(sizes)[:-1]
         low, middle, high = (keys[first + sizes * quarter // 4] for quarter in (1, 2, 3))
-        pivot = np.maximum(np.minimum(low, middle), np.minimum(np.maximum(low, middle), high))[group]
+        pivot = np.clip(high, np.minimum(low, middle), np.maximum(low, middle))[group]
         side = (keys >= pivot).view(np.int8) + (keys > pivot).view(np.int8)
         part_sizes = np.bincount(3 * group + side, minlength=3 * len(sizes)).reshape(-1, 3).T
         part_begins = begins + np.cumsum(part_sizes, axis=0) - part_sizes

@@ -80,7 +80,9 @@ def features(texts: pa.Array) -> np.ndarray:
     rows, hashes = ragged.owners(words), _word_hashes(data, starts, lengths)
     distinct_words, top_word = _repetition(rows, hashes, count)
     inside = rows[:-2] == rows[2:]
-    trigrams = ragged.scramble(hashes[:-2] * np.uint64(9) + hashes[1:-1] * np.uint64(3) + hashes[2:])
+    trigrams = ragged.scramble(
+        hashes[:-2] * np.uint64(9) + hashes[1:-1] * np.uint64(3) + hashes[2:]
+    )
     distinct_trigrams, _ = _repetition(rows[2:][inside], trigrams[inside], count)
     lines, distinct_lines = _line_counts(texts)
 

@@ -168,7 +168,9 @@ class TokenStore:
             work = shards.withColumn("frames", F.lit(None).cast("array<int>"))
         else:
             wanted = self._table("index", _INDEX).join(doc_ids.toDF("doc_id"), "doc_id", "semi")
-            frames = wanted.groupBy("shard").agg(F.sort_array(F.collect_list("frame")).alias("frames"))
+            frames = wanted.groupBy("shard").agg(
+                F.sort_array(F.collect_list("frame")).alias("frames")
+            )
             work = shards.join(frames, "shard")
         ids_type = "binary" if packed else "array<int>"
         ddl = f"doc_id long, start long, n_tokens long, ids {ids_type}"
@@ -181,7 +183,9 @@ class TokenStore:
                 with files.open_seekable(f"{folder}/{task['shard']}") as file:
                     for found, before, ids, offsets in _read_shard(file, task["frames"]):
                         columns = [found, task["start"] + before, np.diff(offsets)]
-                        yield from arrow_table(schema, [*columns, as_rows(ids, offsets)]).to_batches()
+                        yield from arrow_table(
+                            schema, [*columns, as_rows(ids, offsets)]
+                        ).to_batches()
 
         return work.repartition(shuffle_partitions(self.spark)).mapInArrow(read_shards, ddl)
 

@@ -95,7 +95,9 @@ def field(head: Column, name: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def write_files(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, level: int = 3) -> None:
+def write_files(
+    records: DataFrame, path: str, file_bytes: int = FILE_BYTES, level: int = 3
+) -> None:
     """Write records as ``.warc.gz`` files, one gzip member each, and last a ``_manifest`` of them.
 
     A null payload is empty, and a row with a null head is no record and is skipped.
@@ -106,7 +108,9 @@ def write_files(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, lev
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (
-            zlib.compress(record.as_py(), level, wbits=31) for batch in batches for record in batch[0]
+            zlib.compress(record.as_py(), level, wbits=31)
+            for batch in batches
+            for record in batch[0]
         )
         for number, first in enumerate(members):
             name = files.attempt_name(number, "warc.gz")

@@ -7,7 +7,7 @@ from tests.llm.corpus import DOCUMENTS, prose
 
 @pytest.fixture(scope="session")
 def odd_rows():
-    """Made-up documents: nulls in every column, blanks, copies, repeated ids and a very long text."""
+    """Made-up documents: nulls in every column, blanks, copies, repeated ids, a very long text."""
     rng = random.Random(1)
     shared, long = prose(rng, 70), prose(rng, 60_000)
     texts = [

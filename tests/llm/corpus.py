@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 _SYLLABLES = "ka lo mi ren tu vas el or shi pé an ud".split()
 # Names that the operators use inside or add, and some that are hard to quote.
-CLASHING = "rank block row key size own spans kept score ids level words carried_0 input_0 a.b".split()
+CLASHING = ["carried_0", "input_0", "a.b"]
+CLASHING += "rank block row key size own spans kept score ids level words".split()
 
 
 def prose(rng, count):
@@ -56,7 +57,9 @@ def simhash_of(text):
     words = [re.sub("[A-Z]", lambda found: found[0].lower(), word) for word in words_of(text)]
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
     bits = [f"{xxhash.xxh64_intdigest(' '.join(s).encode(), 42):064b}" for s in shingles]
-    return sum(1 << 63 - at for at, votes in enumerate(zip(*bits)) if 2 * votes.count("1") > len(bits))
+    return sum(
+        1 << 63 - at for at, votes in enumerate(zip(*bits)) if 2 * votes.count("1") > len(bits)
+    )
 
 
 def components(nodes, links):
@@ -77,4 +80,6 @@ def components(nodes, links):
 def near_components(fingerprints, distance=3):
     distinct = sorted(set(fingerprints))
     pairs = ((a, b) for at, a in enumerate(distinct) for b in distinct[:at])
-    return components(distinct, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    return components(
+        distinct, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    )

@@ -36,13 +36,17 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark, odd_rows):
     long = max(filter(None, texts), key=len)
     pairs = [*zip(texts, texts[1:]), *zip(texts, texts), (long, long.replace("\n", "\nnew\n", 2))]
     rows = with_clashing_columns(spark.createDataFrame(pairs, "text string, new string"))
-    compared = compare_versions(rows, "text", ["new"]).withColumn("theirs", F.col("new_difference.fingerprint"))
+    compared = compare_versions(rows, "text", ["new"]).withColumn(
+        "theirs", F.col("new_difference.fingerprint")
+    )
     found = compare_fingerprints(compared, "fingerprint", "theirs").collect()
     assert len(found) == len(pairs) and len({len(row.fingerprint) for row in found}) == 1
     for row in found:
         old, new, difference = digests(row.text), digests(row.new), row.new_difference
         assert (difference.removed, difference.added) == (sorted(old - new), sorted(new - old))
-        assert difference.likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert difference.likeness == pytest.approx(
+            len(old & new) / len(old | new) if old | new else 1
+        )
         assert (row.fingerprint == row.theirs) == (old == new) and untouched(row)
         assert row.difference.likeness == (difference.likeness if difference.cells == 24 else None)
     assert found[-1].new_difference.cells == 24 < max(row.new_difference.cells for row in found)
@@ -64,14 +68,20 @@ def test_correlated_bits_share_a_part():
     assert any({2, 17, 40, 63} <= set(part) for part in parts)
 
 
-@pytest.mark.parametrize(("distance", "parts", "tile"), [(3, None, 8192), (3, 2, 40), (5, 4, 40), (1, None, 8192)])
+@pytest.mark.parametrize(
+    ("distance", "parts", "tile"), [(3, None, 8192), (3, 2, 40), (5, 4, 40), (1, None, 8192)]
+)
 def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, parts, tile):
     monkeypatch.setattr(hamming, "TILE_ENTRIES", tile)
     rng = random.Random(distance)
     values = [rng.getrandbits(64) for _ in range(60)] + [0, 2**64 - 1]
     for _ in range(900):
-        start, bits = (values[0], range(14)) if rng.random() < 0.4 else (rng.choice(values), range(64))
-        values.append(start ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(1, distance + 2))))
+        start, bits = (values[0], range(14)) if rng.random() < 0.4 else (
+            rng.choice(values), range(64)
+        )
+        values.append(
+            start ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(1, distance + 2)))
+        )
     values = sorted({(value + 2**63) % 2**64 - 2**63 for value in values})
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = hamming.near_links(table, len(values), distance, parts).collect()
@@ -85,7 +95,10 @@ def test_groups_of_odd_rows_equal_brute_force(spark, odd_docs, odd_rows, any_ske
     docs = with_clashing_columns(spark.createDataFrame(rows, odd_docs.schema))
     prints = [simhash_of(row[1]) for row in rows]
     group = near_components(prints)
-    first = {root: min((r[0] for r, p in zip(rows, prints) if group[p] == root), key=rank_of) for root in group.values()}
+    first = {
+        root: min((r[0] for r, p in zip(rows, prints) if group[p] == root), key=rank_of)
+        for root in group.values()
+    }
     found = near_duplicate_groups(docs).collect()
     assert bag((r.doc_id, r.simhash % 2**64, r.component_id) for r in found) == bag(
         (row[0], value, first[group[value]]) for row, value in zip(rows, prints)

@@ -71,7 +71,9 @@ def test_web_archive_round_trip(spark, small_dir):
 def test_simhash_groups(spark, small_dir, texts):
     prints = {doc_id: simhash_of(text) for doc_id, text in texts}
     group, first = near_components(prints.values()), {}
-    expected = [(n, f"{value:016x}", first.setdefault(group[value], n)) for n, value in prints.items()]
+    expected = [
+        (n, f"{value:016x}", first.setdefault(group[value], n)) for n, value in prints.items()
+    ]
     assert bag(jobs.simhash_groups(spark, small_dir).collect()) == bag(expected)
 
 
@@ -95,7 +97,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir, w
     assert all(step.dtypes == steps[0].dtypes for step in steps[:-1])
     raw, good, distinct, cut, mixed = ([tuple(row[:2]) for row in s.collect()] for s in steps[:-1])
     assert set(distinct) < set(good) < set(raw)
-    assert len(set(near_components(simhash_of(text) for _, text in distinct).values())) == len(distinct)
+    assert len(
+        set(near_components(simhash_of(text) for _, text in distinct).values())
+    ) == len(distinct)
     left = (bytes(b for b, drop in zip(*pair) if not drop) for pair in removed_bytes(distinct))
     expected = {n: text.decode(errors="ignore") for (n, _), text in zip(distinct, left) if text}
     assert dict(cut) == expected != dict(distinct)

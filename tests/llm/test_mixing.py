@@ -19,13 +19,17 @@ def test_odd_rows_meet_their_targets_exactly(odd_docs, odd_rows):
     docs = with_clashing_columns(odd_docs)
     mix = Mix.plan(docs, jobs.repeating_weights, block_words=100)
     report = mix.report().collect()
-    assert bag((r.doc_id, r.size) for r in report) == bag((r[0], len(words_of(r[1]))) for r in odd_rows)
+    assert bag((r.doc_id, r.size) for r in report) == bag(
+        (r[0], len(words_of(r[1]))) for r in odd_rows
+    )
     taken, used = Counter(), Counter()
     for row in report:
         taken[row.source] += row.taken
         assert 0 <= row.taken <= 3 * row.size
     assert taken == {row.source: round(row.target) for row in report}
-    assert sum({row.source: row.target for row in report}.values()) == pytest.approx(sum(r.size for r in report))
+    assert sum(
+        {row.source: row.target for row in report}.values()
+    ) == pytest.approx(sum(r.size for r in report))
     for row in mix.apply(docs).collect():
         used[row.source] += len(words_of(row.text))
         assert untouched(row) and any((own[1] or "").startswith(row.text) for own in odd_rows)
@@ -46,14 +50,22 @@ def test_the_schedule_follows_the_van_der_corput_points_and_reruns_agree(spark,
     points = (int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits))
     seen = Counter()
     for position, source in enumerate(owner[point] for point in points if point < len(owner)):
-        assert {(piece.source_no, piece.block) for piece in blocks[position]} == {(source, seen[source])}
+        assert {
+            (piece.source_no, piece.block) for piece in blocks[position]
+        } == {(source, seen[source])}
         seen[source] += 1
-        assert sum(piece.n_words for piece in blocks[position]) == 32 or seen[source] == owner.count(source)
+        assert sum(
+            piece.n_words for piece in blocks[position]
+        ) == 32 or seen[source] == owner.count(source)
         assert abs(seen[source] - (position + 1) * owner.count(source) / len(owner)) < 4
-    assert bag(Mix.plan(docs.repartition(5), weights, block_words=32).report().collect()) == bag(mix.report().collect())
+    assert bag(
+        Mix.plan(docs.repartition(5), weights, block_words=32).report().collect()
+    ) == bag(mix.report().collect())
 
 
-def test_an_empty_table_gives_an_empty_mix_and_too_many_sources_are_refused(no_docs, odd_docs, monkeypatch):
+def test_an_empty_table_gives_an_empty_mix_and_too_many_sources_are_refused(
+    no_docs, odd_docs, monkeypatch
+):
     mix = Mix.plan(no_docs, {})
     assert mix.report().count() == mix.apply(no_docs).count() == 0
     monkeypatch.setattr(mixing, "MAX_SOURCES", 2)

@@ -20,7 +20,9 @@ def counts_of(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
+    repeats = len(
+        {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -52,20 +54,28 @@ def test_counts_equal_brute_force_without_python_or_a_shuffle(odd_docs, odd_rows
 def test_the_binomial_bound_is_exact(spark):
     cases = [(0, 1), (0, 90), (3, 200), (40, 1000), (7, 7)]
     rows = spark.createDataFrame([*cases, (4800, 100_000)], "k long, n long")
-    *found, large = (row[0] for row in rows.select(binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect())
-    exact = [sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases]
+    *found, large = (
+        row[0] for row in rows.select(binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()
+    )
+    exact = [
+        sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases
+    ]
     assert found == pytest.approx(exact) and large == pytest.approx(0.0018, abs=2e-4)
 
 
 @pytest.mark.parametrize("broadcast_strata", [0, 100])
-def test_only_strata_with_enough_evidence_get_cutoffs(labelled, workspace, monkeypatch, broadcast_strata):
+def test_only_strata_with_enough_evidence_get_cutoffs(
+    labelled, workspace, monkeypatch, broadcast_strata
+):
     monkeypatch.setattr(quality_rules, "BROADCAST_STRATA", broadcast_strata)
     measured = workspace.save(measure(with_clashing_columns(labelled)))
     labels = labelled.union(labelled.withColumn("quality", F.lit(None)))
     rows = Thresholds.calibrate(measured, labels, "lang").apply(measured, "lang").collect()
     assert len(rows) == 1200
     for row in rows:
-        assert row.kept == (row.lang == "tiny" or row.quality == 1) and untouched(row, "kept", "level")
+        assert row.kept == (
+            row.lang == "tiny" or row.quality == 1
+        ) and untouched(row, "kept", "level")
 
 
 def test_a_stratum_whose_good_documents_break_the_rules_is_spared(labelled, workspace):
@@ -76,11 +86,15 @@ def test_a_stratum_whose_good_documents_break_the_rules_is_spared(labelled, work
     measured = workspace.save(measure(docs))
     thresholds = Thresholds.calibrate(measured, docs, "lang")
     assert any(cutoffs["capitals"] < 100 for cutoffs in thresholds.cutoffs)
-    assert all(row.kept for row in thresholds.apply(measured, "lang").where("lang = 'loud'").collect())
+    assert all(
+        row.kept for row in thresholds.apply(measured, "lang").where("lang = 'loud'").collect()
+    )
 
 
 def test_without_labels_only_the_fixed_rules_apply(spark, odd_docs, no_docs):
-    measured, labels = measure(odd_docs.where("n_chars < 9000 or text is null")), spark.createDataFrame([], LABELS)
+    measured, labels = measure(
+        odd_docs.where("n_chars < 9000 or text is null")
+    ), spark.createDataFrame([], LABELS)
     thresholds = Thresholds.calibrate(measured, labels, "lang")
     assert all(row.kept != row.base_failed for row in thresholds.apply(measured, "lang").collect())
     assert thresholds.apply(measure(no_docs), "lang").count() == 0
@@ -101,18 +115,29 @@ def test_pairs_learn_what_single_features_cannot():
 def test_features_describe_each_text_alone():
     texts = [b"", b"AB ab ab\nAB ab ab\n", b"x", b" ", b"1 ##"]
     together = text_features.features(pa.array(texts))
-    assert np.array_equal(together, np.vstack([text_features.features(pa.array([t])) for t in texts]))
+    assert np.array_equal(
+        together, np.vstack([text_features.features(pa.array([t])) for t in texts])
+    )
     named = dict(zip(text_features.NAMES, together[1]))
     expected = {"word_length": 2, "top_word_share": 4 / 6, "duplicate_line_share": 0.5}
     expected |= {"repeated_trigram_share": 0.25, "capital_share": 4 / 18, "space_share": 6 / 18}
-    assert {name: named[name] for name in expected} == pytest.approx(expected) and not together[0].any()
+    assert {
+        name: named[name] for name in expected
+    } == pytest.approx(expected) and not together[0].any()
 
 
-def test_the_classifier_is_right_on_held_out_texts_and_survives_saving(spark, labelled, odd_docs, tmp_path):
+def test_the_classifier_is_right_on_held_out_texts_and_survives_saving(
+    spark, labelled, odd_docs, tmp_path
+):
     labels = labelled.where("doc_id < 800").union(labelled.withColumn("quality", F.lit(None)))
-    QualityClassifier.fit(labelled.union(labelled), labels, max_rows=500).save(spark, f"{tmp_path}/model")
+    QualityClassifier.fit(
+        labelled.union(labelled), labels, max_rows=500
+    ).save(spark, f"{tmp_path}/model")
     classifier = QualityClassifier.load(spark, f"{tmp_path}/model")
-    assert all(row.predicted == row.quality for row in classifier.score(labelled.where("doc_id >= 800")).collect())
+    assert all(
+        row.predicted == row.quality
+        for row in classifier.score(labelled.where("doc_id >= 800")).collect()
+    )
     rows = classifier.score(with_clashing_columns(odd_docs)).collect()
     assert all(0 < row.score < 1 and untouched(row, "score") for row in rows)
     assert len({row.score for row in rows if not row.text}) == 1
@@ -120,5 +145,7 @@ def test_the_classifier_is_right_on_held_out_texts_and_survives_saving(spark, la
 
 def test_without_labels_every_text_scores_a_half(spark, odd_docs, no_docs):
     classifier = QualityClassifier.fit(odd_docs, spark.createDataFrame([], LABELS))
-    assert {(row.score, row.predicted) for row in classifier.score(odd_docs).collect()} == {(0.5, 1)}
+    assert {
+        (row.score, row.predicted) for row in classifier.score(odd_docs).collect()
+    } == {(0.5, 1)}
     assert classifier.score(no_docs).count() == 0

@@ -15,7 +15,10 @@ TEXTS = "doc_id long, text string"
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.sampled_from([b"a" * 19, b"ab" * 9, b"\0", b"\xff", b"b"]), max_size=90), st.integers(8, 60))
+@given(
+    st.lists(st.sampled_from([b"a" * 19, b"ab" * 9, b"\0", b"\xff", b"b"]), max_size=90),
+    st.integers(8, 60),
+)
 def test_deep_shallow_sorting_equals_plain_sorting(parts, depth):
     text = b"".join(parts) + b"a" * (depth + 1)
     starts = np.arange(len(text) - depth + 1)
@@ -34,7 +37,9 @@ def expected(rows, length):
 
 
 def found(rows):
-    return bag((r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in rows)
+    return bag(
+        (r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.spans)), bytes(r.kept)) for r in rows
+    )
 
 
 def test_odd_rows_equal_brute_force(odd_docs, odd_rows):
@@ -44,12 +49,16 @@ def test_odd_rows_equal_brute_force(odd_docs, odd_rows):
 
 
 @pytest.mark.parametrize(("length", "hot_uses"), [(50, 2), (11, 10**6)])
-def test_small_alphabets_equal_brute_force_with_and_without_hot_anchors(spark, monkeypatch, length, hot_uses):
+def test_small_alphabets_equal_brute_force_with_and_without_hot_anchors(
+    spark, monkeypatch, length, hot_uses
+):
     monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR_USES", hot_uses)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 8000)
     rng = random.Random(length)
     stock = ["".join(rng.choices("abé", k=rng.randint(1, 45))) for _ in range(14)] + ["a" * 90]
-    rows = [(rng.randrange(150), "".join(rng.choices(stock, k=rng.randint(0, 9)))) for _ in range(200)]
+    rows = [
+        (rng.randrange(150), "".join(rng.choices(stock, k=rng.randint(0, 9)))) for _ in range(200)
+    ]
     result = remove_repeats(spark.createDataFrame(rows, TEXTS), length).collect()
     assert found(result) == bag(expected(rows, length))
 

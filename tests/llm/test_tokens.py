@@ -16,8 +16,11 @@ from namepulse.llm.token_shards import TokenStore
 from tests.llm.corpus import bag, rank_of, untouched, with_clashing_columns
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\x0b\x85\u00a0\u2003'sSa1é!.\u0301Σ漢İ", "'ll", " the", "aaa", "<|endoftext|>", "  "]
-TEXT_BATCHES = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1)
+FRAGMENTS = list(" \n\t\r\x0b\x85\u00a0\u2003'sSa1é!.\u0301Σ漢İ")
+FRAGMENTS += ["'ll", " the", "aaa", "<|endoftext|>", "  "]
+TEXT_BATCHES = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1
+)
 
 
 @pytest.fixture(scope="module", params=[BYTES, WORDS])
@@ -35,7 +38,9 @@ def test_both_encoders_and_the_decoder_equal_the_library(tokenizer, texts):
     assert codec.encode(batch).to_pylist() == expected
     ids, offsets = encoder.encode(batch)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
-    decoded = [text.decode() for text in codec.decode(pa.array(expected, pa.list_(pa.int32()))).to_pylist()]
+    decoded = [
+        text.decode() for text in codec.decode(pa.array(expected, pa.list_(pa.int32()))).to_pylist()
+    ]
     assert decoded == [library.decode(one, skip_special_tokens=False) for one in expected]
 
 
@@ -85,9 +90,13 @@ def test_a_store_holds_all_documents_in_order_and_fetches_single_ones(
     encoded = [(row[0], (*library.encode(row[1] or "").ids, 0)) for row in odd_rows]
     assert bag((row.doc_id, tuple(row.ids)) for row in rows) == bag(encoded)
     assert [row.doc_id for row in rows] == sorted((row[0] for row in odd_rows), key=rank_of)
-    assert [row.start for row in rows[1:]] == np.cumsum([row.n_tokens for row in rows])[:-1].tolist()
+    assert [row.start for row in rows[1:]] == np.cumsum(
+        [row.n_tokens for row in rows]
+    )[:-1].tolist()
     plain = b"".join(
-        zstandard.ZstdDecompressor().stream_reader(shard.read_bytes(), read_across_frames=True).readall()
+        zstandard.ZstdDecompressor().stream_reader(
+            shard.read_bytes(), read_across_frames=True
+        ).readall()
         for shard in sorted((folder / "shards").iterdir())
     )
     assert np.frombuffer(plain, "<u2").tolist() == [one for row in rows for one in row.ids]

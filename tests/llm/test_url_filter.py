@@ -13,7 +13,13 @@ PAGES = "page_id long, url string"
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = [
-        ("https://WWW.Example.com/en/a?b#c", "www.example.com", "/en/a", "www.example.com/en/", ALLOW),
+        (
+            "https://WWW.Example.com/en/a?b#c",
+            "www.example.com",
+            "/en/a",
+            "www.example.com/en/",
+            ALLOW,
+        ),
         ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", BLOCK),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", ALLOW),
         ("http://badexample.com/en/x", "badexample.com", "/en/x", "com/", ALLOW),
@@ -37,8 +43,12 @@ def test_the_model_judges_unseen_hosts_with_calibrated_chances(spark):
     rng = random.Random(0)
 
     def made_up(bad, ending):
-        stems = ["casino", "pills", "xxbet", "win4u"] if bad else ["library", "garden", "news", "math"]
-        return int(bad), f"http://{rng.choice(stems)}{rng.choice(stems)}.{ending}/{rng.randrange(999)}"
+        stems = [
+            "casino", "pills", "xxbet", "win4u"
+        ] if bad else ["library", "garden", "news", "math"]
+        return int(
+            bad
+        ), f"http://{rng.choice(stems)}{rng.choice(stems)}.{ending}/{rng.randrange(999)}"
 
     known = [made_up(at % 3 == 0, "bad" if at % 3 == 0 else "good") for at in range(900)]
     pages = spark.createDataFrame(known + [made_up(at % 2, "org") for at in range(200)], PAGES)

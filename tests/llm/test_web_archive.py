@@ -20,12 +20,16 @@ TRAP = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
 
 def described(page_id, html, kind, refers_to=None):
     payload = (html or "").encode()
-    return page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), kind, refers_to
+    return page_id, len(payload), base64.b32encode(
+        hashlib.sha1(payload).digest()
+    ).decode(), kind, refers_to
 
 
 def test_pages_come_back_from_files_with_copies_as_revisits(spark, tmp_path, any_skew):
     long = "<p>long</p>" * 500_000
-    rows = [(5, "http://a/\r\nWARC-Type: x", TRAP), (3, None, TRAP), (None, "u", TRAP), (8, "u", long)]
+    rows = [
+        (5, "http://a/\r\nWARC-Type: x", TRAP), (3, None, TRAP), (None, "u", TRAP), (8, "u", long)
+    ]
     rows += [(2, "u", None), (1, "u", ""), (7, "u", "twice"), (7, "u", "twice")]
     rows += [(at, "u", TRAP) for at in range(10, 15)]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
@@ -43,7 +47,9 @@ def test_pages_come_back_from_files_with_copies_as_revisits(spark, tmp_path, any
 def test_small_payloads_can_stay_responses_and_an_archive_can_be_empty(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "ab"), (2, "u", "ab")], PAGES)
     small = ContentArchive(spark, str(tmp_path / "small")).store_pages(pages, F.lit(DATE), 3)
-    assert [row.record_type for row in describe_pages(small.records()).collect()] == ["response"] * 2
+    assert [
+        row.record_type for row in describe_pages(small.records()).collect()
+    ] == ["response"] * 2
     empty = ContentArchive(spark, str(tmp_path / "empty")).store_pages(pages.limit(0), F.lit(DATE))
     warc.write_files(empty.records(), str(tmp_path / "files"))
     assert describe_pages(warc.read_files(spark, str(tmp_path / "files"))).count() == 0
@@ -54,14 +60,21 @@ def foreign(kind, content_type, content):
     return f"{header}content-length:{len(content)}\r\n\r\n".encode() + content + b"\r\n\r\n"
 
 
-def test_foreign_records_are_restored_byte_for_byte_and_damage_is_refused(spark, tmp_path, any_skew):
+def test_foreign_records_are_restored_byte_for_byte_and_damage_is_refused(
+    spark, tmp_path, any_skew
+):
     body = bytes(range(256))
-    records = [foreign("response", "application/http", b"HTTP/1.0 200 \xff%d\r\n\r\n" % at + body) for at in range(6)]
+    records = [
+        foreign("response", "application/http", b"HTTP/1.0 200 \xff%d\r\n\r\n" % at + body)
+        for at in range(6)
+    ]
     records += [foreign("resource", "image/png", b"other"), foreign("warcinfo", "text/plain", b"")]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a b+c.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:4])))
     (tmp_path / "in" / "plain.warc").write_bytes(b"".join(records[4:]))
-    ContentArchive(spark, str(tmp_path / "archive")).store(warc.read_files(spark, str(tmp_path / "in")))
+    ContentArchive(spark, str(tmp_path / "archive")).store(
+        warc.read_files(spark, str(tmp_path / "in"))
+    )
     reopened = ContentArchive(spark, str(tmp_path / "archive"))
     restored = [bytes(row.head + row.payload) + b"\r\n\r\n" for row in reopened.records().collect()]
     assert sorted(restored) == sorted(records)
@@ -69,7 +82,9 @@ def test_foreign_records_are_restored_byte_for_byte_and_damage_is_refused(spark,
     # The stored payloads are altered on purpose.
     for file in (tmp_path / "archive" / "payloads").glob("*.parquet"):
         table = pq.read_table(file)
-        pq.write_table(table.set_column(1, "payload", pa.array([b"x"] * len(table), pa.binary())), file)
+        pq.write_table(
+            table.set_column(1, "payload", pa.array([b"x"] * len(table), pa.binary())), file
+        )
         file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(Exception, match="damaged payload"):
         reopened.records().collect()
