@@ -29,11 +29,13 @@ _MAY_FOLLOW = ~_CONTINUES | np.isin(np.arange(LABELS) - np.arange(LABELS)[:, Non
 
 _TOKEN = regex.compile(r"(\s*)([\p{L}\p{M}\p{N}]+|\S)")
 # In a shape, each run of these characters is one letter: "McKay25" has the shape "AaAa9".
-_SHAPE_RUNS = regex.compile(r"(?P<A>[\p{Lu}\p{Lt}]+)|(?P<a>[\p{Ll}\p{M}]+)|(?P<X>\p{L}+)|(?P<N>\p{N}+)")
+_SHAPE_RUNS = regex.compile(
+    r"(?P<A>[\p{Lu}\p{Lt}]+)|(?P<a>[\p{Ll}\p{M}]+)|(?P<X>\p{L}+)|(?P<N>\p{N}+)"
+)
 _ATTRIBUTES = ("word", "shape", "ending2", "ending3", "ending4", "size")
 # Each feature joins attributes of the tokens at these distances.
 _FEATURES = [
-    [(_ATTRIBUTES.index(name), int(distance)) for name, distance in map(str.split, parts.split(","))]
+    [(_ATTRIBUTES.index(name), int(away)) for name, away in map(str.split, parts.split(","))]
     for parts in (
         *(f"word {distance}" for distance in range(-3, 4)),
         *(f"shape {distance}" for distance in range(-2, 3)),
@@ -88,7 +90,9 @@ class Texts:
         at = np.arange(len(tokens)) + _REACH * np.repeat(np.arange(len(found)) + 1, self.lengths)
         padded = np.zeros((len(tokens) + _REACH * (len(found) + 1), len(_ATTRIBUTES)), np.uint64)
         if tokens:
-            padded[at] = [_attributes(token[2], bool(token[1]) or not token.start()) for token in tokens]
+            padded[at] = [
+                _attributes(token[2], bool(token[1]) or not token.start()) for token in tokens
+            ]
         self.features = np.empty((len(tokens), len(_FEATURES)), np.int32)
         for number, parts in enumerate(_FEATURES):
             hashes = np.full(len(tokens), number, np.uint64) << np.uint64(40)
@@ -122,7 +126,7 @@ class Texts:
 
 
 def _gradient(texts: Texts, labels: np.ndarray, features: np.ndarray, weights: np.ndarray):
-    """Observed less expected labels of each token, and transitions, by the forward-backward sums."""
+    """Observed less expected labels of each token, and transitions, by forward-backward sums."""
 
     def normalized(rows: np.ndarray) -> np.ndarray:
         return rows / rows.sum(axis=1, keepdims=True)
@@ -161,7 +165,8 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> np.ndarray:
             wrong = np.abs(errors).max(axis=1) > 1e-3
             rows, slots = np.unique(features[wrong], return_inverse=True)
             sums = [np.bincount(slots.ravel(), e.repeat(len(_FEATURES))) for e in errors[wrong].T]
-            rows, step = np.append(np.arange(LABELS), rows), np.vstack([transitions, np.transpose(sums)])
+            rows = np.append(np.arange(LABELS), rows)
+            step = np.vstack([transitions, np.transpose(sums)])
             squares[rows] += step**2
             weights[rows] += _LEARNING_RATE * step / np.sqrt(squares[rows])
             weights[_UNUSED_ROW] = 0

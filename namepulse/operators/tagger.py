@@ -218,7 +218,9 @@ def examples_from_mentions(texts: DataFrame, mentions: DataFrame, key: str) -> D
     votes = mentions.groupBy(key, "entity").agg(F.mode("entity_type", True).alias("entity_type"))
     listed = F.sort_array(F.collect_list(F.struct("entity", "entity_type"))).alias("_names")
     labelled = texts.join(votes.groupBy(key).agg(listed), key, "left")
-    return labelled.select("content", F.pandas_udf(locate, _SPANS)("content", "_names").alias("spans"))
+    return labelled.select(
+        "content", F.pandas_udf(locate, _SPANS)("content", "_names").alias("spans")
+    )
 
 
 def with_quality(agreement: DataFrame) -> DataFrame:

@@ -60,7 +60,9 @@ def test_long_and_lower_case_names_are_learned_by_a_fresh_model(spark, workspace
     examples = tagger.examples_from_offsets(frame(spark, "annotated_texts", annotated))
     workspace.save_measured(examples, rows=F.count("*"))
     model = tagger.Tagger.fit(examples, workspace, max_texts=40)
-    texts = frame(spark, TEXTS, [(n, f"📈 999 visits by {name} today") for n, (name, _) in enumerate(names)])
+    texts = frame(
+        spark, TEXTS, [(n, f"📈 999 visits by {name} today") for n, (name, _) in enumerate(names)]
+    )
     expected = [(n, 16, 16 + len(name), name, kind) for n, (name, kind) in enumerate(names)]
     assert rows(model.spans(texts, "id")) == expected
 
@@ -90,7 +92,10 @@ def test_streams_with_a_tagger_count_the_labelled_names_even_of_late_messages(
     job.deliver([article_message(0, marker, at(30))])
     counts = decode_counts(broker.read(COUNTS_TOPIC)).where(F.col("window_start") == F.lit(at(0)))
     labelled = {
-        (" ".join(text["content"][span["start_pos"] : span["end_pos"]].split()).title(), span["label"])
+        (
+            " ".join(text["content"][span["start_pos"] : span["end_pos"]].split()).title(),
+            span["label"],
+        )
         for text in texts
         for span in text["spans"]
         if span["label"] in ENTITY_TYPES
@@ -99,7 +104,9 @@ def test_streams_with_a_tagger_count_the_labelled_names_even_of_late_messages(
     start = partial(start_running_counts, extractor=model, broker=broker)
     running = Restarts(spark, tmp_path / "running", "article_messages", start)
     running.deliver([article_message(0, f"{marker} {marker}", at(0))])
-    assert [json.loads(row[0])["count"] for row in rows(broker.read(RUNNING_COUNTS_TOPIC), "payload")] == [1]
+    assert [
+        json.loads(row[0])["count"] for row in rows(broker.read(RUNNING_COUNTS_TOPIC), "payload")
+    ] == [1]
 
 
 def test_the_tagger_finds_held_out_names(spark, data_dir, held_out_names):

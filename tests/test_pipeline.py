@@ -65,7 +65,9 @@ def test_a_count_beyond_32_bits_leads_the_ranking(spark, tmp_path):
 
 
 def test_a_backlog_is_counted_batch_by_batch_and_an_old_file_is_not_skipped(spark, tmp_path):
-    landed, extractor = Inbox(spark, tmp_path / "polls", "feed_polls"), ModelExtractor(capitalized_runs)
+    landed, extractor = Inbox(
+        spark, tmp_path / "polls", "feed_polls"
+    ), ModelExtractor(capitalized_runs)
     pipeline = Pipeline(spark, str(tmp_path / "home"), drain=True)
     polls = read_answers(spark, str(tmp_path / "polls"), streaming=True, max_files=1)
     for number in range(3):
@@ -78,7 +80,9 @@ def test_a_backlog_is_counted_batch_by_batch_and_an_old_file_is_not_skipped(spar
     os.utime(tmp_path / "polls" / "0003.parquet", (1e9, 1e9))
     pipeline.run(polls, extractor)
     assert rows(pipeline.rank()) == [(1, "Nord Bank", 6)]
-    assert rows(publishing_lag(pipeline.broker.read(ARTICLES_TOPIC)).agg(F.sum("messages"))) == [(4,)]
+    assert rows(
+        publishing_lag(pipeline.broker.read(ARTICLES_TOPIC)).agg(F.sum("messages"))
+    ) == [(4,)]
 
 
 def test_stages_running_side_by_side_pass_counts_along(spark, tmp_path):

@@ -44,7 +44,9 @@ def test_the_echo_prints_what_would_be_stored(spark, tmp_path, capsys, limit, pr
 
 
 @pytest.mark.parametrize("spare", [0, 100])
-def test_a_name_returns_to_the_live_ranking_when_a_leader_falls(spark, tmp_path, monkeypatch, spare):
+def test_a_name_returns_to_the_live_ranking_when_a_leader_falls(
+    spark, tmp_path, monkeypatch, spare
+):
     monkeypatch.setattr(leaders, "SPARE_CONTENDERS", spare)
     ranking = VersionedTable(spark, str(tmp_path / "ranking"))
     job = Restarts(
