@@ -31,6 +31,11 @@ _UNSUPPORTED = (
     "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 )
 
+# A plain piece is one run of letters between these characters. The letters below this code point,
+# which are Latin, Greek and Cyrillic, never combine with one another.
+_LEAD, _TAIL = " \n", ".,;:!?"
+_PLAIN_POINTS = 0x530
+
 
 class Merges:
     """A ranked list of merges: symbols ``left`` and ``right`` become ``product``."""
@@ -121,6 +126,17 @@ def _byte_of_character() -> dict[int, int]:
     return {byte: byte for byte in visible} | dict(enumerate(others, start=0x100))
 
 
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    joined = ragged.flat_bytes(texts)[0].tobytes().decode()
+    offsets = ragged.offsets_of(pc.utf8_length(texts).to_numpy())
+    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), offsets
+
+
+def _joined(*parts: pa.Array | str) -> pa.Array:
+    whole = (pa.scalar(x, pa.large_string()) if isinstance(x, str) else x for x in (*parts, ""))
+    return pc.binary_join_element_wise(*whole)
+
+
 class _Codec:
     """One tokenizer file, prepared for batches."""
 
@@ -154,34 +170,66 @@ class _Codec:
             return [text]
         return [word for word, _ in self.splitter.pre_tokenize_str(text)]
 
-    def _words(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The words of all pieces, their offsets, and the ids of those that are added tokens."""
-        texts = distinct.cast(pa.large_string())
-        # A space and some small letters, the most common piece by far, are always one word.
-        plain = pc.and_(pc.match_substring_regex(texts, r"^ [a-z]+\z"), self.can_cut)
-        space = self._split(" a")[0][:-1] if self.can_cut else ""
+    @cached_property
+    def _letters(self) -> list[str | None]:
+        """By code point, how the library spells a letter that it keeps inside a word.
+
+        All are None if pieces are not independent, or if an added token could hide in a plain one.
+        """
+        letters = [chr(point) for point in range(_PLAIN_POINTS) if chr(point).isalpha()]
+        plain = {*letters, *_LEAD, *_TAIL}
+        spellings = [None] * _PLAIN_POINTS
+        if self.can_cut and not any(plain.issuperset(token) for token in self.added):
+            for letter in letters:
+                word, *more = self._split(f"a{letter}a")
+                spellings[ord(letter)] = None if more else word[1:-1]
+        return spellings
+
+    def _split_each(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The words of all texts, their offsets, and the ids of those that are added tokens."""
         words, counts, added = [], [], {}
-        for text, is_plain in zip(texts.to_pylist(), plain.to_pylist()):
+        for text in texts.to_pylist():
             before = len(words)
-            if is_plain and text[1:] not in self.added:
-                words.append(space + text[1:])
-            else:
-                for place, part in enumerate(self.added_pattern.split(text)):
-                    if place % 2:
-                        added[len(words)] = self.added[part]
-                        words.append("")
-                    elif part:
-                        words += self._split(part)
+            for place, part in enumerate(self.added_pattern.split(text)):
+                if place % 2:
+                    added[len(words)] = self.added[part]
+                    words.append("")
+                elif part:
+                    words += self._split(part)
             counts.append(len(words) - before)
         added_ids = np.full(len(words), _NONE)
         added_ids[list(added)] = list(added.values())
         return pa.array(words, pa.large_string()), ragged.offsets_of(counts), added_ids
 
+    def _words(self, distinct: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """``_split_each`` for pieces, most of which are plain.
+
+        A plain piece splits as it would with "a" for its letters. The library sees each such
+        outline once, and the letters are spelled back into the word that ends in "a".
+        """
+        texts = distinct.cast(pa.large_string())
+        letters = "".join(chr(point) for point, known in enumerate(self._letters) if known)
+        if not letters:
+            return self._split_each(texts)
+        pattern = rf"^(?P<lead>[{_LEAD}]*)(?P<run>[{letters}]+)(?P<tail>[{_TAIL}]*)\z"
+        lead, run, tail = pc.extract_regex(texts, pattern).flatten()
+        outlines = pc.coalesce(_joined(lead, "a", tail), texts).dictionary_encode()
+        words, offsets, added_ids = self._split_each(outlines.dictionary)
+        codes = outlines.indices.to_numpy()
+        counts = np.diff(offsets)[codes]
+        chosen = ragged.ranges(offsets[codes], counts)
+        words = words.take(chosen)
+        points, run_offsets = _code_points(run.drop_null())
+        data, ends = ragged.flat_bytes(pa.array(self._letters, pa.large_binary()).take(points))
+        spelled = ragged.binary_rows(data, ends[run_offsets]).cast(pa.large_string())
+        is_run = pc.and_(pc.ends_with(words, "a"), run.is_valid().take(ragged.owners(counts)))
+        filled = _joined(pc.utf8_slice_codeunits(words.filter(is_run), 0, -1), spelled)
+        words = pc.replace_with_mask(words, is_run, filled)
+        return words, ragged.offsets_of(counts), added_ids[chosen]
+
     def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's characters as symbols. Those that the vocabulary lacks are left out."""
-        text = ragged.flat_bytes(words)[0].tobytes().decode()
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        offsets = ragged.offsets_of(pc.utf8_length(words).to_numpy())
+        points, offsets = _code_points(words)
         symbols, last = self.symbol_of[0][points], offsets[1:][np.diff(offsets) > 0] - 1
         symbols[last] = self.symbol_of[1][points[last]]
         known = symbols != _NONE

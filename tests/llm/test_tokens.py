@@ -44,6 +44,22 @@ def test_both_encoders_and_the_decoder_equal_the_library(tokenizer, texts):
     assert decoded == [library.decode(one, skip_special_tokens=False) for one in expected]
 
 
+def test_every_letter_of_plain_pieces_is_split_as_by_the_library(tokenizer):
+    library, codec, _ = tokenizer
+    texts = [f"{c} {c}{c}.\nB{c}, \n {c}a?! a{c}a" for c in map(chr, range(0x600))]
+    encoded = codec.encode(pa.array(texts).cast(pa.binary())).to_pylist()
+    assert encoded == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("added", ["a", "ing", "s."])
+def test_an_added_token_is_found_inside_a_plain_piece(added):
+    library = Tokenizer.from_file(pieces.tokenizer_file(WORDS))
+    library.add_special_tokens([added])
+    text = "Singing kings. No more. Bananas."
+    encoded = bpe._Codec(library.to_str()).encode(pa.array([text.encode()]))
+    assert encoded.to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_merge_lists_in_any_order_equal_the_library(seed):
     rng, tokens, merges = random.Random(seed), ["a", "b"], []
