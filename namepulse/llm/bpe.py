@@ -36,6 +36,9 @@ _UNSUPPORTED = (
 _LEAD, _TAIL = " \n", ".,;:!?"
 _PLAIN_POINTS = 0x530
 
+# Larger batches repeat more of their words, but the index takes many times their size.
+_BATCH_BYTES = 8 * 2**20
+
 
 class Merges:
     """A ranked list of merges: symbols ``left`` and ``right`` become ``product``."""
@@ -314,7 +317,7 @@ class Bpe:
             added,
             lambda values: compute(_codec(definition.value), values),
             keep,
-            pieces.BATCH_BYTES,
+            _BATCH_BYTES,
         )
 
     def encode(
