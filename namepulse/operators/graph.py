@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
@@ -161,13 +161,25 @@ def hops_from(graph: Graph, origin: DataFrame) -> DataFrame:
     return found.parquet(workspace.path(levels)).select("entity", "hops", "via")
 
 
+def _name_id(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column)
+
+
+def _unique_ids(names: DataFrame) -> Callable[[str], Column]:
+    """A 64-bit hash that is checked to differ for each ``entity``, so that ids need no join."""
+    for seed in count():
+        sharing = names.groupBy(_name_id("entity", seed)).count()
+        if sharing.where(F.col("count") > 1).isEmpty():
+            return partial(_name_id, seed=seed)
+
+
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank: ``entity``, ``links`` and a ``score`` that is right within ``tolerance``.
 
     The graph is symmetric, so Chebyshev acceleration applies and saves two thirds of the steps.
     Ranks are kept N times as large as scores. The loop ends on a bound for every name's relative
     error: if each residual is at most r * (1 + strength / c), for any constant c, then each error
-    is at most r * (rank + strength / c) / (1 - damping).
+    is at most r * (rank + strength / c) / (1 - damping). The steps shuffle ids, not names.
     """
     workspace = graph.workspace
     names, measured = workspace.save_measured(
@@ -182,7 +194,9 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
 
     # A weightless edge to itself carries each name's state along, so a step reads the state once.
     loops = names.select("entity", F.col("entity").alias("neighbour"), F.lit(0).alias("weight"))
-    edges = graph.edges.unionByName(loops)
+    id_of = _unique_ids(names)
+    ids = {end: id_of(end) for end in ("entity", "neighbour")}
+    numbered = Graph.of_edges(graph.edges.unionByName(loops).withColumns(ids), workspace)
     rank, before, stepped = F.col("rank"), F.col("before"), F.col("stepped")
     strength, own = F.col("strength"), F.col("weight") == 0
     receiver = F.col("neighbour").alias("entity")
@@ -203,19 +217,19 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     amplification = F.max(1 + relative_strength / F.greatest(before, least_rank)) / least_rank
     error_bound = residual * amplification
 
-    state = names.withColumns({"rank": F.lit(1.0), "before": F.lit(1.0)})
+    state = names.withColumns({"entity": ids["entity"], "rank": F.lit(1.0), "before": F.lit(1.0)})
     weights = _chebyshev_weights(damping)
     while True:
         saved = state
         for weight in islice(weights, _STEPS_PER_SAVE):
-            state = graph.send(state, edges).groupBy(receiver).agg(*gathered)
+            state = numbered.send(state).groupBy(receiver).agg(*gathered)
             state = state.withColumn("rank", accelerated(weight))
         state, measured = workspace.save_measured(state, error=error_bound)
         workspace.discard(saved)
         if measured["error"] <= tolerance * (1 - tolerance):
             break
-    scores = state.select("entity", (stepped / name_count).alias("score"))
-    return names.select("entity", "links").join(scores, "entity")
+    scores = state.select(F.col("entity").alias("id"), (stepped / name_count).alias("score"))
+    return names.select("entity", "links", ids["entity"].alias("id")).join(scores, "id").drop("id")
 
 
 def _chebyshev_weights(radius: float) -> Iterator[float]:

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from namepulse.operators import cooccurrence, graph
 from namepulse.operators.communities import communities
@@ -122,6 +123,16 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, workspace
     assert np.allclose([row[2] for row in ranked], exact, rtol=1e-3, atol=0)
 
 
+def test_pagerank_keeps_names_apart_whose_hashes_collide(spark, workspace, monkeypatch):
+    def colliding_at_first(column, seed):
+        return F.xxhash64(column if seed else F.length(column))
+
+    monkeypatch.setattr(graph, "_name_id", colliding_at_first)
+    ranked = rows(graph.pagerank(graph_of(spark, workspace, [("a", "b", 2), ("b", "c", 2)])))
+    assert [row[:2] for row in ranked] == [("a", 1), ("b", 2), ("c", 1)]
+    assert [row[2] for row in ranked] == pytest.approx([19 / 74, 36 / 74, 19 / 74], rel=1e-3)
+
+
 def test_planted_themes_are_found_despite_a_name_that_is_in_all(spark, workspace, any_skew):
     pick = random.Random(4)
     themes = [[f"t{theme}-{n}" for n in range(8)] for theme in range(5)]
