@@ -1,8 +1,8 @@
 """Each operator applied to the stored tables: functions of ``(spark, data_dir)``.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality)
-and ``pages`` (page_id, url, html). A job returns one row per document or page, with digests in
-place of texts and ids, so that runs can be compared cheaply.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). A job returns one row per document
+or page, with digests in place of texts and ids, so that runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namepulse.llm import quality_rules, simhash, warc
+from namepulse.llm import importance, quality_rules, simhash, warc
+from namepulse.llm.alignment import Alignment
 from namepulse.llm.bpe import Bpe
 from namepulse.llm.content_archive import ContentArchive, describe_pages
 from namepulse.llm.frames import fold
+from namepulse.llm.language_id import LanguageModel
 from namepulse.llm.mixing import Mix
 from namepulse.llm.pieces import tokenizer_file
 from namepulse.llm.quality_classifier import QualityClassifier
 from namepulse.llm.suffix_dedup import remove_repeats
 from namepulse.llm.token_shards import TokenStore
+from namepulse.llm.tokenizer_pair import TokenizerPair
 from namepulse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from namepulse.sources.location import Location
 from namepulse.sources.workspace import Workspace
@@ -36,6 +39,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 STORE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 WORD_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 # The pages carry no time of capture, and a fixed one keeps the records reproducible.
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
@@ -149,3 +153,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     return token_digests(load_spread(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the two thirds that are not held out."""
+    docs, held_out = load_spread(spark, data_dir, "documents"), fold("doc_id", 3) == 1
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs, keep=["doc_id"])
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how typical that is."""
+    pair = TokenizerPair(*map(tokenizer_file, ALIGNED_TOKENIZERS))
+    docs = load_spread(spark, data_dir, "documents")
+    return Alignment.of(docs, pair, keep=["doc_id"]).summarize().documents()
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the 5% drawn."""
+    docs, target = load_spread(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    return importance.resample(docs, target, keep=["doc_id"]).drop("n_words")
