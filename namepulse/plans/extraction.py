@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from namepulse.models import capitalized_runs
 from namepulse.operators import extraction
+from namepulse.operators.aliases import merge_aliases
 from namepulse.operators.dictionary import Dictionary
 from namepulse.operators.recognizer import (
     ModelExtractor,
     ModelLoader,
     answer_mentions,
     event_mentions,
+    span_mentions,
 )
 from namepulse.sources.tables import load, load_spread
 from namepulse.sources.workspace import Workspace
@@ -24,6 +26,7 @@ __all__ = [
     "text_bound_loss",
     "recognizer_mentions",
     "name_spellings",
+    "merge_entity_aliases",
     "pluggable_model_mentions",
     "extraction_health",
     "extractor_agreement",
@@ -69,6 +72,12 @@ def name_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.spellings(load(spark, data_dir, "model_outputs"))
 
 
+def merge_entity_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recognized name with the name that it is a variant of, and the events of both."""
+    mentions = span_mentions(load_spread(spark, data_dir, "model_outputs"))
+    return merge_aliases(mentions, Workspace(spark, "aliases"))
+
+
 def pluggable_model_mentions(
     spark: SparkSession, data_dir: str, load_model: ModelLoader = capitalized_runs
 ) -> DataFrame:
