@@ -56,82 +56,80 @@ def frequent_pairs(members: Memberships, min_shared: int, workspace: Workspace)
     ``min_shared - 1`` largest groups, since a pair that qualifies must also meet in one that
     neither has set aside. Candidates come from those groups alone, so the largest ones give none
     and rare names drop out. The groups set aside are then checked by lookup.
+
+    Groups and names are numbered first, so the many candidates are counted as two integers each.
     """
     if min_shared < 2:
         raise ValueError("with min_shared below 2, every pair of every group would qualify")
-    pairs = _candidates(workspace.save(_prefixes(members, min_shared - 1)))
-    for unchecked in reversed(range(min_shared - 1)):
-        pairs = _count_if_shared(pairs, members, F.col("set_aside")[unchecked]["group"])
-        pairs = pairs.where(F.col("shared") + unchecked >= min_shared)
+    groups = members.rows.groupBy("group").agg(F.count("*").alias("size"))
+    groups = workspace.save(groups.withColumn("group_no", F.monotonically_increasing_id()))
+    sized = members.hot_groups.join(members.rows, groups, ["group"], ["entity"]).drop("group")
+    names = workspace.save(_numbered_names(sized, min_shared - 1))
+    numbered, measured = workspace.save_measured(
+        members.hot_names.join(sized, names, ["entity"], ["group_no"]).select(
+            "group_no", "size", "name_no", F.col("set_aside")[0].alias("prefix_end")
+        ),
+        rows=F.count("*"),
+    )
+    hot = HotKeys.find(numbered, "name_no", measured.get("rows", 0))
+    in_hot_group = HotKeys.find(numbered, "group_no", measured.get("rows", 0)).contain("group_no")
+
+    def with_name(pairs: DataFrame, end: str, other: str, value: Column) -> DataFrame:
+        return hot.join(pairs, names.select(F.col("name_no").alias(end), value), [end], [other])
+
+    unchecked = F.col("set_aside.group_no").alias("unchecked")
+    pairs = with_name(_candidates(numbered), "first", "second", unchecked)
+    present = numbered.select(F.col("name_no").alias("second"), "group_no", F.lit(1).alias("found"))
+    for left in reversed(range(min_shared - 1)):
+        pairs = pairs.withColumn("group_no", F.col("unchecked")[left])
+        pairs = hot.join(pairs, present, ["second", "group_no"], ["first"], "left", in_hot_group)
+        pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
+        pairs = pairs.drop("found").where(F.col("shared") + left >= min_shared)
+    pairs = with_name(pairs, "first", "second", F.col("entity").alias("one"))
+    pairs = with_name(pairs, "second", "first", F.col("entity").alias("other"))
     return pairs.select(
-        F.least("first", "second").alias("entity_a"),
-        F.greatest("first", "second").alias("entity_b"),
+        F.least("one", "other").alias("entity_a"),
+        F.greatest("one", "other").alias("entity_b"),
         "shared",
     )
 
 
-def _count_if_shared(pairs: DataFrame, members: Memberships, group: Column) -> DataFrame:
-    """Add 1 to ``shared`` where ``second`` is also in ``group``, which is one of ``first``'s."""
-    present = members.rows.select("group", F.col("entity").alias("second"), F.lit(1).alias("found"))
-    checked = members.hot_groups.join(
-        pairs.withColumn("group", group),
-        present,
-        on=["group", "second"],
-        spread_by=["first"],
-        how="left",
-        only_if=members.hot_names.contain("second"),
-    )
-    shared = F.col("shared") + F.coalesce("found", F.lit(0))
-    return checked.withColumn("shared", shared).drop("group", "found")
-
-
-def _prefixes(members: Memberships, spared: int) -> DataFrame:
-    """The memberships left once each name has its ``spared`` largest groups in ``set_aside``."""
-    sizes = members.rows.groupBy("group").agg(F.count("*").alias("size"))
-    sized = members.hot_groups.join(members.rows, sizes, ["group"], ["entity"])
-    place = F.struct("size", "group")
-    largest_first = Window.partitionBy("entity").orderBy(F.desc("size"), F.desc("group"))
-    set_aside = (
+def _numbered_names(sized: DataFrame, spared: int) -> DataFrame:
+    """The names with over ``spared`` groups: a ``name_no``, and the largest in ``set_aside``."""
+    largest_first = Window.partitionBy("entity").orderBy(F.desc("size"), F.desc("group_no"))
+    largest = F.sort_array(F.collect_list(F.struct("size", "group_no")))
+    return (
         sized.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") <= spared)
+        .where(F.col("rank") <= spared + 1)
         .groupBy("entity")
-        .agg(F.sort_array(F.collect_list(place)).alias("set_aside"))
+        .agg(F.slice(largest, 2, spared).alias("set_aside"))
+        .where(F.size("set_aside") == spared)
+        .withColumn("name_no", F.monotonically_increasing_id())
     )
-    joined = members.hot_names.join(sized, set_aside, ["entity"], ["group"])
-    return joined.where(place < F.col("set_aside")[0])
 
 
-def _candidates(prefixes: DataFrame) -> DataFrame:
-    """Pairs that meet in their prefixes, with the number of such meetings in ``shared``.
+def _candidates(numbered: DataFrame) -> DataFrame:
+    """Pairs of name numbers that meet in their prefixes, and how often, as ``shared``.
 
     ``first`` is the name whose prefix ends earlier. So any other group that the two share is one
     that it has set aside.
     """
     tiles = F.ceil(F.col("size") / TILE_NAMES)
-    own_tile = F.pmod(F.xxhash64("entity"), tiles)
+    own_tile = F.pmod(F.xxhash64("name_no"), tiles)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    order = F.struct(F.col("set_aside")[0].alias("prefix_end"), "entity")
-    first = prefixes.select(
-        "group",
-        own_tile.alias("row"),
-        every_tile.alias("column"),
-        order.alias("first_order"),
-        F.col("entity").alias("first"),
-        "set_aside",
-    )
-    second = prefixes.select(
-        "group",
-        every_tile.alias("row"),
-        own_tile.alias("column"),
-        order.alias("second_order"),
-        F.col("entity").alias("second"),
-    )
-    tile = ["group", "row", "column"]
+    prefixes = numbered.where(F.struct("size", "group_no") < F.col("prefix_end"))
+
+    def side(end: str, row: Column, column: Column) -> DataFrame:
+        order = F.struct("prefix_end.*", "name_no").alias(f"{end}_order")
+        tile = ["group_no", row.alias("row"), column.alias("column")]
+        return prefixes.select(*tile, order, F.col("name_no").alias(end))
+
+    tile = ["group_no", "row", "column"]
     return (
-        over_all_tasks(first, *tile)
-        .join(second.hint("merge"), tile)
+        over_all_tasks(side("first", own_tile, every_tile), *tile)
+        .join(side("second", every_tile, own_tile).hint("merge"), tile)
         .where(F.col("first_order") < F.col("second_order"))
-        .groupBy("first", "second", "set_aside")
+        .groupBy("first", "second")
         .agg(F.count("*").alias("shared"))
     )
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import count, islice
 
@@ -20,7 +21,7 @@ from namepulse.operators.cooccurrence import Memberships, frequent_pairs
 from namepulse.operators.skew import HotKeys
 from namepulse.sources.workspace import Workspace
 
-# PageRank steps per saved result. Steps in one plan share a single shuffle of the edges.
+# PageRank steps per saved result.
 _STEPS_PER_SAVE = 8
 
 _EDGES_PER_PART = 1_000_000
@@ -63,6 +64,18 @@ class Graph:
         edges = pairs.select(both_ways("entity_a", "entity_b"), F.col("shared").alias("weight"))
         return cls.of_edges(edges, workspace)
 
+    @contextmanager
+    def bucketed(self) -> Iterator[Graph]:
+        """This graph with its edges kept where ``send`` needs them, so that only values move.
+
+        The buckets of a lost executor are rebuilt from the saved edges.
+        """
+        edges = self.hubs.bucketed(self.edges, "entity", ["neighbour"]).persist()
+        try:
+            yield replace(self, edges=edges.hint("merge"))
+        finally:
+            edges.unpersist()
+
     def send(self, values: DataFrame, edges: DataFrame | None = None) -> DataFrame:
         """Each ``entity``'s row of ``values`` on all of its edges. A hub's edges are split up."""
         edges = self.edges if edges is None else edges
@@ -179,7 +192,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     The graph is symmetric, so Chebyshev acceleration applies and saves two thirds of the steps.
     Ranks are kept N times as large as scores. The loop ends on a bound for every name's relative
     error: if each residual is at most r * (1 + strength / c), for any constant c, then each error
-    is at most r * (rank + strength / c) / (1 - damping). The steps shuffle ids, not names.
+    is at most r * (rank + strength / c) / (1 - damping). The steps shuffle ids, and no edges.
     """
     workspace = graph.workspace
     names, measured = workspace.save_measured(
@@ -219,15 +232,16 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
 
     state = names.withColumns({"entity": ids["entity"], "rank": F.lit(1.0), "before": F.lit(1.0)})
     weights = _chebyshev_weights(damping)
-    while True:
-        saved = state
-        for weight in islice(weights, _STEPS_PER_SAVE):
-            state = numbered.send(state).groupBy(receiver).agg(*gathered)
-            state = state.withColumn("rank", accelerated(weight))
-        state, measured = workspace.save_measured(state, error=error_bound)
-        workspace.discard(saved)
-        if measured["error"] <= tolerance * (1 - tolerance):
-            break
+    with numbered.bucketed() as in_place:
+        while True:
+            saved = state
+            for weight in islice(weights, _STEPS_PER_SAVE):
+                state = in_place.send(state).groupBy(receiver).agg(*gathered)
+                state = state.withColumn("rank", accelerated(weight))
+            state, measured = workspace.save_measured(state, error=error_bound)
+            workspace.discard(saved)
+            if measured["error"] <= tolerance * (1 - tolerance):
+                break
     scores = state.select(F.col("entity").alias("id"), (stepped / name_count).alias("score"))
     return names.select("entity", "links", ids["entity"].alias("id")).join(scores, "id").drop("id")
 

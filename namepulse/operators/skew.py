@@ -18,6 +18,12 @@ _HEAVIEST_KEYS = 1000
 _MOST_SALTS = 10_000
 
 
+def _with_salt(rows: DataFrame, spread_by: Sequence[str], salts: Column) -> DataFrame:
+    if "_salt" in rows.columns:
+        return rows
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -30,7 +36,7 @@ def salted_join(
 
     ``salts`` may depend on the key columns only.
     """
-    split = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    split = _with_salt(rows, spread_by, salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.join(copied, [*on, "_salt"], how).drop("_salt")
 
@@ -59,6 +65,16 @@ class HotKeys:
     def contain(self, column: str) -> Column:
         return F.xxhash64(column).isin(*self.hashes) if self.hashes else F.lit(False)
 
+    def bucketed(self, rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+        """``rows`` salted, partitioned and sorted as a ``join`` on ``key`` needs them.
+
+        Once persisted, they can be joined any number of times without being shuffled again.
+        """
+        keys = [key, "_salt"] if self.hashes else [key]
+        if self.hashes:
+            rows = _with_salt(rows, spread_by, F.when(self.contain(key), self.salts).otherwise(1))
+        return over_all_tasks(rows, *keys).sortWithinPartitions(*keys)
+
     def join(
         self,
         rows: DataFrame,

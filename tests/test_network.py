@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from namepulse.operators import cooccurrence, graph
 from namepulse.operators.communities import communities
 from namepulse.plans import network
-from tests.helpers import at, frame, mention, ordered, rows, write_tables
+from tests.helpers import at, frame, mention, ordered, physical_plan, rows, write_tables
 
 
 def graph_of(spark, workspace, links):
@@ -123,6 +123,16 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, workspace
     assert np.allclose([row[2] for row in ranked], exact, rtol=1e-3, atol=0)
 
 
+def test_bucketed_edges_are_not_shuffled_again(spark, workspace, any_skew):
+    links = graph_of(spark, workspace, random_links(3))
+    values = names_of(spark, ["n7", "n9", "star"])
+    with links.bucketed() as in_place:
+        sent = in_place.send(values)
+        above_the_edges = physical_plan(sent).partition("InMemoryTableScan")[0]
+        assert "SortMergeJoin" in above_the_edges and "Exchange" not in above_the_edges
+        assert rows(sent) == rows(links.send(values)) != []
+
+
 def test_pagerank_keeps_names_apart_whose_hashes_collide(spark, workspace, monkeypatch):
     def colliding_at_first(column, seed):
         return F.xxhash64(column if seed else F.length(column))
