@@ -9,7 +9,8 @@ import logging
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from contextlib import nullcontext
+from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,12 @@ import namepulse
 from namepulse import plans
 from namepulse.models import DEFAULT_SPACY_MODEL, spacy_model
 from namepulse.operators import stored_counts, tagger
+from namepulse.operators.aliases import ALIASES, Aliases
 from namepulse.operators.dictionary import Dictionary
 from namepulse.operators.extraction import Extractor
+from namepulse.operators.ranking import summed_counts
 from namepulse.operators.recognizer import ModelExtractor
-from namepulse.pipeline import Pipeline
+from namepulse.pipeline import Pipeline, RunningPipeline
 from namepulse.schemas import TABLES
 from namepulse.settings import (
     ARTICLES_TOPIC,
@@ -32,14 +35,17 @@ from namepulse.settings import (
     TOP_N,
     Windowing,
 )
-from namepulse.sources.daily import read_counts
-from namepulse.sources.landing import LAYOUTS, read_answers
-from namepulse.sources.topics import KafkaBroker
+from namepulse.sources.daily import DailyStore, read_counts
+from namepulse.sources.landing import LAYOUTS, MAX_FILES, Landing
+from namepulse.sources.tables import file_stream
+from namepulse.sources.topics import Broker, FolderBroker, KafkaBroker
 from namepulse.sources.versioned import VersionedTable
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming import counting, leaders
 from namepulse.streaming.articles import start_dead_letters
-from namepulse.streaming.runner import ROCKSDB_SETTINGS, supervise
+from namepulse.streaming.indexing import index_with_retention
+from namepulse.streaming.lag import BoundedConsumer, LagMonitor
+from namepulse.streaming.runner import MAX_MESSAGES_BEHIND, ROCKSDB_SETTINGS, supervise
 
 log = logging.getLogger("namepulse")
 
@@ -74,10 +80,20 @@ def _text_bound(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _broker(spark: SparkSession, args: argparse.Namespace) -> Broker:
+    if args.kafka:
+        return KafkaBroker(spark, args.kafka, args.max_offsets)
+    return FolderBroker(spark, f"{args.home}/topics", args.max_files)
+
+
 def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Pipeline:
-    broker = KafkaBroker(spark, args.kafka, args.max_offsets) if args.kafka else None
     windowing = Windowing(args.window, args.slide, args.delay) if "window" in args else Windowing()
-    return Pipeline(spark, args.home, broker, args.table, windowing, args.once)
+    return Pipeline(spark, args.home, _broker(spark, args), args.table, args.once, windowing)
+
+
+def _running_pipeline(spark: SparkSession, args: argparse.Namespace) -> RunningPipeline:
+    echo = "echo" in args and args.echo
+    return RunningPipeline(spark, args.home, _broker(spark, args), args.table, args.once, echo)
 
 
 def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
@@ -91,8 +107,14 @@ def _extractor(spark: SparkSession, args: argparse.Namespace) -> Extractor:
     return ModelExtractor(spacy_model(args.spacy))
 
 
-def _polls(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_answers(spark, args.answers, args.layout, streaming=True, max_files=args.max_files)
+def _polls(spark: SparkSession, args: argparse.Namespace) -> Landing:
+    return Landing(spark, args.answers, args.layout, args.max_files)
+
+
+def _view(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """The settings that both kinds of ranking take."""
+    aliases = Aliases(spark.read.schema(ALIASES).parquet(args.aliases)) if args.aliases else None
+    return {"n": args.top, "where": F.expr(args.where) if args.where else None, "aliases": aliases}
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,22 +128,56 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     supervise(_pipeline(spark, args).count(extractor, args.starting, args.max_chars))
 
 
+def _take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count on from the published counts, when saved progress is lost or the windows change."""
+    extractor = _extractor(spark, args)
+    supervise(_pipeline(spark, args).take_over(extractor, args.name, args.max_chars))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the mentions that came too late for their windows, for use with rank --repaired."""
+    supervise(_pipeline(spark, args).repair())
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store count messages in the daily table."""
     pipeline = _pipeline(spark, args)
-    supervise(pipeline.index(), *([pipeline.echo(args.echo_rows)] if args.echo else []))
+    echoes = [pipeline.echo(args.echo_rows)] if args.echo else []
+    if args.keep_days is None:
+        supervise(pipeline.index(), *echoes)
+        return
+    messages, store = pipeline.broker.read_stream(COUNTS_TOPIC), DailyStore(spark, pipeline.table)
+    index_with_retention(messages, store, pipeline.run_of("index"), args.keep_days, *echoes)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold old days of the daily table into totals, and print the files that may now be deleted."""
+    store = DailyStore(spark, _pipeline(spark, args).table)
+    store.expire(args.before)
+    for file in store.obsolete_files():
+        print(file)
+
+
+def _aliases(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find the stored names that are variants of one another, for use with rank --aliases."""
+    counts = read_counts(spark, _pipeline(spark, args).table).dropna(subset="entity_type")
+    names = summed_counts(counts, "entity_type").withColumnRenamed("total", "events")
+    Aliases.find(names, Workspace(spark, "aliases")).names.write.parquet(args.output)
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the most mentioned names in the daily table."""
-    where = F.expr(args.where) if args.where else None
-    ranking = _pipeline(spark, args).rank(args.top, args.start, args.end, where, args.latest_only)
-    ranking.show(args.top, truncate=False)
+    settings = {name: getattr(args, name) for name in ("start", "end", "latest_only", "repaired")}
+    _pipeline(spark, args).rank(**settings, **_view(spark, args)).show(args.top, truncate=False)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest, count and index together; with --once, then print the ranking."""
-    pipeline = _pipeline(spark, args)
+    _run_stages(_pipeline(spark, args), args)
+
+
+def _run_stages(pipeline: Pipeline | RunningPipeline, args: argparse.Namespace) -> None:
+    spark = pipeline.spark
     pipeline.run(_polls(spark, args), _extractor(spark, args), args.every, args.max_chars)
     pipeline.rank(args.top).show(args.top, truncate=False)
 
@@ -136,10 +192,34 @@ def _recount(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _running_counts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish each name's running count whenever it changes."""
+    extractor = _extractor(spark, args)
+    supervise(_running_pipeline(spark, args).count(extractor, "earliest", args.max_chars))
+
+
+def _running_index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the latest running count of each name."""
+    supervise(_running_pipeline(spark, args).index())
+
+
+def _running_rank(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the names with the largest stored running counts."""
+    _running_pipeline(spark, args).rank(**_view(spark, args)).show(args.top, truncate=False)
+
+
+def _running(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run ingest, running-counts and running-index together; with --once, print the ranking."""
+    _run_stages(_running_pipeline(spark, args), args)
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Decode article messages at a bounded rate, and log and store each partition's lag."""
     pipeline = _pipeline(spark, args)
-    messages, run = pipeline.broker.read_stream(ARTICLES_TOPIC), pipeline.run_of("running-counts")
-    extractor, broker = _extractor(spark, args), pipeline.broker
-    supervise(counting.start_running_counts(messages, extractor, broker, run, args.max_chars))
+    if args.messages:
+        messages = file_stream(spark).schema(TABLES["article_messages"]).parquet(args.messages)
+    else:
+        messages = pipeline.broker.read_stream(ARTICLES_TOPIC)
+    consumer = BoundedConsumer(spark, args.output, args.limit, args.max_lag)
+    consumer.run(messages, pipeline.run_of("consume", args.every))
 
 
 def _live_rank(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,13 +269,16 @@ def _stage_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--table", help="folder of the daily table, if not under --home")
     parser.add_argument("--kafka", metavar="SERVERS", help="keep the topics in Kafka")
     parser.add_argument("--max-offsets", type=int, help="most Kafka messages per micro-batch")
+    parser.add_argument("--max-files", type=int, default=MAX_FILES, help="files per delivery")
+    parser.add_argument(
+        "--max-lag", type=int, default=MAX_MESSAGES_BEHIND, help="warn beyond so many messages"
+    )
     parser.add_argument("--once", action="store_true", help="handle what is waiting, then stop")
 
 
 def _answer_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--answers", required=True, help="folder in which the answers land")
     parser.add_argument("--layout", choices=LAYOUTS, default="parquet")
-    parser.add_argument("--max-files", type=int, default=1000, help="most files per micro-batch")
     parser.add_argument(
         "--every", type=_duration, default=POLL_INTERVAL, help="pause between looks"
     )
@@ -220,6 +303,16 @@ def _top_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--top", type=int, default=TOP_N, help="number of names")
 
 
+def _view_options(parser: argparse.ArgumentParser) -> None:
+    _top_option(parser)
+    parser.add_argument("--where", help="a Spark SQL condition, such as \"entity_type = 'ORG'\"")
+    parser.add_argument("--aliases", help="folder written by the aliases command")
+
+
+def _echo_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--echo", action="store_true", help="also print the stored records")
+
+
 def _output_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the result")
 
@@ -245,22 +338,40 @@ def _parser() -> argparse.ArgumentParser:
     count = command("count", _count, *counting_options)
     count.add_argument("--starting", choices=("earliest", "latest"), default="latest")
 
-    index = command("index", _index, _stage_options)
-    index.add_argument("--echo", action="store_true", help="also print the stored records")
+    take_over = command("take-over", _take_over, *counting_options)
+    take_over.add_argument("--name", required=True, help="what to save the new progress under")
+
+    index = command("index", _index, _stage_options, _echo_option)
+    index.add_argument("--keep-days", type=int, help="fold older days into totals, once a day")
     index.add_argument("--echo-rows", type=int, help="print only so many of each micro-batch")
 
-    rank = command("rank", _rank, _stage_options, _top_option)
+    expire = command("expire", _expire, _stage_options)
+    expire.add_argument("--before", type=date.fromisoformat, required=True, help="first day kept")
+
+    rank = command("rank", _rank, _stage_options, _view_options)
     rank.add_argument("--start", type=_instant, help="first emission time, by default in UTC")
     rank.add_argument("--end", type=_instant, help="end of the emission times, excluded")
     rank.add_argument("--latest-only", action="store_true", help="add redelivered counts once")
-    rank.add_argument("--where", help="a Spark SQL condition, such as \"entity_type = 'ORG'\"")
+    rank.add_argument("--repaired", action="store_true", help="add the recovered late mentions")
 
     live_rank = command("live-rank", _live_rank, _stage_options, _top_option, _output_option)
     live_rank.add_argument("--span", type=_duration, help="such as '24 hours'")
     live_rank.add_argument("--every", type=_duration, help="time between refreshes")
 
-    command("recount", _recount, *counting_options, _output_option)
+    consume = command("consume", _consume, _stage_options, _output_option)
+    consume.add_argument("--limit", type=int, required=True, help="per partition and delivery")
+    consume.add_argument("--messages", help="a folder of messages to read in place of the topic")
+    consume.add_argument("--every", type=_duration, help="time between deliveries")
+
+    running_options = (_stage_options, _extractor_options, _answer_options)
+    command("running", _running, *running_options, _echo_option, _top_option)
     command("running-counts", _running_counts, _stage_options, _extractor_options)
+    command("running-index", _running_index, _stage_options, _echo_option)
+    command("running-rank", _running_rank, _stage_options, _view_options)
+
+    command("repair", _repair, _stage_options)
+    command("aliases", _aliases, _stage_options, _output_option)
+    command("recount", _recount, *counting_options, _output_option)
     command("dead-letters", _dead_letters, _stage_options)
     command("compact", _compact, _stage_options, _output_option)
     command("train", _train, _output_option).add_argument("annotated", help="labelled texts")
@@ -286,8 +397,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     # A cluster manager asks for a stop with SIGTERM, which is then handled like Ctrl-C.
     handler_before = signal.signal(signal.SIGTERM, signal.default_int_handler)
+    on_kafka = "kafka" in args and args.kafka
     try:
-        args.action(spark, args)
+        with LagMonitor(args.max_lag).watching(spark) if on_kafka else nullcontext():
+            args.action(spark, args)
     except KeyboardInterrupt:
         log.info("stopped; the next start continues from the saved progress")
     finally:

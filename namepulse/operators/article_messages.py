@@ -44,12 +44,16 @@ def parse_articles(messages: DataFrame, fields: Sequence[str] = ARTICLE_FIELDS)
     return with_json(messages, "article", utf8("payload"), text_struct(fields))
 
 
-def decode_articles(messages: DataFrame, fields: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
-    """``message_id`` and the ``fields`` of every message that has a usable ``fetched_at``.
+def decode_articles(
+    messages: DataFrame,
+    fields: Sequence[str] = ARTICLE_FIELDS,
+    kept: Sequence[str] = ("message_id",),
+) -> DataFrame:
+    """The ``kept`` columns and the ``fields`` of every message that has a usable ``fetched_at``.
 
     The other fields may be missing: an article without a headline can still be counted.
     """
-    sent = parse_articles(messages, fields).select("message_id", "article.*")
+    sent = parse_articles(messages, fields).select(*kept, "article.*")
     timed = with_computed(sent, "fetched_at", parse_fetch_time(F.col("fetched_at")))
     return timed.where(F.col("fetched_at").isNotNull())
 

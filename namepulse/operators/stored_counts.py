@@ -54,6 +54,8 @@ def compact(counts: DataFrame, table: VersionedTable) -> None:
 
     ``counts`` may be the table's own rows: they stay in place until the new ones are committed.
     """
+    if "records" in counts.columns:
+        raise ValueError("days that have expired no longer have records to compact")
     copies = F.col("copies") if "copies" in counts.columns else F.lit(1)
     records = with_day(counts.select("record_id", *COUNT_COLUMNS, copies.alias("copies")))
     table.replace(latest_counts(records, copies=F.sum("copies")))

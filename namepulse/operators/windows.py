@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from namepulse.functions.times import (
     micros,
     period_number,
     period_start,
+    shift_time,
 )
 from namepulse.operators.ordered import OrderedRows
 from namepulse.operators.ranking import top_rows_per_group
@@ -46,6 +47,50 @@ def window_counts(
     )
 
 
+def streamed_window_counts(
+    mentions: DataFrame,
+    windowing: Windowing,
+    once_per: str | None = None,
+    by: Sequence[str] = ("entity", "entity_type"),
+    after: datetime | None = None,
+) -> DataFrame:
+    """``window_counts`` that a stream emits once the watermark has passed the window's end.
+
+    Only mentions move the watermark. With ``once_per``, a name counts once for each value of that
+    column. Copies are merged by an aggregation, which unlike ``dropDuplicates`` does most of the
+    work before the shuffle. Its state is released by the same watermark, so a row older than the
+    watermark is then late even for a window that is still open. With ``after``, only the windows
+    that start later are given.
+    """
+    if mentions.isStreaming:
+        mentions = mentions.withWatermark("fetched_at", interval(windowing.delay))
+    if once_per:
+        mentions = mentions.groupBy("fetched_at", once_per, "entity", "entity_type").count()
+    counts = window_counts(mentions, windowing, by)
+    return counts if after is None else counts.where(F.col("window_start") > F.lit(after))
+
+
+def closed_windows(
+    time: Column, limit: int, windowing: Windowing, after: datetime | None = None
+) -> Column:
+    """The windows of ``time`` that end up to ``limit`` microseconds; null if there are none.
+
+    With ``after``, only those that start later.
+    """
+    length, slide = micros(windowing.length), windowing.slide
+    first = period_number(shift_time(time, -windowing.length), slide) + 1
+    if after is not None:
+        first = F.greatest(first, period_number(F.lit(after), slide) + 1)
+    last = F.least(period_number(time, slide), F.lit((limit - length) // micros(slide)))
+
+    def window(number: Column) -> Column:
+        start = period_start(number, slide)
+        end = shift_time(start, windowing.length)
+        return F.struct(start.alias("window_start"), end.alias("window_end"))
+
+    return F.when(time.isNotNull() & (first <= last), F.transform(F.sequence(first, last), window))
+
+
 def late_losses(mentions: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Per ``delivery``: ``late_rows`` that miss a window, and their ``missed_windows`` in all.
 

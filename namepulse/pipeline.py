@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
+from typing import ClassVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from namepulse.operators.aliases import Aliases
 from namepulse.operators.extraction import Extractor
 from namepulse.operators.ranking import top_entities
 from namepulse.operators.stored_counts import latest_counts
@@ -16,90 +20,81 @@ from namepulse.settings import (
     ARTICLES_TOPIC,
     COUNTS_TOPIC,
     POLL_INTERVAL,
+    RUNNING_COUNTS_TOPIC,
     TEXT_BOUND,
     TOP_N,
     Windowing,
 )
-from namepulse.sources.daily import read_counts
+from namepulse.sources.daily import is_daily_total, read_counts
+from namepulse.sources.landing import Landing
 from namepulse.sources.topics import Broker, FolderBroker
-from namepulse.streaming.counting import start_counting
+from namepulse.streaming.counting import resume_point, start_counting
 from namepulse.streaming.indexing import start_echo, start_indexing
 from namepulse.streaming.ingest import start_ingest
-from namepulse.streaming.runner import Run, supervise
+from namepulse.streaming.lateness import LateMentions
+from namepulse.streaming.runner import Run, catch_up, supervise
+from namepulse.streaming.running import LatestCounts, start_running_counts
 
 
 @dataclass
-class Pipeline:
+class Stages(ABC):
     """Stages that talk only through topics and tables, and each save their own progress.
 
     Any stage can be stopped, restarted or run on another cluster without the others. ``home``
-    holds the checkpoints, and unless they are set also the topics and the daily table. With
+    holds the checkpoints, and unless they are set also the topics and the table of counts. With
     ``drain``, each started stage handles what is waiting and then ends.
     """
 
+    table_name: ClassVar[str]
+
     spark: SparkSession
     home: str
     broker: Broker | None = None
     table: str | None = None
-    windowing: Windowing = field(default_factory=Windowing)
     drain: bool = False
 
     def __post_init__(self) -> None:
         self.broker = self.broker or FolderBroker(self.spark, f"{self.home}/topics")
-        self.table = self.table or f"{self.home}/daily-counts"
+        self.table = self.table or f"{self.home}/{self.table_name}"
 
     def run_of(self, stage: str, every: timedelta | None = None) -> Run:
         return Run(f"{self.home}/checkpoints/{stage}", every, self.drain)
 
     def ingest(
-        self, polls: DataFrame, every: timedelta | None = POLL_INTERVAL, quarantine: bool = False
+        self,
+        polls: Landing | DataFrame,
+        every: timedelta | None = POLL_INTERVAL,
+        quarantine: bool = False,
     ) -> StreamingQuery:
         return start_ingest(polls, self.broker, self.run_of("ingest", every), quarantine)
 
+    @abstractmethod
     def count(
         self, extractor: Extractor, starting: str = "latest", max_chars: int | None = TEXT_BOUND
     ) -> StreamingQuery:
         """On its first start the job reads from the ``earliest`` or the ``latest`` message on."""
-        if starting not in ("earliest", "latest"):
-            raise ValueError(f"starting must be earliest or latest, not {starting!r}")
-        run = self.run_of("count")
-        since = run.first_started(self.spark) if starting == "latest" else None
-        messages = self.broker.read_stream(ARTICLES_TOPIC, since)
-        return start_counting(messages, extractor, self.broker, run, self.windowing, max_chars)
 
+    @abstractmethod
     def index(self) -> StreamingQuery:
-        messages = self.broker.read_stream(COUNTS_TOPIC)
-        return start_indexing(messages, self.table, self.run_of("index"))
-
-    def echo(self, rows: int | None = None) -> StreamingQuery:
-        return start_echo(self.broker.read_stream(COUNTS_TOPIC), self.run_of("echo"), rows)
+        """Store the published counts in ``table``."""
 
-    def rank(
-        self,
-        n: int = TOP_N,
-        start: datetime | None = None,
-        end: datetime | None = None,
-        where: Column | None = None,
-        latest_only: bool = False,
-    ) -> DataFrame:
-        """The top ``n`` of the counts emitted in ``[start, end)`` that satisfy ``where``.
-
-        With ``latest_only``, a count that was stored several times is added once.
-        """
-        counts = read_counts(self.spark, self.table, start, end)
-        return top_entities(latest_counts(counts) if latest_only else counts, n, where)
+    def _articles(self, run: Run, starting: str) -> DataFrame:
+        if starting not in ("earliest", "latest"):
+            raise ValueError(f"starting must be earliest or latest, not {starting!r}")
+        since = run.first_started(self.spark) if starting == "latest" else None
+        return self.broker.read_stream(ARTICLES_TOPIC, since)
 
     def run(
         self,
-        polls: DataFrame,
+        polls: Landing | DataFrame,
         extractor: Extractor,
         every: timedelta = POLL_INTERVAL,
         max_chars: int | None = TEXT_BOUND,
     ) -> None:
         """Run ingest, count and index side by side, until stopped or, when draining, caught up.
 
-        Ingest waits after each of its micro-batches until that is counted. A limit on the stream
-        of ``polls`` so bounds the batches and the state of counting too, and keeps their order.
+        Ingest waits after each of its deliveries until that is counted. The limits of a
+        ``Landing`` so bound the batches and the state of counting too.
         """
         started = [replace(self, drain=False).count(extractor, "earliest", max_chars)]
         counting = started[0]
@@ -108,7 +103,7 @@ class Pipeline:
             started.append(paced.ingest(polls, every))
             if self.drain:
                 started[-1].awaitTermination()
-                _wait_for(counting)
+                catch_up(counting)
                 counting.stop()
             started.append(self.index())
             supervise(*started)
@@ -119,10 +114,109 @@ class Pipeline:
                 query.stop()
 
 
-def _wait_for(query: StreamingQuery) -> None:
-    # The first wait can end on a look at the source that began before the new data came.
-    query.processAllAvailable()
-    query.processAllAvailable()
+@dataclass
+class Pipeline(Stages):
+    """Counts in event-time windows, stored by day. Mentions that come too late are kept aside."""
+
+    table_name: ClassVar[str] = "daily-counts"
+
+    windowing: Windowing = field(default_factory=Windowing)
+
+    @property
+    def late(self) -> LateMentions:
+        return LateMentions(self.spark, f"{self.home}/late-mentions")
+
+    def count(
+        self, extractor: Extractor, starting: str = "latest", max_chars: int | None = TEXT_BOUND
+    ) -> StreamingQuery:
+        run = self.run_of("count")
+        messages = self._articles(run, starting)
+        return start_counting(
+            messages, extractor, self.broker, run, self.windowing, max_chars, self.late
+        )
+
+    def take_over(
+        self, extractor: Extractor, name: str, max_chars: int | None = TEXT_BOUND
+    ) -> StreamingQuery:
+        """Count in place of a stopped job whose progress is lost or was made under other windows.
+
+        The new job saves its progress under ``name``; start it under the same name from then on.
+        """
+        run = self.run_of(f"count-{name}")
+        messages = self._articles(run, "earliest")
+        after = resume_point(self.spark, self.broker, run)
+        return start_counting(
+            messages, extractor, self.broker, run, self.windowing, max_chars, self.late, after
+        )
+
+    def repair(self) -> StreamingQuery:
+        return self.late.start_repair(self.run_of("repair"))
+
+    def index(self) -> StreamingQuery:
+        messages = self.broker.read_stream(COUNTS_TOPIC)
+        return start_indexing(messages, self.table, self.run_of("index"))
+
+    def echo(self, rows: int | None = None) -> StreamingQuery:
+        return start_echo(self.broker.read_stream(COUNTS_TOPIC), self.run_of("echo"), rows)
+
+    def rank(
+        self,
+        n: int = TOP_N,
+        start: datetime | None = None,
+        end: datetime | None = None,
+        where: Column | None = None,
+        latest_only: bool = False,
+        repaired: bool = False,
+        aliases: Aliases | None = None,
+    ) -> DataFrame:
+        """The top ``n`` of the counts emitted in ``[start, end)`` that satisfy ``where``.
+
+        With ``latest_only``, a count that was stored several times is added once, unless its day
+        has expired. With ``repaired``, what ``repair`` has recovered is added, as if emitted at
+        the end of its window. With ``aliases``, names are added under their canonical names.
+        """
+        counts = read_counts(self.spark, self.table, start, end)
+        if latest_only:
+            totals = counts.where(is_daily_total())
+            counts = latest_counts(counts.where(~is_daily_total())).unionByName(totals)
+        if repaired:
+            recovered = self.late.recovered().withColumn("emitted_at", F.col("window_end"))
+            if start is not None:
+                recovered = recovered.where(F.col("emitted_at") >= F.lit(start))
+            if end is not None:
+                recovered = recovered.where(F.col("emitted_at") < F.lit(end))
+            counts = counts.unionByName(recovered, allowMissingColumns=True)
+        return top_entities(aliases.apply(counts) if aliases else counts, n, where)
+
+
+@dataclass
+class RunningPipeline(Stages):
+    """Counts without windows, in which nothing is late and each new count replaces the last.
+
+    With ``echo``, every record is printed as it is stored.
+    """
+
+    table_name: ClassVar[str] = "latest-counts"
+
+    echo: bool = False
+
+    def count(
+        self, extractor: Extractor, starting: str = "latest", max_chars: int | None = TEXT_BOUND
+    ) -> StreamingQuery:
+        run = self.run_of("running-counts")
+        messages = self._articles(run, starting)
+        return start_running_counts(messages, extractor, self.broker, run, max_chars)
+
+    def index(self) -> StreamingQuery:
+        messages, run = self.broker.read_stream(RUNNING_COUNTS_TOPIC), self.run_of("latest-counts")
+        return LatestCounts(self.spark, self.table).start(messages, run, self.echo)
+
+    def rank(
+        self, n: int = TOP_N, where: Column | None = None, aliases: Aliases | None = None
+    ) -> DataFrame:
+        """The top ``n`` by the stored latest counts that satisfy ``where``, added over types."""
+        counts = LatestCounts(self.spark, self.table).read()
+        return top_entities(aliases.apply(counts) if aliases else counts, n, where)
 
 
 @dataclass(frozen=True)
@@ -134,4 +228,4 @@ class _Paced:
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         self.broker.publish(messages, batch)
-        _wait_for(self.consumer)
+        catch_up(self.consumer)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,16 @@ from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.extraction import Extractor
 from namepulse.operators.recognizer import ModelExtractor, ModelLoader
 from namepulse.plans.extraction import load_dictionary
-from namepulse.schemas import COUNT_KEY
+from namepulse.schemas import COUNT_KEY, WINDOW_COUNTS
 from namepulse.settings import COUNTS_TOPIC, RUNNING_COUNTS_TOPIC, Windowing
 from namepulse.sources.tables import Table, load, load_spread
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.versioned import VersionedTable
 from namepulse.sources.workspace import Workspace
-from namepulse.streaming import counting
+from namepulse.streaming import counting, running
+from namepulse.streaming.lateness import RepairableCounts
 from namepulse.streaming.replay import Deliveries, Feed, paced_run, play, replay
+from namepulse.streaming.runner import Run, supervise
 
 __all__ = [
     "count_entities_stream",
@@ -35,11 +37,14 @@ __all__ = [
     "watermark_delay_loss",
     "distinct_event_counts_stream",
     "resume_counts_after_stop",
+    "take_over_counts_stream",
     "late_mentions_stream",
+    "repair_late_counts_stream",
     "provisional_counts_stream",
 ]
 
-_REPLAY_WINDOWING = Windowing(length=timedelta(minutes=5))
+_FIVE_MINUTES = Windowing(length=timedelta(minutes=5))
+_HAND_OVER = datetime(2025, 3, 5, tzinfo=UTC)
 
 
 def timely_mentions(spark: SparkSession, data_dir: str) -> Feed:
@@ -58,6 +63,10 @@ def count_with(spark: SparkSession, data_dir: str, extractor: Extractor) -> Data
         workspace,
         Feed(table, order_by=parse_fetch_time(sent_time), spread=True),
     )
+    return _published_counts(broker)
+
+
+def _published_counts(broker: FolderBroker) -> DataFrame:
     counts = decode_counts(broker.read(COUNTS_TOPIC), count_type="bigint")
     return counts.select(*COUNT_KEY, "mention_count")
 
@@ -75,7 +84,7 @@ def count_entities_model_stream(
 
 
 def replay_entity_counts(
-    spark: SparkSession, data_dir: str, windowing: Windowing = _REPLAY_WINDOWING
+    spark: SparkSession, data_dir: str, windowing: Windowing = _FIVE_MINUTES
 ) -> DataFrame:
     """Recompute all counts from the retained messages under other windows, by default 5 minutes."""
     output = VersionedTable(spark, Workspace(spark, "recount").path("counts"))
@@ -90,13 +99,12 @@ def running_entity_counts_stream(spark: SparkSession, data_dir: str) -> DataFram
     broker = FolderBroker(spark, workspace.path("topics"))
     dictionary = load_dictionary(spark, data_dir)
     replay(
-        partial(counting.start_running_counts, extractor=dictionary, broker=broker),
+        partial(running.start_running_counts, extractor=dictionary, broker=broker),
         workspace,
         Feed(Table(spark, data_dir, "article_messages"), spread=True),
     )
-    update = F.from_json(utf8("payload"), "entity string, entity_type string, count bigint")
-    updates = broker.read(RUNNING_COUNTS_TOPIC).select(F.inline(F.array(update)))
-    return updates.groupBy("entity", "entity_type").agg(F.max("count").alias("mention_count"))
+    updates = running.decode_running_counts(broker.read(RUNNING_COUNTS_TOPIC))
+    return running.latest_running_counts(updates).select("entity", "entity_type", "mention_count")
 
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +123,7 @@ def watermark_delay_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_windows(workspace: Workspace) -> DataFrame:
-    return workspace.spark.read.schema(counting.WINDOW_COUNTS).parquet(workspace.path("counts"))
+    return workspace.spark.read.schema(WINDOW_COUNTS).parquet(workspace.path("counts"))
 
 
 def distinct_event_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +147,30 @@ def resume_counts_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_windows(workspace)
 
 
+def take_over_counts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    old: Windowing = _FIVE_MINUTES,
+    new: Windowing = Windowing(),
+    stop: datetime = _HAND_OVER,
+) -> DataFrame:
+    """Change the windows midway: a second job takes over from the first one's published counts.
+
+    The first job counts the mentions fetched before ``stop``. The second has a checkpoint of its
+    own, reads those again as retained input, and then gets the rest. Returns what both published.
+    """
+    workspace, mentions = Workspace(spark, "take-over"), timely_mentions(spark, data_dir)
+    broker, is_early = FolderBroker(spark, workspace.path("topics")), F.col("fetched_at") < stop
+    early = mentions.cut(1, workspace.path("early"), where=is_early)
+    play(counting.start_publishing_counts(early.stream, broker, paced_run(workspace), old), early)
+
+    rest = mentions.cut(2, workspace.path("rest"), where=~is_early)
+    run, retained = paced_run(workspace, "new-checkpoint"), early.stream.union(rest.stream)
+    after = counting.resume_point(spark, broker, run)
+    play(counting.start_publishing_counts(retained, broker, run, new, after=after), rest)
+    return _published_counts(broker)
+
+
 def late_mentions_stream(
     spark: SparkSession, data_dir: str, every: timedelta = timedelta(hours=6)
 ) -> DataFrame:
@@ -160,6 +192,24 @@ def late_mentions_stream(
     return _stored_windows(workspace)
 
 
+def repair_late_counts_stream(
+    spark: SparkSession, data_dir: str, every: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """Count mentions as they really arrived, set the late ones aside, and then add them back.
+
+    Mentions are delivered once per ``every``. Returns the repaired store: for each closed window
+    and name, how many were counted on time and how many were recovered.
+    """
+    workspace = Workspace(spark, "late-repair")
+    mentions = load(spark, data_dir, "mentions")
+    delivered = mentions.withColumn("delivery", period_number("arrived_at", every))
+    deliveries = Deliveries(delivered, workspace.path("input"))
+    store = RepairableCounts(spark, workspace.path("counts"))
+    play(store.start(deliveries.stream, paced_run(workspace)), deliveries)
+    supervise(store.late.start_repair(Run(workspace.path("repair-checkpoint"), drain=True)))
+    return store.read()
+
+
 def provisional_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table in which open windows show at once and are revised, after several deliveries."""
     workspace = Workspace(spark, "provisional-counts")

@@ -49,17 +49,38 @@ PROVISIONAL_COUNTS = f"""
 WITH {MENTIONS}
 SELECT *, {closed("seen")} AS is_final FROM ({_COUNTS} FROM {in_windows("seen")} GROUP BY ALL)"""
 
-COUNTS_WITHOUT_LATE_ROWS = f"""
-WITH {MENTIONS},
+_DELIVERED = f"""{MENTIONS},
 delivered AS (SELECT *, time_bucket(INTERVAL 6 HOUR, arrived_at) AS delivery FROM seen),
 limits AS (
     SELECT delivery,
            max(newest) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                - INTERVAL 2 MINUTE AS late_until
-    FROM (SELECT delivery, max(fetched_at) AS newest FROM delivered GROUP BY delivery))
+    FROM (SELECT delivery, max(fetched_at) AS newest FROM delivered GROUP BY delivery))"""
+
+COUNTS_WITHOUT_LATE_ROWS = f"""
+WITH {_DELIVERED}
 {_COUNTS} FROM {in_windows("delivered")} JOIN limits USING (delivery)
 WHERE coalesce(window_end > late_until, true) AND {closed("seen")} GROUP BY ALL"""
 
+REPAIRED_COUNTS = f"""
+WITH {_DELIVERED}
+SELECT window_start, window_end, entity, entity_type,
+       count(*) FILTER (coalesce(window_end > late_until, true)) AS on_time,
+       count(*) FILTER (window_end <= late_until) AS recovered, count(*) AS mention_count
+FROM {in_windows("delivered")} JOIN limits USING (delivery)
+WHERE {closed("seen")} GROUP BY ALL"""
+
+COUNTS_ACROSS_TAKE_OVER = f"""
+WITH {MENTIONS},
+early AS (SELECT * FROM seen WHERE fetched_at < TIMESTAMP '2025-03-05 00:00:00'),
+first_job AS (
+    {_COUNTS} FROM {in_windows("early", 5)}
+    WHERE window_end <= (SELECT max(fetched_at) FROM early) - INTERVAL 5 MINUTE GROUP BY ALL)
+SELECT * FROM first_job UNION ALL
+{_COUNTS} FROM {in_windows("seen")}
+WHERE coalesce(window_start > (SELECT max(window_start) FROM first_job), true) AND {closed("seen")}
+GROUP BY ALL"""
+
 LOSS_BY_DELAY = f"""
 WITH {MENTIONS},
 marked AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.ranking import top_entities
 from namepulse.schemas import INDEXED_COUNTS
 from namepulse.settings import TOP_N
-from namepulse.sources.daily import read_counts, write_counts
+from namepulse.sources.daily import DailyStore, read_counts, write_counts
 from namepulse.sources.tables import Table, load, load_spread
 from namepulse.sources.versioned import VersionedTable
 from namepulse.sources.workspace import Workspace
@@ -29,6 +29,7 @@ __all__ = [
     "graph_load_stream",
     "daily_index_summary",
     "compact_stored_counts",
+    "expire_stored_counts",
     "upsert_count_messages",
     "corrected_entity_totals",
     "leader_timeline",
@@ -44,6 +45,8 @@ _VIEW_START = datetime(2025, 2, 23, 23, 58, tzinfo=timezone.utc)
 _VIEW_END = datetime(2025, 2, 27, 0, 4, tzinfo=timezone.utc)
 _VIEW_TYPES = ("ORG", "PRODUCT")
 
+_FIRST_KEPT_DAY = date(2025, 2, 23)
+
 
 def _count_messages(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(Table(spark, data_dir, "count_messages"), spread=True)
@@ -123,6 +126,16 @@ def compact_stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def expire_stored_counts(
+    spark: SparkSession, data_dir: str, cut_off: date = _FIRST_KEPT_DAY
+) -> DataFrame:
+    """Store the counts by day, fold the days before ``cut_off`` into totals, and read it back."""
+    store = DailyStore(spark, Workspace(spark, "retention").path("daily-counts"))
+    store.append(load(spark, data_dir, "stored_counts"))
+    store.expire(cut_off)
+    return store.read().select("day", "record_id", *stored_counts.COUNT_COLUMNS, "records")
+
+
 def upsert_count_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored counts with the count messages merged in, so that redeliveries replace."""
     workspace = Workspace(spark, "upsert")

@@ -128,3 +128,12 @@ missing AS (
 SELECT min(minute) AS first_missing, max(minute) AS last_missing, count(*) AS missing_windows
 FROM (SELECT minute, minute - to_minutes(row_number() OVER (ORDER BY minute)) AS run FROM missing)
 GROUP BY run"""
+
+STORE_AFTER_RETENTION = f"""
+WITH {STORED}, dated AS (SELECT *, emitted_at::date AS day FROM stored)
+SELECT day, record_id, {_KEY}, mention_count::bigint AS mention_count, emitted_at,
+       1::bigint AS records
+FROM dated WHERE day IS NULL OR day >= DATE '2025-02-23'
+UNION ALL
+SELECT day, NULL, NULL, NULL, entity, entity_type, sum(mention_count)::bigint, NULL, count(*)
+FROM dated WHERE day < DATE '2025-02-23' GROUP BY day, entity, entity_type"""

@@ -7,12 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namepulse.models import capitalized_runs
 from namepulse.operators import feed
 from namepulse.operators.article_messages import parse_articles
-from namepulse.pipeline import Pipeline
+from namepulse.operators.extraction import Extractor
+from namepulse.operators.recognizer import ModelExtractor
+from namepulse.pipeline import Pipeline, RunningPipeline
 from namepulse.plans.extraction import load_dictionary
 from namepulse.settings import ARTICLES_TOPIC
-from namepulse.sources.landing import read_answers
+from namepulse.sources.landing import Landing, read_answers
 from namepulse.sources.tables import Table
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.workspace import Workspace
@@ -27,6 +30,7 @@ __all__ = [
     "feed_outages",
     "ingest_feed_stream",
     "feed_to_top_entities",
+    "feed_to_running_top_entities",
 ]
 
 
@@ -83,16 +87,28 @@ def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("poll_id", "item_no", "article.*")
 
 
+def _backlog(spark: SparkSession, data_dir: str) -> Landing:
+    """All of ``feed_polls`` as landed answers, to be taken in two deliveries or more."""
+    polls = Table(spark, data_dir, "feed_polls")
+    half = max(polls.size / 2, 1)
+    return Landing(spark, polls.pattern, max_bytes=min(half, Feed(polls).delivery_bytes))
+
+
 def feed_to_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all four stages, from landed answers to the ten most mentioned names.
+    """Run all four stages, from landed answers to the ten most mentioned names."""
+    pipeline = Pipeline(spark, Workspace(spark, "all-stages").path("home"), drain=True)
+    pipeline.run(_backlog(spark, data_dir), load_dictionary(spark, data_dir))
+    return pipeline.rank()
+
+
+def feed_to_running_top_entities(
+    spark: SparkSession, data_dir: str, extractor: Extractor | None = None, echo: bool = False
+) -> DataFrame:
+    """Run all stages without windows, so that each new count of a name replaces its last.
 
-    The answers come in order of time, in two deliveries or more, which bounds batches and state.
+    ``extractor`` is a dictionary, a trained tagger or a model, by default the rule-based one.
     """
-    workspace, polls = Workspace(spark, "all-stages"), Table(spark, data_dir, "feed_polls")
-    deliveries = Feed(polls, order_by=F.col("polled_at")).cut(2, workspace.path("input"))
-    pipeline = Pipeline(spark, workspace.path("home"), drain=True)
-    dictionary = load_dictionary(spark, data_dir)
-    for _ in range(max(len(deliveries), 1)):
-        deliveries.deliver()
-        pipeline.run(polls.spread(deliveries.stream), dictionary)
+    home = Workspace(spark, "running-stages").path("home")
+    pipeline = RunningPipeline(spark, home, drain=True, echo=echo)
+    pipeline.run(_backlog(spark, data_dir), extractor or ModelExtractor(capitalized_runs))
     return pipeline.rank()

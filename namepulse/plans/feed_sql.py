@@ -2,6 +2,7 @@
 
 from namepulse.plans.shared_sql import (
     LISTED,
+    capitalized_runs,
     closed,
     has_text,
     in_windows,
@@ -85,12 +86,17 @@ SELECT poll_id, item_no,
        coalesce(nullif({strip("category")}, ''), 'general') AS category
 FROM (SELECT *, {_DIGEST} AS d FROM items WHERE problem IS NULL)"""
 
-TOP_ENTITIES_OF_FEED = f"""
-WITH {_ITEMS}, {LISTED},
-texts AS (
+_TEXTS = f"""{_ITEMS}, texts AS (
     SELECT poll_id || '/' || item_no AS id, polled_at AS fetched_at,
            substring({strip("headline")} || ' ' || coalesce(summary, ''), 1, 1000) AS content
-    FROM items WHERE problem IS NULL),
+    FROM items WHERE problem IS NULL)"""
+
+RUNNING_TOP_ENTITIES_OF_FEED = f"""
+WITH {_TEXTS}, {capitalized_runs("texts")}
+{top_ten("SELECT entity, count(*) AS total FROM found GROUP BY entity")}"""
+
+TOP_ENTITIES_OF_FEED = f"""
+WITH {_TEXTS}, {LISTED},
 {matches("texts")},
 found AS (SELECT DISTINCT id, fetched_at, entity, entity_type FROM matches JOIN texts USING (id)),
 totals AS (

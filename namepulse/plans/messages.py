@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from namepulse.sources.tables import Table, load_spread
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.workspace import Workspace
 from namepulse.streaming.articles import DEAD_LETTER_HEADERS, start_dead_letters
+from namepulse.streaming.lag import BoundedConsumer
 from namepulse.streaming.replay import Feed, replay
+from namepulse.streaming.runner import Run
 
 __all__ = [
     "encode_article_messages",
     "decode_article_messages",
     "dead_letter_stream",
+    "consumer_lag_stream",
     "article_violations",
     "message_field_profile",
     "encode_count_messages",
@@ -26,6 +30,7 @@ __all__ = [
 ]
 
 _VALUE = "cast(payload as string) as value"
+_BACKLOG_DELIVERIES = 8
 
 
 def encode_article_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,24 @@ def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead.select("message_id", "reason", size)
 
 
+def consumer_lag_stream(
+    spark: SparkSession, data_dir: str, limit: int | None = None, threshold: int | None = None
+) -> DataFrame:
+    """Consume all article messages at a bounded rate; return each partition's lag by delivery.
+
+    By default the ``limit`` per partition clears the backlog in eight deliveries, and a partition
+    warns while it is more than two deliveries behind.
+    """
+    workspace, messages = Workspace(spark, "backlog"), Table(spark, data_dir, "article_messages")
+    if limit is None:
+        largest = messages.read().groupBy("partition_no").count().agg(F.max("count")).first()[0]
+        limit = math.ceil((largest or 1) / _BACKLOG_DELIVERIES)
+    threshold = 2 * limit if threshold is None else threshold
+    consumer = BoundedConsumer(spark, workspace.path("consumer"), limit, threshold)
+    consumer.run(messages.stream(), Run(workspace.path("checkpoint"), drain=True))
+    return consumer.lag()
+
+
 def article_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of an article message that is missing, not text, blank or has a bad value."""
     return article_messages.field_violations(load_spread(spark, data_dir, "article_messages"))

@@ -71,3 +71,22 @@ SELECT * FROM (
         CASE WHEN (mention_count >= 1) IS NOT TRUE THEN 'bad_count' END] END) AS problem
     FROM sent)
 WHERE problem IS NOT NULL"""
+
+CONSUMER_LAG = f"""
+WITH {SENT_ARTICLES},
+bound AS (
+    SELECT (max(size) + 7) // 8 AS most
+    FROM (SELECT count(*) AS size FROM article_messages GROUP BY partition_no)),
+queued AS (
+    SELECT partition_no, sent.arrived_at, most,
+           {fetch_time("(doc ->> 'fetched_at')")} AS fetched_at,
+           (row_number() OVER (PARTITION BY partition_no ORDER BY sent.arrived_at, message_id) - 1)
+               // most + 1 AS turn
+    FROM sent JOIN article_messages USING (message_id), bound)
+SELECT delivery_no, partition_no, count(*) FILTER (turn = delivery_no) AS consumed,
+       count(fetched_at) FILTER (turn = delivery_no) AS decoded,
+       count(*) FILTER (turn > delivery_no) AS lag_messages,
+       min(arrived_at) FILTER (turn > delivery_no) AS oldest_waiting,
+       lag_messages > 2 * most AS warning
+FROM queued, (SELECT DISTINCT turn::int AS delivery_no FROM queued)
+GROUP BY delivery_no, partition_no, most"""

@@ -10,6 +10,11 @@ COUNT_FIELDS = ("window_start", "window_end", "entity", "entity_type", "count",
 # What identifies a count, however often it was delivered.
 COUNT_KEY = ("window_start", "window_end", "entity", "entity_type")
 
+WINDOW_COUNTS = (
+    "window_start timestamp, window_end timestamp, entity string, entity_type string, "
+    "mention_count bigint"
+)
+
 RECOGNIZER_SPANS = "array<struct<span_text: string, label: string>>"
 
 # What the indexing job stores of a count message. The window's times are kept as they were sent.

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +14,13 @@ from pyspark.sql import functions as F
 from namepulse.functions.times import parse_count_time, utc_day
 from namepulse.schemas import INDEXED_COUNTS, TABLES
 from namepulse.settings import COUNTS_TOPIC
-from namepulse.sources.location import Location
+from namepulse.sources.location import Location, escape_pattern
 from namepulse.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def with_day(counts: DataFrame) -> DataFrame:
     """Add ``day``, the partition of each record; null for records without ``emitted_at``."""
@@ -24,6 +32,11 @@ def index_name(day: Column | str = "day") -> Column:
     return F.concat(F.lit(f"{COUNTS_TOPIC}-"), F.date_format(day, "yyyy.MM.dd"))
 
 
+def is_daily_total() -> Column:
+    """Whether a row stands for all of a name's expired records of one day."""
+    return F.col("day").isNotNull() & F.col("emitted_at").isNull()
+
+
 def write_counts(counts: DataFrame, path: str) -> None:
     """Append records to the day folders under ``path``."""
     by_day = with_day(counts).hint("rebalance", "day")
@@ -37,28 +50,177 @@ def read_counts(
 
     ``path`` may hold day folders, a compacted or merged table, or a flat export. Folders of days
     outside the range are not opened. Window times that the indexing job stored as sent are
-    parsed, so that every report works on every layout.
+    parsed, so that every report works on every layout. Days that have expired give their totals
+    (see ``DailyStore``), and a range that begins or ends inside such a day is refused.
     """
-    counts = _open(spark, path)
+    store, versioned = DailyStore(spark, path), VersionedTable(spark, path)
+    expired = store.expired_days()
+    for bound in (bound.astimezone(UTC) for bound in (start, end) if bound is not None):
+        if bound.date() in expired and bound.time() != time.min:
+            raise ValueError(f"{bound.date()} has expired and can only be read as a whole day")
+    if expired:
+        counts = store.read()
+    else:
+        counts = _typed(versioned.read() if versioned.exists() else _open(spark, path))
     by_day = "day" in counts.columns
-    counts = counts.withColumn("day", F.col("day").cast("date")) if by_day else with_day(counts)
+    counts = counts if by_day else with_day(counts)
+    emitted = F.col("emitted_at")
+    if expired:
+        emitted = F.coalesce(emitted, F.timestamp_seconds(F.unix_date("day").cast("long") * 86_400))
     if start is not None:
-        counts = counts.where(F.col("emitted_at") >= F.lit(start))
+        counts = counts.where(emitted >= F.lit(start))
         counts = counts.where(F.col("day") >= utc_day(F.lit(start))) if by_day else counts
     if end is not None:
-        counts = counts.where(F.col("emitted_at") < F.lit(end))
+        counts = counts.where(emitted < F.lit(end))
         counts = counts.where(F.col("day") <= utc_day(F.lit(end))) if by_day else counts
-    if "message_id" in counts.columns:
-        counts = counts.withColumnRenamed("message_id", "record_id").withColumns(
-            {name: parse_count_time(F.col(name)) for name in ("window_start", "window_end")}
-        )
     return counts
 
 
-def _open(spark: SparkSession, path: str) -> DataFrame:
-    versioned = VersionedTable(spark, path)
-    if versioned.exists():
-        return versioned.read()
-    written_by_stream = (Location(spark, path) / "_spark_metadata").exists()
-    schema = INDEXED_COUNTS if written_by_stream else TABLES["stored_counts"]
-    return spark.read.schema(schema).parquet(path)
+def _is_written_by_stream(spark: SparkSession, path: str) -> bool:
+    return (Location(spark, path) / "_spark_metadata").exists()
+
+
+def _open(spark: SparkSession, path: str, files: Iterable[str] = ()) -> DataFrame:
+    """All records under ``path``, or only those in the ``files`` that it names below it."""
+    streamed = _is_written_by_stream(spark, path)
+    reader = spark.read.schema(INDEXED_COUNTS if streamed else TABLES["stored_counts"])
+    if not files:
+        return reader.parquet(path)
+    patterns = (f"{escape_pattern(path)}/{file}" for file in sorted(files))
+    return reader.option("basePath", path).parquet(*patterns)
+
+
+def _typed(counts: DataFrame) -> DataFrame:
+    if "day" in counts.columns:
+        counts = counts.withColumn("day", F.col("day").cast("date"))
+    if "message_id" not in counts.columns:
+        return counts
+    return counts.withColumnRenamed("message_id", "record_id").withColumns(
+        {name: parse_count_time(F.col(name)) for name in ("window_start", "window_end")}
+    )
+
+
+def _files_of(records: DataFrame) -> set[str]:
+    """The files behind ``records``, each named with its folder: ``day=2025-03-01/part-0``."""
+    return {"/".join(unquote(uri).split("/")[-2:]) for uri in records.inputFiles()}
+
+
+def _before(files: Iterable[str], cut_off: date) -> set[str]:
+    days = {file: file.partition("/")[0].removeprefix("day=") for file in files}
+    return {file for file, day in days.items() if day != _UNDATED and day < cut_off.isoformat()}
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("mention_count", "records"))
+    return rows.groupBy("day", "entity", "entity_type").agg(*sums)
+
+
+class _Retention(NamedTuple):
+    """Days before ``cut_off`` have expired. The ``folded`` files are already in the totals."""
+
+    cut_off: date
+    folded: frozenset[str]
+
+
+class DailyStore:
+    """Day folders under retention: old days are folded into totals per name, and sums stay as is.
+
+    The totals lie in ``_totals``. One commit there adds them and names the files that they stand
+    for, which no reader opens from then on. So a run that stops at any point has changed either
+    everything or nothing, and the indexing job can go on appending meanwhile. A record that comes
+    for a day that has already expired is read like any other, and folded by the next run.
+
+    After the commit, the folded files that were written through this object are deleted. Files from
+    elsewhere or from earlier runs are never deleted: ``obsolete_files`` lists them, and they may
+    be removed at any time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.root = spark, Location(spark, path)
+        self._totals = VersionedTable(spark, (self.root / "_totals").path, "day", keep_commits=1)
+        self._own_files: set[str] = set()
+        self._before_stream: set[str] | None = None
+
+    def append(self, counts: DataFrame) -> None:
+        """Add records with the columns of ``stored_counts`` to their days."""
+        if _is_written_by_stream(self.spark, self.root.path):
+            raise ValueError(f"only its indexing job can append to {self.root}")
+        draft = (self.root / "records").draft()
+        write_counts(counts, draft.path)
+        for file in draft.glob("day=*/*.parquet"):
+            name = f"{file.parent.name}/{file.name}"
+            file.move_to(self.root / name)
+            self._own_files.add(name)
+        draft.remove()
+
+    def begin_stream(self) -> str:
+        """The path for an indexing job that the caller is about to start, as the only writer."""
+        self._before_stream = self._committed_files()
+        return self.root.path
+
+    def _committed_files(self) -> set[str]:
+        return _files_of(_open(self.spark, self.root.make_folder().path))
+
+    def _files(self) -> set[str]:
+        """The files of records that exist. A stream's own log still lists those that are gone."""
+        files = self._committed_files()
+        if not all(file.startswith("day=") for file in files):
+            raise ValueError(f"{self.root} does not hold its records directly in day folders")
+        if not _is_written_by_stream(self.spark, self.root.path):
+            return files
+        if not self.root.glob("day=*"):
+            return set()
+        return files & _files_of(_open(self.spark, self.root.path, ["day=*"]))
+
+    def _retention(self) -> _Retention:
+        notes = self._totals.notes()
+        cut_off = date.fromisoformat(notes["cut_off"]) if notes else date.min
+        return _Retention(cut_off, frozenset(notes.get("folded", ())))
+
+    def _records(self, files: Iterable[str] = ()) -> DataFrame:
+        records = _typed(_open(self.spark, self.root.path, files))
+        records = records if "day" in records.columns else with_day(records)
+        count = F.col("mention_count").cast("bigint")
+        return records.withColumns({"mention_count": count, "records": F.lit(1).cast("bigint")})
+
+    def expired_days(self) -> set[date]:
+        return set(map(date.fromisoformat, self._totals.partitions()))
+
+    def expire(self, cut_off: date) -> None:
+        """Fold the records of all days before ``cut_off``. Those without a day never expire.
+
+        Only the files to be folded are read, and only the totals of their days are rewritten.
+        """
+        files, before = self._files(), self._retention()
+        due = _before(files - before.folded, cut_off)
+        folded = due | (files & before.folded)
+        if due:
+            notes = {"cut_off": max(cut_off, before.cut_off).isoformat(), "folded": sorted(folded)}
+            totals = ["day", "entity", "entity_type", "mention_count", "records"]
+            self._totals.merge(self._records(due).select(*totals), _fold, notes=notes)
+        own = self._own_files if self._before_stream is None else files - self._before_stream
+        for file in folded & own:
+            (self.root / file).remove()
+        text = "%s: folded %d files and deleted %d; %d from other runs are obsolete"
+        log.info(text, self.root, len(due), len(folded & own), len(folded - own))
+
+    def obsolete_files(self) -> list[str]:
+        """The files that are folded but still take space."""
+        files = self._files() & self._retention().folded
+        return [(self.root / file).path for file in sorted(files)]
+
+    def read(self) -> DataFrame:
+        """Records and totals as one table. ``records`` says how many records a row stands for.
+
+        A total has a ``day``, a name and the sum of its counts, and nulls in the other columns.
+        """
+        files, retention = self._files(), self._retention()
+        if retention.cut_off == date.min:
+            return self._records()
+        day = F.col("day")
+        rows = self._records().where(day.isNull() | (day >= F.lit(retention.cut_off)))
+        if late := _before(files - retention.folded, retention.cut_off):
+            rows = rows.unionByName(self._records(late))
+        rows = rows.unionByName(self._totals.read(), allowMissingColumns=True)
+        # If another process has just expired more, the parts may not fit together.
+        return rows if self._retention() == retention else self.read()

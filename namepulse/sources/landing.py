@@ -10,40 +10,46 @@ The poller itself is not part of this library. It may land answers in either of
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepulse.schemas import TABLES
+from namepulse.sources.location import pattern_of_uri
 from namepulse.sources.tables import file_stream
 
 LAYOUTS = ("parquet", "files")
+MAX_FILES = 1000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_NAME = r"([^/]+)/(\d+)_(\d+)_(\d+|none)\.json$"
+_BYTES_PER_TASK = 64 * 2**20
+# An answer without a time is delivered first.
+_NO_TIME = -(2**62)
 
 
 def read_answers(
-    spark: SparkSession,
-    path: str,
-    layout: str = "parquet",
-    *,
-    streaming: bool = False,
-    max_files: int | None = None,
+    spark: SparkSession, path: str, layout: str = "parquet", *, streaming: bool = False
 ) -> DataFrame:
-    """One row per landed answer. With ``streaming``, new answers are picked up as they land.
+    """One row per landed answer. With ``streaming``, all new answers make up each micro-batch."""
+    return _answers(file_stream(spark) if streaming else spark.read, path, layout)
 
-    ``max_files`` bounds a micro-batch. Files are taken in the order in which they were written.
-    """
-    reader = file_stream(spark, max_files) if streaming else spark.read
+
+def _answers(reader, paths: str | list[str], layout: str, *file_columns: str) -> DataFrame:
     if layout == "parquet":
-        return reader.schema(TABLES["feed_polls"]).parquet(path)
+        rows = reader.format("parquet").schema(TABLES["feed_polls"]).load(paths)
+        return rows.select("*", *file_columns)
     if layout != "files":
         raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
     files = (
         reader.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(recursiveFileLookup=True, pathGlobFilter="*.json")
-        .load(path)
+        .load(paths)
     )
     source, millis, poll_id, status = (
         F.regexp_extract("path", _FILE_NAME, group) for group in (1, 2, 3, 4)
@@ -54,4 +60,77 @@ def read_answers(
         F.timestamp_millis(millis.try_cast("bigint")).alias("polled_at"),
         status.try_cast("int").alias("http_status"),
         F.col("content").cast("string").alias("payload"),
+        *file_columns,
     )
+
+
+class Backlog(NamedTuple):
+    """Newly landed ``files``, each with its first and last poll time, and the ``cuts`` in time.
+
+    A delivery has the answers after one cut and up to the next. Times are in microseconds.
+    """
+
+    files: Sequence[tuple[str, int, int]]
+    cuts: Sequence[int]
+    total_bytes: int
+
+    @property
+    def deliveries(self) -> int:
+        return len(self.cuts) + 1 if self.files else 0
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder in which answers land, to be taken in bounded deliveries in the order of polling.
+
+    Spark's own limit on files goes by their modification times. If a backlog was copied one source
+    after the other, the second would then arrive behind the watermark and be lost. Here all new
+    files are looked at first, by their poll times alone, and the backlog is cut in time across all
+    of them. A delivery holds about as many answers as ``max_files`` files or ``max_bytes`` do.
+    """
+
+    spark: SparkSession
+    path: str
+    layout: str = "parquet"
+    max_files: int = MAX_FILES
+    max_bytes: float = math.inf
+
+    def __post_init__(self) -> None:
+        if self.max_files < 1 or self.max_bytes <= 0:
+            raise ValueError("max_files and max_bytes must be positive")
+
+    def arrivals(self) -> DataFrame:
+        """A stream of each new answer's time and file. No payload is read for it."""
+        in_file = ("_metadata.file_path", "_metadata.file_size")
+        answers = _answers(file_stream(self.spark), self.path, self.layout, *in_file)
+        return answers.select("file_path", "file_size", F.unix_micros("polled_at").alias("time"))
+
+    def cut(self, arrivals: DataFrame) -> Backlog:
+        """Plan the deliveries of a micro-batch. Like Spark's source, it holds one line per file."""
+        time = F.coalesce("time", F.lit(_NO_TIME))
+        found = arrivals.groupBy("file_path", "file_size").agg(F.min(time), F.max(time)).collect()
+        files = [(path, first, last) for path, _, first, last in found]
+        total_bytes = sum(file.file_size for file in found)
+        count = math.ceil(max(len(files) / self.max_files, total_bytes / self.max_bytes))
+        if count <= 1:
+            return Backlog(files, [], total_bytes)
+        shares = [number / count for number in range(1, count)]
+        cuts = set(map(int, arrivals.approxQuantile("time", shares, 0.01 / count)))
+        return Backlog(files, sorted(cuts - {max(last for *_, last in files)}), total_bytes)
+
+    def delivery(self, backlog: Backlog, number: int) -> DataFrame:
+        """The answers of one delivery, read from only the files that reach into its time.
+
+        Its tasks follow one another in time, and so do the files that they write to a topic.
+        """
+        after, until = [-math.inf, *backlog.cuts, math.inf][number : number + 2]
+        files = [path for path, first, last in backlog.files if last > after and first <= until]
+        answers = _answers(self.spark.read, list(map(pattern_of_uri, files)), self.layout)
+        time = F.col("polled_at")
+        if math.isfinite(after):
+            answers = answers.where(time > F.timestamp_micros(F.lit(after)))
+        if math.isfinite(until):
+            answers = answers.where((time <= F.timestamp_micros(F.lit(until))) | time.isNull())
+        tasks = backlog.total_bytes // (backlog.deliveries * _BYTES_PER_TASK)
+        cores = self.spark.sparkContext.defaultParallelism
+        return answers.repartitionByRange(max(tasks, cores), time, "poll_id")

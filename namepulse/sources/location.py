@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def escape_pattern(path: str) -> str:
+    """Spark's readers take paths as patterns. This gives the one that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def pattern_of_uri(uri: str) -> str:
+    """What to give a reader for a file whose URI Spark has reported."""
+    return escape_pattern(unquote(uri))
+
+
 class Location:
     """A file or folder. Publishing relies on an atomic rename, as Spark's checkpoints do."""
 
@@ -58,6 +70,9 @@ class Location:
         paths = sorted(status.getPath().toString() for status in found)
         return [Location(self.spark, path) for path in paths]
 
+    def set_modified(self, millis: int) -> None:
+        self._fs.setTimes(self._hadoop_path, millis, -1)
+
     def make_folder(self) -> Location:
         self._fs.mkdirs(self._hadoop_path)
         return self
@@ -91,9 +106,12 @@ class Location:
     def publish_json(self, value: object) -> None:
         self.publish_bytes(json.dumps(value, indent=1, sort_keys=True).encode())
 
-    def read_json(self):
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def read_json(self):
+        return json.loads(self.read_bytes())

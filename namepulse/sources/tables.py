@@ -39,6 +39,11 @@ class Table:
     def size(self) -> int:
         return self.location.size()
 
+    @property
+    def pattern(self) -> str:
+        """A file stream refuses the plain path of a single file but accepts a pattern for it."""
+        return f"{self.location.parent}/{{{self.location.name}}}"
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.location.path)
 
@@ -51,8 +56,7 @@ class Table:
         reader = reader.option("ignoreMissingFiles", self._expires)
         if max_bytes:
             reader = reader.option("maxBytesPerTrigger", max_bytes)
-        # A file stream refuses the plain path of a single file but accepts a pattern for it.
-        return reader.parquet(f"{self.location.parent}/{{{self.location.name}}}")
+        return reader.parquet(self.pattern)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Share rows of a small table among all cores, ahead of costly parsing or matching.
@@ -73,10 +77,11 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.spread(table.read())
 
 
-def append_batch(rows: DataFrame, path: str, batch: str) -> None:
+def append_batch(rows: DataFrame, path: str, batch: str) -> DataFrame:
     """Add one micro-batch's rows to the table at ``path`` in one step, unless they are there.
 
-    The rows are computed either way, because that is what commits a stream's state.
+    The rows are computed either way, because that is what commits a stream's state. They are
+    returned as stored.
     """
     target = Location(rows.sparkSession, path) / batch
     draft = target.draft()
@@ -86,9 +91,12 @@ def append_batch(rows: DataFrame, path: str, batch: str) -> None:
         draft.move_to(target)
     else:
         draft.remove()
+    stored = [target.path] if target.exists() else []
+    return rows.sparkSession.read.schema(rows.schema).parquet(*stored)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Everything that ``append_batch`` has added."""
+def read_batches(spark: SparkSession, path: str, schema: str, streaming: bool = False) -> DataFrame:
+    """Everything that ``append_batch`` has added, or with ``streaming`` is still going to add."""
     folder = Location(spark, path).make_folder()
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(folder.path)
+    reader = file_stream(spark) if streaming else spark.read
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(folder.path)

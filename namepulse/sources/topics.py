@@ -7,6 +7,7 @@ binary ``payload``.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -38,7 +39,8 @@ class FolderBroker:
     """Topics as folders of Parquet files: ``<root>/<topic>/<batch>/``.
 
     A batch appears by one rename per topic and is skipped if it is there, so every message is
-    stored exactly once however often its batch is published.
+    stored exactly once however often its batch is published. Its files are dated in the order of
+    the tasks that wrote them, and a stream takes ``max_files_per_trigger`` at a time in that order.
     """
 
     spark: SparkSession
@@ -81,10 +83,19 @@ class FolderBroker:
         for folder in draft.glob("topic=*"):
             target = self._folder(folder.name.removeprefix("topic=")) / name
             if not target.exists():
+                _date_in_order(folder)
                 folder.move_to(target)
         draft.remove()
 
 
+def _date_in_order(folder: Location) -> None:
+    """Tasks finish in any order, and Spark's file source goes by modification time."""
+    millis = 0
+    for file in sorted(folder.glob("part-*"), key=lambda file: (len(file.name), file.name)):
+        millis = max(millis + 1, time.time_ns() // 10**6)
+        file.set_modified(millis)
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """Topics in Kafka, delivered at least once. Needs Spark's ``spark-sql-kafka`` package."""

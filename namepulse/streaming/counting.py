@@ -2,68 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namepulse.functions.payloads import json_line
-from namepulse.functions.times import emission_time_text, interval, micros
+from namepulse.functions.times import interval, micros
 from namepulse.operators.article_messages import decode_articles
-from namepulse.operators.count_messages import encode_counts
+from namepulse.operators.count_messages import decode_counts, encode_counts
 from namepulse.operators.extraction import Extractor, article_texts
-from namepulse.operators.windows import window_counts
+from namepulse.operators.windows import streamed_window_counts, window_counts
 from namepulse.schemas import COUNT_KEY
-from namepulse.settings import RUNNING_COUNTS_TOPIC, TEXT_BOUND, Windowing
+from namepulse.settings import COUNTS_TOPIC, TEXT_BOUND, Windowing
 from namepulse.sources.topics import Broker
 from namepulse.sources.versioned import MergedOnRead, VersionedTable
-from namepulse.streaming.runner import Run, start_per_batch, start_to_broker, start_to_table
+from namepulse.streaming.lateness import LateMentions
+from namepulse.streaming.runner import Run, start_per_batch, start_to_table
 
-WINDOW_COUNTS = (
-    "window_start timestamp, window_end timestamp, entity string, entity_type string, "
-    "mention_count bigint"
-)
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 
 def message_mentions(
-    messages: DataFrame, extractor: Extractor, max_chars: int | None = TEXT_BOUND
+    messages: DataFrame,
+    extractor: Extractor,
+    max_chars: int | None = TEXT_BOUND,
+    after: datetime | None = None,
 ) -> DataFrame:
-    """``message_id``, ``fetched_at`` and the names of every message that can be decoded."""
+    """``message_id``, ``fetched_at`` and the names of every message that can be decoded.
+
+    With ``after``, articles fetched up to then are skipped before any name is looked for.
+    """
     articles = decode_articles(messages, ["fetched_at", "headline", "body"])
+    if after is not None:
+        articles = articles.where(F.col("fetched_at") > F.lit(after))
     return extractor.mentions(
         article_texts(articles, "message_id", "fetched_at", max_chars=max_chars)
     )
 
 
-def streamed_window_counts(
-    mentions: DataFrame,
-    windowing: Windowing,
-    once_per: str | None = None,
-    by: Sequence[str] = ("entity", "entity_type"),
-) -> DataFrame:
-    """``window_counts`` that a stream emits once the watermark has passed the window's end.
-
-    Only mentions move the watermark. With ``once_per``, a name counts once for each value of that
-    column. Copies are merged by an aggregation, which unlike ``dropDuplicates`` does most of the
-    work before the shuffle. Its state is released by the same watermark, so a row older than the
-    watermark is then late even for a window that is still open.
-    """
-    if mentions.isStreaming:
-        mentions = mentions.withWatermark("fetched_at", interval(windowing.delay))
-    if once_per:
-        mentions = mentions.groupBy("fetched_at", once_per, "entity", "entity_type").count()
-    return window_counts(mentions, windowing, by)
-
-
-def count_messages_in_windows(
-    messages: DataFrame, extractor: Extractor, windowing: Windowing, max_chars: int | None
-) -> DataFrame:
-    """Per window and name, the messages that have it. The same plan serves tables and streams."""
-    return streamed_window_counts(message_mentions(messages, extractor, max_chars), windowing)
-
-
 def start_counting(
     messages: DataFrame,
     extractor: Extractor,
@@ -71,11 +49,63 @@ def start_counting(
     run: Run,
     windowing: Windowing = Windowing(),
     max_chars: int | None = TEXT_BOUND,
+    late: LateMentions | None = None,
+    after: datetime | None = None,
 ) -> StreamingQuery:
-    """The main job: publish the counts of each window once, when it closes."""
-    counts = count_messages_in_windows(messages, extractor, windowing, max_chars)
-    events = encode_counts(counts.withColumn("emitted_at", F.current_timestamp()))
-    return start_to_broker(events, broker, run, {"job": "count", **asdict(windowing)})
+    """The main job: ``start_publishing_counts`` for the names in article messages."""
+    mentions = message_mentions(messages, extractor, max_chars, after)
+    if late:
+        # The count and the side output share this shuffle, so names are looked for only once.
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        mentions = mentions.drop("message_id").repartition(cores)
+    return start_publishing_counts(mentions, broker, run, windowing, late, after)
+
+
+def start_publishing_counts(
+    mentions: DataFrame,
+    broker: Broker,
+    run: Run,
+    windowing: Windowing = Windowing(),
+    late: LateMentions | None = None,
+    after: datetime | None = None,
+) -> StreamingQuery:
+    """Publish the counts of each window once, when it closes.
+
+    Mentions that miss a window are dropped, or kept in ``late``. With ``after``, only the windows
+    that start later are counted; see ``resume_point``.
+    """
+
+    def publish(counts: DataFrame, batch: str) -> None:
+        broker.publish(encode_counts(counts.withColumn("emitted_at", F.current_timestamp())), batch)
+
+    if after is not None:
+        mentions = mentions.where(F.col("fetched_at") > F.lit(after))
+    settings = {"job": "count", **asdict(windowing)}
+    if late:
+        return late.start_counting(mentions, publish, run, windowing, settings, after)
+    counts = streamed_window_counts(mentions, windowing, after=after)
+    return start_per_batch(counts, publish, run, settings, cached=False)
+
+
+def resume_point(spark: SparkSession, broker: Broker, run: Run) -> datetime | None:
+    """Where a new job takes over from a stopped one: the latest ``window_start`` it published.
+
+    Windows close in the order of their starts, so all up to this one are out and no later one is.
+    Given as ``after`` to a job that reads the retained input from its beginning, it has the open
+    windows rebuilt, under any window length, without the old job's checkpoint. It is None if
+    nothing was published, and is kept with ``run`` so that a restart does not move it.
+
+    Messages that are incomplete or have a reversed window are ignored.
+    """
+
+    def latest_start() -> int | None:
+        counts = decode_counts(broker.read(COUNTS_TOPIC), [*COUNT_KEY, "mention_count"], "bigint")
+        start = F.col("window_start")
+        sound = counts.where(start < F.col("window_end"))
+        return sound.agg(F.max(F.unix_micros(start))).first()[0]
+
+    found = run.remembered(spark, "resume-point.json", latest_start)
+    return None if found is None else _EPOCH + timedelta(microseconds=found)
 
 
 def recount(
@@ -89,25 +119,7 @@ def recount(
 
     No message is late here, and neither the live job's progress nor its topic is touched.
     """
-    output.replace(count_messages_in_windows(messages, extractor, windowing, max_chars))
-
-
-def start_running_counts(
-    messages: DataFrame,
-    extractor: Extractor,
-    broker: Broker,
-    run: Run,
-    max_chars: int | None = TEXT_BOUND,
-) -> StreamingQuery:
-    """Keep a count per name without windows, and publish those that changed at each trigger."""
-    mentions = message_mentions(messages, extractor, max_chars)
-    counts = mentions.groupBy("entity", "entity_type").count()
-    trigger_at = emission_time_text(F.current_timestamp()).alias("trigger_at")
-    updates = counts.select(
-        F.lit(RUNNING_COUNTS_TOPIC).alias("topic"),
-        json_line("entity", "entity_type", "count", trigger_at).alias("value"),
-    )
-    return start_to_broker(updates, broker, run, {"job": "running counts"}, mode="update")
+    output.replace(window_counts(message_mentions(messages, extractor, max_chars), windowing))
 
 
 def start_counting_mentions(

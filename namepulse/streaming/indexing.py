@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime, timedelta
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +13,9 @@ from namepulse.functions.payloads import json_line
 from namepulse.operators.count_messages import coerce_counts, decode_counts
 from namepulse.operators.stored_counts import latest_counts
 from namepulse.schemas import COUNT_KEY
-from namepulse.sources.daily import index_name, with_day
+from namepulse.sources.daily import DailyStore, index_name, with_day
 from namepulse.sources.versioned import MergedOnRead
-from namepulse.streaming.runner import Run, start_per_batch, start_to_table
+from namepulse.streaming.runner import Run, start_per_batch, start_to_table, supervise
 
 
 def index_records(messages: DataFrame, count_type: str = "bigint") -> DataFrame:
@@ -29,19 +32,38 @@ def start_indexing(
     return start_to_table(records, path, run, {"job": "index"}, partition="day")
 
 
-def start_echo(messages: DataFrame, run: Run, rows: int | None = None) -> StreamingQuery:
-    """Print every record as a line of JSON, or only the first ``rows`` of each micro-batch.
+def index_with_retention(
+    messages: DataFrame, store: DailyStore, run: Run, keep_days: int, *others: StreamingQuery
+) -> None:
+    """Index until stopped or drained, and once a day expire all but the last ``keep_days`` days.
 
-    The lines are fetched one partition at a time, so a batch is never held as a whole.
+    Today counts as one of them. The ``others`` are supervised together with the indexing job.
     """
+    if keep_days < 1:
+        raise ValueError("keep_days must be positive")
+
+    def cut_off() -> date:
+        return datetime.now(UTC).date() - timedelta(days=keep_days - 1)
+
+    expire_once = cache(store.expire)
+    query = start_indexing(messages, store.begin_stream(), run)
+    supervise(query, *others, upkeep=None if run.drain else lambda: expire_once(cut_off()))
+    store.expire(cut_off())
+
+
+def print_records(records: DataFrame) -> None:
+    """Print each record as a line of JSON. They are fetched one partition at a time."""
+    for (line,) in records.select(json_line(*records.columns)).toLocalIterator():
+        print(line)
+
+
+def start_echo(messages: DataFrame, run: Run, rows: int | None = None) -> StreamingQuery:
+    """Print every record that is indexed, or only the first ``rows`` of each micro-batch."""
 
-    def echo(lines: DataFrame, batch: str) -> None:
-        for (line,) in (lines if rows is None else lines.limit(rows)).toLocalIterator():
-            print(line)
+    def echo(records: DataFrame, batch: str) -> None:
+        print_records(records if rows is None else records.limit(rows))
 
-    records = index_records(messages)
-    lines = records.select(json_line(*records.columns))
-    return start_per_batch(lines, echo, run, {"job": "echo"}, cached=False)
+    return start_per_batch(index_records(messages), echo, run, {"job": "echo"}, cached=False)
 
 
 def _latest_edges(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,33 +12,73 @@ from namepulse.functions.payloads import json_line
 from namepulse.operators.article_messages import encode_articles
 from namepulse.operators.feed import parse_answers, screen_answers, to_articles, with_item_counts
 from namepulse.settings import FEED_REJECTS_TOPIC
+from namepulse.sources.landing import Backlog, Landing
+from namepulse.sources.location import Location
 from namepulse.sources.topics import Broker
-from namepulse.streaming.runner import Run, start_to_broker
+from namepulse.streaming.runner import Run, start_per_batch, start_to_broker
+
+log = logging.getLogger(__name__)
 
 ORIGIN_HEADERS = "poll_id bigint, item_no int"
 _ORIGIN = ("poll_id", "item_no")
 
 
 def start_ingest(
-    polls: DataFrame, broker: Broker, run: Run, quarantine: bool = False
+    polls: Landing | DataFrame, broker: Broker, run: Run, quarantine: bool = False
 ) -> StreamingQuery:
     """Publish one message per complete item, with its ``poll_id`` and ``item_no`` as headers.
 
     Failed answers and incomplete items are skipped, or with ``quarantine`` sent to a topic of
     their own with the reason. Each batch's report says how many polls failed and how many items
-    were fetched and published. The job has no shuffle and no state.
+    were fetched and published.
+
+    A ``Landing`` is published in bounded deliveries, in the order of polling. A plain stream is
+    published as it comes, without a shuffle. Neither has any state.
     """
+    if isinstance(polls, Landing):
+        return _start_in_order(polls, broker, run, quarantine)
+    return start_to_broker(_messages(polls, "ingest", quarantine), broker, run, {"job": "ingest"})
+
+
+def _messages(polls: DataFrame, report: Observation | str, quarantine: bool) -> DataFrame:
     answers = parse_answers(polls)
     counted = with_item_counts(answers).observe(
-        "ingest",
+        report,
         F.count("*").alias("polls"),
         F.count_if(F.col("outcome") != "ok").alias("failed_polls"),
         F.sum("fetched").alias("fetched"),
         F.sum("published").alias("published"),
     )
     messages = encode_articles(to_articles(counted), headers=_ORIGIN)
-    if quarantine:
-        rejects = screen_answers(answers).where(F.col("reason").isNotNull())
-        value = json_line("source", "reason", "raw")
-        messages = messages.union(rejects.select(F.lit(FEED_REJECTS_TOPIC), value, *_ORIGIN))
-    return start_to_broker(messages, broker, run, {"job": "ingest"})
+    if not quarantine:
+        return messages
+    rejects = screen_answers(answers).where(F.col("reason").isNotNull())
+    value = json_line("source", "reason", "raw")
+    return messages.union(rejects.select(F.lit(FEED_REJECTS_TOPIC), value, *_ORIGIN))
+
+
+def _start_in_order(landing: Landing, broker: Broker, run: Run, quarantine: bool) -> StreamingQuery:
+    """A micro-batch is all that has newly landed, and is worked off one delivery at a time.
+
+    Its cuts and its finished deliveries are noted in the checkpoint, so a restart goes on in the
+    middle of a backlog, even under other limits.
+    """
+    spark, own_notes = landing.spark, []
+
+    def publish(arrivals: DataFrame, batch: str) -> None:
+        while own_notes:
+            own_notes.pop().remove()
+        notes = Location(spark, run.checkpoint) / f"backlogs/{batch}"
+        if not notes.exists():
+            own_notes.append(notes)
+        plan = run.remembered(spark, f"backlogs/{batch}/plan.json", lambda: landing.cut(arrivals))
+        backlog = Backlog(*plan)
+        for number in range(backlog.deliveries):
+            done, report = notes / f"{number}.json", Observation()
+            if not done.exists():
+                messages = _messages(landing.delivery(backlog, number), report, quarantine)
+                broker.publish(messages, f"{batch}-{number:09d}")
+                done.publish_json(report.get)
+                log.info("delivery %d of %d: %s", number + 1, backlog.deliveries, report.get)
+
+    return start_per_batch(landing.arrivals(), publish, run, {"job": "ingest"}, cached=False)

@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import timedelta
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namepulse.functions.times import DAY, HOUR, micros, period_number
-from namepulse.operators.count_messages import decode_counts
+from namepulse.operators.count_messages import coerce_counts, decode_counts
 from namepulse.operators.ranking import summed_counts, top_entities, top_rows_per_group
 from namepulse.operators.sketches import merge_frequent_names
+from namepulse.operators.windows import streamed_window_counts
 from namepulse.settings import TOP_N, Windowing
 from namepulse.sources.tables import append_batch
-from namepulse.sources.versioned import MergedOnRead, VersionedTable
-from namepulse.streaming.counting import streamed_window_counts
-from namepulse.streaming.runner import Run, start_per_batch
+from namepulse.sources.versioned import VersionedTable
+from namepulse.streaming.runner import Run, batch_number, start_per_batch
 
 # How many names beyond the ranking itself are followed as contenders.
 SPARE_CONTENDERS = 100
 
-_RANKING = "rank int, entity string, total bigint"
+_RANKING = pa.schema({"rank": pa.int32(), "entity": pa.string(), "total": pa.int64()})
 WINDOW_LEADERS = (
     "window_start timestamp, window_end timestamp, rank int, entity string, total bigint"
 )
 
 
-def _latest_totals(totals: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("revision", "total")).alias("latest")
-    return totals.groupBy("entity").agg(latest).select("entity", "latest.*")
+def _best(totals: DataFrame, count: int, first: Sequence[str] = ()) -> list[list]:
+    """The best names as ``[-total, entity]``, after any that are to come ``first``."""
+    order = [F.col("entity").isin(first).desc()] if first else []
+    best = totals.orderBy(*order, F.desc("total"), "entity").limit(count)
+    return [[-total, entity] for entity, total in best.select("entity", "total").collect()]
 
 
-def _best(totals: DataFrame, count: int) -> list[list]:
-    """The best names as ``[-total, entity]``, which sorts in the order of the ranking."""
-    best = totals.select(-F.col("total"), "entity").orderBy(F.desc("total"), "entity").limit(count)
-    return [list(row) for row in best.collect()]
+def _all_totals(changed: DataFrame, run: Run, batch: str) -> DataFrame:
+    """The stream's own state as the micro-batch before left it, with the ``changed`` totals."""
+    reader = changed.sparkSession.read.format("statestore")
+    state = reader.option("batchId", batch_number(batch) - 1).load(run.checkpoint)
+    earlier = state.select("key.entity", F.col("value.sum").alias("total"))
+    return earlier.join(changed, "entity", "left_anti").unionByName(changed)
 
 
 def start_live_ranking(
@@ -51,29 +56,36 @@ def start_live_ranking(
 
     A delivery costs as much as the names that it changes. They are held against the contenders,
     the best names so far, which are stored with the ranking together with the best of the rest.
-    Only if negative counts let the top fall behind that are all totals read again.
+    Only if negative counts let the top fall behind that are all totals read, from Spark's state.
     """
     spark, room = messages.sparkSession, n + SPARE_CONTENDERS
-    totals = MergedOnRead(spark, (ranking.root / "_totals").path, _latest_totals)
 
-    def refresh(changed: DataFrame, batch: str) -> None:
+    def leaders_after(changed: DataFrame, batch: str) -> tuple[list[list], list[list]]:
         notes = ranking.notes()
-        totals.add(changed.withColumn("revision", F.lit(notes.get("revision", 0))), batch)
         contenders, best_of_rest = notes.get("contenders", []), notes.get("best_of_rest", [])
-        revised = changed.where(F.col("entity").isin([name for _, name in contenders]))
-        news = _best(revised, room) + _best(changed, room + 1)
+        news = _best(changed, 2 * room + 1, first=[name for _, name in contenders])
         scores = {name: score for score, name in contenders + news}
         known = sorted([score, name] for name, score in scores.items())
         if best_of_rest and known[n - 1] >= best_of_rest[0]:
-            known, best_of_rest = _best(totals.read(), room + 1), []
-        notes = {"revision": notes.get("revision", 0) + 1, "contenders": known[:room]}
-        notes["best_of_rest"] = sorted(best_of_rest + known[room:])[:1]
-        top = [(rank, name, -score) for rank, (score, name) in enumerate(known[:n], start=1)]
-        rows = spark.createDataFrame(pd.DataFrame(top, columns=range(3)), _RANKING)
+            known, best_of_rest = _best(_all_totals(changed, run, batch), room + 1), []
+        return known[:room], sorted(best_of_rest + known[room:])[:1]
+
+    def refresh(changed: DataFrame, batch: str) -> None:
+        try:
+            contenders, best_of_rest = leaders_after(changed.persist(), batch)
+        finally:
+            changed.unpersist()
+        top = [
+            {"rank": rank, "entity": name, "total": -score}
+            for rank, (score, name) in enumerate(contenders[:n], start=1)
+        ]
+        rows = spark.createDataFrame(pa.Table.from_pylist(top, _RANKING))
+        notes = {"contenders": contenders, "best_of_rest": best_of_rest}
         ranking.replace(rows.coalesce(1), batch=batch, notes=notes)
 
-    changes = summed_counts(decode_counts(messages, count_type=count_type))
-    return start_per_batch(changes, refresh, run, {"job": "live ranking", "n": n}, mode="update")
+    changes = summed_counts(coerce_counts(messages, count_type))
+    settings = {"job": "live ranking", "n": n}
+    return start_per_batch(changes, refresh, run, settings, mode="update", cached=False)
 
 
 class MovingRanking:

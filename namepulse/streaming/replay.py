@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from namepulse.sources.location import Location
 from namepulse.sources.tables import Table, file_stream
 from namepulse.sources.workspace import Workspace
-from namepulse.streaming.runner import BatchLog, Run, supervise
+from namepulse.streaming.runner import BatchLog, Run, catch_up, supervise
 
 # A table is cut into deliveries of about this size, which bounds a micro-batch and its state.
 DELIVERY_BYTES_PER_CORE = 32 * 2**20
@@ -47,7 +47,8 @@ class Deliveries:
     def in_order_of(cls, rows: DataFrame, time: Column, count: int, folder: str) -> Deliveries:
         """About ``count`` deliveries of similar size. Rows with equal ``time`` stay together."""
         timed = rows.withColumn("_seconds", time.cast("double"))
-        cuts = timed.approxQuantile("_seconds", [n / count for n in range(1, count)], 0.01 / count)
+        shares = [number / count for number in range(1, count)]
+        cuts = timed.approxQuantile("_seconds", shares, 0.01 / count) if shares else []
         splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
         buckets = Bucketizer(splits=splits, inputCol="_seconds", outputCol="delivery")
         numbered = buckets.transform(timed.fillna(0.0, ["_seconds"]))
@@ -77,9 +78,7 @@ def play(query: StreamingQuery, *inputs: Deliveries, count: int | None = None) -
         for number in range(1, count + 1):
             for deliveries in inputs:
                 deliveries.deliver()
-            # The first wait can end on a look at the folder that began before the move.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            catch_up(query)
             if number == count or number % _DELIVERIES_PER_REPORT == 0:
                 reports += batch_log.catch_up()
     finally:
@@ -87,9 +86,9 @@ def play(query: StreamingQuery, *inputs: Deliveries, count: int | None = None) -
     return reports
 
 
-def paced_run(workspace: Workspace) -> Run:
+def paced_run(workspace: Workspace, checkpoint: str = "checkpoint") -> Run:
     """A run for ``play``, with one micro-batch per delivery and none in between."""
-    return Run(workspace.path("checkpoint"), idle_batches=False)
+    return Run(workspace.path(checkpoint), idle_batches=False)
 
 
 @dataclass(frozen=True)
@@ -108,10 +107,11 @@ class Feed:
     def deliveries_needed(self) -> int:
         return math.ceil(self.table.size / self.delivery_bytes)
 
-    def cut(self, at_least: int, folder: str) -> Deliveries:
-        """Copy the table to ``folder`` as deliveries in the order of ``order_by``."""
+    def cut(self, at_least: int, folder: str, where: Column | None = None) -> Deliveries:
+        """Copy the table, or a part, to ``folder`` as deliveries in the order of ``order_by``."""
+        rows = self.table.read() if where is None else self.table.read().where(where)
         count = max(at_least, self.deliveries_needed)
-        return Deliveries.in_order_of(self.table.read(), self.order_by, count, folder)
+        return Deliveries.in_order_of(rows, self.order_by, count, folder)
 
 
 def replay(

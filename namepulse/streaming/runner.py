@@ -60,16 +60,18 @@ class Run:
     drain: bool = False
     idle_batches: bool = True
 
-    def _remembered(self, spark: SparkSession, name: str, first_value: object):
+    def remembered(self, spark: SparkSession, name: str, decide: Callable[[], object]):
+        """What ``decide`` gave when it was first asked under this checkpoint, kept as JSON."""
         file = Location(spark, self.checkpoint) / name
         if file.exists():
             return file.read_json()
-        file.publish_json(first_value)
-        return first_value
+        value = decide()
+        file.publish_json(value)
+        return value
 
     def _identity(self, spark: SparkSession) -> dict:
         new = {"id": uuid.uuid4().hex[:16], "started": datetime.now(timezone.utc).isoformat()}
-        return self._remembered(spark, "job.json", new)
+        return self.remembered(spark, "job.json", lambda: new)
 
     def job_id(self, spark: SparkSession) -> str:
         """The same after a restart, and different for every checkpoint."""
@@ -78,10 +80,20 @@ class Run:
     def first_started(self, spark: SparkSession) -> datetime:
         return datetime.fromisoformat(self._identity(spark)["started"])
 
+    def late_limit(self, spark: SparkSession, number: int) -> int:
+        """In micro-batch ``number``, windows that end up to this many microseconds take no rows.
+
+        That is the watermark of the micro-batch before, which Spark logs with its offsets.
+        """
+        if number == 0:
+            return 0
+        entry = (Location(spark, self.checkpoint) / f"offsets/{number - 1}").read_bytes()
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
+
     def require_same_settings(self, spark: SparkSession, settings: Mapping[str, object]) -> None:
         """Refuse to mix state built under other settings into the results. Nothing is deleted."""
         wanted = json.loads(json.dumps(settings, default=str))
-        saved = self._remembered(spark, "settings.json", wanted)
+        saved = self.remembered(spark, "settings.json", lambda: wanted)
         if saved != wanted:
             raise SettingsMismatch(
                 f"{self.checkpoint} was made with {saved}, not {wanted}; use a new checkpoint"
@@ -184,6 +196,11 @@ def start_per_batch(
     return start(stream, lambda writer: writer.foreachBatch(on_batch), run, settings, mode)
 
 
+def batch_number(batch: str) -> int:
+    """Spark's number of the micro-batch that ``start_per_batch`` has labelled ``batch``."""
+    return int(batch.rpartition("-")[2])
+
+
 def start_to_broker(
     messages: DataFrame,
     broker: Broker,
@@ -195,6 +212,13 @@ def start_to_broker(
     return start_per_batch(messages, broker.publish, run, settings, mode, cached=False)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has handled all that its sources have now."""
+    # The first wait can end on a look at the source that began before the new data came.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def batch_reports(query: StreamingQuery) -> list[dict]:
     """Figures on the query's recent micro-batches, including those that the job observes itself.
 
@@ -247,8 +271,12 @@ class BatchLog:
         return new
 
 
-def supervise(*queries: StreamingQuery, report_every: timedelta = timedelta(seconds=10)) -> None:
-    """Log the batches of ``queries`` until all have ended.
+def supervise(
+    *queries: StreamingQuery,
+    report_every: timedelta = timedelta(seconds=10),
+    upkeep: Callable[[], object] | None = None,
+) -> None:
+    """Log the batches of ``queries`` until all have ended, and call ``upkeep`` after each report.
 
     If one fails or the process is interrupted, all are stopped and the error is raised. Their
     progress stays as it is, for the next start.
@@ -266,6 +294,8 @@ def supervise(*queries: StreamingQuery, report_every: timedelta = timedelta(seco
                     ended.awaitTermination()
             for batch_log in logs:
                 batch_log.catch_up()
+            if upkeep:
+                upkeep()
     except Exception:
         log.exception("a streaming job failed")
         raise

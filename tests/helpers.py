@@ -78,6 +78,14 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def poll(number, minute, *headlines, source="quillwire"):
+    items = [
+        {"headline": headline, "url": f"https://news.example/{n}"}
+        for n, headline in enumerate(headlines)
+    ]
+    return (number, source, at(minute), 200, json.dumps(items))
+
+
 def mention(entity, time, entity_type="ORG", event_id="e", story_id=None, arrived_at=None):
     return (event_id, story_id, time, entity, entity_type, arrived_at or time)
 
@@ -123,6 +131,15 @@ class Inbox:
         pq.write_table(arrow_table(self._schema, records), self._folder / f"{number:04d}.parquet")
 
 
+def forget_last_commit(run):
+    """Act as if the job had died after writing its output and before saving its progress."""
+    commits = Path(run.checkpoint) / "commits"
+    last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
+    for file in commits.glob(f".{last.name}.crc"):
+        file.unlink()
+    last.unlink()
+
+
 class Restarts:
     """Runs a job anew for every delivery, so that all it remembers must come from storage."""
 
@@ -139,10 +156,5 @@ class Restarts:
         return query
 
     def repeat_last_batch(self):
-        """Act as if the job had died after writing its output and before saving its progress."""
-        commits = Path(self.run.checkpoint) / "commits"
-        last = max(commits.glob("[0-9]*"), key=lambda file: int(file.name))
-        for file in commits.glob(f".{last.name}.crc"):
-            file.unlink()
-        last.unlink()
+        forget_last_commit(self.run)
         return self.deliver()

@@ -32,8 +32,10 @@ JOBS = [
     (feed.feed_outages, feed_sql.FEED_OUTAGES),
     (feed.ingest_feed_stream, feed_sql.PUBLISHED_ARTICLES),
     (feed.feed_to_top_entities, feed_sql.TOP_ENTITIES_OF_FEED),
+    (feed.feed_to_running_top_entities, feed_sql.RUNNING_TOP_ENTITIES_OF_FEED),
     (messages.decode_article_messages, messages_sql.DECODED_ARTICLE_MESSAGES),
     (messages.dead_letter_stream, messages_sql.DEAD_LETTERS),
+    (messages.consumer_lag_stream, messages_sql.CONSUMER_LAG),
     (messages.article_violations, messages_sql.ARTICLE_VIOLATIONS),
     (messages.message_field_profile, messages_sql.MESSAGE_FIELD_PROFILE),
     (messages.count_message_violations, messages_sql.COUNT_MESSAGE_VIOLATIONS),
@@ -43,6 +45,7 @@ JOBS = [
     (extraction.text_bound_loss, extraction_sql.TEXT_BOUND_LOSS),
     (extraction.recognizer_mentions, extraction_sql.RECOGNIZER_MENTIONS),
     (extraction.name_spellings, extraction_sql.NAME_SPELLINGS),
+    (extraction.merge_entity_aliases, extraction_sql.MERGED_ALIASES),
     (extraction.pluggable_model_mentions, extraction_sql.RULE_MODEL_MENTIONS),
     (extraction.extraction_health, extraction_sql.EXTRACTION_HEALTH),
     (extraction.extractor_agreement, extraction_sql.EXTRACTOR_AGREEMENT),
@@ -56,7 +59,9 @@ JOBS = [
     (counting.watermark_delay_loss, counting_sql.LOSS_BY_DELAY),
     (counting.distinct_event_counts_stream, counting_sql.CLOSED_DISTINCT_COUNTS),
     (counting.resume_counts_after_stop, counting_sql.CLOSED_COUNTS),
+    (counting.take_over_counts_stream, counting_sql.COUNTS_ACROSS_TAKE_OVER),
     (counting.late_mentions_stream, counting_sql.COUNTS_WITHOUT_LATE_ROWS),
+    (counting.repair_late_counts_stream, counting_sql.REPAIRED_COUNTS),
     (counting.provisional_counts_stream, counting_sql.PROVISIONAL_COUNTS),
     (trends.entity_totals, trends_sql.ENTITY_TOTALS),
     (trends.mention_rollup, trends_sql.MENTION_ROLLUP),
@@ -84,6 +89,7 @@ JOBS = [
     (dashboard.graph_load_stream, dashboard_sql.NAME_DEGREES),
     (dashboard.daily_index_summary, dashboard_sql.DAY_SUMMARIES),
     (dashboard.compact_stored_counts, dashboard_sql.COMPACTED_COUNTS),
+    (dashboard.expire_stored_counts, dashboard_sql.STORE_AFTER_RETENTION),
     (dashboard.upsert_count_messages, dashboard_sql.MERGED_COUNTS),
     (dashboard.corrected_entity_totals, dashboard_sql.CORRECTED_TOTALS),
     (dashboard.leader_timeline, dashboard_sql.LEADER_TIMELINE),

@@ -14,11 +14,11 @@ from namepulse.operators.recognizer import ModelExtractor
 from namepulse.operators.windows import late_losses
 from namepulse.plans import counting as counting_jobs
 from namepulse.plans import counting_sql
-from namepulse.schemas import COUNT_FIELDS
+from namepulse.schemas import COUNT_FIELDS, WINDOW_COUNTS
 from namepulse.settings import COUNTS_TOPIC, RUNNING_COUNTS_TOPIC, Windowing
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.versioned import VersionedTable
-from namepulse.streaming import counting, replay
+from namepulse.streaming import counting, replay, running
 from namepulse.streaming.replay import Deliveries, paced_run, play
 from namepulse.streaming.runner import SettingsMismatch, batch_reports
 from tests.helpers import (
@@ -49,7 +49,7 @@ def published(broker):
 
 
 def stored(spark, path):
-    counts = spark.read.schema(counting.WINDOW_COUNTS).parquet(str(path))
+    counts = spark.read.schema(WINDOW_COUNTS).parquet(str(path))
     return rows(counts, "window_start", "entity", "mention_count")
 
 
@@ -233,7 +233,7 @@ def test_running_counts_publish_only_what_changed(spark, tmp_path, dictionary, b
         spark,
         tmp_path,
         "article_messages",
-        partial(counting.start_running_counts, extractor=dictionary, broker=broker),
+        partial(running.start_running_counts, extractor=dictionary, broker=broker),
     )
     job.deliver([article_message(1, "Acme in Jordan", at(900))])
     job.deliver([article_message(2, "Acme and Acme, very late", at(0))])

@@ -1,4 +1,3 @@
-import json
 import os
 import shlex
 import time
@@ -14,19 +13,11 @@ from namepulse.operators.count_messages import decode_counts
 from namepulse.operators.recognizer import ModelExtractor
 from namepulse.pipeline import Pipeline
 from namepulse.settings import ARTICLES_TOPIC, COUNTS_TOPIC
-from namepulse.sources.landing import read_answers
+from namepulse.sources.landing import Landing
 from namepulse.sources.versioned import VersionedTable
+from namepulse.streaming.lag import BoundedConsumer
 from namepulse.streaming.runner import supervise
-from tests.helpers import Inbox, at, count_message, frame, rows, write_tables
-
-
-def poll(number, minute, *headlines):
-    items = [
-        {"headline": headline, "url": f"https://news.example/{n}"}
-        for n, headline in enumerate(headlines)
-    ]
-    return (number, "quillwire", at(minute), 200, json.dumps(items))
-
+from tests.helpers import Inbox, count_message, frame, poll, rows, write_tables
 
 EARLY = [poll(1, 0, "Nord Bank hires Ada Lund", "Nord Bank rises"), poll(2, 9, "Ada Lund")]
 
@@ -65,11 +56,10 @@ def test_a_count_beyond_32_bits_leads_the_ranking(spark, tmp_path):
 
 
 def test_a_backlog_is_counted_batch_by_batch_and_an_old_file_is_not_skipped(spark, tmp_path):
-    landed, extractor = Inbox(
-        spark, tmp_path / "polls", "feed_polls"
-    ), ModelExtractor(capitalized_runs)
+    landed = Inbox(spark, tmp_path / "polls", "feed_polls")
+    extractor = ModelExtractor(capitalized_runs)
     pipeline = Pipeline(spark, str(tmp_path / "home"), drain=True)
-    polls = read_answers(spark, str(tmp_path / "polls"), streaming=True, max_files=1)
+    polls = Landing(spark, str(tmp_path / "polls"), max_files=1)
     for number in range(3):
         landed.put([poll(number, 10 * number, "Nord Bank")])
         time.sleep(0.02)
@@ -152,6 +142,15 @@ def test_the_command_line_runs_every_stage(spark, tmp_path, capsys):
     run(f"compact --output {tmp_path}/compacted")
     assert "|1   |Nord Bank|6    |" in run(f"rank --table {tmp_path}/compacted")
 
+    run(f"take-over {own_model} --name shorter")
+    run("repair")
+    run(f"aliases --output {tmp_path}/aliases")
+    assert run("expire --before 2999-01-01").endswith(".parquet\n")
+    assert "|1   |Nord Bank|6    |" in run(f"rank --repaired --aliases {tmp_path}/aliases")
+    run(f"consume --limit 2 --output {tmp_path}/consumer")
+    consumer = BoundedConsumer(spark, str(tmp_path / "consumer"), limit=2)
+    assert rows(consumer.lag(), "delivery_no", "decoded", "lag_messages") == [(1, 2, 1), (2, 1, 0)]
+
 
 def test_a_duration_needs_a_unit(capsys):
     with pytest.raises(SystemExit):
