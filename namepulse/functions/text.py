@@ -9,7 +9,7 @@ from namepulse.settings import TEXT_BOUND
 
 # Unicode white space plus U+001C-U+001F. Spark's own trim knows only the plain space.
 _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]++"
+SPACES = r"\p{IsWhite_Space}\x1c-\x1f"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
@@ -25,7 +25,7 @@ def has_text(text: Column | str) -> Column:
 
 def collapse_spaces(text: Column | str) -> Column:
     """Replace each run of white space with one space."""
-    return F.regexp_replace(text, _SPACE_RUN, " ")
+    return F.regexp_replace(text, f"[{SPACES}]++", " ")
 
 
 def normalize_name(name: Column | str) -> Column:

@@ -1,205 +1,113 @@
-"""A linear-chain random field that labels each token as beginning, inside or outside of a name.
+"""The two recursions of a linear-chain random field: forward-backward sums and the best path.
 
-A name is a run of tokens, so it may have any length and any case. Features are hashed into a table
-of fixed size, so no vocabulary has to be gathered or cut off. All steps work on a batch of texts.
+The field labels each token as beginning, inside or outside of a name, so a name may have any length
+and any case. Each token depends on the one before, which no column expression can follow. Both
+recursions therefore take Arrow batches of ``token_features``, one position of all texts at a time.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterable, Sequence
 
 import numpy as np
-import regex
+import pyarrow as pa
 
+from namepulse.operators.token_features import FEATURE_ROWS, FEATURES
 from namepulse.settings import ENTITY_TYPES
 
 Span = tuple[int, int, str]
 
 # Label 0 is outside; then come "begins" and "continues" of each type.
 LABELS = 1 + 2 * len(ENTITY_TYPES)
-_FEATURE_BITS = 18
-# The first rows of the weights are those of a label after another, then one that stays zero.
-ROWS = LABELS + 1 + 2**_FEATURE_BITS
-_UNUSED_ROW = LABELS
+# After the rows of the features, the weights have those of one label following another.
+ROWS = FEATURE_ROWS + LABELS
+# Errors are rounded to whole multiples of one over this, so that their sums are exact in any order.
+# That also makes those of tokens that are already right zero, and the gradient sparse.
+ERROR_UNITS = 64
 
 _CONTINUES = (np.arange(LABELS) > 0) & (np.arange(LABELS) % 2 == 0)
 _MAY_FOLLOW = ~_CONTINUES | np.isin(np.arange(LABELS) - np.arange(LABELS)[:, None], (0, 1))
 
-_TOKEN = regex.compile(r"(\s*)([\p{L}\p{M}\p{N}]+|\S)")
-# In a shape, each run of these characters is one letter: "McKay25" has the shape "AaAa9".
-_SHAPE_RUNS = regex.compile(
-    r"(?P<A>[\p{Lu}\p{Lt}]+)|(?P<a>[\p{Ll}\p{M}]+)|(?P<X>\p{L}+)|(?P<N>\p{N}+)"
-)
-_ATTRIBUTES = ("word", "shape", "ending2", "ending3", "ending4", "size")
-# Each feature joins attributes of the tokens at these distances.
-_FEATURES = [
-    [(_ATTRIBUTES.index(name), int(away)) for name, away in map(str.split, parts.split(","))]
-    for parts in (
-        *(f"word {distance}" for distance in range(-3, 4)),
-        *(f"shape {distance}" for distance in range(-2, 3)),
-        *(f"ending{size} 0" for size in (2, 3, 4)),
-        "ending3 1",
-        "shape 0,size 0",
-        "word -2,word -1",
-        "word -3,word -2,word -1",
-        "word 1,word 2",
-        "word 1,word 2,word 3",
-        "word -1,word 0",
-        "word 0,word 1",
-        "word -1,word 1",
-        "word -1,shape 0",
-        "shape 0,word 1",
-        "shape -1,word 0",
-        "word 0,shape 1",
-        "shape -1,shape 0",
-        "shape 0,shape 1",
-        "shape -1,shape 0,shape 1",
-        "shape 0,shape 1,word 2",
-        "word -2,shape -1,shape 0",
-    )
-]
-_REACH = 3
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-_BATCH_TEXTS = 16
-_LEARNING_RATE = 0.45
-# Hiding features at random makes the model learn what names look like, not the names it has seen.
-_DROPOUT = 0.35
-_PASSES, _MIN_STEPS = 4, 200
-
-
-@lru_cache(maxsize=2**16)
-def _attributes(token: str, spaced: bool) -> tuple[int, ...]:
-    word = token.lower()
-    shape = " " * spaced + _SHAPE_RUNS.sub(lambda run: run.lastgroup, token)
-    values = (word, shape, word[-2:], word[-3:], word[-4:], str(min(len(word), 8)))
-    return tuple(zlib.crc32(value.encode(errors="replace")) + 1 for value in values)
+
+def _normalized(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)
 
 
 class Texts:
-    """A batch of texts as tokens, end to end: their places in the text and their feature rows."""
-
-    def __init__(self, contents: Iterable[str | None]) -> None:
-        found = [list(_TOKEN.finditer((content or "").rstrip())) for content in contents]
-        tokens = [token for text in found for token in text]
-        self.lengths = np.array([len(text) for text in found], int)
-        self.offsets = np.append(0, np.cumsum(self.lengths))
-        self.places = np.array([token.span(2) for token in tokens], int).reshape(-1, 2)
-        at = np.arange(len(tokens)) + _REACH * np.repeat(np.arange(len(found)) + 1, self.lengths)
-        padded = np.zeros((len(tokens) + _REACH * (len(found) + 1), len(_ATTRIBUTES)), np.uint64)
-        if tokens:
-            padded[at] = [
-                _attributes(token[2], bool(token[1]) or not token.start()) for token in tokens
-            ]
-        self.features = np.empty((len(tokens), len(_FEATURES)), np.int32)
-        for number, parts in enumerate(_FEATURES):
-            hashes = np.full(len(tokens), number, np.uint64) << np.uint64(40)
-            for attribute, distance in parts:
-                hashes = (hashes + padded[at + distance, attribute]) * _ODD
-            self.features[:, number] = (hashes >> np.uint64(64 - _FEATURE_BITS)) + (_UNUSED_ROW + 1)
-
-    def steps(self) -> list[np.ndarray]:
-        """The first tokens of all texts, then their second tokens, and so on."""
-        by_length = np.argsort(-self.lengths)
-        starts, ends = self.offsets[by_length], -self.lengths[by_length]
-        counts = np.searchsorted(ends, -np.arange(self.lengths.max(initial=0)))
-        return [starts[:count] + step for step, count in enumerate(counts)]
+    """The tokens of a batch of texts, end to end."""
+
+    def __init__(self, tokens: pa.StructArray) -> None:
+        advances, lengths, features = tokens.flatten()
+        self.sizes = lengths.value_lengths().to_numpy()
+        self.offsets = np.append(0, np.cumsum(self.sizes))
+        self.features = features.flatten().to_numpy().reshape(-1, len(FEATURES))
+        reached = np.append(0, np.cumsum(advances.flatten().to_numpy()))
+        self.ends = reached[1:] - np.repeat(reached[self.offsets[:-1]], self.sizes)
+        self.starts = self.ends - lengths.flatten().to_numpy()
+
+    def _steps(self) -> list[np.ndarray]:
+        """The second tokens of all texts, then their third tokens, and so on."""
+        by_size = np.argsort(-self.sizes)
+        starts, sizes = self.offsets[by_size], self.sizes[by_size]
+        counts = np.searchsorted(-sizes, -np.arange(1, sizes.max(initial=0)))
+        return [starts[:count] + step for step, count in enumerate(counts, start=1)]
+
+    def _scores(self, weights: np.ndarray) -> np.ndarray:
+        scores = sum(weights.take(rows, axis=0) for rows in self.features.T).astype(float)
+        scores[np.ix_(self.offsets[:-1][self.sizes > 0], _CONTINUES)] = -np.inf
+        return scores
 
     def labels(self, spans: Iterable[Sequence[Span]]) -> np.ndarray:
         """Each token's label. Of spans that overlap, the one that starts first, then the longer."""
-        labels = np.zeros(len(self.places), int)
+        labels = np.zeros(len(self.ends), int)
         for first, stop, marked in zip(self.offsets, self.offsets[1:], spans):
-            own, places = labels[first:stop], self.places[first:stop]
+            own, starts, ends = (each[first:stop] for each in (labels, self.starts, self.ends))
             for start, end, kind in sorted(marked, key=lambda span: (span[0], -span[1], span[2])):
-                covered = np.flatnonzero((places[:, 1] > start) & (places[:, 0] < end))
-                if len(covered) and not own[covered].any():
-                    own[covered] = 2 + 2 * ENTITY_TYPES.index(kind)
-                    own[covered[0]] -= 1
+                covered = own[ends.searchsorted(start, "right") : starts.searchsorted(end)]
+                if not covered.any():
+                    covered[:] = 2 + 2 * ENTITY_TYPES.index(kind)
+                    covered[:1] -= 1
         return labels
 
-    def scores(self, weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-        scores = sum(weights[rows] for rows in features.T).astype(float)
-        scores[np.ix_(self.offsets[:-1][self.lengths > 0], _CONTINUES)] = -np.inf
-        return scores
-
-
-def _gradient(texts: Texts, labels: np.ndarray, features: np.ndarray, weights: np.ndarray):
-    """Observed less expected labels of each token, and transitions, by forward-backward sums."""
-
-    def normalized(rows: np.ndarray) -> np.ndarray:
-        return rows / rows.sum(axis=1, keepdims=True)
-
-    scores, steps = texts.scores(weights, features), texts.steps()
-    local = np.exp(scores - scores.max(axis=1, keepdims=True))
-    moves = np.exp(weights[:LABELS].astype(float)) * _MAY_FOLLOW
-    forward, backward = normalized(local), np.ones_like(local)
-    for step in steps[1:]:
-        forward[step] = normalized(forward[step - 1] @ moves * local[step])
-    for step in reversed(steps[1:]):
-        backward[step - 1] = normalized(local[step] * backward[step] @ moves.T)
-    later = np.concatenate([labels[:0], *steps[1:]])
-    before, onward = forward[later - 1], local[later] * backward[later]
-    transitions = -moves * (before.T @ (onward / (before @ moves * onward).sum(axis=1)[:, None]))
-    np.add.at(transitions, (labels[later - 1], labels[later]), 1)
-    return np.eye(LABELS)[labels] - normalized(forward * backward), transitions
-
-
-def train(examples: Sequence[tuple[str, Sequence[Span]]]) -> np.ndarray:
-    """Weights by AdaGrad on the likelihood. The same examples give the same, in any order."""
-    examples = sorted(examples, key=lambda example: (len(example[0]), example))
-    batches = []
-    for first in range(0, len(examples), _BATCH_TEXTS):
-        contents, spans = zip(*examples[first : first + _BATCH_TEXTS])
-        if len((texts := Texts(contents)).places):
-            batches.append((texts, texts.labels(spans)))
-    weights, squares = np.zeros((ROWS, LABELS), np.float32), np.ones((ROWS, LABELS), np.float32)
-    random = np.random.default_rng(0)
-    for _ in range(max(_PASSES, _MIN_STEPS // max(len(batches), 4))):
-        for texts, labels in (batches[number] for number in random.permutation(len(batches))):
-            hidden = random.random(texts.features.shape, np.float32) < _DROPOUT
-            features = np.where(hidden, _UNUSED_ROW, texts.features)
-            errors, transitions = _gradient(texts, labels, features, weights)
-            # Tokens that are already right would change next to nothing.
-            wrong = np.abs(errors).max(axis=1) > 1e-3
-            rows, slots = np.unique(features[wrong], return_inverse=True)
-            sums = [np.bincount(slots.ravel(), e.repeat(len(_FEATURES))) for e in errors[wrong].T]
-            rows = np.append(np.arange(LABELS), rows)
-            step = np.vstack([transitions, np.transpose(sums)])
-            squares[rows] += step**2
-            weights[rows] += _LEARNING_RATE * step / np.sqrt(squares[rows])
-            weights[_UNUSED_ROW] = 0
-    weights[_UNUSED_ROW:] *= 1 - _DROPOUT
-    return weights
-
-
-def find_names(weights: np.ndarray, contents: Sequence[str | None]) -> Iterator[list[Span]]:
-    """For each text, the names of its likeliest labelling. They never overlap."""
-    texts = Texts(contents)
-    best, steps = texts.scores(weights, texts.features), texts.steps()
-    moves = np.where(_MAY_FOLLOW, weights[:LABELS], -np.inf)
-    came_from = np.zeros(best.shape, np.int8)
-    for step in steps[1:]:
-        options = best[step - 1, :, None] + moves
-        came_from[step] = options.argmax(axis=1)
-        best[step] += options.max(axis=1)
-    labels = best.argmax(axis=1)
-    for step in reversed(steps[1:]):
-        labels[step - 1] = came_from[step, labels[step]]
-    first = np.flatnonzero(labels % 2)
-    last = np.flatnonzero((labels > 0) & ~np.append(_CONTINUES[labels[1:]], False))
-    kinds = [ENTITY_TYPES[label // 2] for label in labels[first]]
-    spans = list(zip(texts.places[first, 0].tolist(), texts.places[last, 1].tolist(), kinds))
-    cuts = np.searchsorted(first, texts.offsets)
-    return (spans[start:stop] for start, stop in zip(cuts, cuts[1:]))
-
-
-def locate(content: str, names: Iterable[tuple[str, str]]) -> list[Span]:
-    """Where names occur in a text as whole words, whatever their case and white space."""
-    spans = []
-    for name, kind in names:
-        words = r"\s+".join(map(regex.escape, name.split()))
-        found = regex.finditer(rf"(?i)(?<![\p{{L}}\p{{N}}]){words}(?![\p{{L}}\p{{N}}])", content)
-        spans += [(*occurrence.span(), kind) for occurrence in found]
-    return spans
+    def add_gradient(self, gradient: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        """Add how much more often each weight is used by ``labels`` than the model expects."""
+        scores, steps = self._scores(weights), self._steps()
+        local = np.exp(scores - scores.max(axis=1, keepdims=True))
+        moves = np.exp(weights[FEATURE_ROWS:].astype(float)) * _MAY_FOLLOW
+        forward, backward = _normalized(local), np.ones_like(local)
+        for step in steps:
+            forward[step] = _normalized(forward[step - 1] @ moves * local[step])
+        for step in reversed(steps):
+            backward[step - 1] = _normalized(local[step] * backward[step] @ moves.T)
+        errors = np.eye(LABELS)[labels] - _normalized(forward * backward)
+        errors = np.rint(ERROR_UNITS * errors).astype(np.int64)
+        tokens, wrong_labels = np.nonzero(errors)
+        cells = self.features[tokens] * LABELS + wrong_labels[:, None]
+        amounts = errors[tokens, wrong_labels].repeat(len(FEATURES))
+        np.add.at(gradient.ravel(), cells.ravel(), amounts)
+
+        later, wrong = np.concatenate([labels[:0], *steps]), errors.any(axis=1)
+        later = later[wrong[later] | wrong[later - 1]]
+        pairs = forward[later - 1, :, None] * moves * (local[later] * backward[later])[:, None]
+        expected = np.rint(ERROR_UNITS * pairs / pairs.sum(axis=(1, 2), keepdims=True))
+        gradient[FEATURE_ROWS:] -= expected.sum(axis=0).astype(np.int64)
+        np.add.at(gradient[FEATURE_ROWS:], (labels[later - 1], labels[later]), ERROR_UNITS)
+
+    def names(self, weights: np.ndarray) -> list[list[Span]]:
+        """For each text, the names of its likeliest labelling. They never overlap."""
+        best, steps = self._scores(weights), self._steps()
+        moves = np.where(_MAY_FOLLOW, weights[FEATURE_ROWS:], -np.inf)
+        came_from = np.zeros(best.shape, np.int8)
+        for step in steps:
+            options = best[step - 1, :, None] + moves
+            came_from[step] = options.argmax(axis=1)
+            best[step] += options.max(axis=1)
+        labels = best.argmax(axis=1)
+        for step in reversed(steps):
+            labels[step - 1] = came_from[step, labels[step]]
+        first = np.flatnonzero(labels % 2)
+        last = np.flatnonzero((labels > 0) & ~np.append(_CONTINUES[labels[1:]], False))
+        kinds = [ENTITY_TYPES[label // 2] for label in labels[first]]
+        spans = list(zip(self.starts[first].tolist(), self.ends[last].tolist(), kinds))
+        cuts = np.searchsorted(first, self.offsets)
+        return [spans[start:stop] for start, stop in zip(cuts, cuts[1:])]

@@ -32,8 +32,8 @@ _ANSWER = pa.struct([("spans", pa.list_(_SPAN)), ("failure", pa.string())])
 class ModelExtractor:
     """Applies a recognizer to tables and streams. Each Python worker loads it once.
 
-    A text on which the model fails has no names and the job goes on. A model that cannot be
-    loaded fails the job, since that would otherwise look like a feed without names.
+    A text that is not UTF-8, or on which the model fails, has no names and the job goes on. A model
+    that cannot be loaded fails the job, since that would otherwise look like a feed without names.
     """
 
     def __init__(self, load_model: ModelLoader, types: tuple[str, ...] = ENTITY_TYPES) -> None:
@@ -52,15 +52,13 @@ class ModelExtractor:
 
         # Unless it is marked like this, Catalyst calls the function again for each filter on it.
         tag = F.arrow_udf(recognize, f"spans {RECOGNIZER_SPANS}, failure string")
-        tagged = texts.withColumn("_answer", tag.asNondeterministic()("content"))
+        content = F.col("content").cast("binary")
+        tagged = texts.withColumn("_answer", tag.asNondeterministic()(content))
         return tagged.select(*(name for name in texts.columns if name != "content"), "_answer.*")
 
     def mentions(self, texts: DataFrame) -> DataFrame:
         """Each ``entity`` and ``entity_type`` once per text, beside its other columns."""
-        answers = self.answers(texts)
-        if answers.isStreaming:
-            answers = answers.observe("recognizer", F.count("failure").alias("failed_texts"))
-        return answer_mentions(answers, self._types).drop("mention_no")
+        return counted_mentions(self.answers(texts), self._types)
 
 
 @lru_cache(maxsize=2)
@@ -68,22 +66,31 @@ def _loaded_model(pickled_loader: bytes) -> Recognizer:
     return cloudpickle.loads(pickled_loader)()
 
 
-def _answers(model: Recognizer, texts: list[str | None]) -> list[tuple]:
+def _answers(model: Recognizer, contents: list[bytes | None]) -> list[tuple]:
     """``(spans, failure)`` for each text. Re-polled copies within the batch are tagged once."""
-    distinct = [text for text in dict.fromkeys(texts) if text and not text.isspace()]
-    answers = {}
+    answers, texts = {}, {}
+    for content in filter(None, dict.fromkeys(contents)):
+        try:
+            if not (text := content.decode()).isspace():
+                texts[content] = text
+        except UnicodeDecodeError as error:
+            answers[content] = _failure(error)
     if hasattr(model, "many"):
         # If this fails, the texts that are left are tried one by one to find the culprit.
         with suppress(Exception):
-            for text, spans in zip(distinct, model.many(distinct)):
-                answers[text] = _success(spans)
-    for text in distinct:
-        if text not in answers:
+            for content, spans in zip(texts, model.many(list(texts.values()))):
+                answers[content] = _success(spans)
+    for content, text in texts.items():
+        if content not in answers:
             try:
-                answers[text] = _success(model(text))
+                answers[content] = _success(model(text))
             except Exception as error:
-                answers[text] = None, _as_text(f"{type(error).__name__}: {error}")
-    return [answers.get(text, ([], None)) for text in texts]
+                answers[content] = _failure(error)
+    return [answers.get(content, ([], None)) for content in contents]
+
+
+def _failure(error: Exception) -> tuple[None, str]:
+    return None, _as_text(f"{type(error).__name__}: {error}")
 
 
 def _success(spans: Iterable[tuple[str, str]]) -> tuple[list, None]:
@@ -115,6 +122,13 @@ def answer_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -
     )
 
 
+def counted_mentions(answers: DataFrame, types: tuple[str, ...] = ENTITY_TYPES) -> DataFrame:
+    """The distinct names of each answer. A stream reports its ``failed_texts`` with every batch."""
+    if answers.isStreaming:
+        answers = answers.observe("recognizer", F.count("failure").alias("failed_texts"))
+    return answer_mentions(answers, types).drop("mention_no")
+
+
 def answered_events(answers: DataFrame) -> DataFrame:
     """The distinct ``event_id`` values for which the recognizer succeeded at least once."""
     return answers.where(F.col("failure").isNull()).select("event_id").distinct()

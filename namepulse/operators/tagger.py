@@ -5,31 +5,44 @@ Both models hash their features, so their size is fixed whatever they were train
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+import logging
+from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from namepulse.functions.text import normalize_name
-from namepulse.operators import chain_model
+from namepulse.functions.payloads import utf8
+from namepulse.operators.chain_model import LABELS, ROWS, Span, Texts
+from namepulse.operators.chain_training import ROUNDS, fit_weights
+from namepulse.operators.recognizer import counted_mentions
 from namepulse.operators.span_features import HASHED_TERMS, given_spans, with_features
+from namepulse.operators.token_features import FEATURES, with_tokens
 from namepulse.settings import ENTITY_TYPES
+from namepulse.sources.location import Location
 from namepulse.sources.workspace import Workspace, ship_package
 
-MAX_TRAINING_TEXTS = 1_000_000
-SHARD_TEXTS = 2000
+log = logging.getLogger(__name__)
 
 _SPANS = "array<struct<start_pos: int, end_pos: int, label: string>>"
-_FOUND = "array<struct<start_pos: int, end_pos: int, span_text: string, entity_type: string>>"
-_WEIGHTS = "cell long, weight double"
-_CHARACTERS_AT_ONCE = 2**19
+_ANSWER = f"struct<spans: {_SPANS}, failure: string>"
+_WEIGHTS = "cell long, weight float"
+_MANIFEST = "_manifest.json"
+# What gives the cells of a saved table their meaning.
+_LAYOUT = {"shape": [ROWS, LABELS], "types": list(ENTITY_TYPES), "features": list(FEATURES)}
+
+
+class UnusableModel(ValueError):
+    """A folder does not hold a whole model that fits this version of the tagger."""
 
 
 class TypeClassifier:
@@ -63,81 +76,102 @@ class TypeClassifier:
 class Tagger:
     """Finds and types the names in a text. It can stand in for any other extractor."""
 
-    def __init__(self, weights: DataFrame) -> None:
-        """``weights`` has a row for each cell of the model's table, of fixed size, that is set."""
-        self._weights = weights
-        cells, table = weights.toArrow(), np.zeros((chain_model.ROWS, chain_model.LABELS), "f4")
-        table.flat[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
-        ship_package(weights.sparkSession)
-        self._table = weights.sparkSession.sparkContext.broadcast(table)
+    def __init__(self, spark: SparkSession, weights: np.ndarray) -> None:
+        """``weights`` is the model's table, whose size is fixed."""
+        ship_package(spark)
+        self._spark, self.weights = spark, weights
+        self._shared = spark.sparkContext.broadcast(weights)
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, workspace: Workspace, max_texts: int = MAX_TRAINING_TEXTS
-    ) -> Tagger:
-        """Learn from ``content`` and its ``spans``; of more than ``max_texts``, from about as many.
-
-        Each shard of texts trains a model in a task of its own, and their weights are averaged.
-        """
-
-        def train_shard(shard: pa.Table) -> pa.Table:
-            spans = [[tuple(span.values()) for span in own] for own in shard["spans"].to_pylist()]
-            weights = chain_model.train(list(zip(shard["content"].to_pylist(), spans))).ravel()
-            cells = np.flatnonzero(weights)
-            return pa.table({"cell": cells, "weight": weights[cells].astype(float)})
-
-        ship_package(workspace.spark)
-        usable = examples.where(F.col("content").isNotNull()).select("content", "spans")
-        saved, measured = workspace.save_measured(usable, texts=F.count("*"))
-        drawn = max(1, -(-measured.get("texts", 0) // SHARD_TEXTS))
-        shards = min(drawn, max(1, max_texts // SHARD_TEXTS))
-        shard = F.pmod(F.xxhash64("content"), F.lit(drawn)).cast("int")
-        chosen = saved.withColumn("shard", shard).where(F.col("shard") < shards)
-        by_shard = chosen.repartitionById(shards, "shard").groupBy("shard")
-        averaged = (
-            by_shard.applyInArrow(train_shard, _WEIGHTS)
-            .groupBy("cell")
-            .agg((F.sum("weight") / shards).alias("weight"))
-        )
-        weights = workspace.save(averaged)
-        workspace.discard(saved)
-        return cls(weights)
+    def fit(cls, examples: DataFrame, workspace: Workspace, rounds: int = ROUNDS) -> Tagger:
+        """Learn from every ``content`` and its ``spans``. A text that is not UTF-8 is skipped."""
+        weights = fit_weights(examples, workspace, rounds)
+        if not (weights[:, 1:] > 0).any():
+            log.warning("the examples have no names, so this tagger will not find any")
+        return cls(workspace.spark, weights)
 
     def save(self, path: str) -> None:
-        self._weights.write.parquet(path)
+        """Write the weights that are set, and then a manifest with their layout and checksum."""
+        cells = np.flatnonzero(self.weights != 0)
+        table = pa.table({"cell": cells, "weight": self.weights.ravel()[cells]})
+        self._spark.createDataFrame(table).coalesce(1).write.parquet(path)
+        manifest = {"layout": _LAYOUT, "cells": len(cells), "sha256": _checksum(self.weights)}
+        (Location(self._spark, path) / _MANIFEST).publish_json(manifest)
 
     @classmethod
     def load(cls, path: str) -> Tagger:
-        return cls(SparkSession.active().read.schema(_WEIGHTS).parquet(path))
-
-    def _found(self) -> Column:
-        """The names in ``content``. Any text can be labelled, so none can fail a job."""
-        table = self._table
-
-        def tag(contents: pd.Series) -> Iterator[list[tuple]]:
-            contents = contents.fillna("")
-            for _, some in contents.groupby(contents.str.len().cumsum() // _CHARACTERS_AT_ONCE):
-                for text, spans in zip(some, chain_model.find_names(table.value, some.tolist())):
-                    yield [(start, end, text[start:end], kind) for start, end, kind in spans]
+        """Raises ``UnusableModel`` unless the weights are exactly those that were saved.
 
-        return F.pandas_udf(lambda contents: pd.Series(list(tag(contents))), _FOUND)("content")
+        A tagger with missing weights would not fail, but look like a feed without names.
+        """
+        spark = SparkSession.active()
+        file = Location(spark, path) / _MANIFEST
+        if not file.exists():
+            raise UnusableModel(f"{path} holds no model, or saving it did not finish")
+        manifest = file.read_json()
+        if manifest["layout"] != _LAYOUT:
+            raise UnusableModel(f"the model in {path} was trained on other features")
+        stored = spark.read.schema(_WEIGHTS).parquet(path).limit(ROWS * LABELS).toArrow()
+        if len(stored) != manifest["cells"]:
+            raise UnusableModel(f"{path} has {len(stored)} of its {manifest['cells']} weights")
+        weights = np.zeros((ROWS, LABELS), np.float32)
+        weights.put(stored["cell"].to_numpy(), stored["weight"].to_numpy(), mode="clip")
+        if _checksum(weights) != manifest["sha256"]:
+            raise UnusableModel(f"the weights in {path} have changed since they were saved")
+        return cls(spark, weights)
+
+    def answers(self, texts: DataFrame) -> DataFrame:
+        """Replace ``content`` with its ``spans``, or with what went wrong in ``failure``.
+
+        A text that is not UTF-8 or cannot be labelled fails alone.
+        """
+        shared, layout = self._shared, _arrow_type(_ANSWER)
+
+        def tag(tokens: pa.Array) -> pa.Array:
+            return pa.array(_guarded_names(tokens, shared.value), layout)
+
+        def with_text(span: Column) -> Column:
+            length = span["end_pos"] - span["start_pos"]
+            return span.withField("span_text", F.substr("content", span["start_pos"] + 1, length))
+
+        # Unless it is marked like this, Catalyst calls the function again for each filter on it.
+        answer = F.arrow_udf(tag, _ANSWER).asNondeterministic()("tokens")
+        tagged = with_tokens(texts, utf8("content")).withColumn("_answer", answer)
+        broken = F.when(~F.is_valid_utf8("content"), "the text is not valid UTF-8")
+        return tagged.select(
+            *(name for name in texts.columns if name != "content"),
+            F.when(broken.isNull(), F.transform("_answer.spans", with_text)).alias("spans"),
+            F.coalesce(broken, "_answer.failure").alias("failure"),
+        )
 
     def mentions(self, texts: DataFrame) -> DataFrame:
         """The distinct names of ``spans`` in each row, beside its other columns. No shuffle."""
-        kept = [name for name in texts.columns if name != "content"]
-        names = F.transform(
-            self._found(),
-            lambda span: F.struct(
-                normalize_name(span["span_text"]).alias("entity"),
-                span["entity_type"].alias("entity_type"),
-            ),
-        )
-        found = texts.select(*kept, F.inline(F.array_distinct(names)))
-        return found.where(F.col("entity") != "")
+        return counted_mentions(self.answers(texts))
 
     def spans(self, texts: DataFrame, key: str) -> DataFrame:
         """The names in each text, known by ``key``, with offsets in code points."""
-        return texts.select(key, F.inline(self._found()))
+        found = self.answers(texts.select(key, "content")).select(key, F.inline("spans"))
+        kind = F.col("label").alias("entity_type")
+        return found.select(key, "start_pos", "end_pos", "span_text", kind)
+
+
+def _arrow_type(ddl: str) -> pa.DataType:
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
+def _checksum(weights: np.ndarray) -> str:
+    return hashlib.sha256(np.where(weights == 0, 0, weights).astype("<f4")).hexdigest()
+
+
+def _guarded_names(tokens: pa.Array, weights: np.ndarray) -> list[tuple]:
+    """``(spans, failure)`` for each text. A batch that fails is halved down to the culprit."""
+    try:
+        return [(spans, None) for spans in Texts(tokens).names(weights)]
+    except Exception as error:
+        if len(tokens) <= 1:
+            return [(None, f"{type(error).__name__}: {error}")] * len(tokens)
+    middle = len(tokens) // 2
+    return _guarded_names(tokens[:middle], weights) + _guarded_names(tokens[middle:], weights)
 
 
 def _vocabulary(min_count: int) -> CountVectorizer:
@@ -209,18 +243,28 @@ def examples_from_mentions(texts: DataFrame, mentions: DataFrame, key: str) -> D
 
     Where ``mentions`` repeats a name for a text, its most frequent type is taken.
     """
+    layout = _arrow_type(_SPANS)
 
-    def locate(contents: pd.Series, listed: pd.Series) -> pd.Series:
-        names = ([] if own is None else [tuple(name.values()) for name in own] for own in listed)
-        return pd.Series(list(map(chain_model.locate, contents.fillna(""), names)))
+    def locate(contents: pa.Array, listed: pa.Array) -> pa.Array:
+        names = ([(*name.values(),) for name in own or ()] for own in listed.to_pylist())
+        return pa.array(map(_places, contents.fill_null("").to_pylist(), names), layout)
 
     ship_package(texts.sparkSession)
     votes = mentions.groupBy(key, "entity").agg(F.mode("entity_type", True).alias("entity_type"))
     listed = F.sort_array(F.collect_list(F.struct("entity", "entity_type"))).alias("_names")
     labelled = texts.join(votes.groupBy(key).agg(listed), key, "left")
-    return labelled.select(
-        "content", F.pandas_udf(locate, _SPANS)("content", "_names").alias("spans")
-    )
+    spans = F.arrow_udf(locate, _SPANS)(utf8("content"), "_names")
+    return labelled.select("content", spans.alias("spans"))
+
+
+def _places(content: str, names: Iterable[tuple[str, str]]) -> list[Span]:
+    """Where names occur in a text as whole words, whatever their case and white space."""
+    spans = []
+    for name, kind in names:
+        words = r"\s+".join(map(regex.escape, name.split()))
+        found = regex.finditer(rf"(?i)(?<![\p{{L}}\p{{N}}]){words}(?![\p{{L}}\p{{N}}])", content)
+        spans += [(*occurrence.span(), kind) for occurrence in found]
+    return spans
 
 
 def with_quality(agreement: DataFrame) -> DataFrame:

@@ -1,21 +1,29 @@
 """The learned recognizers, measured on texts that they have not seen."""
 
 import json
+import shutil
 from collections import Counter
 from functools import partial
+from itertools import product
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from namepulse.operators import tagger
+from namepulse.models import capitalized_runs
+from namepulse.operators import chain_model, tagger
+from namepulse.operators.chain_training import fit_weights, summed_gradient
 from namepulse.operators.count_messages import decode_counts
-from namepulse.plans import learning
+from namepulse.operators.recognizer import ModelExtractor
+from namepulse.operators.token_features import FEATURE_ROWS, FEATURES, with_tokens
+from namepulse.plans import counting, learning
 from namepulse.settings import COUNTS_TOPIC, ENTITY_TYPES, RUNNING_COUNTS_TOPIC
 from namepulse.sources.tables import load
 from namepulse.sources.topics import FolderBroker
 from namepulse.sources.workspace import Workspace
-from namepulse.streaming.counting import message_mentions, start_counting, start_running_counts
+from namepulse.streaming.counting import message_mentions, start_counting
+from namepulse.streaming.running import start_running_counts
 from tests.helpers import Restarts, article_message, at, frame, physical_plan, rows, write_tables
 
 TEXTS = "id bigint, content string"
@@ -49,8 +57,7 @@ def model_path(spark, data_dir):
     return workspace.path("model")
 
 
-def test_long_and_lower_case_names_are_learned_by_a_fresh_model(spark, workspace, monkeypatch):
-    monkeypatch.setattr(tagger, "SHARD_TEXTS", 20)
+def test_long_and_lower_case_names_are_learned_by_a_fresh_model(spark, workspace):
     long = "Royal Bank\tof the Upper and Lower St. Kitts Harbour Inc."
     names = [(long, "ORG"), ("skaran trisbrae", "PERSON"), ("İzmir", "GPE")]
     annotated = [
@@ -58,8 +65,7 @@ def test_long_and_lower_case_names_are_learned_by_a_fresh_model(spark, workspace
         for n, (name, kind) in enumerate(names * 20)
     ]
     examples = tagger.examples_from_offsets(frame(spark, "annotated_texts", annotated))
-    workspace.save_measured(examples, rows=F.count("*"))
-    model = tagger.Tagger.fit(examples, workspace, max_texts=40)
+    model = tagger.Tagger.fit(examples, workspace)
     texts = frame(
         spark, TEXTS, [(n, f"📈 999 visits by {name} today") for n, (name, _) in enumerate(names)]
     )
@@ -203,3 +209,96 @@ def test_the_stream_with_a_saved_tagger_counts_each_name_once_per_message(
     starts = Counter((time // 60 * 60 - back, *name) for _, time, *name in once for back in (0, 60))
     expected = {key: count for key, count in starts.items() if key[0] + 120 <= closed_until}
     assert expected and {(row[0].timestamp(), *row[2:4]): row[4] for row in streamed} == expected
+
+
+def test_the_stream_with_a_tagger_agrees_with_the_dictionary_and_finds_unlisted_names(
+    spark, data_dir, model_path
+):
+    learned, listed = (
+        Counter({row[:4]: row[4] for row in rows(counts)})
+        for counts in (
+            learning.count_entities_pretrained_stream(spark, data_dir, model_path),
+            counting.count_entities_stream(spark, data_dir),
+        )
+    )
+    assert 2 * (learned & listed).total() / (learned.total() + listed.total()) >= 0.68
+    known = {key[2] for key in listed}
+    assert sum(n for key, n in learned.items() if key[2] not in known) > 0.05 * learned.total()
+
+
+def test_the_model_is_the_same_from_one_task_and_from_many(spark, data_dir, workspace, many_tasks):
+    examples = tagger.examples_from_offsets(load(spark, data_dir, "annotated_texts"))
+    from_many = fit_weights(examples, workspace, rounds=3)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    assert from_many.any() and np.array_equal(from_many, fit_weights(examples, workspace, rounds=3))
+
+
+def test_the_summed_gradient_equals_that_over_all_labellings(spark):
+    texts = [(0, "in Nord Bank", [(3, 12, "ORG")]), (1, "Oslo!", [(0, 4, "GPE")]), (2, " ", [])]
+    tokenized = with_tokens(frame(spark, "annotated_texts", texts), F.col("content"))
+    weights = np.random.default_rng(0).normal(0, 0.2, (chain_model.ROWS, chain_model.LABELS))
+    expected = np.zeros_like(weights)
+    described = rows(tokenized, "text_id", "tokens.features")
+    for truth, (_, features) in zip([(0, 1, 2), (5, 0)], described):
+
+        def cells(labels, features=features):
+            own = zip(features, np.repeat(labels, len(FEATURES)))
+            moves = ((FEATURE_ROWS + one, other) for one, other in zip(labels, labels[1:]))
+            return tuple(np.array([*own, *moves]).T)
+
+        # An even label continues a name, so it can only follow the same type.
+        allowed = [
+            labels
+            for labels in product(range(chain_model.LABELS), repeat=len(truth))
+            if all(b % 2 or not b or b - a in (0, 1) for a, b in zip((0, *labels), labels))
+        ]
+        odds = np.exp([weights[cells(labels)].sum() for labels in allowed])
+        for labels, chance in zip(allowed, odds / odds.sum()):
+            np.add.at(expected, cells(labels), (labels == truth) - chance)
+    found = summed_gradient(tokenized.select("tokens", "spans"), weights)
+    assert np.abs(found - expected).max() < 0.05 and np.abs(expected).max() > 0.9
+
+
+@pytest.mark.parametrize("damage", ["empty folder", "no weights", "other weights", "other layout"])
+def test_a_model_that_is_not_whole_fails_the_job(spark, data_dir, tmp_path, model_path, damage):
+    if damage != "empty folder":
+        checksums = shutil.ignore_patterns("*.crc")
+        shutil.copytree(model_path, tmp_path, dirs_exist_ok=True, ignore=checksums)
+        (weights,), manifest = tmp_path.glob("*.parquet"), tmp_path / "_manifest.json"
+    if damage == "no weights":
+        weights.unlink()
+    elif damage == "other weights":
+        table = pq.read_table(weights)
+        pq.write_table(table.set_column(1, "weight", table["weight"][::-1]), weights)
+    elif damage == "other layout":
+        manifest.write_text(manifest.read_text().replace("ending2", "ending5"))
+    with pytest.raises(tagger.UnusableModel):
+        learning.count_entities_pretrained_stream(spark, data_dir, str(tmp_path))
+
+
+def test_a_text_that_is_not_utf8_loses_only_its_own_names(spark, model_path):
+    sentence = b"Regulators fined Quorvand Holdings $5 million over costly audits."
+    # The second text is corrupted on purpose.
+    contents = [sentence, sentence + b"\xff", sentence]
+    raw = frame(spark, "id int, raw binary", enumerate(contents, start=1))
+    texts = raw.coalesce(1).select("id", F.col("raw").cast("string").alias("content"))
+    for model in (tagger.Tagger.load(model_path), ModelExtractor(capitalized_runs)):
+        assert rows(model.mentions(texts)) == [(n, "Quorvand Holdings", "ORG") for n in (1, 3)]
+        assert rows(model.answers(texts).where(F.col("failure").isNotNull()), "id") == [(2,)]
+
+
+def test_a_text_that_cannot_be_labelled_fails_alone(spark, model_path, monkeypatch):
+    names = chain_model.Texts.names
+
+    def short_of_memory(texts, weights):
+        if texts.sizes.max() > 100:
+            raise MemoryError("made up for the test")
+        return names(texts, weights)
+
+    monkeypatch.setattr(chain_model.Texts, "names", short_of_memory)
+    sentence = "Regulators fined Quorvand Capital $5 million over costly audits. "
+    texts = frame(spark, TEXTS, [(n, sentence * (50 if n == 3 else 1)) for n in range(6)])
+    tokens = with_tokens(texts, F.col("content")).toArrow()["tokens"].combine_chunks()
+    found = tagger._guarded_names(tokens, tagger.Tagger.load(model_path).weights)
+    assert found.pop(3) == (None, "MemoryError: made up for the test")
+    assert found == [([(17, 33, "ORG")], None)] * 5
