@@ -37,20 +37,16 @@ NAMES = (
 )
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of each word's length and of its first and last eight bytes."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    surplus = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
-    first, last = eight[starts] << surplus, eight[starts + np.maximum(lengths - 8, 0)] << surplus
-    return ragged.scramble(ragged.scramble(first + lengths.astype(np.uint64)) + last)
+def _codes(items: pa.Array) -> np.ndarray:
+    """A number for each item, which exactly the equal ones share."""
+    return items.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _repetition(rows: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _repetition(rows: np.ndarray, codes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row, how many of its items are distinct, and how often the most frequent one occurs."""
-    keys = np.sort(rows << 40 | (hashes >> np.uint64(24)).astype(np.int64))
+    keys = np.sort(rows << 32 | codes)
     first = ragged.run_starts(keys)
-    row, top = keys[first] >> 40, np.zeros(count, np.int64)
+    row, top = keys[first] >> 32, np.zeros(count, np.int64)
     np.maximum.at(top, row, np.diff(first, append=len(keys)))
     return np.bincount(row, minlength=count), top
 
@@ -60,8 +56,7 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.split_pattern(texts, "\n")
     lines, rows = split.flatten(), ragged.owners(split.value_lengths().to_numpy())
     filled = pc.binary_length(lines).to_numpy() > 0
-    codes = lines.dictionary_encode().indices.to_numpy().astype(np.uint64)
-    distinct, _ = _repetition(rows[filled], codes[filled] << np.uint64(24), len(texts))
+    distinct, _ = _repetition(rows[filled], _codes(lines)[filled], len(texts))
     return np.bincount(rows[filled], minlength=len(texts)), distinct
 
 
@@ -77,12 +72,11 @@ def features(texts: pa.Array) -> np.ndarray:
     starts, lengths = fences[:-1][is_word], np.diff(fences)[is_word]
     word_offsets = np.searchsorted(starts, offsets)
     words = np.diff(word_offsets)
-    rows, hashes = ragged.owners(words), _word_hashes(data, starts, lengths)
-    distinct_words, top_word = _repetition(rows, hashes, count)
+    rows, codes = ragged.owners(words), _codes(ragged.binary_rows(data, fences).filter(is_word))
+    distinct_words, top_word = _repetition(rows, codes, count)
     inside = rows[:-2] == rows[2:]
-    trigrams = ragged.scramble(
-        hashes[:-2] * np.uint64(9) + hashes[1:-1] * np.uint64(3) + hashes[2:]
-    )
+    bigrams = _codes(pa.array(codes[:-2] << 32 | codes[1:-1]))
+    trigrams = _codes(pa.array(bigrams << 32 | codes[2:]))
     distinct_trigrams, _ = _repetition(rows[2:][inside], trigrams[inside], count)
     lines, distinct_lines = _line_counts(texts)
 

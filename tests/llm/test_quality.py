@@ -1,13 +1,16 @@
 import math
 import random
+import re
+import zlib
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from namepulse.llm import quality_rules, text_features
+from namepulse.llm import jobs, quality_rules, text_features
 from namepulse.llm.additive_model import AdditiveModel
 from namepulse.llm.quality_classifier import QualityClassifier
 from namepulse.llm.quality_rules import Thresholds, binomial_cdf, measure
@@ -112,6 +115,83 @@ def test_pairs_learn_what_single_features_cannot():
     assert accuracy(AdditiveModel.fit(rows[:4000], labels[:4000], pairs=0)) < 0.6
 
 
+def plain_features(text):
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line]
+    trigrams = list(zip(words, words[1:], words[2:]))
+    classes = [rb"\s", b"A-Z", b"0-9", b".?", b",;:", b"!"]
+    classes += [rb"#*$%&|<>=+^~{}[\]\\/_@", rb"\x80-\xff"]
+    shares = [
+        (sum(map(len, words)), words),
+        (sum(len(word) <= 3 for word in words), words),
+        (len(set(words)), words),
+        (max(Counter(words).values(), default=0), words),
+        (len(trigrams) - len(set(trigrams)), trigrams),
+        (len(words), lines),
+        (len(lines) - len(set(lines)), lines),
+        *((len(re.findall(b"[%s]" % members, data)), data) for members in classes),
+    ]
+    return [math.log1p(len(words)), *(part / max(len(whole), 1) for part, whole in shares)]
+
+
+def test_features_equal_a_plain_version_on_whole_words(odd_rows):
+    alike = " ".join(f"https://news.example/{number:03d}/index.html" for number in range(100))
+    texts = [alike, *(row[1] or "" for row in odd_rows)]
+    found = text_features.features(pa.array(texts, pa.binary()))
+    assert np.allclose(found, list(map(plain_features, texts)))
+
+
+def test_the_job_scores_the_plain_features_by_a_model_of_the_other_folds(spark, data_dir):
+    texts = dict(jobs.load(spark, data_dir, "documents").select("doc_id", "text").collect())
+    labels = jobs.load(spark, data_dir, "labels").orderBy(F.xxhash64("doc_id")).collect()
+    learned = [row for row in labels if zlib.crc32(str(row.doc_id).encode()) % 5]
+
+    def described(ids):
+        return np.array([plain_features(texts[doc_id]) for doc_id in ids], np.float32)
+
+    good = np.array([row.quality == 1 for row in learned])
+    model = AdditiveModel.fit(described(row.doc_id for row in learned), good)
+    scored = jobs.quality_scores(spark, data_dir).collect()
+    expected = model.probabilities(described(row.doc_id for row in scored))
+    assert len(scored) == len(texts) and np.allclose([row.score for row in scored], expected)
+    assert all(row.predicted == (row.score >= 0.3) for row in scored)
+
+
+def test_cutoffs_levels_and_verdicts_of_the_job_equal_a_plain_calibration(spark, data_root):
+    folder, measured = str(data_root / "sf0.1"), {}
+    good = dict(jobs.load(spark, folder, "labels").select("doc_id", "quality").collect())
+    for doc_id, text, lang, *_ in jobs.load(spark, folder, "documents").collect():
+        words, chars, symbols, repeated_lines, repeated_words, failed = counts_of(text)
+        lines = sum(bool(words_of(line)) for line in text.split("\n"))
+        shares = [(symbols, chars), (sum(map(str.isupper, text)), chars), (repeated_lines, lines)]
+        shares += [(repeated_words, words), (chars, 25 * words)]
+        if not failed:
+            measured[doc_id] = lang, np.array([min(-(-100 * a // b), 100) for a, b in shares])
+    labelled = measured.keys() & good.keys()
+    design = {n for n in labelled if zlib.crc32(str(n).encode()) % 3 == 0}
+
+    def cutoff(rule, price):
+        values = [(measured[n][1][rule], -price if good[n] else 1) for n in design]
+        gains = {at: sum(gain for value, gain in values if value > at) for at in range(100, -1, -1)}
+        best = [at for at in gains if gains[at] == max(gains.values()) > 0] or [100]
+        return best[len(best) // 2]
+
+    sets = [[cutoff(rule, price) for rule in range(5)] for price in (16, 4, 1)]
+    holdout = [measured[n] for n in labelled - design if good[n]]
+    strata = {lang for lang, _ in holdout}
+
+    def is_safe(lang, cutoffs):
+        lost = [any(values > cutoffs) for own, values in holdout if own == lang]
+        n, terms = len(lost), range(sum(lost) + 1)
+        return sum(math.comb(n, k) * 19 ** (n - k) for k in terms) / 20**n <= 0.05 / len(strata)
+
+    level = Counter(s for s in strata for _ in takewhile(lambda cuts: is_safe(s, cuts), sets))
+    kept = {n for n, (s, values) in measured.items() if all(values <= [100, *sets][level[s]])}
+    found = jobs.risk_controlled_rules(spark, folder).collect()
+    assert {row.doc_id for row in found if row.kept} == kept < measured.keys()
+    assert all(row.level == level[measured[row.doc_id][0]] for row in found if not row.base_failed)
+
+
 def test_features_describe_each_text_alone():
     texts = [b"", b"AB ab ab\nAB ab ab\n", b"x", b" ", b"1 ##"]
     together = text_features.features(pa.array(texts))
