@@ -1,7 +1,7 @@
 """Allow or block URLs by rules, and where no rule fits, by what the rules' URLs look like.
 
 Two character language models are counted, one on accepted and one on rejected URLs. A URL's score
-is the difference of its log-likelihoods per character, which held-out URLs calibrate into a
+is the difference of its log-likelihoods per character, which held-out hosts calibrate into a
 probability. Counting is one pass with partial sums; judging needs no shuffle at all.
 """
 
@@ -146,15 +146,17 @@ class UrlModel:
     ) -> UrlModel:
         """Learn from all ``examples`` for which ``rejected`` is not null.
 
-        A fifth of the URLs, with all their copies, calibrates what the others count. If they lack
-        a class, the ratio stays uncalibrated; if the counts lack one, every URL scores 0.
+        A fifth of the hosts, with all their URLs, calibrates what the others count, because the
+        model is meant for hosts that it has not seen. If they lack a class, the ratio stays
+        uncalibrated; if the counts lack one, every URL scores 0.
         """
         if not 0 <= order <= _HIGHEST_ORDER:
             raise ValueError(f"order must be from 0 to {_HIGHEST_ORDER}")
         labelled = examples.where(rejected.isNotNull()).select(
             _spelling(url).cast("string").alias("url"), rejected.cast("int").alias("rejected")
         )
-        held_out, cells = F.pmod(F.xxhash64("url"), F.lit(5)) == 0, _SYMBOLS ** (order + 1)
+        host = F.lower(F.regexp_extract("url", r"\A[^/?#]*", 0))
+        held_out, cells = F.crc32(host) % 5 == 0, _SYMBOLS ** (order + 1)
 
         def count(table: np.ndarray, urls: pa.Array, labels: pa.Array) -> None:
             grams, offsets = _grams(urls, order)
@@ -209,7 +211,8 @@ def judge_urls(
     A fitting rule decides. Otherwise a URL is blocked if its ``reject_probability`` is above
     ``threshold``. Without a ``model``, one is learned from the URLs that the rules decide; if
     these are all of one kind, it blocks nothing. A null URL counts as empty, repeated rows get
-    the same verdict, and an empty table stays empty.
+    the same verdict, and an empty table stays empty. A URL of any length is read in full, and
+    columns named like the added ones are replaced.
     """
     ruled = with_rules(pages, rules, url)
     model = model or UrlModel.fit(ruled, F.col("verdict") == BLOCK, url)

@@ -1,4 +1,8 @@
+import math
 import random
+import re
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -43,12 +47,9 @@ def test_the_model_judges_unseen_hosts_with_calibrated_chances(spark):
     rng = random.Random(0)
 
     def made_up(bad, ending):
-        stems = [
-            "casino", "pills", "xxbet", "win4u"
-        ] if bad else ["library", "garden", "news", "math"]
-        return int(
-            bad
-        ), f"http://{rng.choice(stems)}{rng.choice(stems)}.{ending}/{rng.randrange(999)}"
+        stems = ("casino pills xxbet win4u" if bad else "library garden news math").split()
+        host = f"{rng.choice(stems)}{rng.choice(stems)}.{ending}"
+        return int(bad), f"http://{host}/{rng.randrange(999)}"
 
     known = [made_up(at % 3 == 0, "bad" if at % 3 == 0 else "good") for at in range(900)]
     pages = spark.createDataFrame(known + [made_up(at % 2, "org") for at in range(200)], PAGES)
@@ -73,3 +74,50 @@ def test_without_evidence_nothing_is_blocked(spark):
     assert judge_urls(pages.limit(0), []).count() == 0
     with pytest.raises(ValueError, match="order"):
         UrlModel.fit(pages, F.lit(True), order=9)
+
+
+def test_of_equally_long_rules_the_one_that_blocks_wins(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/xy")], PAGES)
+    for first, second in ((ALLOW, BLOCK), (BLOCK, ALLOW)):
+        rules = [Rule(first, "a.org"), Rule(second, "org", "/xy")]
+        assert judge_urls(pages, rules).first().verdict == BLOCK
+
+
+def steps_of(url):
+    """Each character, and the end, with the three before it. ``^`` stands for both ends."""
+    folded = re.sub(rb"\d", b"0", re.sub(rb"^\w+://", b"", url.encode()).lower())
+    text = b"^^^" + re.sub(rb"[^a-z0./\-_?=&%#:@~]", b"*", folded) + b"^"
+    return [(text[at - 3 : at], text[at]) for at in range(3, len(text))]
+
+
+def plain_markov_model(urls):
+    seen = defaultdict(Counter)
+    for context, symbol in (step for url in urls for step in steps_of(url)):
+        for start in range(4):
+            seen[context[start:]][symbol] += 1
+
+    def log_chance(context, symbol):
+        chance = 1 / 41
+        for after in (seen[context[start:]] for start in (3, 2, 1, 0)):
+            if after.total() >= 3:
+                chance = (after[symbol] + len(after) * chance) / (after.total() + len(after))
+        return math.log(chance)
+
+    return lambda url: np.mean([log_chance(*step) for step in steps_of(url)])
+
+
+def test_the_job_equals_plain_models_and_is_calibrated_on_other_hosts(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    urls = dict(jobs.load(spark, folder, "pages").select("page_id", "url").collect())
+    judged = jobs.url_verdicts(spark, folder).collect()
+    counted = [row for row in judged if row.rule and zlib.crc32(row.host.encode()) % 5]
+    good, bad = (
+        plain_markov_model(urls[row.page_id] for row in counted if row.verdict == verdict)
+        for verdict in (ALLOW, BLOCK)
+    )
+    expected = {page_id: bad(url) - good(url) for page_id, url in urls.items()}
+    assert {row.page_id: row.log_ratio for row in judged} == pytest.approx(expected, abs=1e-5)
+    assert all(r.rule or (r.verdict == BLOCK) == (r.reject_probability > 0.5) for r in judged)
+    held_out = [row for row in judged if row.rule and row not in counted]
+    surplus = [row.reject_probability - (row.verdict == BLOCK) for row in held_out]
+    assert abs(np.mean(surplus)) < 0.02
