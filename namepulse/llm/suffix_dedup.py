@@ -17,6 +17,7 @@ deterministic steps, so whatever a lost executor held is computed again.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,6 +38,9 @@ BLOCK_BYTES = 8 * 2**20
 # The windows of an anchor with more uses than this go one by one, by a hash of all their bytes.
 HOT_ANCHOR_USES = 100_000
 
+# A shuffle has a part for every pair of tasks. Each block pays for about this many of them.
+_SHUFFLE_PARTS_PER_BLOCK = 256
+
 # A run's windows are answered with one bit each.
 _RUN_WINDOWS = 32
 # Sizes at which the arrays of a step stay in the processor's cache.
@@ -318,6 +322,14 @@ def _without(block: _Block, starts: np.ndarray, stops: np.ndarray) -> list:
     ]
 
 
+def task_count(blocks: int, at_least: int) -> int:
+    """Tasks grow with the root of the blocks, so that the parts of a shuffle grow only linearly.
+
+    A task works through its blocks one at a time, so this does not change its memory.
+    """
+    return min(blocks, max(math.isqrt(_SHUFFLE_PARTS_PER_BLOCK * blocks), at_least))
+
+
 def remove_repeats(
     docs: DataFrame,
     min_length: int = 50,
@@ -334,7 +346,8 @@ def remove_repeats(
 
     Matches are judged on the input and never cross documents. Repeats within a document stay, and
     so do those among rows with equal ids. A null text is empty, a null id comes after all others,
-    every row is returned, and an empty table stays empty. A text may have up to 1 GB.
+    every row is returned, and an empty table stays empty. A very long text lies in one block, and
+    takes about seventeen times its size of memory. Columns named like the added ones are replaced.
     """
     if min_length < 8:
         raise ValueError("min_length must be 8 or more")
@@ -343,6 +356,7 @@ def remove_repeats(
     total = docs.agg(F.sum(F.octet_length(bytes_of(text)) + 16)).first()[0] or 0
     count = max(-(-total // BLOCK_BYTES), shuffle_partitions(spark))
     search = _Search(min_length, count, HOT_ANCHOR_USES)
+    tasks = task_count(count, shuffle_partitions(spark))
     keep = [name for name in docs.columns if name != text] if keep is None else keep
     carried = Carried.of(docs, _ADDED, keep)
     names, schema = carried.names, to_arrow_schema(carried.schema)
@@ -353,7 +367,7 @@ def remove_repeats(
         return arrow_table(schema, [*block.rows.select(names).columns, *added])
 
     def by_block(rows: DataFrame):
-        return rows.repartitionById(count, "block").groupBy("block")
+        return rows.repartitionById(tasks, "block").groupBy("block")
 
     rows = docs.select(
         id_rank(doc_id).alias("rank"), bytes_of(text).alias("text"), *carried.columns

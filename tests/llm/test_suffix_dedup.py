@@ -54,6 +54,7 @@ def test_small_alphabets_equal_brute_force_with_and_without_hot_anchors(
 ):
     monkeypatch.setattr(suffix_dedup, "HOT_ANCHOR_USES", hot_uses)
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 8000)
+    monkeypatch.setattr(suffix_dedup, "_SHUFFLE_PARTS_PER_BLOCK", 1)
     rng = random.Random(length)
     stock = ["".join(rng.choices("abé", k=rng.randint(1, 45))) for _ in range(14)] + ["a" * 90]
     rows = [
@@ -75,3 +76,9 @@ def test_texts_are_shuffled_once_and_an_empty_table_stays_empty(odd_docs, no_doc
     plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("ReusedExchange") == 2 and "hashpartitioning" not in plan
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_the_parts_of_a_shuffle_grow_linearly_with_the_blocks():
+    assert suffix_dedup.task_count(100, at_least=8) == 100
+    for blocks in (10**3, 10**5, 10**7):
+        assert 200 * blocks < suffix_dedup.task_count(blocks, at_least=8) ** 2 <= 256 * blocks
