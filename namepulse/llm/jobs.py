@@ -7,6 +7,7 @@ or page, with digests in place of texts and ids, so that runs can be compared ch
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,11 +73,13 @@ def repeating_weights(sources: list[str | None]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 
 
-def token_digests(docs: DataFrame, keep_ids: bool = False) -> DataFrame:
+def token_digests(
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), keep_ids: bool = False
+) -> DataFrame:
     """Encode and decode ``docs`` with the word tokenizer, and digest both results."""
-    coded = Bpe(tokenizer_file(WORD_TOKENIZER)).round_trip(docs, keep=["doc_id"])
+    coded = Bpe(tokenizer_file(WORD_TOKENIZER)).round_trip(docs, keep=keep)
     return coded.select(
-        "doc_id",
+        *keep,
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

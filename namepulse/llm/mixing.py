@@ -1,9 +1,10 @@
 """Mix sources to target weights, in an order that keeps every stretch of the mix near them.
 
 Each source's documents are shuffled, once per pass over it, and their words cut into equal blocks.
-The mix is a row of slots for blocks. Slot s has the van der Corput point of s, its bits reversed,
-and belongs to the source in whose range of the cumulative weights that point falls. A source's
-k-th slot takes its k-th block. Any first n slots then give each source its share, up to O(log n).
+The mix is a row of as many slots as the budget has blocks. Slot s has the van der Corput point of
+s, its bits reversed, and goes to the source in whose range of the cumulative weights that point
+falls. A source's k-th slot takes its k-th block, and a block that gets no slot is left out. Any
+first n slots, and so the whole mix too, give each source its share up to O(log n) blocks.
 
 Only one row per source reaches the driver. No step holds a source in one task: slots are ranked by
 arithmetic, and words are counted up in slices of equal size.
@@ -11,26 +12,39 @@ arithmetic, and words are counted up in slices of equal size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namepulse.llm.frames import WORD, Carried, column, id_rank, shuffle_partitions, text_of
+from namepulse.llm.frames import (
+    WORD,
+    Carried,
+    arrow_table,
+    column,
+    id_rank,
+    shuffle_partitions,
+    text_of,
+)
 from namepulse.operators.ordered import OrderedRows
 from namepulse.sources.workspace import Workspace
 
 BLOCK_WORDS = 2048
+# A source misses its target by a block or two, so blocks are made small enough for this many.
+_SLOTS_PER_SOURCE = 512
 # The table of sources is collected and broadcast, so a mix of more than this many is refused.
 MAX_SOURCES = 100_000
 
 _POINTS_PER_ROW = 4096
+_SPACED_WORD = r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"
 _SOURCES = pa.schema(
     {"source": pa.string(), "target": pa.float64()}
-    | dict.fromkeys(["source_no", "source_size", "quota", "first_point", "blocks"], pa.int64())
+    | dict.fromkeys(["source_no", "source_size", "first_point", "stop_point"], pa.int64())
 )
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -64,29 +78,38 @@ def _points_before(point: Column, first: Column, stop: Column, bits: int) -> Col
     return sum(map(differing_at, range(bits)))
 
 
-def _schedule(sources: DataFrame, total: int) -> DataFrame:
-    """The ``position`` in the mix of each ``block`` of each source.
+def _point_bits(slots: int) -> int:
+    return max(1, (slots - 1).bit_length())
+
+
+def _schedule(sources: DataFrame, slots: int) -> DataFrame:
+    """Each ``slot`` below ``slots``, its source, and as ``block`` its rank among that source's.
 
-    The points are scaled to whole numbers below a power of two, and the weights to numbers of
-    blocks. Each source so gets exactly its number of slots; points beyond all weights are skipped.
+    Points and cumulative weights are scaled to whole numbers below a power of two. Reversing bits
+    is its own inverse, so each source finds its slots from the points in its range.
     """
-    bits = max(1, (total - 1).bit_length())
-    first, point = F.col("first_point"), F.col("point")
-    stop = first + F.col("blocks")
+    bits = _point_bits(slots)
+    first, stop, point = F.col("first_point"), F.col("stop_point"), F.col("point")
     row_stop = F.least(F.col("row_start") + _POINTS_PER_ROW, stop)
+    slot = sum(F.shiftright(point, n).bitwiseAND(1) * 2 ** (bits - 1 - n) for n in range(bits))
     return (
-        sources.where(F.col("blocks") > 0)
+        sources.where(first < stop)
         .withColumn("row_start", F.explode(F.sequence(first, stop - 1, F.lit(_POINTS_PER_ROW))))
         .repartition(shuffle_partitions(sources.sparkSession), "row_start")
         .withColumn("point", F.explode(F.sequence("row_start", row_stop - 1)))
-        .select(
-            "source_no",
-            _points_before(point, first, stop, bits).alias("block"),
-            _points_before(point, F.lit(0), F.lit(total), bits).alias("position"),
-        )
+        .withColumns({"slot": slot, "block": _points_before(point, first, stop, bits)})
+        .where(F.col("slot") < slots)
+        .select("slot", "source_no", "block")
     )
 
 
+def _fill(schedule: DataFrame, blocks: DataFrame, block_words: int) -> DataFrame:
+    """Put blocks into their slots. Both sides grow with the corpus, so neither is broadcast."""
+    filled = blocks.join(schedule.hint("merge"), ["source_no", "block"])
+    position = F.col("slot") * block_words + F.col("offset")
+    return filled.withColumn("position", position).drop("offset")
+
+
 def _identity(doc_id: str, source: str, text: str) -> list[Column]:
     """What tells documents apart. Rows that agree in it are interchangeable."""
     content = F.xxhash64(F.to_json(F.array(column(source).cast("string"))), text_of(text))
@@ -98,7 +121,8 @@ class Mix:
     """A planned mix, as saved tables without any text.
 
     ``pieces`` says that ``n_words`` words of the document in ``row``, from its ``first_word`` on
-    and in its pass ``pass_no``, stand at ``offset`` in the block at ``position`` of the mix.
+    and in its pass ``pass_no``, are in the ``block`` of their source that fills ``slot``. They
+    begin at word ``position`` of the mix.
     """
 
     documents: DataFrame
@@ -113,7 +137,7 @@ class Mix:
         weights: Weights,
         budget_share: float = 1.0,
         max_passes: int = 3,
-        block_words: int = BLOCK_WORDS,
+        block_words: int | None = None,
         seed: int = 0,
         doc_id: str = "doc_id",
         source: str = "source",
@@ -122,13 +146,15 @@ class Mix:
         """Plan a mix of ``budget_share`` of all words, using no document over ``max_passes`` times.
 
         ``weights`` maps sources to weights, 0 if unnamed; or it is a function that gives them for
-        the list of sources, in code point order and with null last. Every source gives its target,
-        rounded to whole words, so its last document may be cut and its last block be short.
+        the list of sources, in code point order and with null last. A source gives as many blocks
+        as it draws slots, so its last document may be cut. By default a block has ``BLOCK_WORDS``,
+        or fewer if the budget is too small to come near the targets with those.
 
-        A null text has no words and is never taken. Null is a source like any other, repeated rows
-        are separate documents, and an empty table gives an empty mix. A seed fixes the result.
+        A null text has no words and is never taken, and a very long one is spread over many
+        blocks. Null is a source like any other, repeated rows are separate documents, and an empty
+        table gives an empty mix. A seed fixes the result.
         """
-        if max_passes < 1 or block_words < 1 or budget_share < 0:
+        if max_passes < 1 or budget_share < 0 or (block_words is not None and block_words < 1):
             raise ValueError("max_passes and block_words must be positive, and no budget negative")
         spark = docs.sparkSession
         workspace = Workspace(spark, "mix")
@@ -150,15 +176,22 @@ class Mix:
         shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
         budget = Fraction(budget_share) * sum(sizes.values())
         targets = capped_targets([sizes[name] for name in names], shares, budget, max_passes)
-        rows, total = [], 0
-        for number, (name, target) in enumerate(zip(names, targets)):
-            blocks = -(-round(target) // block_words)
-            rows.append((name, float(target), number, sizes[name], round(target), total, blocks))
-            total += blocks
-        named = [dict(zip(_SOURCES.names, row)) for row in rows]
-        sources = spark.createDataFrame(pa.Table.from_pylist(named, _SOURCES))
-        blocks = _cut_into_blocks(_with_source(documents, sources), block_words, seed, workspace)
-        pieces = blocks.join(_schedule(sources, total), ["source_no", "block"])
+        total, drawing = sum(targets), sum(target > 0 for target in targets)
+        fitting = total // (_SLOTS_PER_SOURCE * max(drawing, 1))
+        block_words = block_words or min(max(fitting, 1), BLOCK_WORDS)
+        slots = round(total / block_words)
+        points = [
+            math.ceil(below * 2 ** _point_bits(slots) / (total or 1))
+            for below in accumulate(targets, initial=0)
+        ]
+        columns = [names, map(float, targets), range(len(names)), map(sizes.get, names)]
+        columns = [*map(list, columns), points[:-1], points[1:]]
+        sources = spark.createDataFrame(arrow_table(_SOURCES, columns))
+        schedule = workspace.save(_schedule(sources, slots))
+        drawn = F.broadcast(schedule.groupBy("source_no").agg(F.count("*").alias("slots")))
+        wanted = F.least(F.col("slots") * block_words, F.col("source_size") * max_passes)
+        rows = _with_source(documents, sources).join(drawn, "source_no").withColumn("quota", wanted)
+        pieces = _fill(schedule, _cut_into_blocks(rows, block_words, seed, workspace), block_words)
         return cls(documents, sources, workspace.save(pieces), (doc_id, source, text))
 
     def report(self) -> DataFrame:
@@ -170,24 +203,28 @@ class Mix:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The planned ``docs``, once per use and in the order in which the uses begin in the mix.
+        """The mix of the planned ``docs``: one row per piece, in the order of its ``position``.
 
-        All columns are kept. The text of a use that takes only the first words is cut after them.
+        A document is cut where a block ends, so even a very long one cannot push other sources
+        aside. The pieces of one whole use add up to its text. All other columns are kept, but for
+        one named ``position``.
         """
         doc_id, source, text = self.columns
-        uses = self.pieces.groupBy("row", "pass_no", "rank", "content", "size").agg(
-            F.sum("n_words").alias("taken"), F.min(F.struct("position", "offset")).alias("start")
+        piece = F.struct("position", "first_word", "n_words")
+        uses = self.pieces.groupBy("row", "rank", "content", "size").agg(
+            F.collect_list(piece).alias("pieces"), F.min("n_words").alias("fewest")
         )
-        key, carried = ["rank", "content"], Carried.of(docs)
+        key, carried = ["rank", "content"], Carried.of(docs, "position long")
         keyed = docs.select(*_identity(doc_id, source, text), *carried.columns).dropDuplicates(key)
-        used = keyed.join(uses, key)
-        name = carried.names[docs.columns.index(text)]
-        first_words = F.format_string(
-            r"\A(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){%d}+", F.col("taken")
+        name = carried.names[[field.name for field in carried.fields].index(text)]
+        words = F.regexp_extract_all(name, F.lit(_SPACED_WORD), 0)
+        used = keyed.join(uses.hint("merge"), key).withColumn(
+            "words", F.when(F.col("fewest") < F.col("size"), words)
         )
-        cut = F.when(F.col("taken") < F.col("size"), F.regexp_substr(name, first_words))
-        used = used.withColumn(name, F.coalesce(cut, name))
-        return carried.restore(used.orderBy("start"))
+        first, count = F.col("first_word").cast("int") + 1, F.col("n_words").cast("int")
+        cut = F.coalesce(F.array_join(F.slice("words", first, count), ""), name)
+        pieces = used.select("*", F.inline("pieces")).withColumn(name, cut)
+        return carried.restore(pieces).orderBy("position")
 
 
 def _with_source(documents: DataFrame, sources: DataFrame) -> DataFrame:

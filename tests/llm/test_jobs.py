@@ -4,6 +4,7 @@ import base64
 import hashlib
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import pyarrow.parquet as pq
@@ -90,22 +91,31 @@ def test_both_quality_jobs_keep_good_documents_and_drop_bad_ones(spark, data_roo
         assert counts[0, False] >= 0.7 * (counts[0, True] + counts[0, False])
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir, workspace):
-    steps = [jobs.load(spark, small_dir, "documents")]
-    for _, stage in corpus_pipeline.STAGES:
-        steps.append(workspace.save(stage(spark, steps[-1], small_dir)))
-    assert all(step.dtypes == steps[0].dtypes for step in steps[:-1])
-    raw, good, distinct, cut, mixed = ([tuple(row[:2]) for row in s.collect()] for s in steps[:-1])
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir, monkeypatch):
+    inputs, layout = [], jobs.load(spark, small_dir, "documents").dtypes
+
+    def watched(stage, spark, docs, folder):
+        assert docs.drop("position").dtypes == layout
+        inputs.append(docs.collect())
+        return stage(spark, docs, folder)
+
+    stages = [(name, partial(watched, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    encoded = corpus_pipeline.run(spark, small_dir).collect()
+    raw, good, distinct, cut, mixed = ([row[:2] for row in rows] for rows in inputs)
     assert set(distinct) < set(good) < set(raw)
-    assert len(
-        set(near_components(simhash_of(text) for _, text in distinct).values())
-    ) == len(distinct)
+    groups = near_components(simhash_of(text) for _, text in distinct)
+    assert len(set(groups.values())) == len(distinct)
     left = (bytes(b for b, drop in zip(*pair) if not drop) for pair in removed_bytes(distinct))
     expected = {n: text.decode(errors="ignore") for (n, _), text in zip(distinct, left) if text}
     assert dict(cut) == expected != dict(distinct)
-    words = [sum(len(words_of(text)) for _, text in rows) for rows in (cut, mixed)]
-    assert abs(words[0] - words[1]) <= 10 and max(Counter(n for n, _ in mixed).values()) <= 3
-    assert Counter(row.doc_id for row in steps[-1].collect()) == Counter(n for n, _ in mixed)
+    size, taken = (Counter(n for n, text in rows for _ in words_of(text)) for rows in (cut, mixed))
+    assert abs(size.total() - taken.total()) <= 10 and all(taken[n] <= 3 * size[n] for n in taken)
+    assert all(text in expected[n] for n, text in mixed)
+    library = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER))
+    pieces = {row.position: (row.doc_id, library.encode(row.text).ids) for row in inputs[-1]}
+    assert len(encoded) == len(pieces) == len(mixed)
+    assert {row.position: (row.doc_id, row.ids) for row in encoded} == pieces
 
 
 @pytest.mark.parametrize("docs", ["odd_docs", "no_docs"])

@@ -1,12 +1,17 @@
 import random
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
 from namepulse.llm import jobs, mixing
 from namepulse.llm.mixing import Mix, capped_targets
 from tests.llm.corpus import bag, prose, untouched, with_clashing_columns, words_of
+from tests.helpers import physical_plan
+
+SOURCED = "doc_id long, text string, source string"
 
 
 def test_the_excess_of_small_sources_is_shared_again():
@@ -15,52 +20,99 @@ def test_the_excess_of_small_sources_is_shared_again():
     assert capped_targets([10, 90], [1, 0], Fraction(100), 3) == [30, 0]
 
 
-def test_odd_rows_meet_their_targets_exactly(odd_docs, odd_rows):
-    docs = with_clashing_columns(odd_docs)
-    mix = Mix.plan(docs, jobs.repeating_weights, block_words=100)
-    report = mix.report().collect()
-    assert bag((r.doc_id, r.size) for r in report) == bag(
-        (r[0], len(words_of(r[1]))) for r in odd_rows
-    )
-    taken, used = Counter(), Counter()
+def plain_schedule(targets, block_words):
+    """The source of each slot: that in whose share of the unit interval the slot's point falls."""
+    ends = [below / sum(targets) for below in accumulate(targets)]
+    slots = (f"{slot:b}"[::-1] for slot in range(round(sum(targets) / block_words)))
+    return [bisect_right(ends, Fraction(int(bits, 2), 2 ** len(bits))) for bits in slots]
+
+
+def plain_targets(sizes, weights):
+    """Cap the sources that are over three passes and share the rest again, until none is."""
+    capped = set()
+    while True:
+        rest = sum(sizes) - sum(3 * sizes[at] for at in capped)
+        unit = Fraction(rest, sum(w for at, w in enumerate(weights) if at not in capped))
+        over = {at for at, weight in enumerate(weights) if unit * weight > 3 * sizes[at]}
+        if over <= capped:
+            return [min(unit * weight, Fraction(3 * size)) for size, weight in zip(sizes, weights)]
+        capped |= over
+
+
+def assert_sources_give_what_they_draw(report, rows, block_words=None):
+    sizes, taken = Counter(), Counter()
+    for _, text, _, source, _ in rows:
+        sizes[source] += len(words_of(text))
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights = [(5, 2, 1)[at % 3] for at in range(len(names))]
+    targets = plain_targets([sizes[name] for name in names], weights)
+    block_words = block_words or sizes.total() // (512 * sum(map(bool, targets)))
+    drawn = Counter(names[at] for at in plain_schedule(targets, block_words))
+    assert bag(row[:2] for row in report) == bag((r[0], len(words_of(r[1]))) for r in rows)
     for row in report:
         taken[row.source] += row.taken
-        assert 0 <= row.taken <= 3 * row.size
-    assert taken == {row.source: round(row.target) for row in report}
-    assert sum(
-        {row.source: row.target for row in report}.values()
-    ) == pytest.approx(sum(r.size for r in report))
+        assert 0 <= row.taken <= 3 * row.size and row.source_size == sizes[row.source]
+        assert row.target == float(targets[names.index(row.source)])
+    assert taken == {name: min(drawn[name] * block_words, 3 * sizes[name]) for name in names}
+    assert all(abs(taken[name] - target) < 4 * block_words for name, target in zip(names, targets))
+    return taken
+
+
+def test_the_job_equals_a_plain_schedule(spark, data_dir):
+    stored = jobs.load(spark, data_dir, "documents").collect()
+    assert_sources_give_what_they_draw(jobs.source_mix(spark, data_dir).collect(), stored)
+
+
+def test_odd_rows_give_exactly_the_blocks_that_their_slots_draw(odd_docs, odd_rows):
+    docs = with_clashing_columns(odd_docs)
+    mix = Mix.plan(docs, jobs.repeating_weights, block_words=100)
+    taken = assert_sources_give_what_they_draw(mix.report().collect(), odd_rows, 100)
+    used = Counter()
     for row in mix.apply(docs).collect():
         used[row.source] += len(words_of(row.text))
-        assert untouched(row) and any((own[1] or "").startswith(row.text) for own in odd_rows)
+        assert untouched(row) and any(row.text in (own[1] or "") for own in odd_rows)
     assert used == taken
 
 
 def test_the_schedule_follows_the_van_der_corput_points_and_reruns_agree(spark, many_tasks):
     rng = random.Random(3)
     rows = [(at, prose(rng, rng.randint(1, 60)), "aabc"[at % 4]) for at in range(400)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    weights = {"a": 1, "b": 5, "c": 2}
+    docs, weights = spark.createDataFrame(rows, SOURCED), {"a": 1, "b": 5, "c": 2}
     mix = Mix.plan(docs, weights, block_words=32)
     blocks = defaultdict(list)
     for piece in mix.pieces.collect():
-        blocks[piece.position].append(piece)
-    owner = [row.source_no for row in mix.sources.collect() for _ in range(row.blocks)]
-    bits = (len(owner) - 1).bit_length()
-    points = (int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits))
-    seen = Counter()
-    for position, source in enumerate(owner[point] for point in points if point < len(owner)):
-        assert {
-            (piece.source_no, piece.block) for piece in blocks[position]
-        } == {(source, seen[source])}
+        blocks[piece.slot].append(piece)
+    words = sum(len(words_of(row[1])) for row in rows)
+    schedule, seen = plain_schedule([Fraction(words * w, 8) for w in (1, 5, 2)], 32), Counter()
+    assert len(blocks) == len(schedule)
+    for slot, source in enumerate(schedule):
+        assert {(p.source_no, p.block) for p in blocks[slot]} == {(source, seen[source])}
+        assert sum(piece.n_words for piece in blocks[slot]) == 32
         seen[source] += 1
-        assert sum(
-            piece.n_words for piece in blocks[position]
-        ) == 32 or seen[source] == owner.count(source)
-        assert abs(seen[source] - (position + 1) * owner.count(source) / len(owner)) < 4
-    assert bag(
-        Mix.plan(docs.repartition(5), weights, block_words=32).report().collect()
-    ) == bag(mix.report().collect())
+        assert abs(seen[source] - (slot + 1) * (1, 5, 2)[source] / 8) < 4
+    again = Mix.plan(docs.repartition(5), weights, block_words=32)
+    assert bag(again.report().collect()) == bag(mix.report().collect())
+
+
+def test_every_prefix_stays_near_the_weights_even_with_long_documents(spark, many_tasks):
+    rng = random.Random(4)
+    texts = {source: f" {prose(rng, 20_000)}\n" for source in "ab"}
+    docs = spark.createDataFrame([(1, texts["a"], "a"), (2, texts["b"], "b")], SOURCED)
+    pieces = Mix.plan(docs, {"a": 1, "b": 1}, block_words=100).apply(docs).collect()
+    words = Counter()
+    for piece in pieces:
+        assert piece.position == words.total()
+        words[piece.source] += len(words_of(piece.text))
+        assert abs(words["a"] - words["b"]) <= 100
+    assert texts == {s: "".join(p.text for p in pieces if p.source == s) for s in "ab"}
+
+
+def test_the_schedule_of_ten_billion_blocks_is_not_broadcast(spark):
+    layout = "source_no long, first_point long, stop_point long"
+    schedule = mixing._schedule(spark.createDataFrame([(0, 0, 2**34)], layout), 10**10)
+    blocks = spark.range(10**10).selectExpr("id % 2 as source_no", "id as block", "0 as offset")
+    plan = physical_plan(mixing._fill(schedule, blocks, 2048))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
 def test_an_empty_table_gives_an_empty_mix_and_too_many_sources_are_refused(
