@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, deduplicate twice, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``; from the mix on, rows also have their ``position``.
+Every stage reads whole texts, however long, drops any extra columns of its input, and turns an
+empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,26 +20,33 @@ from namepulse.sources.workspace import Workspace
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
-def _documents(rows: DataFrame) -> DataFrame:
+def _documents(rows: DataFrame, *more: str) -> DataFrame:
     """The columns of ``documents``, after a stage that may have changed the texts."""
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS, *more)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. A null text is judged as empty; without labels all stay."""
+    """Drop what the classifier rejects.
+
+    A null text is judged as empty, repeated rows stay or go together, and without labels all stay.
+    """
     classifier = jobs.fit_classifier(docs, jobs.load(spark, sf_dir, "labels"))
     return classifier.score(docs, keep=COLUMNS).where(F.col("predicted") == 1).select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates; texts without words are one group."""
+    """Keep the smallest id of each group of near duplicates, once even if its row is repeated.
+
+    Null texts and others without words are one group.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has too, and drop a document of which nothing is left.
 
-    A null text becomes empty, and a text that was empty before stays.
+    A null text becomes empty, and a text that was empty before stays. Rows with equal ids do not
+    cut one another, and a null id comes after all others.
     """
     cut = remove_repeats(docs, whole_characters=True, keep=["doc_id", "lang", "source"])
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
@@ -45,14 +54,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document, in the order of the mix. Texts without words go."""
+    """The mix block by block: a row for each piece of a document, at its word ``position``.
+
+    Null texts and others without words go, null is a source, and repeated rows are each drawn.
+    """
     docs = docs.select(*COLUMNS)
-    return _documents(Mix.plan(docs, jobs.repeating_weights).apply(docs))
+    return _documents(Mix.plan(docs, jobs.repeating_weights).apply(docs), "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, with digests of them and of their decoding. Null text has none."""
-    return jobs.token_digests(docs, keep_ids=True)
+    """Each row's token ``ids``, with digests of them and of their decoding, and its ``position``.
+
+    A null text has no ids, and repeated rows are each encoded.
+    """
+    keep = [name for name in ("doc_id", "position") if name in docs.columns]
+    return jobs.token_digests(docs, keep, keep_ids=True)
 
 
 STAGES = [
