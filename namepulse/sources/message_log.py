@@ -7,26 +7,24 @@ its lag is a subtraction.
 
 from __future__ import annotations
 
-import json
 import threading
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from operator import attrgetter
 from typing import NamedTuple
 
-from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
 from namepulse.schemas import TABLES
+from namepulse.sources import claims
+from namepulse.sources.claims import INDEX_FILE, segment_folder
 from namepulse.sources.location import Location, escape_pattern
-from namepulse.sources.workspace import ship_package
 
 _ORDER = ("partition_no", "arrived_at", "message_id")
 _STORED = f"{TABLES['article_messages']}, segment bigint, row bigint"
-_CLAIMS = "delivery_no int, partition_no int, start bigint, stop bigint"
 
 
 class _Extent(NamedTuple):
@@ -41,14 +39,6 @@ class _Extent(NamedTuple):
     oldest_micros: int
 
 
-def _segment_folder(segment: int) -> str:
-    return f"{segment:012d}"
-
-
-def _index_file(segment: int) -> str:
-    return f"{_segment_folder(segment)}/_extents.json"
-
-
 class MessageLog:
     """Segments of sorted Parquet files, each with an index of one line per file and partition.
 
@@ -65,7 +55,7 @@ class MessageLog:
     def ends(self) -> dict[int, int]:
         """Per partition, the offset that its next message will get."""
         with self._lock:
-            while (file := self.root / _index_file(len(self._batches))).exists():
+            while (file := self.root / segment_folder(len(self._batches)) / INDEX_FILE).exists():
                 index = file.read_json()
                 self._batches.append(index["batch"])
                 for extent in map(_Extent._make, index["extents"]):
@@ -81,7 +71,7 @@ class MessageLog:
         ends, segment = self.ends(), len(self._batches)
         if batch is not None and self._batches[-1:] == [batch]:
             return
-        target = self.root / _segment_folder(segment)
+        target = self.root / segment_folder(segment)
         draft = target.draft()
         messages.orderBy(*_ORDER).select(
             *_ORDER,
@@ -98,7 +88,7 @@ class MessageLog:
             start = ends.get(partition, 0)
             ends[partition] = start + count
             extents.append(_Extent(partition, start, start + count, segment, file, row, oldest))
-        (draft / "_extents.json").publish_json({"batch": batch, "extents": extents})
+        (draft / INDEX_FILE).publish_json({"batch": batch, "extents": extents, "ends": ends})
         draft.move_to(target)
 
     def _overlapping(self, partition: int, start: int, stop: int) -> list[_Extent]:
@@ -112,7 +102,7 @@ class MessageLog:
         files, conditions = set(), []
         for partition, (start, stop) in ranges.items():
             if extents := self._overlapping(partition, start, stop):
-                files |= {f"{_segment_folder(each.segment)}/{each.file}" for each in extents}
+                files |= {f"{segment_folder(each.segment)}/{each.file}" for each in extents}
                 first, last = extents[0], extents[-1]
                 conditions.append(
                     f"partition_no = {partition}"
@@ -142,57 +132,7 @@ class MessageLog:
         """
         if limit < 1:
             raise ValueError("the limit must be positive")
-        ship_package(self.spark)
-        self.spark.dataSource.register(_ClaimSource)
+        cloudpickle.register_pickle_by_value(claims)
+        self.spark.dataSource.register(claims.ClaimSource)
         options = {"log": self.root.qualified(), "topic": self.root.name, "limit": limit}
-        return self.spark.readStream.format(_ClaimSource.name()).options(**options).load()
-
-
-class _ClaimSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "message_log_claims"
-
-    def schema(self) -> str:
-        return _CLAIMS
-
-    def simpleStreamReader(self, schema) -> SimpleDataSourceStreamReader:
-        return _ClaimReader(self.options["log"], self.options["topic"], int(self.options["limit"]))
-
-
-class _ClaimReader(SimpleDataSourceStreamReader):
-    """Its offsets are laid out like Kafka's, by topic and partition, beside a delivery count."""
-
-    def __init__(self, log: str, topic: str, limit: int) -> None:
-        self._log, self._topic, self._limit = log, topic, limit
-        self._segments = 0
-        self._ends: dict[str, int] = {}
-
-    def _catch_up(self) -> None:
-        scheme, _, path = self._log.partition(":")
-        if scheme == "file":
-            system = fs.LocalFileSystem()
-        else:
-            system, path = fs.FileSystem.from_uri(self._log)
-        while system.get_file_info(file := f"{path}/{_index_file(self._segments)}").is_file:
-            with system.open_input_stream(file) as index:
-                extents = map(_Extent._make, json.loads(index.read())["extents"])
-            self._ends |= {str(extent.partition): extent.stop for extent in extents}
-            self._segments += 1
-
-    def initialOffset(self) -> dict:
-        return {"_deliveries": 0, self._topic: {}}
-
-    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
-        self._catch_up()
-        before = start[self._topic]
-        after = {key: min(before.get(key, 0) + self._limit, end) for key, end in self._ends.items()}
-        if after == before:
-            return iter(()), start
-        end = {"_deliveries": start["_deliveries"] + 1, self._topic: after}
-        return self.readBetweenOffsets(start, end), end
-
-    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
-        before, number = start[self._topic], end["_deliveries"]
-        stops = end[self._topic].items()
-        return iter([(number, int(key), before.get(key, 0), stop) for key, stop in stops])
+        return self.spark.readStream.format(claims.ClaimSource.name()).options(**options).load()

@@ -3,11 +3,15 @@
 import json
 import logging
 import random
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
+from namepulse.sources.claims import ClaimSource
 from namepulse.sources.message_log import MessageLog
 from namepulse.streaming import lag
 from namepulse.streaming.lag import BoundedConsumer, LagMonitor
@@ -125,6 +129,12 @@ def test_the_log_reads_offsets_across_segments_from_only_their_files(spark, tmp_
     assert log.oldest_from({0: 3, 1: 1}) == {0: at(0).timestamp() * 10**6}
 
 
+def test_the_source_loads_where_the_package_cannot_be_imported(spark, tmp_path):
+    MessageLog(spark, str(tmp_path)).claims(1)
+    script = "import pickle, sys; sys.modules['namepulse'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(ClaimSource), check=True)
+
+
 def test_the_monitor_reads_the_offsets_that_kafka_reports(caplog):
     # Progress made up for the test, in the shape that Spark's Kafka and file sources give.
     kafka = SimpleNamespace(
