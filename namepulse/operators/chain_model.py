@@ -111,3 +111,14 @@ class Texts:
         spans = list(zip(self.starts[first].tolist(), self.ends[last].tolist(), kinds))
         cuts = np.searchsorted(first, self.offsets)
         return [spans[start:stop] for start, stop in zip(cuts, cuts[1:])]
+
+
+def guarded_names(tokens: pa.StructArray, weights: np.ndarray) -> list[tuple]:
+    """``(spans, failure)`` for each text. A batch that fails is halved down to the culprit."""
+    try:
+        return [(spans, None) for spans in Texts(tokens).names(weights)]
+    except Exception as error:
+        if len(tokens) <= 1:
+            return [(None, f"{type(error).__name__}: {error}")] * len(tokens)
+    middle = len(tokens) // 2
+    return guarded_names(tokens[:middle], weights) + guarded_names(tokens[middle:], weights)

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from namepulse.functions.payloads import utf8
-from namepulse.operators.chain_model import LABELS, ROWS, Span, Texts
+from namepulse.operators.chain_model import LABELS, ROWS, Span, guarded_names
 from namepulse.operators.chain_training import ROUNDS, fit_weights
 from namepulse.operators.recognizer import counted_mentions
 from namepulse.operators.span_features import HASHED_TERMS, given_spans, with_features
@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 _SPANS = "array<struct<start_pos: int, end_pos: int, label: string>>"
 _ANSWER = f"struct<spans: {_SPANS}, failure: string>"
-_WEIGHTS = "cell long, weight float"
+_WEIGHTS = "label long, weights binary"
 _MANIFEST = "_manifest.json"
 # What gives the cells of a saved table their meaning.
 _LAYOUT = {"shape": [ROWS, LABELS], "types": list(ENTITY_TYPES), "features": list(FEATURES)}
@@ -91,11 +91,11 @@ class Tagger:
         return cls(workspace.spark, weights)
 
     def save(self, path: str) -> None:
-        """Write the weights that are set, and then a manifest with their layout and checksum."""
-        cells = np.flatnonzero(self.weights != 0)
-        table = pa.table({"cell": cells, "weight": self.weights.ravel()[cells]})
-        self._spark.createDataFrame(table).coalesce(1).write.parquet(path)
-        manifest = {"layout": _LAYOUT, "cells": len(cells), "sha256": _checksum(self.weights)}
+        """Write each label's weights as 32-bit floats, and then a manifest with a checksum."""
+        columns = [column.astype("<f4").tobytes() for column in self.weights.T]
+        table = pa.table({"label": range(LABELS), "weights": columns})
+        self._spark.createDataFrame(table).write.parquet(path)
+        manifest = {"layout": _LAYOUT, "sha256": hashlib.sha256(b"".join(columns)).hexdigest()}
         (Location(self._spark, path) / _MANIFEST).publish_json(manifest)
 
     @classmethod
@@ -111,14 +111,11 @@ class Tagger:
         manifest = file.read_json()
         if manifest["layout"] != _LAYOUT:
             raise UnusableModel(f"the model in {path} was trained on other features")
-        stored = spark.read.schema(_WEIGHTS).parquet(path).limit(ROWS * LABELS).toArrow()
-        if len(stored) != manifest["cells"]:
-            raise UnusableModel(f"{path} has {len(stored)} of its {manifest['cells']} weights")
-        weights = np.zeros((ROWS, LABELS), np.float32)
-        weights.put(stored["cell"].to_numpy(), stored["weight"].to_numpy(), mode="clip")
-        if _checksum(weights) != manifest["sha256"]:
-            raise UnusableModel(f"the weights in {path} have changed since they were saved")
-        return cls(spark, weights)
+        stored = spark.read.schema(_WEIGHTS).parquet(path).limit(LABELS).toArrow().sort_by("label")
+        content = b"".join(stored["weights"].drop_null().to_pylist())
+        if hashlib.sha256(content).hexdigest() != manifest["sha256"]:
+            raise UnusableModel(f"the weights in {path} are incomplete or have been changed")
+        return cls(spark, np.frombuffer(content, "<f4").reshape(LABELS, ROWS).T.copy())
 
     def answers(self, texts: DataFrame) -> DataFrame:
         """Replace ``content`` with its ``spans``, or with what went wrong in ``failure``.
@@ -128,7 +125,7 @@ class Tagger:
         shared, layout = self._shared, _arrow_type(_ANSWER)
 
         def tag(tokens: pa.Array) -> pa.Array:
-            return pa.array(_guarded_names(tokens, shared.value), layout)
+            return pa.array(guarded_names(tokens, shared.value), layout)
 
         def with_text(span: Column) -> Column:
             length = span["end_pos"] - span["start_pos"]
@@ -159,21 +156,6 @@ def _arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(ddl))
 
 
-def _checksum(weights: np.ndarray) -> str:
-    return hashlib.sha256(np.where(weights == 0, 0, weights).astype("<f4")).hexdigest()
-
-
-def _guarded_names(tokens: pa.Array, weights: np.ndarray) -> list[tuple]:
-    """``(spans, failure)`` for each text. A batch that fails is halved down to the culprit."""
-    try:
-        return [(spans, None) for spans in Texts(tokens).names(weights)]
-    except Exception as error:
-        if len(tokens) <= 1:
-            return [(None, f"{type(error).__name__}: {error}")] * len(tokens)
-    middle = len(tokens) // 2
-    return _guarded_names(tokens[:middle], weights) + _guarded_names(tokens[middle:], weights)
-
-
 def _vocabulary(min_count: int) -> CountVectorizer:
     """Leaves out rare terms only: it has room for every value that a hashed term can take."""
     return CountVectorizer(

@@ -264,12 +264,12 @@ def test_a_model_that_is_not_whole_fails_the_job(spark, data_dir, tmp_path, mode
     if damage != "empty folder":
         checksums = shutil.ignore_patterns("*.crc")
         shutil.copytree(model_path, tmp_path, dirs_exist_ok=True, ignore=checksums)
-        (weights,), manifest = tmp_path.glob("*.parquet"), tmp_path / "_manifest.json"
+        weights, manifest = min(tmp_path.glob("*.parquet")), tmp_path / "_manifest.json"
     if damage == "no weights":
         weights.unlink()
     elif damage == "other weights":
         table = pq.read_table(weights)
-        pq.write_table(table.set_column(1, "weight", table["weight"][::-1]), weights)
+        pq.write_table(table.set_column(1, "weights", table["weights"][::-1]), weights)
     elif damage == "other layout":
         manifest.write_text(manifest.read_text().replace("ending2", "ending5"))
     with pytest.raises(tagger.UnusableModel):
@@ -299,6 +299,6 @@ def test_a_text_that_cannot_be_labelled_fails_alone(spark, model_path, monkeypat
     sentence = "Regulators fined Quorvand Capital $5 million over costly audits. "
     texts = frame(spark, TEXTS, [(n, sentence * (50 if n == 3 else 1)) for n in range(6)])
     tokens = with_tokens(texts, F.col("content")).toArrow()["tokens"].combine_chunks()
-    found = tagger._guarded_names(tokens, tagger.Tagger.load(model_path).weights)
+    found = chain_model.guarded_names(tokens, tagger.Tagger.load(model_path).weights)
     assert found.pop(3) == (None, "MemoryError: made up for the test")
     assert found == [([(17, 33, "ORG")], None)] * 5
