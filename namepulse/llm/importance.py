@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -42,6 +42,10 @@ UNITS_PER_NAT = 1000
 # The splitter takes many times the size of its input, so it gets a long text in stretches.
 STRETCH_BYTES = 2**16
 
+# What each value of its low byte contributes to the register of a CRC-32.
+_CRC32_TABLE = ~np.array([zlib.crc32(bytes([byte]), 2**32 - 1) for byte in range(256)], np.uint32)
+_SHORT_WORD_BYTES = 24
+
 _RESULT = "n_words long, n_features long, weight long, score long, rank long"
 
 
@@ -70,6 +74,28 @@ def _word_offsets(text: bytes) -> Iterator[np.ndarray]:
         yield words[:finished]
 
 
+def _crc32_step(registers: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
+    return _CRC32_TABLE.take(registers.astype(np.uint8) ^ next_bytes) ^ (registers >> 8)
+
+
+def _continued_crc32(sums: np.ndarray, data: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """``zlib.crc32(data[start:stop], sum)`` for each span, so that no window is ever spelled out.
+
+    Short words advance together, byte by byte; the few long ones go one at a time.
+    """
+    lengths = spans[:, 1] - spans[:, 0]
+    steps = np.where(lengths > _SHORT_WORD_BYTES, 0, lengths).astype(np.uint8)
+    order = np.argsort(steps, kind="stable")
+    registers, starts = ~sums[order], spans[order, 0]
+    for done, first in enumerate(steps[order].searchsorted(np.arange(steps.max()), "right")):
+        registers[first:] = _crc32_step(registers[first:], data.take(starts[first:] + done))
+    continued = np.empty_like(sums)
+    continued[order] = ~registers
+    for word in np.flatnonzero(steps == 0):
+        continued[word] = zlib.crc32(data[slice(*spans[word])], sums[word])
+    return continued
+
+
 @dataclass(frozen=True)
 class HashedNgrams:
     """Features: all runs of 1 to ``max_words`` words, joined by a space, by their CRC-32."""
@@ -81,48 +107,46 @@ class HashedNgrams:
         if self.max_words < 1 or self.buckets < 1:
             raise ValueError("max_words and buckets must be positive")
 
-    def _count(self, text: bytes) -> tuple[int, np.ndarray]:
-        """The number of words of a text, and its features per bucket."""
-        text = text.lower() + b" "
-        data, table = np.frombuffer(text, np.uint8), np.zeros(self.buckets, np.int64)
-        n_words, earlier = 0, np.zeros((0, 2), np.int64)
+    def _windows(self, text: bytes, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For texts that lie end to end, a row and the buckets of some of its words, in order.
+
+        A word has a bucket for each window that ends with it; one too high if there is no such.
+        """
+        data, earlier = np.frombuffer(text, np.uint8), np.zeros((0, 2), np.int64)
         for new in _word_offsets(text):
             words = np.concatenate([earlier, new])
-            lengths = words[:, 1] - words[:, 0] + 1
-            offsets = ragged.offsets_of(lengths)
-            joined = _spans_end_to_end(data, words[:, 0], lengths)
-            joined[offsets[1:] - 1] = ord(" ")
-            window = joined.tobytes().__getitem__
-            starts, stops = offsets[:-1].tolist(), (offsets[1:] - 1).tolist()
-            spans = []
-            for reach in range(self.max_words):
-                last = max(reach, len(earlier))
-                spans.append(map(slice, starts[last - reach :], stops[last:]))
-            sums = np.fromiter(map(zlib.crc32, map(window, chain(*spans))), np.int64)
-            table += np.bincount(sums % self.buckets, minlength=self.buckets)
-            n_words += len(new)
+            rows = offsets.searchsorted(words[:, 0], "right") - 1
+            buckets = np.full((len(words), self.max_words), self.buckets)
+            sums = np.zeros(len(words), np.uint32)
+            for reach in range(min(self.max_words, len(words))):
+                sums = _continued_crc32(sums, data, words[reach:])
+                inside = rows[reach:] == rows[: len(sums)]
+                buckets[reach:, reach] = np.where(inside, sums % self.buckets, self.buckets)
+                sums = ~_crc32_step(~sums[:-1], np.uint8(ord(" ")))
+            rows, buckets = rows[len(earlier) :], buckets[len(earlier) :]
+            for first, stop in pairwise([*ragged.run_starts(rows), len(rows)]):
+                yield rows[first], buckets[first:stop]
             earlier = words[max(len(words) - self.max_words + 1, 0) :]
-        return n_words, table
+
+    def _measure(self, texts: pa.Array) -> list[Sequence]:
+        data, offsets = ragged.flat_bytes(texts)
+        apart = np.insert(data, offsets[1:], ord(" ")).tobytes().lower()
+        windows = self._windows(apart, offsets + np.arange(len(offsets)))
+        (n_words, n_features), packed = np.zeros((2, len(texts)), np.int64), [b""] * len(texts)
+        for row, stretches in groupby(windows, itemgetter(0)):
+            table = np.zeros(self.buckets, np.int64)
+            for _, buckets in stretches:
+                table += np.bincount(buckets.ravel(), minlength=self.buckets + 1)[:-1]
+                n_words[row] += len(buckets)
+            n_features[row], packed[row] = table.sum(), histograms.pack_table(table)
+        return [n_words, n_features, packed]
 
     def count(
         self, docs: DataFrame, text: str = "text", keep: Sequence[str] | None = None
     ) -> DataFrame:
         """Add ``n_words``, ``n_features`` and the packed ``histogram`` of each whole text."""
-
-        def measure(texts: pa.Array) -> list[tuple]:
-            counted = (self._count(text.as_py()) for text in texts)
-            rows = [(words, table.sum(), histograms.pack_table(table)) for words, table in counted]
-            return list(zip(*rows))
-
         added = "n_words long, n_features long, histogram binary"
-        return with_computed(docs, [valid_bytes(text)], added, measure, keep)
-
-
-def _spans_end_to_end(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The bytes of ascending spans that do not overlap, without an index for every byte."""
-    fences = np.append(np.column_stack([starts, starts + lengths]), len(data))
-    spans = ragged.binary_rows(data, fences).take(np.arange(0, len(fences) - 1, 2))
-    return ragged.flat_bytes(spans)[0].copy()
+        return with_computed(docs, [valid_bytes(text)], added, self._measure, keep)
 
 
 def bucket_gains(source: np.ndarray, target: np.ndarray) -> np.ndarray:

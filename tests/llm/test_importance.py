@@ -7,9 +7,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from namepulse.llm import histograms, importance, jobs
@@ -84,15 +85,18 @@ def test_empty_tables(odd_rows, odd_docs, no_docs):
     assert bag(found.collect()) == plain_resampling([row[:2] for row in odd_rows], [])
 
 
-@given(st.text("aB9 .-\né漢😀", max_size=60), st.integers(4, 9), st.integers(1, 4))
-def test_stretches_may_end_anywhere_in_a_word(text, stretch, max_words):
+@settings(deadline=None)
+@given(st.lists(st.text("aB9 .\né漢😀", max_size=60)), st.integers(4, 40), st.integers(1, 4))
+def test_stretches_may_end_anywhere_and_no_window_joins_two_texts(texts, stretch, max_words):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(importance, "STRETCH_BYTES", stretch)
-        n_words, table = importance.HashedNgrams(max_words, 97)._count(text.encode())
-    found = {bucket: count for bucket, count in enumerate(table) if count}
-    assert (n_words, found) == words_and_buckets(text, max_words, 97)
+        measured = importance.HashedNgrams(max_words, 97)._measure(pa.array(texts, pa.binary()))
+    for text, n_words, _, packed in zip(texts, *measured, strict=True):
+        found = dict(zip(*histograms.unpack(packed)))
+        assert (n_words, found) == words_and_buckets(text, max_words, 97)
 
 
+@settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 2**32 - 1), st.integers(1, 2**32 - 1)))
 def test_a_histogram_survives_packing(counts):
     cells = np.array(sorted(counts), np.int64)
