@@ -34,6 +34,8 @@ _BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
 # B puts a space before whatever it gets. After this lead, a piece is read as inside of a text.
 _LEAD = "."
 _PIECES_PER_CALL = 8192
+# A pays much for each text, whereas B gets slower with its length.
+_PIECES_PER_TEXT = (128, 8)
 
 
 class TokenizerPair:
@@ -102,20 +104,36 @@ class TokenizerPair:
 
     def encode(self, pieces: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
         """Each side's ids for each piece, as raw 32-bit integers, and whether both spell it out."""
-        sides, faithful = [], np.ones(len(pieces), bool)
-        for encoder, spellings in zip(self._encoders, self.spellings):
-            ids, counts = [np.zeros(0, np.int32)], []
-            for first in range(0, len(pieces), _PIECES_PER_CALL):
-                some = pieces[first : first + _PIECES_PER_CALL].cast(pa.large_string())
-                encoded = encoder(some.to_pylist())
-                ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-                counts += map(len, encoded)
-            ids, offsets = np.concatenate(ids), ragged.offsets_of(np.array(counts, np.int64))
-            spelled, ends = ragged.flat_bytes(spellings.take(ids))
-            same = pc.equal(ragged.binary_rows(spelled, ends[offsets]), pieces)
-            faithful &= same.to_numpy(zero_copy_only=False)
-            sides.append(ragged.binary_rows(ids, offsets))
-        return sides, faithful
+        sides, faithful = ([], []), np.ones(len(pieces), bool)
+        for first in range(0, max(len(pieces), 1), _PIECES_PER_CALL):
+            some = slice(first, first + _PIECES_PER_CALL)
+            for side, encoded in enumerate(sides):
+                ids, spelled_out = self._encode_some(side, pieces[some])
+                encoded.append(ids)
+                faithful[some] &= spelled_out
+        return list(map(pa.concat_arrays, sides)), faithful
+
+    def _encode_some(self, side: int, pieces: pa.Array) -> tuple[pa.Array, np.ndarray | bool]:
+        """Pieces that meet at a cut go in as one text, and their tokens' lengths part them again.
+
+        If some piece is not spelled out, all are encoded one by one to find it.
+        """
+
+        def encoded(texts: pa.Array) -> tuple[np.ndarray, ...]:
+            lists = self._encoders[side](texts.cast(pa.large_string()).to_pylist())
+            ids = np.fromiter(chain.from_iterable(lists), np.int32)
+            firsts = ragged.offsets_of(np.fromiter(map(len, lists), np.int64))
+            return ids, firsts, *ragged.flat_bytes(self.spellings[side].take(ids))
+
+        data, offsets = ragged.flat_bytes(pieces)
+        apart = ~np.isin(offsets, self.cuts(data), kind="table")
+        apart[:: _PIECES_PER_TEXT[side]] = True
+        ids, _, spelled, ends = encoded(ragged.binary_rows(data, offsets[apart]))
+        if np.array_equal(spelled, data):
+            return ragged.binary_rows(ids, np.searchsorted(ends, offsets)), True
+        ids, firsts, spelled, ends = encoded(pieces)
+        same = pc.equal(ragged.binary_rows(spelled, ends[firsts]), pieces)
+        return ragged.binary_rows(ids, firsts), same.to_numpy(zero_copy_only=False)
 
 
 def _byte_level_spellings(tokenizer: Tokenizer) -> list[bytes]:
