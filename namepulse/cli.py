@@ -21,6 +21,7 @@ from namepulse import plans
 from namepulse.models import DEFAULT_SPACY_MODEL, spacy_model
 from namepulse.operators import stored_counts, tagger
 from namepulse.operators.aliases import ALIASES, Aliases
+from namepulse.operators.chain_training import ROUNDS
 from namepulse.operators.dictionary import Dictionary
 from namepulse.operators.extraction import Extractor
 from namepulse.operators.ranking import summed_counts
@@ -252,7 +253,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a tagger on labelled texts and save it, for use with --tagger."""
     annotated = spark.read.schema(TABLES["annotated_texts"]).parquet(args.annotated)
     examples = tagger.examples_from_offsets(annotated)
-    tagger.Tagger.fit(examples, Workspace(spark, "training")).save(args.output)
+    tagger.Tagger.fit(examples, Workspace(spark, "training"), args.passes).save(args.output)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -374,7 +375,10 @@ def _parser() -> argparse.ArgumentParser:
     command("recount", _recount, *counting_options, _output_option)
     command("dead-letters", _dead_letters, _stage_options)
     command("compact", _compact, _stage_options, _output_option)
-    command("train", _train, _output_option).add_argument("annotated", help="labelled texts")
+
+    train = command("train", _train, _output_option)
+    train.add_argument("annotated", help="labelled texts")
+    train.add_argument("--passes", type=int, default=ROUNDS, help="gradient steps over all texts")
 
     job = command("job", _job)
     job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name")

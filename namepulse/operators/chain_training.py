@@ -21,10 +21,10 @@ from namepulse.operators.skew import over_all_tasks
 from namepulse.operators.token_features import with_tokens
 from namepulse.sources.workspace import Workspace, ship_package
 
-ROUNDS = 12
+ROUNDS = 8
 
 # RMSProp with Nesterov momentum. The damping keeps the steps of features with few examples short.
-_FIRST_RATE, _LAST_RATE = 0.1, 0.04
+_FIRST_RATE, _LAST_RATE = 0.12, 0.06
 _MOMENTUM, _MEMORY, _DAMPING = 0.6, 0.7, 16
 
 
