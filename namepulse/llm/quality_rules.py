@@ -35,6 +35,8 @@ RULES = {
 # For each proposed set of cutoffs: how many bad documents a rule must catch per good one lost.
 _PRICES = (16, 4, 1)
 _NO_CUTOFF = 100
+# How many terms of a binomial sum stay together.
+_TERMS = 4096
 # Up to this many strata, their levels are broadcast; beyond, they are joined with salt.
 BROADCAST_STRATA = 100_000
 
@@ -113,7 +115,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_words`` counts runs of anything but ASCII white space, and ``word_chars`` their code points.
     ``n_lines`` counts the lines with a word, and ``n_dup_lines`` those equal to an earlier one.
     ``n_repeat_words`` counts words in three-word windows that occur twice or more. A null text has
-    no words, and so fails.
+    no words, and so fails. Each row is measured alone and in full, however long, and columns named
+    like the added ones are replaced.
     """
     carried = Carried.of(docs, ", ".join(f"{name} long" for name in _COUNTS))
     # A generator keeps the optimizer from computing the counts again for each use of them.
@@ -136,18 +139,27 @@ def _broken_rules(cutoffs: dict[str, int]) -> Column:
     return F.array_compact(F.array(*broken))
 
 
-def binomial_cdf(failures: Column, trials: Column, rate: float) -> Column:
-    """The exact chance of ``failures`` or fewer, summed in logarithms against underflow."""
-    first, odds = trials * math.log1p(-rate), math.log(rate / (1 - rate))
+def _log_factorial(n: Column) -> Column:
+    """Exact up to 20, and beyond that by Stirling's series, which is then right to 14 digits."""
+    x = n.cast("double")
+    series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * x**2)) / x**2) / x**2) / x
+    large = (x + 0.5) * F.log(x) - x + math.log(2 * math.pi) / 2 + series
+    return F.when(n <= 20, F.log(F.factorial(n.cast("int")))).otherwise(large)
 
-    def add_term(state: Column, count: Column) -> Column:
-        term, total = state["term"] + F.log((trials - count + 1) / count) + odds, state["total"]
-        both = F.greatest(term, total) + F.log1p(F.exp(-F.abs(term - total)))
-        return F.struct(term.alias("term"), both.alias("total"))
 
-    start = F.struct(first.alias("term"), first.alias("total"))
-    summed = F.aggregate(F.sequence(F.lit(1), failures), start, add_term)["total"]
-    return F.least(F.exp(F.when(failures > 0, summed).otherwise(first)), F.lit(1.0))
+def binomial_cdf(cases: DataFrame, rate: float) -> DataFrame:
+    """Add to distinct rows the ``p_value``: the chance of ``failures`` or fewer in ``trials``.
+
+    Every term is a row of its own, so the sum of a huge stratum is shared among the tasks.
+    """
+    failures, trials, first, k = map(F.col, ("failures", "trials", "first", "k"))
+    parts = cases.withColumn("first", F.explode(F.sequence(F.lit(0), failures, F.lit(_TERMS))))
+    terms = parts.repartition(*parts.columns).withColumn(
+        "k", F.explode(F.sequence(first, F.least(first + _TERMS - 1, failures)))
+    )
+    ways = _log_factorial(trials) - _log_factorial(k) - _log_factorial(trials - k)
+    chance = F.exp(ways + k * math.log(rate) + (trials - k) * math.log1p(-rate))
+    return terms.groupBy(*cases.columns).agg(F.least(F.sum(chance), F.lit(1.0)).alias("p_value"))
 
 
 def _propose(design: DataFrame) -> list[dict[str, int]]:
@@ -213,12 +225,14 @@ class Thresholds:
         cutoffs = _propose(labelled.where("proposes"))
         losses = [F.count_if(F.size(_broken_rules(chosen)) > 0) for chosen in cutoffs]
         tested = labelled.where(F.col("good") & ~F.col("proposes")).groupBy("stratum")
-        tested = tested.agg(F.count("*").alias("holdout"), F.array(*losses).alias("losses"))
-        p_values = F.transform(
-            "losses", lambda lost: binomial_cdf(lost, F.col("holdout"), max_false_rejection)
+        tested = tested.agg(F.count("*").alias("trials"), F.array(*losses).alias("losses"))
+        cases = tested.select("stratum", "trials", F.posexplode("losses").alias("set", "failures"))
+        p_values = F.sort_array(F.collect_list(F.struct("set", "p_value")))["p_value"]
+        by_stratum = binomial_cdf(cases, max_false_rejection).groupBy(
+            "stratum", F.col("trials").alias("holdout")
         )
         tested, counted = workspace.save_measured(
-            tested.withColumn("p_values", p_values), strata=F.count("*")
+            by_stratum.agg(p_values.alias("p_values")), strata=F.count("*")
         )
         strata = counted.get("strata", 0)
         passed = F.transform("p_values", lambda p_value: p_value <= error_level / max(strata, 1))

@@ -56,10 +56,9 @@ def test_counts_equal_brute_force_without_python_or_a_shuffle(odd_docs, odd_rows
 
 def test_the_binomial_bound_is_exact(spark):
     cases = [(0, 1), (0, 90), (3, 200), (40, 1000), (7, 7)]
-    rows = spark.createDataFrame([*cases, (4800, 100_000)], "k long, n long")
-    *found, large = (
-        row[0] for row in rows.select(binomial_cdf(F.col("k"), F.col("n"), 0.05)).collect()
-    )
+    rows = spark.createDataFrame([*cases, (4800, 100_000)], "failures long, trials long")
+    chances = {row[:2]: row.p_value for row in binomial_cdf(rows, 0.05).collect()}
+    found, large = [chances[case] for case in cases], chances[4800, 100_000]
     exact = [
         sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1)) for k, n in cases
     ]
