@@ -291,7 +291,9 @@ class Bpe:
     Settings that are not implemented raise a ``ValueError`` here.
 
     Rows are independent: a null text or list is empty, repeated rows give repeated results, and an
-    empty table stays empty. Every method adds its columns to those in ``keep``, by default all.
+    empty table stays empty. A very long text is encoded as a whole, in about sixteen times its size
+    of memory. Every method adds its columns to those in ``keep``, by default all, and replaces any
+    of the same name.
     """
 
     def __init__(self, path: str) -> None:

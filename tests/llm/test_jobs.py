@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from namepulse.llm import jobs
 from namepulse.llm.pieces import tokenizer_file
-from tests.llm.corpus import bag, near_components, removed_bytes, simhash_of, words_of
+from tests.llm.corpus import bag, near_components, rank_of, removed_bytes, simhash_of, words_of
 
 
 def table(folder, name):
@@ -118,8 +118,29 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir, m
     assert {row.position: (row.doc_id, row.ids) for row in encoded} == pieces
 
 
-@pytest.mark.parametrize("docs", ["odd_docs", "no_docs"])
-def test_every_stage_takes_odd_and_empty_tables(spark, small_dir, request, docs):
-    docs = request.getfixturevalue(docs).withColumn("kept", F.lit("mine"))
+def test_every_stage_turns_an_empty_table_into_an_empty_one(spark, small_dir, no_docs):
     for _, stage in corpus_pipeline.STAGES:
-        assert bool(stage(spark, docs, small_dir).collect()) != docs.isEmpty()
+        assert stage(spark, no_docs.withColumn("kept", F.lit("mine")), small_dir).collect() == []
+
+
+def test_every_stage_treats_odd_rows_as_it_says(spark, small_dir, odd_docs, odd_rows):
+    docs = odd_docs.withColumns({"kept": F.lit("mine"), "predicted": F.lit(0)})
+    good, distinct, cut, mixed, encoded = (
+        stage(spark, docs, small_dir).collect() for _, stage in corpus_pipeline.STAGES
+    )
+    assert good and all(count == odd_rows.count(row) for row, count in bag(good).items())
+
+    group, first = near_components(simhash_of(row[1]) for row in odd_rows), {}
+    for doc_id, text, *_ in sorted(odd_rows, key=lambda row: rank_of(row[0])):
+        first.setdefault(group[simhash_of(text)], doc_id)
+    assert bag((group[simhash_of(row.text)], row.doc_id) for row in distinct) == bag(first.items())
+
+    left = (bytes(b for b, drop in zip(*pair) if not drop) for pair in removed_bytes(odd_rows))
+    texts = [(row, text.decode(errors="ignore")) for row, text in zip(odd_rows, left)]
+    expected = [(row[0], text, *row[2:4], len(text)) for row, text in texts if text or not row[1]]
+    assert bag(cut) == bag(expected)
+
+    assert mixed and all(words_of(row.text) and row.n_chars == len(row.text) for row in mixed)
+    library = Tokenizer.from_file(tokenizer_file(jobs.WORD_TOKENIZER))
+    expected = [(row[0], *library.encode(row[1] or "").ids) for row in odd_rows]
+    assert bag((row.doc_id, *row.ids) for row in encoded) == bag(expected)
