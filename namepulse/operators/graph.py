@@ -72,6 +72,8 @@ class Graph:
         """
         edges = self.hubs.bucketed(self.edges, "entity", ["neighbour"]).persist()
         try:
+            # The planner sees how cached rows are partitioned only once they have been computed.
+            edges.count()
             yield replace(self, edges=edges.hint("merge"))
         finally:
             edges.unpersist()
