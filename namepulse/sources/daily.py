@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, time
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -153,10 +154,22 @@ class DailyStore:
             self._own_files.add(name)
         draft.remove()
 
-    def begin_stream(self) -> str:
-        """The path for an indexing job that the caller is about to start, as the only writer."""
+    @contextmanager
+    def indexing(self) -> Iterator[str]:
+        """The path for an indexing job that the caller runs inside this block.
+
+        Such a table takes one writer, so what is committed meanwhile was written through here.
+        """
         self._before_stream = self._committed_files()
-        return self.root.path
+        try:
+            yield self.root.path
+            self._note_streamed_files()
+        finally:
+            self._before_stream = None
+
+    def _note_streamed_files(self) -> None:
+        if self._before_stream is not None and _is_written_by_stream(self.spark, self.root.path):
+            self._own_files |= self._committed_files() - self._before_stream
 
     def _committed_files(self) -> set[str]:
         return _files_of(_open(self.spark, self.root.make_folder().path))
@@ -198,11 +211,12 @@ class DailyStore:
             notes = {"cut_off": max(cut_off, before.cut_off).isoformat(), "folded": sorted(folded)}
             totals = ["day", "entity", "entity_type", "mention_count", "records"]
             self._totals.merge(self._records(due).select(*totals), _fold, notes=notes)
-        own = self._own_files if self._before_stream is None else files - self._before_stream
-        for file in folded & own:
+        self._note_streamed_files()
+        own = folded & self._own_files
+        for file in own:
             (self.root / file).remove()
         text = "%s: folded %d files and deleted %d; %d from other runs are obsolete"
-        log.info(text, self.root, len(due), len(folded & own), len(folded - own))
+        log.info(text, self.root, len(due), len(own), len(folded - own))
 
     def obsolete_files(self) -> list[str]:
         """The files that are folded but still take space."""

@@ -46,8 +46,9 @@ def index_with_retention(
         return datetime.now(UTC).date() - timedelta(days=keep_days - 1)
 
     expire_once = cache(store.expire)
-    query = start_indexing(messages, store.begin_stream(), run)
-    supervise(query, *others, upkeep=None if run.drain else lambda: expire_once(cut_off()))
+    with store.indexing() as path:
+        query = start_indexing(messages, path, run)
+        supervise(query, *others, upkeep=None if run.drain else lambda: expire_once(cut_off()))
     store.expire(cut_off())
 
 
