@@ -93,8 +93,8 @@ class Stages(ABC):
     ) -> None:
         """Run ingest, count and index side by side, until stopped or, when draining, caught up.
 
-        Ingest waits after each of its deliveries until that is counted. The limits of a
-        ``Landing`` so bound the batches and the state of counting too.
+        Ingest waits for counting to keep up, so the limits of a ``Landing`` bound the batches and
+        the state of counting too.
         """
         started = [replace(self, drain=False).count(extractor, "earliest", max_chars)]
         counting = started[0]
@@ -145,6 +145,7 @@ class Pipeline(Stages):
         run = self.run_of(f"count-{name}")
         messages = self._articles(run, "earliest")
         after = resume_point(self.spark, self.broker, run)
+        self.late.hand_over(run, after)
         return start_counting(
             messages, extractor, self.broker, run, self.windowing, max_chars, self.late, after
         )
@@ -219,13 +220,19 @@ class RunningPipeline(Stages):
         return top_entities(aliases.apply(counts) if aliases else counts, n, where)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Paced:
-    """Publishes to ``broker``, and returns once ``consumer`` has handled the messages."""
+    """Publishes to ``broker``, but never gets more than two deliveries ahead of ``consumer``.
+
+    With two, one delivery is prepared while the other is counted.
+    """
 
     broker: Broker
     consumer: StreamingQuery
+    published: int = 0
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         self.broker.publish(messages, batch)
-        catch_up(self.consumer)
+        self.published += 1
+        if self.published % 2 == 0:
+            catch_up(self.consumer)

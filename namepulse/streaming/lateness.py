@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from namepulse.operators.windows import closed_windows, streamed_window_counts
 from namepulse.schemas import COUNT_KEY, WINDOW_COUNTS
 from namepulse.settings import Windowing
+from namepulse.sources.location import Location
 from namepulse.sources.tables import append_batch, read_batches
 from namepulse.sources.versioned import MergedOnRead
 from namepulse.streaming.runner import Run, batch_number, start_per_batch
@@ -21,13 +22,14 @@ from namepulse.streaming.runner import Run, batch_number, start_per_batch
 log = logging.getLogger(__name__)
 
 LATE_MENTIONS = (
-    "delivery bigint, fetched_at timestamp, entity string, entity_type string, "
-    "missed array<struct<window_start: timestamp, window_end: timestamp>>"
+    "job_started timestamp, delivery bigint, fetched_at timestamp, entity string, "
+    "entity_type string, missed array<struct<window_start: timestamp, window_end: timestamp>>"
 )
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*COUNT_KEY).agg(F.sum("mention_count").alias("mention_count"))
+    key = counts.drop("mention_count").columns
+    return counts.groupBy(*key).agg(F.sum("mention_count").alias("mention_count"))
 
 
 class LateMentions:
@@ -42,6 +44,7 @@ class LateMentions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._rows = spark, f"{path}/rows"
         self._recovered = MergedOnRead(spark, f"{path}/recovered", _summed)
+        self._take_overs = Location(spark, path) / "take-overs"
 
     def start_counting(
         self,
@@ -62,6 +65,7 @@ class LateMentions:
             mentions.select(F.struct("*").alias("mention")), allowMissingColumns=True
         )
         is_count, missed = F.col("mention_count").isNotNull(), F.array_size("missed")
+        started = F.lit(run.first_started(self._spark))
 
         def split(rows: DataFrame, batch: str) -> None:
             number = batch_number(batch)
@@ -76,8 +80,8 @@ class LateMentions:
                     emit(kept.where(is_count).select(*counts.columns), batch)
                 if late:
                     aside = kept.where(~is_count).select("mention.*", "missed")
-                    delivery = F.lit(number).cast("bigint")
-                    append_batch(aside.withColumn("delivery", delivery), self._rows, batch)
+                    origin = {"job_started": started, "delivery": F.lit(number).cast("bigint")}
+                    append_batch(aside.withColumns(origin), self._rows, batch)
             finally:
                 kept.unpersist()
             text = "delivery %d: %d late rows missed %d windows"
@@ -85,15 +89,25 @@ class LateMentions:
 
         return start_per_batch(both, split, run, {**settings, "keeps_late": True}, cached=False)
 
+    def hand_over(self, run: Run, after: datetime | None) -> None:
+        """Note that the job of ``run`` counts the windows ``after`` a start anew, or else all.
+
+        What earlier jobs have set aside for those windows must then no longer be added to them.
+        """
+        note = self._take_overs / f"{run.job_id(self._spark)}.json"
+        if not note.exists():
+            times = run.first_started(self._spark), after
+            note.publish_json([time and time.isoformat() for time in times])
+
     def read(self) -> DataFrame:
-        """Every late row, with the micro-batch that brought it and the windows that it missed."""
+        """Every late row, with the job and micro-batch that got it and the windows it missed."""
         return read_batches(self._spark, self._rows, LATE_MENTIONS)
 
     def losses(self) -> DataFrame:
-        """Per ``delivery`` that had any: ``late_rows``, and their ``missed_windows`` in all."""
+        """Per job and ``delivery`` that had any: ``late_rows``, and all ``missed_windows``."""
         return (
             self.read()
-            .groupBy("delivery")
+            .groupBy("job_started", "delivery")
             .agg(F.count("*").alias("late_rows"), F.sum(F.size("missed")).alias("missed_windows"))
         )
 
@@ -107,7 +121,7 @@ class LateMentions:
             raise ValueError(f"these counts were not repaired with the checkpoint {run.checkpoint}")
         late = read_batches(self._spark, self._rows, LATE_MENTIONS, streaming=True)
         one = F.lit(1).cast("bigint").alias("mention_count")
-        pairs = late.select(F.inline("missed"), "entity", "entity_type", one)
+        pairs = late.select("job_started", F.inline("missed"), "entity", "entity_type", one)
 
         def add(counts: DataFrame, batch: str) -> None:
             self._recovered.add(counts, batch, notes={"job": job})
@@ -116,9 +130,13 @@ class LateMentions:
 
     def recovered(self) -> DataFrame:
         """Window counts of the late rows that have been repaired so far."""
-        if self._recovered.segments.exists():
-            return self._recovered.read()
-        return self._spark.createDataFrame([], WINDOW_COUNTS)
+        if not self._recovered.segments.exists():
+            return self._spark.createDataFrame([], WINDOW_COUNTS)
+        counts = self._recovered.read()
+        for note in self._take_overs.glob("*.json"):
+            started, after = (F.lit(time).cast("timestamp") for time in note.read_json())
+            counts = counts.where((counts.job_started >= started) | (counts.window_start <= after))
+        return _summed(counts.drop("job_started"))
 
 
 class RepairableCounts:

@@ -41,7 +41,7 @@ def test_the_side_output_names_each_late_row_and_the_windows_it_missed(spark, wo
     ]
     logged = [record.args for record in caplog.records if record.name == lateness.log.name]
     assert logged == [*rows(late_losses(table)), (3, 0, 0)]
-    assert rows(store.late.losses()) == [(2, 3, 5)]
+    assert rows(store.late.losses().drop("job_started")) == [(2, 3, 5)]
 
 
 def test_with_crashes_and_repairs_in_between_every_mention_counts_once(spark, tmp_path):
@@ -93,4 +93,11 @@ def test_the_main_job_keeps_what_it_drops_and_tags_each_text_once(spark, tmp_pat
     assert rows(pipeline.rank(repaired=True)) == [(1, "Nord Bank", 2)]
     assert rows(pipeline.late.losses(), "late_rows", "missed_windows") == [(1, 2)]
     supervise(pipeline.repair())
-    assert rows(pipeline.rank(repaired=True)) == [(1, "Ada Lund", 2), (2, "Nord Bank", 2)]
+    whole = [(1, "Ada Lund", 2), (2, "Nord Bank", 2)]
+    assert rows(pipeline.rank(repaired=True)) == whole
+
+    # The second window of the late row was never published, so a take-over counts it anew.
+    supervise(pipeline.take_over(ModelExtractor(capitalized_runs), "second"))
+    supervise(pipeline.index())
+    assert rows(pipeline.rank()) == [(1, "Nord Bank", 2), (2, "Ada Lund", 1)]
+    assert rows(pipeline.rank(repaired=True)) == whole
