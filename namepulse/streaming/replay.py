@@ -21,6 +21,7 @@ DELIVERY_BYTES_PER_CORE = 32 * 2**20
 
 # Spark remembers the figures of a query's last hundred batches only.
 _DELIVERIES_PER_REPORT = 25
+_SAMPLE_PER_DELIVERY = 500
 
 
 class Deliveries:
@@ -45,10 +46,17 @@ class Deliveries:
 
     @classmethod
     def in_order_of(cls, rows: DataFrame, time: Column, count: int, folder: str) -> Deliveries:
-        """About ``count`` deliveries of similar size. Rows with equal ``time`` stay together."""
-        timed = rows.withColumn("_seconds", time.cast("double"))
-        shares = [number / count for number in range(1, count)]
-        cuts = timed.approxQuantile("_seconds", shares, 0.01 / count) if shares else []
+        """About ``count`` deliveries of similar size. Rows with equal ``time`` stay together.
+
+        The cuts only balance the sizes, so a sample finds them and ``time`` is computed just once
+        for the other rows.
+        """
+        seconds, shares = time.cast("double"), [number / count for number in range(1, count)]
+        timed, cuts = rows.withColumn("_seconds", seconds), []
+        if shares:
+            some = rows.sample(min(_SAMPLE_PER_DELIVERY * count / (rows.count() or 1), 1.0), seed=0)
+            some = some.select(seconds.alias("seconds"))
+            cuts = some.approxQuantile("seconds", shares, 0.01 / count)
         splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
         buckets = Bucketizer(splits=splits, inputCol="_seconds", outputCol="delivery")
         numbered = buckets.transform(timed.fillna(0.0, ["_seconds"]))
