@@ -9,7 +9,7 @@ import logging
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, datetime, timedelta, timezone
 
 import pandas as pd
@@ -84,7 +84,15 @@ def _text_bound(text: str) -> int | None:
 def _broker(spark: SparkSession, args: argparse.Namespace) -> Broker:
     if args.kafka:
         return KafkaBroker(spark, args.kafka, args.max_offsets)
-    return FolderBroker(spark, f"{args.home}/topics", args.max_files)
+    return FolderBroker(spark, f"{args.home}/topics", args.max_files, report_position=True)
+
+
+def _lag_monitor(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager:
+    """Watch every stage that reads a topic. The bounded consumer has a monitor of its own."""
+    if "max_lag" not in args or args.action is _consume:
+        return nullcontext()
+    folders = None if args.kafka else _broker(spark, args)
+    return LagMonitor(args.max_lag, folders=folders).watching(spark)
 
 
 def _pipeline(spark: SparkSession, args: argparse.Namespace) -> Pipeline:
@@ -401,9 +409,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     # A cluster manager asks for a stop with SIGTERM, which is then handled like Ctrl-C.
     handler_before = signal.signal(signal.SIGTERM, signal.default_int_handler)
-    on_kafka = "kafka" in args and args.kafka
     try:
-        with LagMonitor(args.max_lag).watching(spark) if on_kafka else nullcontext():
+        with _lag_monitor(spark, args):
             args.action(spark, args)
     except KeyboardInterrupt:
         log.info("stopped; the next start continues from the saved progress")

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from namepulse.sources.location import Location
 from namepulse.sources.tables import file_stream
 
+# With a topic's name after it, the metric under which a stream reports how far it has read.
+POSITION_METRIC = "position in "
+
 
 class Broker(Protocol):
     def read(self, topic: str) -> DataFrame:
@@ -41,11 +44,13 @@ class FolderBroker:
     A batch appears by one rename per topic and is skipped if it is there, so every message is
     stored exactly once however often its batch is published. Its files are dated in the order of
     the tasks that wrote them, and a stream takes ``max_files_per_trigger`` at a time in that order.
+    With ``report_position``, its progress tells the last arrival that it has read.
     """
 
     spark: SparkSession
     root: str
     max_files_per_trigger: int | None = None
+    report_position: bool = False
 
     def _folder(self, topic: str) -> Location:
         return Location(self.spark, self.root) / topic
@@ -73,7 +78,17 @@ class FolderBroker:
     def read_stream(self, topic: str, since: datetime | None = None) -> DataFrame:
         reader = file_stream(self.spark, self.max_files_per_trigger)
         messages = self._messages(reader.option("ignoreMissingFiles", True), topic)
-        return messages.where(F.col("arrived_at") >= F.lit(since)) if since else messages
+        if since:
+            messages = messages.where(F.col("arrived_at") >= F.lit(since))
+        if not self.report_position:
+            return messages
+        position = F.max(F.unix_micros("arrived_at")).alias("read_until")
+        return messages.observe(POSITION_METRIC + topic, position)
+
+    def waiting(self, topic: str, read_until: int) -> int:
+        """How many messages came after a reported position. Only their files' footers are read."""
+        later = F.col("arrived_at") > F.timestamp_micros(F.lit(read_until))
+        return self.read(topic).where(later).count()
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         name = batch or uuid.uuid4().hex

@@ -21,6 +21,7 @@ from namepulse.settings import ARTICLES_TOPIC
 from namepulse.sources.location import Location
 from namepulse.sources.message_log import MessageLog
 from namepulse.sources.tables import append_batch, read_batches
+from namepulse.sources.topics import POSITION_METRIC, FolderBroker
 from namepulse.streaming.runner import (
     MAX_MESSAGES_BEHIND,
     Run,
@@ -52,18 +53,20 @@ def _by_partition(offsets: str | None) -> dict[tuple[str, int], int]:
 class LagMonitor(StreamingQueryListener):
     """Logs each partition's lag after every micro-batch, as a warning while above ``threshold``.
 
-    Lag is the distance from the offset that the query has committed to the partition's end. Kafka
-    reports its ends with the progress; for a ``MessageLog``, pass its ``ends``. With ``job``, only
-    queries whose name holds that text are watched.
+    Lag is the distance from the position that the query has committed to the partition's end. Kafka
+    reports both with the progress. For a ``MessageLog`` pass its ``ends``, and for topics in
+    ``folders`` their broker, with ``report_position`` set. With ``job``, only queries whose name
+    holds that text are watched.
     """
 
     def __init__(
         self,
         threshold: int = MAX_MESSAGES_BEHIND,
-        ends: Callable[[], Mapping[int, int]] | None = None,
+        ends: Callable[[], Mapping[int, int]] = dict,
         job: str = "",
+        folders: FolderBroker | None = None,
     ) -> None:
-        self._threshold, self._ends, self._job = threshold, ends, job
+        self._threshold, self._ends, self._job, self._folders = threshold, ends, job, folders
 
     @contextmanager
     def watching(self, spark: SparkSession) -> Iterator[None]:
@@ -84,14 +87,21 @@ class LagMonitor(StreamingQueryListener):
         progress = event.progress
         if self._job not in (progress.name or "") or "addBatch" not in progress.durationMs:
             return
-        ends = self._ends() if self._ends else {}
+        for topic, partition, lag in self._lags(progress):
+            level = logging.WARNING if lag > self._threshold else logging.INFO
+            text = "%s: partition %d of %s is %d messages behind (threshold %d)"
+            log.log(level, text, progress.name, partition, topic, lag, self._threshold)
+
+    def _lags(self, progress) -> Iterator[tuple[str, int, int]]:
+        ends = self._ends()
         for source in progress.sources:
             latest = _by_partition(source.latestOffset)
-            for (topic, partition), position in sorted(_by_partition(source.endOffset).items()):
-                lag = ends.get(partition, latest.get((topic, partition), position)) - position
-                level = logging.WARNING if lag > self._threshold else logging.INFO
-                text = "%s: partition %d of %s is %d messages behind (threshold %d)"
-                log.log(level, text, progress.name, partition, topic, lag, self._threshold)
+            for key, position in sorted(_by_partition(source.endOffset).items()):
+                yield *key, ends.get(key[1], latest.get(key, position)) - position
+        for name, row in progress.observedMetrics.items() if self._folders else ():
+            if name.startswith(POSITION_METRIC) and row.read_until is not None:
+                topic = name.removeprefix(POSITION_METRIC)
+                yield topic, 0, self._folders.waiting(topic, row.read_until)
 
 
 class BoundedConsumer:

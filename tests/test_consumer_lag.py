@@ -11,8 +11,11 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
+from namepulse.cli import main
+from namepulse.settings import COUNTS_TOPIC
 from namepulse.sources.claims import ClaimSource
 from namepulse.sources.message_log import MessageLog
+from namepulse.sources.topics import FolderBroker
 from namepulse.streaming import lag
 from namepulse.streaming.lag import BoundedConsumer, LagMonitor
 from namepulse.streaming.runner import Run
@@ -135,6 +138,16 @@ def test_the_source_loads_where_the_package_cannot_be_imported(spark, tmp_path):
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(ClaimSource), check=True)
 
 
+def test_a_stage_on_a_folder_topic_is_bounded_and_logs_its_lag(spark, tmp_path, caplog):
+    broker = FolderBroker(spark, str(tmp_path / "topics"))
+    for size in (2, 3, 4):
+        messages = frame(spark, "topic string, value string", [(COUNTS_TOPIC, "{}")] * size)
+        broker.publish(messages.coalesce(1))
+    main(["index", "--home", str(tmp_path), "--once", "--max-files", "1", "--max-lag", "4"])
+    found = [(r.levelname, r.args[3]) for r in caplog.records if r.name == lag.log.name]
+    assert found == [("WARNING", 7), ("INFO", 4), ("INFO", 0)]
+
+
 def test_the_monitor_reads_the_offsets_that_kafka_reports(caplog):
     # Progress made up for the test, in the shape that Spark's Kafka and file sources give.
     kafka = SimpleNamespace(
