@@ -68,14 +68,16 @@ def _attributes(word: Column, shape: Column) -> Column:
     return F.struct(*(F.xxhash64(value).alias(name) for name, value in values.items()))
 
 
-def _feature_rows(padded: Column, position: Column) -> Column:
-    near = {away: padded[position + (_REACH + away)] for away in range(-_REACH, _REACH + 1)}
+def _feature_rows() -> Column:
+    """All rows of all ``_words``, as SQL text, which is much faster to build than its columns."""
 
-    def row(number: int, feature: str) -> Column:
-        parts = (near[int(away)][name] for name, away in map(str.split, feature.split(",")))
-        return F.hash(F.lit(number), *parts).bitwiseAND(FEATURE_ROWS - 1)
+    def row(number: int, feature: str) -> str:
+        parts = map(str.split, feature.split(","))
+        values = ", ".join(f"_padded[_at + {_REACH + int(away)}].{name}" for name, away in parts)
+        return f"hash({number}, {values}) & {FEATURE_ROWS - 1}"
 
-    return F.array(*(row(number, feature) for number, feature in enumerate(FEATURES)))
+    rows = ", ".join(row(number, feature) for number, feature in enumerate(FEATURES))
+    return F.expr(f"flatten(transform(_words, (_word, _at) -> array({rows})))")
 
 
 def with_tokens(rows: DataFrame, text: Column) -> DataFrame:
@@ -91,10 +93,9 @@ def with_tokens(rows: DataFrame, text: Column) -> DataFrame:
     described = F.zip_with(lowered, _shapes(text), _attributes)
     edge = F.array_repeat(_attributes(F.lit(""), F.lit("")), _REACH)
     rows = with_computed(rows, "_padded", F.concat(edge, described, edge))
-    features = F.transform("_words", lambda _, position: _feature_rows(F.col("_padded"), position))
     tokens = F.struct(
         F.transform(_all(text, _SPACED_TOKEN), lambda token: F.length(token)).alias("advances"),
         F.transform("_words", lambda word: F.length(word)).alias("lengths"),
-        F.flatten(features).alias("features"),
+        _feature_rows().alias("features"),
     )
     return rows.withColumn("tokens", tokens).drop("_text", "_words", "_padded")
