@@ -38,6 +38,8 @@ _PLAIN_POINTS = 0x530
 
 # Larger batches repeat more of their words, but the index takes many times their size.
 _BATCH_BYTES = 8 * 2**20
+_PORTION_BYTES = 2**20
+_DECODED_AT_ONCE = 2**18
 
 
 class Merges:
@@ -239,6 +241,19 @@ class _Codec:
         return symbols[known], ragged.offsets_of(ragged.row_sums(known, offsets))
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Long ones are cut between pieces, and merged a batch at a time."""
+        data, offsets = ragged.flat_bytes(texts)
+        portions = ragged.portions(data, _PORTION_BYTES, pieces.is_cut) if self.can_cut else ()
+        fences = np.union1d(offsets, [0, *(start for start, _ in portions)])
+        parts = ragged.binary_rows(data, fences)
+        ids, ends = [np.zeros(0, np.int32)], np.zeros(len(fences), np.int64)
+        for first, stop in ragged.even_slices(fences, _BATCH_BYTES + _PORTION_BYTES):
+            some, part_offsets = self._encode_batch(parts[first:stop])
+            ends[first : stop + 1] = ends[first] + part_offsets
+            ids.append(some)
+        return ragged.list_rows(np.concatenate(ids), ends[np.searchsorted(fences, offsets)])
+
+    def _encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         cut = pieces.Pieces.of(texts, self.can_cut)
         words, word_offsets, added_ids = self._words(cut.distinct)
         words = words.dictionary_encode()
@@ -249,7 +264,7 @@ class _Codec:
         ids = np.append(ids, added_ids[met]).astype(np.int32)
         offsets = np.append(offsets, offsets[-1] + 1 + np.arange(len(met)))
         by_piece = pieces.Pieces(words.dictionary, pa.array(codes), word_offsets)
-        return ragged.list_rows(*cut.expand(*by_piece.expand(ids, offsets)))
+        return cut.expand(*by_piece.expand(ids, offsets))
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -265,17 +280,18 @@ class _Codec:
         return pa.array(spellings, pa.large_binary())
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        decoded, unknown = [], len(self._spellings) - 1
-        all_offsets = ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        for first, stop in ragged.even_slices(all_offsets, 2**18):
-            ids = lists[first:stop].flatten().fill_null(_NONE).to_numpy()
-            tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            data, ends = ragged.flat_bytes(tokens)
-            texts = ragged.binary_rows(
-                data, ends[all_offsets[first : stop + 1] - all_offsets[first]]
-            )
-            decoded.append(texts if self.to_bytes else pc.binary_slice(texts, 1, 2**31 - 1))
-        return pa.concat_arrays(decoded)
+        ids, unknown = lists.flatten(), len(self._spellings) - 1
+        offsets = ragged.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        decoded, ends = bytearray(), np.zeros(len(offsets), np.int64)
+        for first in range(0, len(ids), _DECODED_AT_ONCE):
+            some = ids[first : first + _DECODED_AT_ONCE].fill_null(_NONE).to_numpy()
+            tokens = self._spellings.take(np.where((some < 0) | (some > unknown), unknown, some))
+            data, token_offsets = ragged.flat_bytes(tokens)
+            ending = slice(*np.searchsorted(offsets, [first, first + len(some)], "right"))
+            ends[ending] = len(decoded) + token_offsets[offsets[ending] - first]
+            decoded += data.data
+        texts = ragged.binary_rows(np.frombuffer(decoded, np.uint8), ends)
+        return texts if self.to_bytes else pc.binary_slice(texts, 1, 2**31 - 1)
 
 
 @lru_cache(maxsize=1)
@@ -291,9 +307,9 @@ class Bpe:
     Settings that are not implemented raise a ``ValueError`` here.
 
     Rows are independent: a null text or list is empty, repeated rows give repeated results, and an
-    empty table stays empty. A very long text is encoded as a whole, in about sixteen times its size
-    of memory. Every method adds its columns to those in ``keep``, by default all, and replaces any
-    of the same name.
+    empty table stays empty. A very long text is encoded in portions, cut at white space that no
+    token reaches across; a stretch without such a place is merged as a whole. Every method adds its
+    columns to those in ``keep``, by default all, and replaces any of the same name.
     """
 
     def __init__(self, path: str) -> None:

@@ -46,6 +46,8 @@ CAPTURE_DATE = "1970-01-01T00:00:00Z"
 
 # Below this many bytes per core, the splits of a table cannot keep all cores busy.
 _BYTES_PER_CORE = 4 * 2**20
+# As a string of its own, an id takes about sixty bytes of an executor's heap.
+_IDS_SPELLED_AT_ONCE = 2**18
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +75,18 @@ def repeating_weights(sources: list[str | None]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 
 
+def _spelled(ids: Column) -> Column:
+    """Decimal ids joined by spaces. A long list is converted slice by slice."""
+    step = _IDS_SPELLED_AT_ONCE
+
+    def joined(some: Column) -> Column:
+        return F.concat_ws(" ", some.cast("array<string>"))
+
+    starts = F.sequence(F.lit(1), F.size(ids), F.lit(step))
+    slices = F.transform(starts, lambda start: joined(F.slice(ids, start, step)))
+    return F.when(F.size(ids) > step, joined(slices)).otherwise(joined(ids))
+
+
 def token_digests(
     docs: DataFrame, keep: Sequence[str] = ("doc_id",), keep_ids: bool = False
 ) -> DataFrame:
@@ -81,7 +95,7 @@ def token_digests(
     return coded.select(
         *keep,
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(_spelled(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         *(["ids"] if keep_ids else []),
     )

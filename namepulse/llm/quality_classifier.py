@@ -81,7 +81,7 @@ class QualityClassifier:
         """Add ``score``, the chance of being good, and ``predicted``: 1 from ``threshold`` on.
 
         A null text scores like an empty one, equal texts score alike, and an empty table stays
-        empty. A very long text is measured as a whole, in about twenty times its size of memory.
+        empty. A very long text is measured in portions, with the same result as in one piece.
         The columns in ``keep``, by default all, are returned too, but for those of the added names.
         """
         model = self.model

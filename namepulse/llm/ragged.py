@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_SEARCHED_AT_ONCE = 2**12
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,6 +56,25 @@ def even_slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return pairwise(np.unique([0, *cuts, len(offsets) - 1]).tolist())
 
 
+def at_space(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return _IS_SPACE[data[positions]]
+
+
+def portions(
+    data: np.ndarray, size: int, can_cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = at_space
+) -> Iterator[tuple[int, int]]:
+    """Ranges that cover ``data``. Each ends at the first place to cut after ``size`` bytes."""
+    start, searched = 0, size
+    while searched < len(data):
+        positions = np.arange(searched, min(searched + _SEARCHED_AT_ONCE, len(data)))
+        searched += len(positions)
+        if len(cuts := positions[can_cut(data, positions)]):
+            stop = int(cuts[0])
+            yield start, stop
+            start, searched = stop, stop + size
+    yield start, len(data)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers in which every bit depends on all others."""
     mixed = values.view(np.uint64) * _ODD

@@ -6,8 +6,8 @@ fingerprints are linked by ``hamming``, and a group is whatever the links connec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import islice, repeat
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namepulse.llm import ragged
 from namepulse.llm.frames import Carried, bytes_of, column, id_rank, with_computed
 from namepulse.llm.hamming import near_links
 from namepulse.operators.graph import Graph, both_ways, connected_components
@@ -28,11 +29,22 @@ SEED = 42
 # Bits are unpacked to one byte each, and eight such bytes are added as one number, 255 at a time.
 _VOTES_AT_ONCE = 255
 _SHINGLES_AT_ONCE = 2**16
+_PORTION_BYTES = 2**20
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
+def _shingles(text: np.ndarray, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles that end in each portion of a text."""
+    words, count = [], 0
+    for start, stop in ragged.portions(text, _PORTION_BYTES):
+        new = text[start:stop].tobytes().lower().split()
+        words, count = words[max(len(words) - shingle_words + 1, 0) :] + new, count + len(new)
+        yield zip(*(words[skip:] for skip in range(shingle_words)))
+    if 0 < count < shingle_words:
+        yield [words]
+
+
+def _fingerprint(text: np.ndarray, shingle_words: int) -> int:
+    shingles = chain.from_iterable(_shingles(text, shingle_words))
     hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(SEED))
     votes, count = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")):
@@ -52,13 +64,16 @@ def with_simhash(
     """Add ``simhash``: the bits that are set in over half the XXH64 hashes of the shingles.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text of fewer words
-    is one shingle. A null text, or one without words, has the fingerprint 0.
+    is one shingle. A null text, or one without words, has the fingerprint 0. A very long text is
+    read in portions, whose votes add up.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be 1 or more")
 
     def compute(texts: pa.Array) -> list[list[int]]:
-        return [[_fingerprint(value, shingle_words) for value in texts.to_pylist()]]
+        data, offsets = ragged.flat_bytes(texts)
+        bounds = pairwise(offsets.tolist())
+        return [[_fingerprint(data[start:stop], shingle_words) for start, stop in bounds]]
 
     return with_computed(docs, [bytes_of(text)], "simhash long", compute, keep)
 

@@ -1,8 +1,14 @@
-"""Numbers that describe a whole text in any language, computed for a batch of texts at a time."""
+"""Numbers that describe a whole text in any language.
+
+Short texts are counted a batch at a time. A long one is counted in portions, and only what is
+distinct within each portion is compared across them. Both ways give the same numbers.
+"""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +16,9 @@ import pyarrow.compute as pc
 
 from namepulse.llm import ragged
 
+_PORTION_BYTES = 2**20
+_TRIGRAMS_AT_ONCE = 2**18
+
 _BYTE_CLASSES = {
     "space": b" \t\n\v\f\r",
     "capital": string.ascii_uppercase.encode(),
@@ -51,53 +60,152 @@ def _repetition(rows: np.ndarray, codes: np.ndarray, count: int) -> tuple[np.nda
     return np.bincount(row, minlength=count), top
 
 
-def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its lines that are not empty, and how many of them are distinct."""
-    split = pc.split_pattern(texts, "\n")
+class _Words(NamedTuple):
+    """The words of a batch of texts, where those of each text begin, and every byte's class."""
+
+    items: pa.Array
+    offsets: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray) -> _Words:
+        classes = _CLASS_OF[data]
+        solid, begins = classes != 0, np.zeros(len(data) + 1, bool)
+        begins[1:-1] = solid[1:] != solid[:-1]
+        begins[offsets] = True
+        fences = np.flatnonzero(begins)
+        is_word = solid[fences[:-1]]
+        items = ragged.binary_rows(data, fences).filter(is_word)
+        return cls(items, np.searchsorted(fences[:-1][is_word], offsets), classes)
+
+    def sizes(self) -> np.ndarray:
+        """Per text, its words and how many of them are short."""
+        short = pc.binary_length(self.items).to_numpy() <= 3
+        return np.column_stack([np.diff(self.offsets), ragged.row_sums(short, self.offsets)])
+
+
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The lines that are not empty, and the text of each."""
+    split = pc.split_pattern(ragged.binary_rows(data, offsets), "\n")
     lines, rows = split.flatten(), ragged.owners(split.value_lengths().to_numpy())
     filled = pc.binary_length(lines).to_numpy() > 0
-    distinct, _ = _repetition(rows[filled], _codes(lines)[filled], len(texts))
-    return np.bincount(rows[filled], minlength=len(texts)), distinct
+    return (lines, rows) if filled.all() else (lines.filter(filled), rows[filled])
+
+
+def _trigram_codes(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    bigrams = _codes(pa.array(first.astype(np.int64) << 32 | second))
+    return _codes(pa.array(bigrams << 32 | third))
+
+
+def _batch_counts(texts: pa.Array) -> np.ndarray:
+    """Per text, the counts that ``features`` unpacks."""
+    count, (data, offsets) = len(texts), ragged.flat_bytes(texts)
+    words = _Words.of(data, offsets)
+    rows, codes = ragged.owners(np.diff(words.offsets)), _codes(words.items)
+    inside, trigrams = rows[:-2] == rows[2:], _trigram_codes(codes[:-2], codes[1:-1], codes[2:])
+    lines, line_rows = _lines(data, offsets)
+    # Most bytes are small letters and spaces; only the others need counting one by one.
+    marked = np.flatnonzero((words.classes != 0) & (words.classes < len(_BYTE_CLASSES)))
+    cells = ragged.owners(np.diff(np.searchsorted(marked, offsets))) * len(_BYTE_CLASSES)
+    by_class = np.bincount(cells + words.classes[marked], minlength=count * len(_BYTE_CLASSES))
+    by_class = by_class.reshape(count, len(_BYTE_CLASSES))
+    by_class[:, 0] = np.diff(offsets - ragged.flat_bytes(words.items)[1][words.offsets])
+    return np.column_stack(
+        [
+            words.sizes(),
+            *_repetition(rows, codes, count),
+            _repetition(rows[2:][inside], trigrams[inside], count)[0],
+            np.bincount(line_rows, minlength=count),
+            _repetition(line_rows, _codes(lines), count)[0],
+            by_class,
+        ]
+    )
+
+
+def _shared_codes(portions: Iterable[pa.Array]) -> np.ndarray:
+    """``_codes`` for the items of all portions, end to end. The codes leave no gaps."""
+    encoded = [items.dictionary_encode() for items in portions]
+    distinct = pa.concat_arrays([part.dictionary for part in encoded])
+    ranks = pc.rank(distinct, tiebreaker="dense").to_numpy().astype(np.int32) - 1
+    firsts = ragged.offsets_of([len(part.dictionary) for part in encoded])
+    return np.concatenate(
+        [ranks[first + part.indices.to_numpy()] for first, part in zip(firsts, encoded)]
+    )
+
+
+def _distinct_trigrams(codes: np.ndarray) -> int:
+    """Each stretch deals its distinct trigrams onto piles by hash; the piles are counted apart."""
+
+    def one_of_each(places: np.ndarray) -> np.ndarray:
+        trigrams = _trigram_codes(*(codes[places + skip] for skip in range(3)))
+        chosen = np.empty(trigrams.max(initial=-1) + 1, np.int32)
+        chosen[trigrams] = places
+        return chosen
+
+    firsts = range(0, len(codes) - 2, _TRIGRAMS_AT_ONCE)
+    piles: list[list[np.ndarray]] = [[] for _ in firsts]
+    for first in firsts:
+        places = one_of_each(np.arange(first, min(first + _TRIGRAMS_AT_ONCE, len(codes) - 2)))
+        hashes = np.zeros(len(places), np.uint64)
+        for skip in range(3):
+            hashes = ragged.scramble(hashes + codes[places + skip].astype(np.uint64))
+        numbers = (hashes % np.uint64(len(piles))).astype(np.int32)
+        order = np.argsort(numbers)
+        borders = np.searchsorted(numbers[order], np.arange(1, len(piles)))
+        for pile, dealt in zip(piles, np.split(places[order], borders)):
+            pile.append(dealt)
+    return sum(len(one_of_each(np.concatenate(pile))) for pile in piles)
+
+
+def _long_text_counts(data: np.ndarray) -> list[int]:
+    """``_batch_counts`` for one text, in portions that end between words or between lines."""
+    sizes, by_class = np.zeros(2, np.int64), np.zeros(len(_BYTE_CLASSES) + 1, np.int64)
+
+    def counted_words(start: int, stop: int) -> pa.Array:
+        words = _Words.of(data[start:stop], np.array([0, stop - start]))
+        sizes[:] += words.sizes()[0]
+        np.add.at(by_class, words.classes, 1)
+        return words.items
+
+    by_line = ragged.portions(data, _PORTION_BYTES, lambda text, at: text[at] == ord("\n"))
+    lines = _shared_codes(_lines(data, np.array(bounds))[0] for bounds in by_line)
+    codes = _shared_codes(counted_words(*part) for part in ragged.portions(data, _PORTION_BYTES))
+    uses = np.zeros(codes.max(initial=-1) + 1, np.int64)
+    np.add.at(uses, codes, 1)
+    return [
+        *sizes,
+        len(uses),
+        uses.max(initial=0),
+        _distinct_trigrams(codes),
+        len(lines),
+        lines.max(initial=-1) + 1,
+        *by_class[:-1],
+    ]
 
 
 def features(texts: pa.Array) -> np.ndarray:
     """One row per text, one column per entry of ``NAMES``. An empty text is all zeros."""
-    count, (data, offsets) = len(texts), ragged.flat_bytes(texts)
-    classes = _CLASS_OF[data]
-    solid, begins = classes != 0, np.zeros(len(data) + 1, bool)
-    begins[1:-1] = solid[1:] != solid[:-1]
-    begins[offsets] = True
-    fences = np.flatnonzero(begins)
-    is_word = solid[fences[:-1]]
-    starts, lengths = fences[:-1][is_word], np.diff(fences)[is_word]
-    word_offsets = np.searchsorted(starts, offsets)
-    words = np.diff(word_offsets)
-    rows, codes = ragged.owners(words), _codes(ragged.binary_rows(data, fences).filter(is_word))
-    distinct_words, top_word = _repetition(rows, codes, count)
-    inside = rows[:-2] == rows[2:]
-    bigrams = _codes(pa.array(codes[:-2] << 32 | codes[1:-1]))
-    trigrams = _codes(pa.array(bigrams << 32 | codes[2:]))
-    distinct_trigrams, _ = _repetition(rows[2:][inside], trigrams[inside], count)
-    lines, distinct_lines = _line_counts(texts)
+    data, offsets = ragged.flat_bytes(texts)
+    lengths = np.diff(offsets)
+    short, counts = lengths <= _PORTION_BYTES, np.zeros((len(texts), 7 + len(_BYTE_CLASSES)), int)
+    counts[short] = _batch_counts(texts if short.all() else texts.filter(short))
+    for row in np.flatnonzero(~short):
+        counts[row] = _long_text_counts(data[offsets[row] : offsets[row + 1]])
+    words, short_words, distinct_words, top_word, trigrams, lines, distinct_lines = counts.T[:7]
+    by_class = counts.T[7:]
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
-    # Most bytes are small letters and spaces; only the others need counting one by one.
-    marked = np.flatnonzero(solid & (classes < len(_BYTE_CLASSES)))
-    cells = ragged.owners(np.diff(np.searchsorted(marked, offsets))) * len(_BYTE_CLASSES)
-    by_class = np.bincount(cells + classes[marked], minlength=count * len(_BYTE_CLASSES))
-    by_class, word_bytes = by_class.reshape(count, -1), ragged.row_sums(lengths, word_offsets)
-    by_class[:, 0] = np.diff(offsets) - word_bytes
     columns = [
         np.log1p(words),
-        share(word_bytes, words),
-        share(ragged.row_sums(lengths <= 3, word_offsets), words),
+        share(lengths - by_class[0], words),
+        share(short_words, words),
         share(distinct_words, words),
         share(top_word, words),
-        share(np.maximum(words - 2, 0) - distinct_trigrams, words - 2),
+        share(np.maximum(words - 2, 0) - trigrams, words - 2),
         share(words, lines),
         share(lines - distinct_lines, lines),
-        *share(by_class.T, np.diff(offsets)),
+        *share(by_class, lengths),
     ]
     return np.column_stack(columns).astype(np.float32)
