@@ -11,6 +11,9 @@ The texts are shuffled once, into blocks, which exchange four rounds of packed m
 3. Blocks send the runs of windows around those anchors, each distinct run once.
 4. Buckets sort these suffixes, deep-shallow, and answer which windows an earlier document has.
 
+A long text is cut into segments, which go to different blocks. Each has a margin of its neighbours'
+bytes, so that it sees every window that covers a byte of its own, and they are joined at the end.
+
 Hashes only route: every removal rests on a comparison of bytes. All of it is one Spark plan of
 deterministic steps, so whatever a lost executor held is computed again.
 """
@@ -25,16 +28,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from namepulse.llm import ragged
-from namepulse.llm.frames import Carried, arrow_table, bytes_of, id_rank, shuffle_partitions
+from namepulse.llm.frames import (
+    Carried,
+    arrow_table,
+    bytes_of,
+    id_rank,
+    let,
+    shuffle_partitions,
+    text_of,
+)
 from namepulse.llm.suffix_sort import Suffixes
 from namepulse.sources.workspace import ship_package
 
 BLOCK_BYTES = 8 * 2**20
+SEGMENT_BYTES = BLOCK_BYTES // 4
 # The windows of an anchor with more uses than this go one by one, by a hash of all their bytes.
 HOT_ANCHOR_USES = 100_000
 
@@ -85,6 +98,56 @@ _RUNS = _Mail(key=np.uint32, rank=np.int64, start=np.uint32, windows=np.uint8, s
 _REPEATS = _Mail(start=np.uint32, mask=np.uint32)
 
 
+@dataclass(frozen=True)
+class _Segments:
+    """Texts in parts that own ``size`` bytes from their ``offset`` on, and see ``margin`` more.
+
+    A text of ``size`` bytes or fewer is its own only segment.
+    """
+
+    size: int
+    margin: int
+
+    def cut(self, text: Column) -> Column:
+        """An array of ``offset`` and ``text``."""
+
+        def segment(whole: Column, offset: Column) -> Column:
+            lead = F.least(offset, F.lit(self.margin))
+            seen = F.substring(whole, offset - lead + 1, lead + self.size + self.margin)
+            return F.struct(offset.alias("offset"), seen.alias("text"))
+
+        def segments(whole: Column) -> Column:
+            offsets = F.sequence(F.lit(0), F.octet_length(whole) - 1, F.lit(self.size))
+            return F.transform(offsets, lambda offset: segment(whole, offset))
+
+        return let(text, segments)
+
+    def owned(self, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the block each row's own bytes start and stop."""
+        starts = block.offsets[:-1] + np.minimum(block.rows["offset"].to_numpy(), self.margin)
+        return starts, np.minimum(starts + self.size, block.offsets[1:])
+
+    @staticmethod
+    def join(results: DataFrame) -> DataFrame:
+        """The added columns for each ``rank`` and ``digest``, from those of its segments."""
+        part = F.struct("offset", "n_removed", "spans", F.col("kept").cast("string").alias("kept"))
+        texts = results.groupBy("rank", "digest").agg(
+            F.sort_array(F.collect_set(part)).alias("parts")
+        )
+        spans, kept = F.flatten("parts.spans"), F.concat_ws("", "parts.kept").cast("binary")
+        # A span that crosses a border stops in one segment just where it starts in the next.
+        starts = F.array_except(spans["start"], spans["stop"]).alias("start")
+        stops = F.array_except(spans["stop"], spans["start"]).alias("stop")
+        removed = F.aggregate("parts.n_removed", F.lit(0).cast("long"), lambda a, b: a + b)
+        return texts.select(
+            "rank",
+            "digest",
+            removed.alias("n_removed"),
+            F.arrays_zip(starts, stops).alias("spans"),
+            kept.alias("kept"),
+        )
+
+
 class _Block:
     """A block's texts end to end, in an order that does not depend on how the rows arrived."""
 
@@ -122,6 +185,7 @@ class _Search:
     length: int
     blocks: int
     hot_uses: int
+    segments: _Segments
 
     def _address(self, hashes: np.ndarray) -> np.ndarray:
         """A bucket in the high half, and in the low half a key within that bucket."""
@@ -275,7 +339,7 @@ class _Search:
     def spans(
         self, block: _Block, answers: pa.Table, whole_characters: bool
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Start and stop of the maximal byte ranges that the answered windows cover."""
+        """Start and stop of the maximal ranges of owned bytes that the answered windows cover."""
         _, starts, masks = _REPEATS.unpack(answers)
         order = np.argsort(starts)
         starts, masks = starts[order].astype(int), masks[order].astype(int)
@@ -284,10 +348,13 @@ class _Search:
         edges = np.flatnonzero(np.unpackbits(edges, bitorder="little").view(bool))
         edges = starts[edges >> 6] + (edges & 63)
         starts, stops = edges[::2], edges[1::2] + self.length - 1
+        rows = block.row_at(starts)
         for _ in range(3 * whole_characters):
             starts = starts - (block.text[starts] >> 6 == 2)
             stops = stops + (block.text[stops % len(block.text)] >> 6 == 2)
-        rows = block.row_at(starts)
+        low, high = self.segments.owned(block)
+        starts, stops = np.maximum(starts, low[rows]), np.minimum(stops, high[rows])
+        starts, stops, rows = (values[starts < stops] for values in (starts, stops, rows))
         apart = np.flatnonzero((starts[1:] > stops[:-1]) | (rows[1:] != rows[:-1]))
         return np.append(starts[:1], starts[apart + 1]), np.append(stops[apart], stops[-1:])
 
@@ -306,19 +373,21 @@ def _lowest(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     return lowest
 
 
-def _without(block: _Block, starts: np.ndarray, stops: np.ndarray) -> list:
-    """The added columns for the rows of a block from which these spans are removed."""
-    row = block.row_at(starts)
+def _without(block: _Block, segments: _Segments, starts: np.ndarray, stops: np.ndarray) -> list:
+    """The added columns for the rows of a block from whose own bytes these spans are removed."""
+    (low, high), row = segments.owned(block), block.row_at(starts)
     span_offsets = np.searchsorted(starts, block.offsets)
-    removed_before = ragged.offsets_of(stops - starts)[span_offsets]
-    stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(block.text))
-    kept = block.text[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-    spans = [pa.array(edge - block.offsets[row]) for edge in (starts, stops)]
+    removed = np.diff(ragged.offsets_of(stops - starts)[span_offsets])
+    edges = np.sort(np.concatenate([low, starts, stops, high]))
+    stretches = np.diff(edges, prepend=0, append=len(block.text))
+    kept = block.text[np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)]
+    origins = low - block.rows["offset"].to_numpy()
+    spans = [pa.array(edge - origins[row]) for edge in (starts, stops)]
     return [
-        np.diff(block.offsets),
-        np.diff(removed_before),
+        high - low,
+        removed,
         ragged.list_rows(pa.StructArray.from_arrays(spans, ["start", "stop"]), span_offsets),
-        ragged.binary_rows(kept, block.offsets - removed_before),
+        ragged.binary_rows(kept, ragged.offsets_of(high - low - removed)),
     ]
 
 
@@ -346,34 +415,37 @@ def remove_repeats(
 
     Matches are judged on the input and never cross documents. Repeats within a document stay, and
     so do those among rows with equal ids. A null text is empty, a null id comes after all others,
-    every row is returned, and an empty table stays empty. A very long text lies in one block, and
-    takes about seventeen times its size of memory. Columns named like the added ones are replaced.
+    every row is returned, and an empty table stays empty. A very long text is searched in segments
+    by many tasks, with the same result. Columns named like the added ones are replaced.
     """
     if min_length < 8:
         raise ValueError("min_length must be 8 or more")
     spark = docs.sparkSession
     ship_package(spark)
-    total = docs.agg(F.sum(F.octet_length(bytes_of(text)) + 16)).first()[0] or 0
+    size = F.octet_length(text_of(text))
+    total, longest = (value or 0 for value in docs.agg(F.sum(size + 16), F.max(size)).first())
     count = max(-(-total // BLOCK_BYTES), shuffle_partitions(spark))
-    search = _Search(min_length, count, HOT_ANCHOR_USES)
+    # Growing to whole characters lets a window reach three bytes further.
+    segments = _Segments(SEGMENT_BYTES, min_length + 3)
+    search = _Search(min_length, count, HOT_ANCHOR_USES, segments)
     tasks = task_count(count, shuffle_partitions(spark))
     keep = [name for name in docs.columns if name != text] if keep is None else keep
     carried = Carried.of(docs, _ADDED, keep)
-    names, schema = carried.names, to_arrow_schema(carried.schema)
-
-    def apply_answers(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        added = _without(block, *search.spans(block, answers, whole_characters))
-        return arrow_table(schema, [*block.rows.select(names).columns, *added])
 
     def by_block(rows: DataFrame):
         return rows.repartitionById(tasks, "block").groupBy("block")
 
-    rows = docs.select(
-        id_rank(doc_id).alias("rank"), bytes_of(text).alias("text"), *carried.columns
+    rank, whole = id_rank(doc_id).alias("rank"), bytes_of(text)
+    rows = docs.where(size <= segments.size).select(
+        rank, F.lit(0).alias("offset"), whole.alias("text"), *carried.columns
     )
-    number = F.pmod(F.xxhash64("rank", "text"), F.lit(count)).cast("int")
-    # All three passes over the blocks read the same shuffle, which Spark writes once.
+    long_docs, digest = docs.where(size > segments.size), F.sha2(whole, 256).alias("digest")
+    if longest > segments.size:
+        cut = long_docs.select(rank, digest, whole.alias("whole"))
+        cut = cut.select("rank", "digest", F.inline(segments.cut(F.col("whole"))))
+        rows = rows.unionByName(cut, allowMissingColumns=True)
+    number = F.pmod(F.xxhash64("rank", "offset", "text"), F.lit(count)).cast("int")
+    # All passes over the blocks read the same shuffle, which Spark writes once.
     blocks = by_block(rows.select(number.alias("block"), "*"))
     anchors = blocks.applyInArrow(lambda key, rows: search.announce(key, rows), _ANCHORS.ddl)
     shared = by_block(anchors).applyInArrow(
@@ -385,5 +457,26 @@ def remove_repeats(
     repeats = by_block(runs).applyInArrow(
         lambda key, mail: search.find_repeats(key, mail), _REPEATS.ddl
     )
-    result = blocks.cogroup(by_block(repeats)).applyInArrow(apply_answers, carried.schema)
+
+    def results(names: Sequence[str], of_long_texts: bool) -> DataFrame:
+        """The columns ``names`` and the added ones, for the short texts or for the segments."""
+        fields = StructType([*(rows.schema[name] for name in names), *carried.added])
+        schema = to_arrow_schema(fields.toNullable())
+
+        def apply_answers(table: pa.Table, answers: pa.Table) -> pa.Table:
+            block = _Block(table)
+            added = _without(block, segments, *search.spans(block, answers, whole_characters))
+            result = arrow_table(schema, [*block.rows.select(names).columns, *added])
+            if "digest" not in table.column_names:
+                return result
+            return result.filter(pc.equal(block.rows["digest"].is_valid(), of_long_texts))
+
+        return blocks.cogroup(by_block(repeats)).applyInArrow(apply_answers, fields.toNullable())
+
+    result = results(carried.names, of_long_texts=False)
+    if longest > segments.size:
+        heads = long_docs.select(rank, digest, size.cast("long").alias("n_bytes"), *carried.columns)
+        joined = segments.join(results(["rank", "digest", "offset"], of_long_texts=True))
+        joined = heads.join(joined.hint("merge"), ["rank", "digest"])
+        result = result.unionByName(joined.drop("rank", "digest"))
     return carried.restore(result)
