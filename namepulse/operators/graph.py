@@ -21,7 +21,7 @@ from namepulse.operators.cooccurrence import Memberships, frequent_pairs
 from namepulse.operators.skew import HotKeys
 from namepulse.sources.workspace import Workspace
 
-# PageRank steps per saved result.
+# The most PageRank steps per saved result.
 _STEPS_PER_SAVE = 8
 
 _EDGES_PER_PART = 1_000_000
@@ -232,22 +232,31 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> Da
     amplification = F.max(1 + relative_strength / F.greatest(before, least_rank)) / least_rank
     error_bound = residual * amplification
 
-    state = names.withColumns({"entity": ids["entity"], "rank": F.lit(1.0), "before": F.lit(1.0)})
-    weights = _chebyshev_weights(damping)
+    # An undamped walk ends up in proportion to strength, which is close to the solution already.
+    start = 1 - damping + damping * relative_strength
+    state = names.withColumns({"entity": ids["entity"], "rank": start, "before": start})
+    weights, steps = _chebyshev_weights(damping), _STEPS_PER_SAVE
     with numbered.bucketed() as in_place:
-        while True:
+        while steps:
             saved = state
-            for weight in islice(weights, _STEPS_PER_SAVE):
+            for weight in islice(weights, steps):
                 state = in_place.send(state).groupBy(receiver).agg(*gathered)
                 state = state.withColumn("rank", accelerated(weight))
             state, measured = workspace.save_measured(state, error=error_bound)
             workspace.discard(saved)
-            if measured["error"] <= tolerance * (1 - tolerance):
-                break
+            steps = _next_steps(measured["error"] / (tolerance * (1 - tolerance)), damping)
     scores = state.select(F.col("entity").alias("id"), (stepped / name_count).alias("score"))
     return names.select("entity", "links", ids["entity"].alias("id")).join(scores, "id").drop("id")
 
 
+def _next_steps(excess: float, radius: float) -> int:
+    """The steps until the next save, when the error is ``excess`` times what is allowed."""
+    if excess <= 1:
+        return 0
+    gain_per_step = (1 + math.sqrt(1 - radius**2)) / radius
+    return min(math.ceil(math.log(excess, gain_per_step)) + 1, _STEPS_PER_SAVE)
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     """They soon settle. Rounded up, equal weights let Spark reuse a step's generated code."""
     yield 1.0
