@@ -27,6 +27,9 @@ ROUNDS = 8
 _FIRST_RATE, _LAST_RATE = 0.12, 0.06
 _MOMENTUM, _MEMORY, _DAMPING = 0.6, 0.7, 16
 
+# A feature's gradient travels as one row, with a column for each label.
+_BY_LABEL = [f"label_{number}" for number in range(LABELS)]
+
 
 def fit_weights(examples: DataFrame, workspace: Workspace, rounds: int = ROUNDS) -> np.ndarray:
     """Climb the likelihood of all ``spans`` given their ``content``, in ``rounds`` passes."""
@@ -54,12 +57,13 @@ def summed_gradient(tokenized: DataFrame, weights: np.ndarray) -> np.ndarray:
             texts = Texts(batch["tokens"])
             spans = ([(*span.values(),) for span in own] for own in batch["spans"].to_pylist())
             texts.add_gradient(gradient, texts.labels(spans), shared.value)
-        cells = np.flatnonzero(gradient != 0)
-        yield pa.record_batch({"cell": cells, "units": gradient.ravel()[cells]})
+        used = np.flatnonzero(gradient.any(axis=1))
+        yield pa.record_batch([used, *gradient[used].T], names=["row", *_BY_LABEL])
 
-    parts = tokenized.mapInArrow(of_task, "cell long, units long")
-    total = parts.groupBy("cell").agg(F.sum("units").alias("units")).toArrow()
+    parts = tokenized.mapInArrow(of_task, ", ".join(f"{name} long" for name in ["row", *_BY_LABEL]))
+    total = parts.groupBy("row").sum(*_BY_LABEL).toArrow()
     shared.destroy()
-    gradient = np.zeros(ROWS * LABELS, np.float32)
-    gradient[total["cell"].to_numpy()] = total["units"].to_numpy() / ERROR_UNITS
-    return gradient.reshape(ROWS, LABELS)
+    used, *sums = (column.to_numpy() for column in total.columns)
+    gradient = np.zeros((ROWS, LABELS), np.float32)
+    gradient[used] = np.column_stack(sums) / ERROR_UNITS
+    return gradient
