@@ -24,7 +24,6 @@ from namepulse.operators.aliases import ALIASES, Aliases
 from namepulse.operators.chain_training import ROUNDS
 from namepulse.operators.dictionary import Dictionary
 from namepulse.operators.extraction import Extractor
-from namepulse.operators.ranking import summed_counts
 from namepulse.operators.recognizer import ModelExtractor
 from namepulse.pipeline import Pipeline, RunningPipeline
 from namepulse.schemas import TABLES
@@ -169,9 +168,8 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _aliases(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the stored names that are variants of one another, for use with rank --aliases."""
-    counts = read_counts(spark, _pipeline(spark, args).table).dropna(subset="entity_type")
-    names = summed_counts(counts, "entity_type").withColumnRenamed("total", "events")
-    Aliases.find(names, Workspace(spark, "aliases")).names.write.parquet(args.output)
+    counts = read_counts(spark, _pipeline(spark, args).table)
+    Aliases.of_counts(counts, Workspace(spark, "aliases")).names.write.parquet(args.output)
 
 
 def _rank(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namepulse.operators.ranking import summed_counts
 from namepulse.operators.skew import HotKeys
 from namepulse.sources.workspace import Workspace
 
@@ -66,6 +67,12 @@ class Aliases:
         canonical = F.coalesce("end", "head", "entity").alias("canonical")
         return cls(workspace.save(found.select(*_NAME, "events", canonical)))
 
+    @classmethod
+    def of_counts(cls, counts: DataFrame, workspace: Workspace) -> Aliases:
+        """From stored counts: a name weighs as much as they sum to. Untyped names are left out."""
+        names = summed_counts(counts.dropna(subset="entity_type"), "entity_type")
+        return cls.find(names.withColumnRenamed("total", "events"), workspace)
+
     def apply(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Mentions or counts with ``entity`` replaced by its canonical name. Unknown names stay."""
         renamed = self.names.where(F.col("canonical") != F.col("entity"))
@@ -96,6 +103,25 @@ def merge_aliases(mentions: DataFrame, workspace: Workspace) -> DataFrame:
     return report.select(*aliases.names.columns, "merged_events")
 
 
+def merged_totals(counts: DataFrame, workspace: Workspace) -> DataFrame:
+    """The ``total`` of stored counts per canonical ``entity``, across windows and types.
+
+    ``from_variants`` is the part of it that was stored under other names, and ``variants`` their
+    number. Counts without a type stay under their own name. The counts are read once.
+    """
+    sums = summed_counts(counts, "entity_type").withColumnRenamed("total", "mention_count")
+    sums, measured = workspace.save_measured(sums, rows=F.count("*"))
+    renamed = Aliases.of_counts(sums, workspace).apply(
+        sums.withColumn("stored_as", F.col("entity")), measured.get("rows", 0)
+    )
+    is_variant = F.col("stored_as") != F.col("entity")
+    return renamed.groupBy("entity").agg(
+        F.sum("mention_count").alias("total"),
+        F.sum(F.when(is_variant, F.col("mention_count")).otherwise(0)).alias("from_variants"),
+        F.count_distinct(F.when(is_variant, F.col("stored_as"))).alias("variants"),
+    )
+
+
 def _cores(named: DataFrame) -> DataFrame:
     """Each core with its best name as ``head``. The better that name, the smaller the ``id``."""
     best = F.min(F.struct(-F.col("events"), "entity")).alias("best")

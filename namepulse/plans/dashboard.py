@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namepulse.operators import stored_counts
+from namepulse.operators.aliases import merged_totals
 from namepulse.operators.count_messages import decode_counts
-from namepulse.operators.ranking import top_entities
+from namepulse.operators.ranking import top_entities, top_rows
 from namepulse.schemas import INDEXED_COUNTS
 from namepulse.settings import TOP_N
 from namepulse.sources.daily import DailyStore, read_counts, write_counts
@@ -23,6 +24,7 @@ from namepulse.streaming.replay import Feed, replay
 __all__ = [
     "top_entities_dashboard",
     "top_entities_in_range",
+    "top_merged_entities",
     "index_counts_stream",
     "live_top_entities_stream",
     "moving_top_entities_stream",
@@ -61,6 +63,12 @@ def top_entities_dashboard(spark: SparkSession, data_dir: str, n: int = TOP_N) -
     return top_entities(read_counts(spark, _stored_path(spark, data_dir)), n)
 
 
+def top_merged_entities(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """The dashboard with each name's variants counted under it, and how much they add."""
+    counts = read_counts(spark, _stored_path(spark, data_dir))
+    return top_rows(merged_totals(counts, Workspace(spark, "aliases")), "total", n)
+
+
 def top_entities_in_range(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """The results of ``plans.dashboard`` in DuckDB's SQL."""
 
-from namepulse.plans.shared_sql import SENT_COUNTS, STORED, TYPES, top_ten
+from namepulse.plans.shared_sql import SENT_COUNTS, STORED, TYPES, aliases, top_ten
 
 _KEY = "window_start, window_end, entity, entity_type"
 _HAS_KEY = (
@@ -20,6 +20,18 @@ def _totals(rows: str, condition: str = "true") -> str:
 
 TOP_ENTITIES = top_ten(_totals("stored_counts"))
 
+TOP_MERGED_ENTITIES = f"""
+WITH RECURSIVE counted AS (SELECT * FROM stored_counts WHERE {_COUNTED}),
+typed AS (SELECT * FROM counted WHERE entity_type IS NOT NULL),
+{aliases("typed", "sum(mention_count)")},
+totals AS (
+    SELECT coalesce(canonical, entity) AS name, sum(mention_count)::bigint AS total,
+           sum(if(canonical <> entity, mention_count, 0))::bigint AS from_variants,
+           count(DISTINCT entity) FILTER (canonical <> entity) AS variants
+    FROM counted LEFT JOIN ends USING (entity, entity_type) GROUP BY name)
+SELECT row_number() OVER (ORDER BY total DESC, name)::int AS rank, name AS entity, * EXCLUDE name
+FROM totals QUALIFY rank <= 10"""
+
 _IN_VIEW = (
     "emitted_at >= '2025-02-23 23:58:00' AND emitted_at < '2025-02-27 00:04:00' "
     "AND entity_type IN ('ORG', 'PRODUCT')"

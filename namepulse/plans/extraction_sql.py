@@ -6,6 +6,7 @@ from namepulse.plans.shared_sql import (
     NAME_SPANS,
     RECOGNIZED,
     TYPES,
+    aliases,
     capitalized_runs,
     has_text,
     matches,
@@ -113,37 +114,9 @@ ANTI JOIN (SELECT {normalized("surface")} AS entity, entity_type FROM gazetteer)
 USING (entity, entity_type)
 GROUP BY entity, entity_type"""
 
-MERGED_ALIASES = rf"""
+MERGED_ALIASES = f"""
 WITH RECURSIVE {NAME_SPANS},
-names AS (
-    SELECT *, regexp_replace(core, '\p{{L}}', '', 'g') AS digits FROM (
-        SELECT entity, entity_type, count(DISTINCT event_id) AS events,
-               regexp_replace(lower(regexp_replace(entity, '[''’]S$', '')),
-                              '[^\p{{L}}\p{{N}}]', '', 'g') AS core
-        FROM name_spans GROUP BY entity, entity_type)),
-pairs AS (
-    SELECT one.entity, one.entity_type, other.entity AS target, other.events,
-           one.core AS a, other.core AS b,
-           len(list_filter(range(1, least(length(a), length(b)) + 1),
-                           lambda n: left(a, n) = left(b, n))) AS same
-    FROM names AS one JOIN names AS other
-      ON one.entity_type = other.entity_type AND one.digits = other.digits
-    WHERE abs(length(a) - length(b)) <= 1
-      AND (left(a, 3) = left(b, 3) OR right(a, 3) = right(b, 3))),
-pointers AS (
-    SELECT entity, entity_type, first(target ORDER BY events DESC, target) AS target
-    FROM pairs
-    WHERE entity = target OR a = b AND a <> '' OR least(length(a), length(b)) >= 8 AND (
-        a[same + 2:] IN (b[same + 1:], b[same + 2:]) OR a[same + 1:] = b[same + 2:])
-    GROUP BY entity, entity_type),
-reached AS (
-    SELECT * FROM pointers UNION
-    SELECT reached.entity, reached.entity_type, next.target
-    FROM reached JOIN pointers AS next
-      ON next.entity = reached.target AND next.entity_type = reached.entity_type),
-ends AS (
-    SELECT entity, entity_type, target AS canonical FROM reached
-    SEMI JOIN (SELECT * FROM pointers WHERE entity = target) USING (entity_type, target)),
+{aliases("name_spans", "count(DISTINCT event_id)")},
 merged AS (
     SELECT canonical, entity_type, count(DISTINCT event_id) AS merged_events
     FROM name_spans JOIN ends USING (entity, entity_type) GROUP BY ALL)

@@ -83,6 +83,7 @@ JOBS = [
     (stories.match_recognizer_answers_stream, stories_sql.TIMELY_ANSWERS),
     (dashboard.top_entities_dashboard, dashboard_sql.TOP_ENTITIES),
     (dashboard.top_entities_in_range, dashboard_sql.TOP_ENTITIES_IN_RANGE),
+    (dashboard.top_merged_entities, dashboard_sql.TOP_MERGED_ENTITIES),
     (dashboard.index_counts_stream, dashboard_sql.INDEXED_COUNTS),
     (dashboard.live_top_entities_stream, dashboard_sql.LIVE_TOP_ENTITIES),
     (dashboard.moving_top_entities_stream, dashboard_sql.MOVING_TOP_ENTITIES),

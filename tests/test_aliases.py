@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import regex
 
-from namepulse.operators.aliases import Aliases, follow_pointers, merge_aliases
+from namepulse.operators.aliases import Aliases, follow_pointers, merge_aliases, merged_totals
 from tests.helpers import frame, ordered, rows
 
 MENTIONS = "event_id string, entity string, entity_type string"
@@ -118,5 +118,19 @@ def test_aliases_rename_other_rows_and_leave_unknown_names(spark, workspace, any
     assert rows(aliases.apply(counts)) == ordered([("Acme", "ORG", n) for n in range(5)] + others)
 
 
+def test_merging_stored_counts_moves_them_but_loses_none(spark, workspace):
+    schema, large = "entity string, entity_type string, mention_count int", 2**31 - 1
+    merged = [("Acme", "ORG", large)] * 2 + [("Acme'S", "ORG", 3), (" acme", "ORG", 1)]
+    merged += [("Acme", "PRODUCT", 2), ("Acme'S", "PRODUCT", 2)]
+    apart = [("Acme'S", "GPE", 5), ("Acme'S", None, 7), ("", "ORG", 1)]
+    unusable = [(None, "ORG", 9), ("Acme.", "ORG", None)]
+    assert rows(merged_totals(frame(spark, schema, merged + apart + unusable), workspace)) == [
+        ("", 1, 0, 0),
+        ("Acme", 2 * large + 8, 6, 2),
+        ("Acme'S", 12, 0, 0),
+    ]
+    assert rows(merged_totals(frame(spark, schema, []), workspace)) == []
+
+
 def test_no_mentions_have_no_aliases(spark, workspace):
     assert rows(merge_aliases(frame(spark, MENTIONS, []), workspace)) == []
