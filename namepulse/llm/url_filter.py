@@ -1,12 +1,14 @@
 """Allow or block URLs by rules, and where no rule fits, by what the rules' URLs look like.
 
 Two character language models are counted, one on accepted and one on rejected URLs. A URL's score
-is the difference of its log-likelihoods per character, which held-out hosts calibrate into a
-probability. Counting is one pass with partial sums; judging needs no shuffle at all.
+is the difference of its log-likelihoods per character. The hosts are dealt into two halves, each
+scored by the models of the other, so every labelled URL is held out and helps to calibrate scores
+into a probability and a cutoff. Counting is one pass with partial sums; judging needs no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -30,7 +32,7 @@ _SYMBOL_OF = np.full(256, _OTHER, np.int32)
 for _symbol, _characters in enumerate(_CLASSES, start=2):
     _SYMBOL_OF[list(_characters.encode())] = _symbol
 
-# Bounds the broadcast table at 41 ** 4 numbers, 11 MB, whatever the size of the crawl.
+# Bounds the broadcast table at 2 * 41 ** 4 numbers, 23 MB, whatever the size of the crawl.
 _HIGHEST_ORDER = 3
 _BINS_PER_NAT = 256
 
@@ -81,9 +83,38 @@ def with_rules(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     return parsed.withColumns({"rule": of_first_fit("name"), "verdict": of_first_fit("verdict")})
 
 
-def _spelling(url: str) -> Column:
-    """What the models read: the URL after its scheme, which says nothing about a site."""
-    return F.regexp_replace(F.coalesce(column(url), F.lit("")), r"^\w+://", "").cast("binary")
+@dataclass(frozen=True)
+class Hidden:
+    """The parts of every URL that the models do not read, besides its scheme."""
+
+    top_level_domain: bool = False
+    path_segments: int = 0
+
+    @classmethod
+    def from_rules(cls, rules: Sequence[Rule]) -> Hidden:
+        """The parts by which ``rules`` can give many hosts the same verdict.
+
+        A model that saw them would learn the rules' own strings. Holding out hosts does not show
+        this, because those hosts were labelled by the same strings.
+        """
+        depths = (sum(map(bool, rule.path.split("/"))) for rule in rules)
+        return cls(any("." not in rule.host for rule in rules), max(depths, default=0))
+
+    def spelling(self, url: str) -> Column:
+        """The bytes that are left of ``url``."""
+        text = F.regexp_replace(F.coalesce(column(url), F.lit("")), r"^\w+://", "")
+        if self.top_level_domain:
+            text = F.regexp_replace(text, r"\A([^/?#]*)\.[^./?#]*+", "$1")
+        if self.path_segments:
+            segments = rf"(?:/[^/?#]*+){{1,{self.path_segments}}}"
+            text = F.regexp_replace(text, rf"\A([^/?#]*+){segments}", "$1")
+        return text.cast("binary")
+
+
+def _half(url: str) -> Column:
+    """0 or 1, the same for all URLs of a host."""
+    host = F.regexp_extract(Hidden().spelling(url).cast("string"), r"\A[^/?#]*", 0)
+    return (F.crc32(F.lower(host)) % 2).cast("int")
 
 
 def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,14 +157,22 @@ def _platt(scores: np.ndarray, rejected: np.ndarray, totals: np.ndarray) -> tupl
     return float(weights[0]), float(weights[1])
 
 
+def _cutoff(bins: np.ndarray, accepted: np.ndarray, share: float) -> float:
+    """The lowest upper edge of a bin that at most ``share`` of the ``accepted`` URLs lie above."""
+    above = accepted.sum() - np.cumsum(accepted)
+    return float(bins[np.argmax(above <= share * accepted.sum())] + 0.5) / _BINS_PER_NAT
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """The log-ratio of the two models for every context and character, and its calibration."""
+    """Per half of the hosts, a log-ratio for every context and character; and the calibration."""
 
     log_ratios: np.ndarray
     order: int
+    hidden: Hidden = Hidden()
     slope: float = 1.0
     intercept: float = 0.0
+    cutoff: float = -math.inf
 
     @classmethod
     def fit(
@@ -143,32 +182,40 @@ class UrlModel:
         url: str = "url",
         order: int = _HIGHEST_ORDER,
         min_context: int = 3,
+        hidden: Hidden = Hidden(),
+        false_blocks: float = 0.05,
     ) -> UrlModel:
         """Learn from all ``examples`` for which ``rejected`` is not null.
 
-        A fifth of the hosts, with all their URLs, calibrates what the others count, because the
-        model is meant for hosts that it has not seen. If they lack a class, the ratio stays
-        uncalibrated; if the counts lack one, every URL scores 0.
+        No URL is scored by counts from its own host, which would turn a verdict on some pages of a
+        site into one on all of them. At most the share ``false_blocks`` of the accepted examples
+        exceeds the ``cutoff``. If either half of the hosts lacks a class, every URL scores 0.
         """
         if not 0 <= order <= _HIGHEST_ORDER:
             raise ValueError(f"order must be from 0 to {_HIGHEST_ORDER}")
+        if not 0 <= false_blocks <= 1:
+            raise ValueError("false_blocks must lie between 0 and 1")
         labelled = examples.where(rejected.isNotNull()).select(
-            _spelling(url).cast("string").alias("url"), rejected.cast("int").alias("rejected")
+            column(url).alias("url"), rejected.cast("int").alias("rejected")
         )
-        host = F.lower(F.regexp_extract("url", r"\A[^/?#]*", 0))
-        held_out, cells = F.crc32(host) % 5 == 0, _SYMBOLS ** (order + 1)
+        cells = _SYMBOLS ** (order + 1)
 
-        def count(table: np.ndarray, urls: pa.Array, labels: pa.Array) -> None:
+        def count(table: np.ndarray, urls: pa.Array, models: pa.Array) -> None:
             grams, offsets = _grams(urls, order)
-            np.add.at(table, grams + cells * np.repeat(labels.to_numpy(), np.diff(offsets)), 1)
-
-        counts = tally(labelled.where(~held_out), 2 * cells, count).reshape(2, cells)
-        if not counts.any(axis=1).all():
-            return cls(np.zeros(cells, np.float32), order)
-        good, bad = (_log_probabilities(table, order, min_context) for table in counts)
-        return cls(bad - good, order)._calibrated(labelled.where(held_out))
-
-    def _calibrated(self, labelled: DataFrame) -> UrlModel:
+            np.add.at(table, grams + cells * np.repeat(models.to_numpy(), np.diff(offsets)), 1)
+
+        model = 2 * _half("url") + F.col("rejected")
+        spelled = labelled.select(hidden.spelling("url").alias("url"), model.alias("model"))
+        counts = tally(spelled, 4 * cells, count).reshape(2, 2, cells)
+        log_ratios = np.zeros((2, cells), np.float32)
+        if not counts.any(axis=2).all():
+            return cls(log_ratios, order, hidden)
+        for half in (0, 1):
+            good, bad = (_log_probabilities(seen, order, min_context) for seen in counts[1 - half])
+            log_ratios[half] = bad - good
+        return cls(log_ratios, order, hidden)._calibrated(labelled, false_blocks)
+
+    def _calibrated(self, labelled: DataFrame, false_blocks: float) -> UrlModel:
         # A mean of the table's entries lies between its extremes, which bounds the bins.
         bins = (
             self.score(labelled, keep=["rejected"])
@@ -177,10 +224,9 @@ class UrlModel:
             .collect()
         )
         scores, rejected, totals = np.array(sorted(bins), float).reshape(-1, 3).T
-        if not 0 < rejected.sum() < totals.sum():
-            return self
         slope, intercept = _platt(scores / _BINS_PER_NAT, rejected, totals)
-        return replace(self, slope=slope, intercept=intercept)
+        cutoff = _cutoff(scores, totals - rejected, false_blocks)
+        return replace(self, slope=slope, intercept=intercept, cutoff=cutoff)
 
     def score(
         self, pages: DataFrame, url: str = "url", keep: Sequence[str] | None = None
@@ -188,15 +234,16 @@ class UrlModel:
         """Add ``log_ratio`` per character and ``reject_probability``. A null URL is empty."""
         shared = pages.sparkSession.sparkContext.broadcast(self)
 
-        def compute(urls: pa.Array) -> list[np.ndarray]:
+        def compute(urls: pa.Array, halves: pa.Array) -> list[np.ndarray]:
             model = shared.value
             grams, offsets = _grams(urls, model.order)
-            totals = np.add.reduceat(model.log_ratios[grams], offsets[:-1], dtype=np.float64)
+            steps = model.log_ratios[np.repeat(halves.to_numpy(), np.diff(offsets)), grams]
+            totals = np.add.reduceat(steps, offsets[:-1], dtype=np.float64)
             ratio = totals / np.diff(offsets)
             return [ratio, (1 + np.tanh((model.slope * ratio + model.intercept) / 2)) / 2]
 
         added = "log_ratio double, reject_probability double"
-        return with_computed(pages, [_spelling(url)], added, compute, keep)
+        return with_computed(pages, [self.hidden.spelling(url), _half(url)], added, compute, keep)
 
 
 def judge_urls(
@@ -209,12 +256,17 @@ def judge_urls(
     """Add the columns of ``with_rules`` and ``UrlModel.score``, and a ``verdict`` for every row.
 
     A fitting rule decides. Otherwise a URL is blocked if its ``reject_probability`` is above
-    ``threshold``. Without a ``model``, one is learned from the URLs that the rules decide; if
-    these are all of one kind, it blocks nothing. A null URL counts as empty, repeated rows get
-    the same verdict, and an empty table stays empty. A URL of any length is read in full, and
-    columns named like the added ones are replaced.
+    ``threshold`` and its ``log_ratio`` above the model's cutoff. The probability alone would block
+    nearly everything where the rules block most of what they fit. Without a ``model``, one is
+    learned from the URLs that the rules decide, but not from the parts that they decide by; if
+    these URLs are all of one kind, it blocks nothing.
+
+    A null URL counts as empty, repeated rows get the same verdict, and an empty table stays empty.
+    A URL of any length is read to its end, and columns named like the added ones are replaced.
     """
     ruled = with_rules(pages, rules, url)
-    model = model or UrlModel.fit(ruled, F.col("verdict") == BLOCK, url)
-    by_model = F.when(F.col("reject_probability") > threshold, BLOCK).otherwise(ALLOW)
+    hidden = Hidden.from_rules(rules)
+    model = model or UrlModel.fit(ruled, F.col("verdict") == BLOCK, url, hidden=hidden)
+    suspect = (F.col("reject_probability") > threshold) & (F.col("log_ratio") > model.cutoff)
+    by_model = F.when(suspect, BLOCK).otherwise(ALLOW)
     return model.score(ruled, url).withColumn("verdict", F.coalesce("verdict", by_model))

@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from namepulse.llm import jobs
-from namepulse.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, _log_probabilities, judge_urls
+from namepulse.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Hidden,
+    Rule,
+    UrlModel,
+    _log_probabilities,
+    judge_urls,
+)
 from tests.llm.corpus import bag, untouched, with_clashing_columns
 
 PAGES = "page_id long, url string"
@@ -83,9 +91,42 @@ def test_of_equally_long_rules_the_one_that_blocks_wins(spark):
         assert judge_urls(pages, rules).first().verdict == BLOCK
 
 
+def test_only_the_parts_that_rules_share_between_hosts_are_hidden(spark):
+    assert Hidden.from_rules([Rule(BLOCK, "casino.example")]) == Hidden()
+    hidden = Hidden.from_rules([Rule(ALLOW, "org"), Rule(BLOCK, "a.com", "/x/y")])
+    expected = {
+        "https://m.a.com:80/x/y.z/rest.html?u=b.net/c": b"m.a/rest.html?u=b.net/c",
+        "http://a.com/x?to=/y/z": b"a?to=/y/z",
+        "http://localhost#/x": b"localhost#/x",
+        "": b"",
+        None: b"",
+    }
+    urls = spark.createDataFrame([(url,) for url in expected], "url string")
+    assert dict(urls.select("url", hidden.spelling("url")).collect()) == expected
+
+
+def test_the_model_does_not_extend_a_rule_to_pages_that_only_share_its_strings(spark):
+    rng = random.Random(1)
+
+    def made_up():
+        host = "".join(rng.choices("abcdefgh", k=6)) + rng.choice([".com", ".org"])
+        return None, f"http://{host}/{rng.choice(['en', 'en', 'en', 'de'])}/{rng.randrange(999)}"
+
+    pages = spark.createDataFrame([made_up() for _ in range(12_000)], PAGES)
+    judged = judge_urls(pages, [Rule(ALLOW, "com"), Rule(BLOCK, "com", "/en/")]).collect()
+    alike = [row for row in judged if row.rule is None and row.path.startswith("/en/")]
+    assert np.mean([row.verdict == BLOCK for row in alike]) < 0.1
+
+
+def visible(url):
+    """A URL without its scheme, its top-level domain and the first segment of its path."""
+    host, path, rest = re.fullmatch(r"(?:\w+://)?([^/?#]*)([^?#]*)(.*)", url, re.DOTALL).groups()
+    return "/".join([host.rsplit(".", 1)[0], *path.split("/")[2:]]) + rest
+
+
 def steps_of(url):
     """Each character, and the end, with the three before it. ``^`` stands for both ends."""
-    folded = re.sub(rb"\d", b"0", re.sub(rb"^\w+://", b"", url.encode()).lower())
+    folded = re.sub(rb"\d", b"0", visible(url).encode().lower())
     text = b"^^^" + re.sub(rb"[^a-z0./\-_?=&%#:@~]", b"*", folded) + b"^"
     return [(text[at - 3 : at], text[at]) for at in range(3, len(text))]
 
@@ -110,14 +151,21 @@ def test_the_job_equals_plain_models_and_is_calibrated_on_other_hosts(spark, dat
     folder = str(data_root / "sf0.1")
     urls = dict(jobs.load(spark, folder, "pages").select("page_id", "url").collect())
     judged = jobs.url_verdicts(spark, folder).collect()
-    counted = [row for row in judged if row.rule and zlib.crc32(row.host.encode()) % 5]
-    good, bad = (
-        plain_markov_model(urls[row.page_id] for row in counted if row.verdict == verdict)
-        for verdict in (ALLOW, BLOCK)
-    )
-    expected = {page_id: bad(url) - good(url) for page_id, url in urls.items()}
+    expected = {}
+    for half in (0, 1):
+        own = {row.page_id for row in judged if zlib.crc32(row.host.encode()) % 2 == half}
+        counted = [row for row in judged if row.rule and row.page_id not in own]
+        good, bad = (
+            plain_markov_model(urls[row.page_id] for row in counted if row.verdict == verdict)
+            for verdict in (ALLOW, BLOCK)
+        )
+        expected |= {page_id: bad(urls[page_id]) - good(urls[page_id]) for page_id in own}
     assert {row.page_id: row.log_ratio for row in judged} == pytest.approx(expected, abs=1e-5)
-    assert all(r.rule or (r.verdict == BLOCK) == (r.reject_probability > 0.5) for r in judged)
-    held_out = [row for row in judged if row.rule and row not in counted]
+    held_out = [row for row in judged if row.rule]
+    accepted = sorted((row.log_ratio for row in held_out if row.verdict == ALLOW), reverse=True)
+    cutoff = (round(accepted[len(accepted) // 20] * 256) + 0.5) / 256
+    for row in judged:
+        suspect = row.reject_probability > 0.5 and row.log_ratio > cutoff
+        assert row.rule or (row.verdict == BLOCK) == suspect
     surplus = [row.reject_probability - (row.verdict == BLOCK) for row in held_out]
     assert abs(np.mean(surplus)) < 0.02
