@@ -73,6 +73,36 @@ class Aliases:
         names = summed_counts(counts.dropna(subset="entity_type"), "entity_type")
         return cls.find(names.withColumnRenamed("total", "events"), workspace)
 
+    @classmethod
+    def of_mentions(cls, mentions: DataFrame, workspace: Workspace) -> Aliases:
+        """From mentions: a name weighs as much as the distinct events that have it."""
+        events = F.count_distinct("event_id").alias("events")
+        return cls.find(mentions.groupBy(*_NAME).agg(events), workspace)
+
+    def review(self) -> DataFrame:
+        """Each name that is counted under another, for a person to check before it is applied.
+
+        ``difference`` is ``none`` if the two cores are equal, ``one letter``, or ``chain`` if only
+        other names lead from one to the other. A merge is ``doubtful`` if it took a chain, or if
+        the supposed slip has more than one event and at least half the ``canonical_events``:
+        real slips are much rarer than the right spelling. To undo a merge, drop its row from
+        ``names``.
+        """
+        variants = self.names.where(F.col("canonical") != F.col("entity"))
+        heads = self.names.where(F.col("canonical") == F.col("entity"))
+        heads = heads.select(*_GROUP, F.col("events").alias("canonical_events"))
+        paired = HotKeys.find(variants, "canonical").join(variants, heads, _GROUP, ["entity"])
+        # With a threshold, the distance takes linear time and is -1 beyond it.
+        edits = F.levenshtein(name_core("entity"), name_core("canonical"), 1)
+        difference = F.when(edits == 0, "none").when(edits == 1, "one letter").otherwise("chain")
+        rival = (F.col("events") > 1) & (2 * F.col("events") >= F.col("canonical_events"))
+        return paired.select(
+            *self.names.columns,
+            "canonical_events",
+            difference.alias("difference"),
+            ((edits < 0) | (edits == 1) & rival).alias("doubtful"),
+        )
+
     def apply(self, rows: DataFrame, row_count: int | None = None) -> DataFrame:
         """Mentions or counts with ``entity`` replaced by its canonical name. Unknown names stay."""
         renamed = self.names.where(F.col("canonical") != F.col("entity"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from namepulse.models import capitalized_runs
 from namepulse.operators import extraction
-from namepulse.operators.aliases import merge_aliases
+from namepulse.operators.aliases import Aliases, merge_aliases
 from namepulse.operators.dictionary import Dictionary
 from namepulse.operators.recognizer import (
     ModelExtractor,
@@ -27,6 +27,7 @@ __all__ = [
     "recognizer_mentions",
     "name_spellings",
     "merge_entity_aliases",
+    "review_entity_aliases",
     "pluggable_model_mentions",
     "extraction_health",
     "extractor_agreement",
@@ -78,6 +79,12 @@ def merge_entity_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_aliases(mentions, Workspace(spark, "aliases"))
 
 
+def review_entity_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merge of two recognized names, flagged if it may have joined different entities."""
+    mentions = span_mentions(load_spread(spark, data_dir, "model_outputs"))
+    return Aliases.of_mentions(mentions, Workspace(spark, "aliases")).review()
+
+
 def pluggable_model_mentions(
     spark: SparkSession, data_dir: str, load_model: ModelLoader = capitalized_runs
 ) -> DataFrame:

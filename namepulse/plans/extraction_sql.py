@@ -122,3 +122,23 @@ merged AS (
     FROM name_spans JOIN ends USING (entity, entity_type) GROUP BY ALL)
 SELECT entity, entity_type, events, canonical, merged_events
 FROM names JOIN ends USING (entity, entity_type) JOIN merged USING (canonical, entity_type)"""
+
+REVIEWED_ALIASES = f"""
+WITH RECURSIVE {NAME_SPANS},
+{aliases("name_spans", "count(DISTINCT event_id)")},
+merges AS (
+    SELECT own.entity, own.entity_type, own.events, canonical, head.events AS canonical_events,
+           own.core AS a, head.core AS b,
+           len(list_filter(range(1, least(length(a), length(b)) + 1),
+                           lambda n: left(a, n) = left(b, n))) AS same
+    FROM names AS own JOIN ends USING (entity, entity_type)
+    JOIN names AS head ON head.entity = canonical AND head.entity_type = own.entity_type
+    WHERE own.entity <> canonical)
+SELECT entity, entity_type, events, canonical, canonical_events,
+       CASE WHEN a = b THEN 'none'
+            WHEN a[same + 2:] IN (b[same + 1:], b[same + 2:]) OR a[same + 1:] = b[same + 2:]
+            THEN 'one letter' ELSE 'chain' END AS difference,
+       difference = 'chain'
+           OR difference = 'one letter' AND events > 1 AND 2 * events >= canonical_events
+           AS doubtful
+FROM merges"""

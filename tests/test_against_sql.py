@@ -46,6 +46,7 @@ JOBS = [
     (extraction.recognizer_mentions, extraction_sql.RECOGNIZER_MENTIONS),
     (extraction.name_spellings, extraction_sql.NAME_SPELLINGS),
     (extraction.merge_entity_aliases, extraction_sql.MERGED_ALIASES),
+    (extraction.review_entity_aliases, extraction_sql.REVIEWED_ALIASES),
     (extraction.pluggable_model_mentions, extraction_sql.RULE_MODEL_MENTIONS),
     (extraction.extraction_health, extraction_sql.EXTRACTION_HEALTH),
     (extraction.extractor_agreement, extraction_sql.EXTRACTOR_AGREEMENT),

@@ -134,3 +134,21 @@ def test_merging_stored_counts_moves_them_but_loses_none(spark, workspace):
 
 def test_no_mentions_have_no_aliases(spark, workspace):
     assert rows(merge_aliases(frame(spark, MENTIONS, []), workspace)) == []
+
+
+def test_the_review_flags_chains_and_rivals_but_not_rare_slips(spark, workspace, any_skew):
+    expected = {
+        "Marlowé Bank'S": (9, "none", False),
+        "Marlow𝔞 Bank": (4, "one letter", False),
+        "Marlowé Tank": (5, "one letter", True),
+        "Marlowé Tonk": (1, "chain", True),
+    }
+    events = {name: row[0] for name, row in expected.items()} | {"Marlowé Bank": 10, "&": 3}
+    mentions = [(f"e{at}", name, "ORG") for name, count in events.items() for at in range(count)]
+    mentions.append(("e0", "Marlowé Bank", "GPE"))
+    aliases = Aliases.of_mentions(frame(spark, MENTIONS, mentions * 2), workspace)
+    assert rows(aliases.review()) == ordered(
+        (name, "ORG", count, "Marlowé Bank", 10, *verdict)
+        for name, (count, *verdict) in expected.items()
+    )
+    assert rows(Aliases(aliases.names.limit(0)).review()) == []
