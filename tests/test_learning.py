@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import tracemalloc
 from collections import Counter
 from functools import partial
 from itertools import product
@@ -259,6 +260,29 @@ def test_the_summed_gradient_equals_that_over_all_labellings(spark):
     assert np.abs(found - expected).max() < 0.05 and np.abs(expected).max() > 0.9
 
 
+def test_a_task_sums_the_gradient_of_a_full_batch_in_little_memory(spark, monkeypatch):
+    text = [(0, "shares of Nord Bank rose again. " * 8, [(10, 19, "ORG")])]
+    one = with_tokens(frame(spark, "annotated_texts", text), F.col("content"))
+    copies = one.select("tokens", "spans", F.explode(F.sequence(F.lit(1), F.lit(8192))))
+    weights = np.zeros((chain_model.ROWS, chain_model.LABELS), np.float32)
+    expected = 8192 * summed_gradient(one.select("tokens", "spans"), weights)
+    map_in_arrow = type(one).mapInArrow
+
+    def within_limit(self, function, schema):
+        def measured(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            assert peak < 350 * 2**20
+
+        return map_in_arrow(self, measured, schema)
+
+    monkeypatch.setattr(type(one), "mapInArrow", within_limit)
+    found = summed_gradient(copies.select("tokens", "spans"), weights)
+    assert expected.any() and np.array_equal(found, expected)
+
+
 @pytest.mark.parametrize("damage", ["empty folder", "no weights", "other weights", "other layout"])
 def test_a_model_that_is_not_whole_fails_the_job(spark, data_dir, tmp_path, model_path, damage):
     if damage != "empty folder":
