@@ -34,6 +34,19 @@ def f1(found, expected):
     return 2 * len(found & expected) / (len(found) + len(expected))
 
 
+def with_peak_mb(function, *arguments):
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1] / 2**20
+    finally:
+        tracemalloc.stop()
+
+
+def tokens_of(spark, *contents):
+    texts = frame(spark, TEXTS, enumerate(contents))
+    return with_tokens(texts, F.col("content")).toArrow()["tokens"].combine_chunks()
+
+
 @pytest.fixture(scope="module")
 def held_out(data_dir):
     texts = pq.read_table(f"{data_dir}/annotated_texts.parquet").to_pylist()
@@ -326,3 +339,14 @@ def test_a_text_that_cannot_be_labelled_fails_alone(spark, model_path, monkeypat
     found = chain_model.guarded_names(tokens, tagger.Tagger.load(model_path).weights)
     assert found.pop(3) == (None, "MemoryError: made up for the test")
     assert found == [([(17, 33, "ORG")], None)] * 5
+
+
+def test_a_full_batch_is_tagged_in_little_memory(spark, model_path):
+    sentence = "Regulators fined Quorvand Capital $5 million over costly audits. "
+    tokens = tokens_of(spark, "", sentence, sentence + "and so on, " * 45, None)
+    weights = tagger.Tagger.load(model_path).weights
+    expected = chain_model.guarded_names(tokens, weights)
+    batch = tokens.take(np.arange(10_000) % len(tokens))
+    found, peak = with_peak_mb(chain_model.guarded_names, batch, weights)
+    assert expected[1] == ([(17, 33, "ORG")], None) and found == expected * 2500
+    assert peak < 25
