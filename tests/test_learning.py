@@ -350,3 +350,14 @@ def test_a_full_batch_is_tagged_in_little_memory(spark, model_path):
     found, peak = with_peak_mb(chain_model.guarded_names, batch, weights)
     assert expected[1] == ([(17, 33, "ORG")], None) and found == expected * 2500
     assert peak < 25
+
+
+def test_the_gradient_of_one_long_text_needs_little_memory_per_token(spark):
+    texts = chain_model.Texts(tokens_of(spark, "shares of Nord Bank rose " * 4000))
+    weights = np.zeros((chain_model.ROWS, chain_model.LABELS), np.float32)
+    gradient = np.zeros(weights.shape, np.int64)
+    _, peak = with_peak_mb(texts.add_gradient, gradient, texts.labels([[]]), weights)
+    # No token is a name, and the model takes each for one with a chance of over a half.
+    outside = gradient[:FEATURE_ROWS, 0].sum() / chain_model.ERROR_UNITS / len(FEATURES)
+    assert 10_000 < outside < 20_000
+    assert peak < 35
