@@ -3,10 +3,11 @@ from collections import Counter, defaultdict, deque
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from namepulse.operators import cooccurrence, graph
+from namepulse.operators import cooccurrence, graph, skew, tile_pairs
 from namepulse.operators.communities import communities
 from namepulse.plans import network
 from tests.helpers import at, frame, mention, ordered, physical_plan, rows, write_tables
@@ -73,6 +74,69 @@ def test_frequent_pairs_agree_with_trying_all_pairs(spark, workspace, any_skew,
     )
 
 
+def shuffled_rows(plan):
+    """How many rows all exchanges of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_dense_groups_are_paired_without_shuffling_their_pairs(spark, workspace):
+    records = [(group, f"n{name}") for group in range(5) for name in range(600)]
+    members = cooccurrence.Memberships.of(
+        frame(spark, "group int, entity string", records), workspace
+    )
+    counted = cooccurrence.frequent_pairs(members, 3, workspace).groupBy("shared").count()
+    assert rows(counted) == [(5, 600 * 599 // 2)]
+    assert 0 < shuffled_rows(counted._jdf.queryExecution().executedPlan()) < 5 * len(records)
+
+
+@pytest.mark.parametrize("hot_rows", [12, 1000])
+def test_pairs_within_and_across_blocks_are_counted_once(spark, workspace, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    monkeypatch.setattr(cooccurrence, "BLOCK_ROWS", 100)
+    pick = random.Random(5)
+    groups = [pick.sample(range(40), pick.randint(1, 20)) for _ in range(40)]
+    groups = [sorted(f"n{name}" for name in group) for group in groups]
+    shared = Counter(pair for group in groups for pair in combinations(group, 2))
+    records = [(number, name) for number, group in enumerate(groups) for name in [*group, None]]
+    records += [(None, name) for name in groups[0]]
+    members = cooccurrence.Memberships.of(
+        frame(spark, "group int, entity string", records), workspace
+    )
+    assert rows(cooccurrence.frequent_pairs(members, 3, workspace)) == ordered(
+        (*pair, count) for pair, count in shared.items() if count >= 3
+    )
+
+
+@pytest.mark.parametrize("sides", [[0], [-1, 1]])
+@pytest.mark.parametrize("min_shared", [2, 3, 4, 31])
+def test_a_tile_gives_the_same_pairs_in_small_portions(monkeypatch, sides, min_shared):
+    monkeypatch.setattr(tile_pairs, "PORTION_PAIRS", 7)
+    pick = random.Random(min_shared)
+    side = {f"n{n}": pick.choice(sides) for n in range(30)}
+    groups = [sorted(pick.sample(list(side), pick.choice([1, 2, 5, 9, 25]))) for _ in range(30)]
+    shared = Counter(pair for group in groups for pair in combinations(group, 2))
+    tile = pa.Table.from_pylist(
+        [
+            {"group_no": number, "entity": name, "side": side[name]}
+            for number, group in enumerate(groups)
+            for name in group
+        ]
+    )
+    found = [
+        (*sorted([row["one"], row["other"]]), row["shared"])
+        for batch in tile_pairs.pairs_in_tile(tile, min_shared)
+        for row in batch.to_pylist()
+    ]
+    facing = {(a, b): count for (a, b), count in shared.items() if side[a] == -side[b]}
+    assert sorted(found) == sorted((*pair, n) for pair, n in facing.items() if n >= min_shared)
+
+
 def test_a_story_with_200_000_names_counts_in_full_without_pairing_them(spark, workspace):
     running_story = spark.range(200_000).selectExpr("-1 as group", "concat('n', id) as entity")
     small_stories = spark.range(200_000).selectExpr(
