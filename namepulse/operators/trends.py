@@ -6,6 +6,8 @@ partition of even the most frequent name is no longer than the number of periods
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from namepulse.operators.recognizer import event_mentions
 from namepulse.settings import TOP_N
 from namepulse.sources.workspace import Workspace
 
+# The rollup gives each task the values of about this many mentions.
+ROLLUP_ROWS = 200_000
+
 
 def true_totals(mentions: DataFrame) -> DataFrame:
     """Per name and type: mentions, distinct events and stories, and first and last sighting."""
@@ -60,9 +65,12 @@ def volume_rollup(mentions: DataFrame) -> DataFrame:
     """Mentions and distinct names and events per hour, day and overall, by type and for ``ALL``.
 
     Each distinct count starts from one row per value, hour and type. With a value's rows in one
-    partition, their six-fold expansion is deduplicated there and never shuffled.
+    partition, their six-fold expansion is deduplicated there and never shuffled. The mentions are
+    counted first, so that more of them make more partitions, not larger ones.
     """
     cell = ["grain", "first_hour", "entity_type"]
+    cores = mentions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(mentions.count() / ROLLUP_ROWS))
 
     def distinct_per_cell(value: str) -> DataFrame:
         hour = period_number("fetched_at", HOUR).alias("hour")
@@ -70,7 +78,7 @@ def volume_rollup(mentions: DataFrame) -> DataFrame:
         return (
             mentions.groupBy(value, hour, "entity_type")
             .count()
-            .repartition(value)
+            .repartition(tasks, value)
             .select("*", F.inline(enclosing_periods(F.col("hour"))))
             .withColumn("entity_type", F.explode(own_and_all))
             .groupBy(value, *cell)

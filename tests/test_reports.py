@@ -1,6 +1,7 @@
 """The batch reports on awkward tables: ties, hot names, long silences, repeats and nulls."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -153,3 +154,16 @@ def test_a_burst_must_be_strictly_above_its_baseline(spark):
     sudden = [mention("sudden", at(0))] * 10 + [mention("small", at(0))] * 9
     found = trends.bursts(frame(spark, "mentions", steady + sudden))
     assert rows(found.where(found.minute_start == at(0))) == [("sudden", at(0), 10, 0.0, 0.0)]
+
+
+def test_the_rollup_of_more_mentions_has_more_tasks_not_larger_ones(spark):
+    for size in (4_000_000, 40_000_000):
+        mentions = spark.range(size).selectExpr(
+            "string(id) as event_id",
+            "string(id % 1000) as entity",
+            "'ORG' as entity_type",
+            "timestamp_seconds(id % 100000) as fetched_at",
+        )
+        plan = physical_plan(trends.volume_rollup(mentions))
+        tasks = re.findall(r"hashpartitioning\((?:entity|event_id)#\d+, (\d+)\)", plan)
+        assert len(tasks) == 2 and all(size / int(count) <= 250_000 for count in tasks)
