Stop state stores from reserving disk in advance

Symptom: On a cluster, match_recognizer_answers_stream took 0.35 GB of disk for 3,000 input rows and was stopped at the 0.3 GB limit, so its CPU cost could not be measured.
Evidence: RocksDB reserves 4 MB for the manifest of each store, and the job opens six stores in each of 12 partitions.
Fix: Streaming jobs turn RocksDB's preallocation off, unless the session sets allowFAllocate itself.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1757 -> 1770 s, shuffle 0.99 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 11940 -> 3458 s, shuffle 7.42 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.73 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1924 -> 2026 s, shuffle 0.98 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -30,6 +30,8 @@ ROCKSDB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise each store reserves 4 MB of disk as it opens, and a join opens four per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # On a local disk Spark's default checkpoint writer starts several processes for every file, and

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from namepulse.operators import cooccurrence, skew
 from namepulse.sources.workspace import Workspace
+from namepulse.streaming.runner import ROCKSDB_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +67,13 @@ def many_tasks(spark):
     yield
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def rocksdb(spark):
+    """Keep streaming state as the jobs do on a cluster."""
+    for key, value in ROCKSDB_SETTINGS.items():
+        spark.conf.set(key, value)
+    yield
+    for key in ROCKSDB_SETTINGS:
+        spark.conf.unset(key)
