Store each article once while it waits for its answer

Symptom: match_recognizer_answers_stream spent about 60% of its JVM CPU in the stream join.
Evidence: Every article was copied into two 2-minute periods, so 150,000 articles and 150,000 answers became 439,602 rows to shuffle, store in RocksDB and evict.
Fix: Articles join in their own period only. Periods last five waits, and only an answer near a period's start also tries the one before. A busy event's answers are still split by time. The state's keys change, so older checkpoints of this job are refused.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1757 -> 1770 s, shuffle 0.99 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 11940 -> 3458 s, shuffle 7.42 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.73 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1924 -> 2026 s, shuffle 0.98 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from namepulse.functions.times import interval, micros, period_number
+from namepulse.functions.times import interval, micros, period_number, shift_time
 from namepulse.operators.article_messages import route_dead_letters
 from namepulse.operators.skew import without_nearby_copies
 from namepulse.operators.stories import as_story_rows, combine_story_rows, events_after_silence
@@ -22,6 +22,9 @@ MATCHED_ANSWERS = (
     "event_id string, tagged_at timestamp, span_count int, url string, fetched_at timestamp"
 )
 
+# Longer periods copy fewer answers; shorter ones split the answers of a busy event more finely.
+_WAITS_PER_PERIOD = 5
+
 
 def start_dead_letters(messages: DataFrame, broker: Broker, run: Run) -> StreamingQuery:
     """Pass each message, unchanged, to either the clean topic or the dead-letter topic."""
@@ -99,11 +102,13 @@ def start_matching_answers(
         F.col("event_id").alias("answered_id"), "tagged_at", span_count
     )
     successes = distinct(successes, "tagged_at")
-    # A timely answer comes in the article's period or the next. Joining on the period as well
-    # splits the answers of an event that keeps being answered.
-    fetch_period = period_number("fetched_at", wait)
-    events = events.withColumn("period", F.explode(F.array(fetch_period, fetch_period + 1)))
-    successes = successes.withColumn("answer_period", period_number("tagged_at", wait))
+    # Joining on the period of the fetch as well splits the answers of an event that keeps being
+    # answered. Only an answer within ``wait`` of a period's start must also try the period before.
+    period = _WAITS_PER_PERIOD * wait
+    events = events.withColumn("period", period_number("fetched_at", period))
+    earliest_fetch = shift_time("tagged_at", -wait)
+    periods = F.sequence(period_number(earliest_fetch, period), period_number("tagged_at", period))
+    successes = successes.withColumn("answer_period", F.explode(periods))
     is_match = (
         (F.col("event_id") == F.col("answered_id"))
         & (F.col("period") == F.col("answer_period"))
@@ -112,4 +117,5 @@ def start_matching_answers(
     matches = events.join(successes, is_match).select(
         "event_id", "tagged_at", "span_count", "url", "fetched_at"
     )
-    return start_to_table(matches, path, run, {"job": "answers", "wait": wait, "delay": delay})
+    settings = {"job": "answers", "wait": wait, "delay": delay, "period": period}
+    return start_to_table(matches, path, run, settings)

@@ -15,7 +15,17 @@ from namepulse.sources.tables import read_batches
 from namepulse.sources.versioned import VersionedTable
 from namepulse.streaming import articles, indexing, leaders, names
 from namepulse.streaming.runner import Run, batch_reports, supervise
-from tests.helpers import Inbox, Restarts, article, at, count_message, mention, message, rows
+from tests.helpers import (
+    Inbox,
+    Restarts,
+    article,
+    at,
+    count_message,
+    mention,
+    message,
+    ordered,
+    rows,
+)
 
 DAY = 24 * 60
 
@@ -249,5 +259,56 @@ def test_answers_are_matched_whichever_stream_runs_ahead(spark, tmp_path):
     query = restart([article("y", "h", time=at(60))], [("z", at(60), [], None)])
     matches = spark.read.schema(articles.MATCHED_ANSWERS).parquet(path)
     assert rows(matches.drop("url", "fetched_at")) == [("a", at(2), 1), ("b", at(1), 0)]
-    # Only y and z are still kept: both against copies, y for two periods and z for one.
+    # Only y and z are still kept: both against copies, y for one period and z for two.
     assert batch_reports(query)[-1]["state_rows"] == 5
+
+
+def _match_once(spark, folder, new_events, new_answers):
+    """The matches of one delivery, and how many rows the job keeps after it."""
+    events = Inbox(spark, folder / "events", "articles")
+    answers = Inbox(spark, folder / "answers", "model_outputs")
+    events.put(new_events)
+    answers.put(new_answers)
+    path, run = str(folder / "matches"), Run(str(folder / "checkpoint"), drain=True)
+    query = articles.start_matching_answers(events.stream, answers.stream, path, run)
+    supervise(query)
+    matches = spark.read.schema(articles.MATCHED_ANSWERS).parquet(path)
+    return rows(matches), batch_reports(query)[0]["state_rows"]
+
+
+def test_few_rows_wait_twice_for_their_match(spark, tmp_path):
+    events = [article(f"e{n}", "h", time=at(n)) for n in range(100)]
+    answers = [(f"e{n}", at(n, 5), [], None) for n in range(100)]
+    matches, kept = _match_once(spark, tmp_path, events, answers)
+    assert len(matches) == 100
+    # Each row is kept against copies and for the join, and a fifth of the answers once more.
+    assert kept == 200 + 200 + 20
+
+
+def test_answers_match_at_any_time_among_nulls_and_repeated_ids(spark, tmp_path):
+    wait, instant = timedelta(minutes=2), timedelta(microseconds=1)
+    times = [at(minute) - early for minute in range(-3, 27) for early in (timedelta(0), instant)]
+    events = [(f"e{n % 40}", time, "u") for n, time in enumerate(times)]
+    events += [(None, at(), "u"), ("e6", at(), None), ("e6", None, "u"), ("", at(), "")]
+    answers = [
+        (event_id, time + lag)
+        for event_id, time, _ in events
+        for lag in (-instant, timedelta(0), wait / 2, wait, wait + instant)
+        if time
+    ]
+    answers.append(("e6", None))
+    matches, _ = _match_once(
+        spark,
+        tmp_path,
+        [article(event_id, None, time=time, url=url) for event_id, time, url in events] * 2,
+        [(event_id, time, None, None) for event_id, time in answers] * 2,
+    )
+    expected = {
+        (event_id, tagged, 0, url, fetched)
+        for event_id, fetched, url in events
+        for answered_id, tagged in answers
+        if None not in (event_id, fetched, tagged)
+        and event_id == answered_id
+        and fetched <= tagged <= fetched + wait
+    }
+    assert matches == ordered(expected)
