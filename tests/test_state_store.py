@@ -5,7 +5,28 @@ from pathlib import Path
 from pyspark import SparkFiles
 
 from namepulse.plans import stories
-from tests.helpers import article, at, rows, write_tables
+from namepulse.schemas import WINDOW_COUNTS
+from namepulse.streaming.counting import start_counting_mentions
+from namepulse.streaming.replay import Deliveries, paced_run, play
+from tests.helpers import article, at, frame, rows, write_tables
+
+ARRIVALS = [
+    (0, "a", "ORG", at(0)),
+    (0, None, None, at(0)),
+    (0, "no time", "ORG", None),
+    (0, "b", "ORG", at(5)),
+    (1, "a", "ORG", at(0)),
+    (2, "late", "ORG", at(0)),
+]
+
+
+def count_arrivals(spark, workspace):
+    columns = "delivery int, entity string, entity_type string, fetched_at timestamp"
+    deliveries = Deliveries(frame(spark, columns, ARRIVALS), workspace.path("input"))
+    path = workspace.path("counts")
+    query = start_counting_mentions(deliveries.stream, path, paced_run(workspace))
+    reports = play(query, deliveries)
+    return query, reports, spark.read.schema(WINDOW_COUNTS).parquet(path)
 
 
 def test_state_stores_take_no_disk_space_in_advance(spark, tmp_path, rocksdb):
@@ -16,3 +37,33 @@ def test_state_stores_take_no_disk_space_in_advance(spark, tmp_path, rocksdb):
     assert rows(matches) == [("a", at(1), 0, "u", at(0))]
     manifests = Path(SparkFiles.getRootDirectory()).parent.rglob("MANIFEST-*")
     assert max(file.stat().st_blocks * 512 for file in manifests) < 2**20
+
+
+def test_windows_are_written_and_released_among_late_null_and_repeated_rows(
+    spark, workspace, rocksdb
+):
+    query, reports, counts = count_arrivals(spark, workspace)
+    assert rows(counts, "window_start", "entity", "mention_count") == [
+        (at(-1), None, 1),
+        (at(-1), "a", 2),
+        (at(0), None, 1),
+        (at(0), "a", 2),
+    ]
+    assert [report["dropped_as_late"] for report in reports] == [0, 0, 2, 0]
+    assert sum(batch.stateOperators[0].numRowsRemoved for batch in query.recentProgress) == 4
+
+
+def test_state_is_looked_up_only_to_add_to_it(spark, workspace, rocksdb):
+    query, reports, _ = count_arrivals(spark, workspace)
+    states = [batch.stateOperators[0] for batch in query.recentProgress]
+    lookups = sum(state.customMetrics["rocksdbGetCount"] for state in states)
+    assert lookups <= sum(s.numRowsUpdated + s.numRowsDroppedByWatermark for s in states)
+    assert [report["state_rows"] for report in reports] == [None] * 4
+    assert [report["state_rows_written"] for report in reports] == [6, 2, 0, 0]
+    assert [report["state_rows_released"] for report in reports] == [0, 4, 0, 0]
+
+
+def test_a_session_can_ask_for_the_state_rows_to_be_counted(spark, workspace, rocksdb):
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    _, reports, _ = count_arrivals(spark, workspace)
+    assert [report["state_rows"] for report in reports] == [6, 2, 2, 2]
