Shuffle an event once for all its names when dropping redeliveries

Symptom: distinct_event_counts_stream wrote and read 177 MB of shuffle for 15 MB of mentions.
Evidence: Dropping copies sent 1,185,563 rows (68 MB), each with a 36-character event id, for some 273,000 events. The window counts took another 68 MB and cutting the input into deliveries 41 MB.
Fix: An event's distinct names are gathered before the shuffle and kept as one state row, so a group is one article. They are gathered by sorting, which takes less memory than Spark's default. Checkpoints made with once_per cannot be continued.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1278 -> 1029 s, shuffle 2.00 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4988 -> 2670 s, shuffle 11.48 -> 9.37 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.27 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1440 -> 949 s, shuffle 1.91 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -61,11 +61,16 @@ def streamed_window_counts(
     work before the shuffle. Its state is released by the same watermark, so a row older than the
     watermark is then late even for a window that is still open. With ``after``, only the windows
     that start later are given.
+
+    ``once_per`` must stand for one article, as ``event_id`` does. The distinct names that it has at
+    one ``fetched_at`` share a row, so its long id is shuffled and stored once for all of them.
     """
     if mentions.isStreaming:
         mentions = mentions.withWatermark("fetched_at", interval(windowing.delay))
     if once_per:
-        mentions = mentions.groupBy("fetched_at", once_per, "entity", "entity_type").count()
+        names = F.collect_set(F.struct("entity", "entity_type")).alias("names")
+        events = mentions.groupBy("fetched_at", once_per).agg(names)
+        mentions = events.select("fetched_at", once_per, F.inline("names"))
     counts = window_counts(mentions, windowing, by)
     return counts if after is None else counts.where(F.col("window_start") > F.lit(after))
 

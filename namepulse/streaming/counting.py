@@ -19,10 +19,14 @@ from namepulse.settings import COUNTS_TOPIC, TEXT_BOUND, Windowing
 from namepulse.sources.topics import Broker
 from namepulse.sources.versioned import MergedOnRead, VersionedTable
 from namepulse.streaming.lateness import LateMentions
-from namepulse.streaming.runner import Run, start_per_batch, start_to_table
+from namepulse.streaming.runner import Run, session_settings, start_per_batch, start_to_table
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
+# Spark's default way of collecting sets turns to sorting after 128 groups anyway, but then holds
+# each row's key twice. Sorting from the start takes less memory.
+_COLLECT_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def message_mentions(
     messages: DataFrame,
@@ -132,7 +136,8 @@ def start_counting_mentions(
     """Append each closed window of a stream of ready mentions to the table at ``path``."""
     counts = streamed_window_counts(mentions, windowing, once_per)
     settings = {"job": "count mentions", "once_per": once_per, **asdict(windowing)}
-    return start_to_table(counts, path, run, settings)
+    with session_settings(mentions.sparkSession, _COLLECT_BY_SORTING if once_per else {}):
+        return start_to_table(counts, path, run, settings)
 
 
 def _latest_revisions(counts: DataFrame) -> DataFrame:

@@ -121,7 +121,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif run.every:
         writer = writer.trigger(processingTime=interval(run.every))
-    with _session_settings(spark, _query_settings(spark, run)):
+    with session_settings(spark, _query_settings(spark, run)):
         return sink(writer).start()
 
 
@@ -139,7 +139,7 @@ def _query_settings(spark: SparkSession, run: Run) -> dict[str, str]:
 
 
 @contextmanager
-def _session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
     before = {key: spark.conf.get(key, None) for key in overrides}
     for key, value in overrides.items():

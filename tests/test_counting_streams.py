@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -207,6 +208,38 @@ def test_a_redelivered_event_counts_once_across_deliveries(spark, tmp_path):
     assert batch_reports(query)[-1]["state_rows"] == 1
 
 
+def test_an_event_is_shuffled_and_kept_once_for_all_its_names(spark, tmp_path, capsys):
+    path = str(tmp_path / "counts")
+    start = partial(counting.start_counting_mentions, path=path, once_per="event_id")
+    query = Restarts(spark, tmp_path, "mentions", start).deliver(
+        [mention(name, at(0), event_id=event) for name in "abcde" * 2 for event in "xy"]
+    )
+    assert batch_reports(query)[0]["state_rows"] == 2
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_collect_set" in plan and "ObjectHashAggregate" not in plan
+    assert spark.conf.get("spark.sql.execution.useObjectHashAggregateExec") == "true"
+
+
+def test_events_with_nulls_or_split_over_deliveries_count_each_name_once(spark, tmp_path):
+    path = str(tmp_path / "counts")
+    start = partial(counting.start_counting_mentions, path=path, once_per="event_id")
+    job, pick, sent = Restarts(spark, tmp_path, "mentions", start), random.Random(3), set()
+    names, times = ("a", "A", "", None, "long " * 60), (at(0), at(0, 30), None)
+    possible = list(product(names, times, ("ORG", "", None), ("x", "y", "", None)))
+    for _ in range(2):
+        delivery = pick.choices(possible, k=150)
+        sent.update(delivery)
+        job.deliver([mention(*row) for row in delivery])
+    job.deliver([mention("z", at(4))])
+    job.repeat_last_batch()
+    expected = Counter((name, kind) for name, time, kind, _ in sent if time)
+    counts = spark.read.schema(WINDOW_COUNTS).parquet(path)
+    assert rows(counts.drop("window_end")) == ordered(
+        (at(minute), *name, count) for name, count in expected.items() for minute in (-1, 0)
+    )
+
+
 def test_open_windows_show_at_once_and_are_revised(spark, tmp_path):
     def table():
         return counting.ProvisionalCounts(spark, str(tmp_path / "counts"))
